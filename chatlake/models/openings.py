@@ -6,14 +6,14 @@ then gets a correction from their own residuals, shrunk towards none. These stay
 so there may be any number of couriers.
 """
 
+import json
 import math
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,24 +38,38 @@ _CONTEXT_PRIOR = 10.0
 _COURIER_PRIOR = 3.0
 
 
+@dataclass(frozen=True)
+class ContextModel:
+    """A fitted regression as plain numbers, so that scoring is an ordinary column expression."""
+
+    intercept: float
+    weights: Sequence[float] = (0.0,)
+
+    def effect(self) -> Column:
+        """The intercept plus the weights of the row's terms, placed by the same hash as in ``HashingTF``."""
+        weights = F.from_json(F.lit(json.dumps(list(self.weights))), "array<double>")
+        places = [F.pmod(F.hash(term), F.lit(len(self.weights))) for term in _terms()]
+        return sum((F.get(weights, place) for place in places), F.lit(float(self.intercept)))
+
+
 @dataclass(frozen=True)
 class OpeningModel:
-    """A fitted context regression, which adds the column ``effect``, and the couriers' corrections to it."""
+    """The effect of a chat's context, and the couriers' corrections to it."""
 
-    add_context_effect: Callable[[DataFrame], DataFrame]
+    context: ContextModel
     corrections: DataFrame
 
     def score(self, openings: DataFrame) -> DataFrame:
-        """Add the whole ``effect``. Unseen or null cities, stages and couriers simply add nothing."""
-        scored = self.add_context_effect(salted_join(openings, self.corrections, _COURIER, "left"))
-        return scored.withColumn("effect", F.col("effect") + F.coalesce("correction", F.lit(0.0)))
+        """Add the whole ``effect``. Cities, stages and couriers that were never seen simply add nothing."""
+        corrected = salted_join(openings, self.corrections, _COURIER, "left")
+        return corrected.withColumn("effect", self.context.effect() + F.coalesce("correction", F.lit(0.0)))
 
 
 def opening_features(messages: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per conversation with what is known in its first second, and its true delay."""
     first = F.struct(SENT, sender_side().alias("side"), stage_number().alias("stage"), "courier_id")
-    openings = messages.groupBy("order_id").agg(F.min(first).alias("first")).join(first_replies(messages), "order_id")
-    return with_city(openings, orders).select(
+    openings = messages.groupBy("order_id").agg(F.min(first).alias("first"))
+    return with_city(openings.join(first_replies(messages), "order_id"), orders).select(
         "order_id",
         "first.side",
         "first.stage",
@@ -78,17 +92,16 @@ def split_at(openings: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
 def fit_unanswered(past: DataFrame) -> OpeningModel:
     """Learn the log-odds that a chat gets no reply."""
     labelled = past.withColumn("label", F.col(DELAY).isNull().cast("double"))
-    contexts = materialize(labelled.groupBy(*_CONTEXT, "label").agg(F.count("*").alias("weight")), "contexts")
-    chats, unanswered = contexts.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).fillna(0).first()
+    contexts = labelled.groupBy(*_CONTEXT, "label").agg(F.count("*").alias("weight"))
+    contexts = materialize(contexts, "contexts")
+    totals = contexts.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label")))
+    chats, unanswered = totals.fillna(0).first()
     if 0 < unanswered < chats:
-        regression = LogisticRegression(**_regularisation(chats)).fit(_hashed(contexts))
-
-        def add_effect(rows: DataFrame) -> DataFrame:
-            return regression.transform(_hashed(rows)).withColumn("effect", vector_to_array("rawPrediction")[1])
+        context = _fit(LogisticRegression, contexts, chats)
     else:
-        add_effect = _constant(math.log((unanswered + 1) / (chats - unanswered + 1)))
-    chance = _sigmoid(F.col("effect"))
-    return OpeningModel(add_effect, _corrections(add_effect(labelled), chance, chance * (1 - chance)))
+        context = ContextModel(math.log((unanswered + 1) / (chats - unanswered + 1)))
+    scored = labelled.withColumn("expected", _sigmoid(context.effect()))
+    return OpeningModel(context, _corrections(scored, F.col("expected") * (1 - F.col("expected"))))
 
 
 def fit_delay(past: DataFrame) -> OpeningModel:
@@ -97,14 +110,8 @@ def fit_delay(past: DataFrame) -> OpeningModel:
     contexts = labelled.groupBy(*_CONTEXT).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
     contexts = materialize(contexts, "contexts")
     chats, lowest, highest = contexts.agg(F.sum("weight"), F.min("label"), F.max("label")).fillna(0).first()
-    if lowest < highest:
-        regression = LinearRegression(predictionCol="effect", **_regularisation(chats)).fit(_hashed(contexts))
-
-        def add_effect(rows: DataFrame) -> DataFrame:
-            return regression.transform(_hashed(rows))
-    else:
-        add_effect = _constant(lowest)
-    return OpeningModel(add_effect, _corrections(add_effect(labelled), F.col("effect"), F.lit(1.0)))
+    context = _fit(LinearRegression, contexts, chats) if lowest < highest else ContextModel(lowest)
+    return OpeningModel(context, _corrections(labelled.withColumn("expected", context.effect()), F.lit(1.0)))
 
 
 def predict_unanswered(spark: SparkSession, data_dir: str, trained_until: date = TRAINED_UNTIL) -> DataFrame:
@@ -115,7 +122,9 @@ def predict_unanswered(spark: SparkSession, data_dir: str, trained_until: date =
     return scored.select("order_id", F.col(DELAY).isNull().alias("unanswered"), probability)
 
 
-def predict_response_delay(spark: SparkSession, data_dir: str, trained_until: date = TRAINED_UNTIL) -> DataFrame:
+def predict_response_delay(
+    spark: SparkSession, data_dir: str, trained_until: date = TRAINED_UNTIL
+) -> DataFrame:
     """Learn from the chats before a date, and estimate for every later chat how long its reply takes."""
     past, later = split_at(_read_openings(spark, data_dir), trained_until)
     scored = fit_delay(past).score(later)
@@ -128,33 +137,27 @@ def _read_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(openings, "openings")
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    """One-hot terms. The city's own part of the day stands in for local time."""
-    terms = {
-        "_side": ["side"],
-        "_stage": ["stage"],
-        "_side_stage": ["side", "stage"],
-        "_city": ["city_code"],
-        "_hour": ["hour"],
-        "_city_daypart": ["city_code", F.floor(F.col("hour") / 3)],
-    }
-    rows = rows.withColumns({name: F.concat_ws("|", *parts) for name, parts in terms.items()})
-    return FeatureHasher(inputCols=list(terms), outputCol="features", numFeatures=_HASHED_FEATURES).transform(rows)
+def _terms() -> list[Column]:
+    """One number per term of the regression. A city's own part of the day stands in for local time."""
+    daypart = F.floor(F.col("hour") / 3)
+    terms = [["side"], ["stage"], ["side", "stage"], ["city_code"], ["hour"], ["city_code", daypart]]
+    return [F.xxhash64(F.lit(number), *parts) for number, parts in enumerate(terms)]
 
 
-def _regularisation(chats: int) -> dict:
-    return {"weightCol": "weight", "regParam": _CONTEXT_PRIOR / chats, "standardization": False, "tol": 1e-4}
+def _fit(
+    regression: type[LogisticRegression | LinearRegression], contexts: DataFrame, chats: int
+) -> ContextModel:
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES)
+    learner = regression(weightCol="weight", regParam=_CONTEXT_PRIOR / chats, standardization=False, tol=1e-4)
+    fitted = learner.fit(hashing.transform(contexts.withColumn("terms", F.array(*_terms()))))
+    return ContextModel(fitted.intercept, fitted.coefficients.toArray().tolist())
 
 
-def _corrections(scored: DataFrame, expected: Column, evidence: Column) -> DataFrame:
-    """One damped Newton step per courier and opening side."""
-    step = F.sum(F.col("label") - expected) / (F.sum(evidence) + _COURIER_PRIOR)
+def _corrections(scored: DataFrame, evidence: Column) -> DataFrame:
+    """One damped Newton step from ``expected`` towards ``label``, per courier and opening side."""
+    step = F.sum(F.col("label") - F.col("expected")) / (F.sum(evidence) + _COURIER_PRIOR)
     return scored.groupBy(*_COURIER).agg(step.alias("correction"))
 
 
-def _constant(effect: float) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: rows.withColumn("effect", F.lit(float(effect)))
-
-
 def _sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
