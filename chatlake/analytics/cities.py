@@ -11,7 +11,7 @@ from chatlake.operators.orders import order_cities, with_city
 from chatlake.plain_sql import ORDER_CITY, VALID
 from chatlake.scaling.ranks import histogram_median, value_histogram
 from chatlake.scaling.skew import HotKeys
-from chatlake.sources.tables import read_cities, read_orders
+from chatlake.sources.tables import find_hot_orders, read_cities, read_orders
 
 
 def mart_cube(messages: DataFrame, orders: DataFrame) -> DataFrame:
@@ -63,13 +63,12 @@ def contact_rates(messages: DataFrame, orders: DataFrame, cities: DataFrame) ->
     )
 
 
-def stage_funnel(messages: DataFrame, orders: DataFrame) -> DataFrame:
+def stage_funnel(messages: DataFrame, orders: DataFrame, hot_orders: HotKeys) -> DataFrame:
     """Per city, how many chats pass the three stages in order, and the median time from first to last."""
-    hot = HotKeys.of(messages, "order_id")
 
     def advance(reached: DataFrame, stage: str, after: str, name: str) -> DataFrame:
         at_stage = messages.where(F.col("order_stage") == stage).select("order_id", SENT)
-        in_order = hot.join(at_stage, reached, ["order_id"]).where(F.col(SENT) >= F.col(after))
+        in_order = hot_orders.join(at_stage, reached, ["order_id"]).where(F.col(SENT) >= F.col(after))
         return in_order.groupBy("order_id").agg(F.min(SENT).alias(name))
 
     picking_up, delivering, delivered = STAGES
@@ -107,7 +106,8 @@ def contact_rate_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_funnel_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many chats accompany an order from pick-up to delivery, and how long that takes."""
-    return stage_funnel(read_valid_messages(spark, data_dir), read_orders(spark, data_dir))
+    messages = read_valid_messages(spark, data_dir)
+    return stage_funnel(messages, read_orders(spark, data_dir), find_hot_orders(spark, data_dir))
 
 
 MART_CUBE_SQL = f"""

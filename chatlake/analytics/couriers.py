@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.functions.messages import SENT, from_courier
-from chatlake.functions.times import HOUR, period
 from chatlake.operators.enhance import read_valid_messages
 from chatlake.plain_sql import VALID
 from chatlake.scaling.ranks import histogram_median, value_histogram, with_rank
-from chatlake.scaling.running import BLOCK_SECONDS, previous_row, total, with_preceding
-from chatlake.scaling.skew import salted_join
+from chatlake.scaling.running import SortedGroups, previous_row, total
+from chatlake.scaling.skew import HotKeys
+from chatlake.sources.tables import find_hot_orders
 from chatlake.storage.workspace import materialize
 
 THREAD = ["order_id", "courier_id"]
@@ -31,13 +31,13 @@ def threads(messages: DataFrame) -> DataFrame:
     )
 
 
-def scorecard(messages: DataFrame) -> DataFrame:
+def scorecard(messages: DataFrame, hot_orders: HotKeys) -> DataFrame:
     """Per courier: how many threads asked something, how many got an answer, and the median wait."""
     questions = threads(messages).select(*THREAD, "asked_at")
     own = messages.where(from_courier()).select(*THREAD, SENT)
     wait = F.when(F.col(SENT) >= F.col("asked_at"), F.col(SENT) - F.col("asked_at"))
     answers = (
-        salted_join(own, questions, THREAD)
+        hot_orders.join(own, questions, THREAD)
         .groupBy(*THREAD)
         .agg(F.min(wait).alias("wait"), F.count("*").alias("own_messages"))
     )
@@ -53,7 +53,7 @@ def scorecard(messages: DataFrame) -> DataFrame:
         .groupBy("courier_id")
         .agg(*[F.sum(name).alias(name) for name in counts], histogram_median("wait").alias("median_wait_seconds"))
     )
-    return with_rank(materialize(couriers, "couriers"), "speed_rank", F.col("median_wait_seconds"), HOUR)
+    return with_rank(materialize(couriers, "couriers"), "speed_rank", F.col("median_wait_seconds"))
 
 
 def overlapping_threads(messages: DataFrame) -> DataFrame:
@@ -61,16 +61,12 @@ def overlapping_threads(messages: DataFrame) -> DataFrame:
 
     No pairs are formed: a thread overlaps all that start by its end, less those that end before its start.
     """
-    ends = threads(messages).select(
-        *THREAD, F.posexplode(F.array("started_at", "ended_at")).alias("is_end", "second")
-    )
-    counted = with_preceding(
-        ends,
-        keys=["courier_id"],
-        order=["second", "is_end"],
-        block=period("second", BLOCK_SECONDS),
-        started_before=total(1 - F.col("is_end")),
-        ended_before=total(F.col("is_end")),
+    spans = _stored_spans(messages)
+    ends = spans.select(*THREAD, F.posexplode(F.array("started_at", "ended_at")).alias("is_end", "second"))
+    counted = (
+        SortedGroups.cut_hot(ends, HotKeys.of(spans, "courier_id"), ["second", "is_end"])
+        .with_preceding(started_before=total(1 - F.col("is_end")), ended_before=total(F.col("is_end")))
+        .rows()
     )
     share = F.when(F.col("is_end") == 1, F.col("started_before")).otherwise(-F.col("ended_before"))
     return (
@@ -86,13 +82,11 @@ def overlapping_threads(messages: DataFrame) -> DataFrame:
 
 def handovers(messages: DataFrame) -> DataFrame:
     """One row for each courier of an order after its first, in order of appearance."""
-    successions = with_preceding(
-        threads(messages).select(*THREAD, "started_at", "ended_at"),
-        keys=["order_id"],
-        order=["started_at", "courier_id"],
-        block=period("started_at", BLOCK_SECONDS),
-        handover_number=total(F.lit(1)),
-        previous=previous_row("started_at", "courier_id", "ended_at"),
+    spans = _stored_spans(messages)
+    successions = (
+        SortedGroups.cut_hot(spans, HotKeys.of(spans, "order_id"), ["started_at", "courier_id"])
+        .with_preceding(handover_number=total(F.lit(1)), previous=previous_row("started_at", "courier_id", "ended_at"))
+        .rows()
     )
     return successions.where(F.col("handover_number") > 0).select(
         "order_id",
@@ -106,7 +100,7 @@ def handovers(messages: DataFrame) -> DataFrame:
 
 def courier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every courier on how reliably and how quickly they answer customers."""
-    return scorecard(read_valid_messages(spark, data_dir))
+    return scorecard(read_valid_messages(spark, data_dir), find_hot_orders(spark, data_dir))
 
 
 def courier_overlapping_chats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +113,11 @@ def courier_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return handovers(read_valid_messages(spark, data_dir))
 
 
+def _stored_spans(messages: DataFrame) -> DataFrame:
+    """Stored, because what is hot among threads is not what is hot among messages and has to be looked up."""
+    return materialize(threads(messages).select(*THREAD, "started_at", "ended_at"), "threads")
+
+
 _THREADS = f"""{VALID},
 threads AS (
     SELECT courier_id, order_id, min(sent) AS started_at, max(sent) AS ended_at,

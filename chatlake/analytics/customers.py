@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlake.functions.messages import SENT
-from chatlake.functions.times import WEEK, calendar_months, period, utc_month
+from chatlake.functions.times import WEEK, calendar_months, utc_month
 from chatlake.operators.enhance import read_valid_messages
 from chatlake.plain_sql import VALID, utc_time
-from chatlake.scaling.running import BLOCK_SECONDS, greatest, total, with_preceding
+from chatlake.scaling.running import SortedGroups, greatest, total
+from chatlake.scaling.skew import HotKeys
+from chatlake.storage.workspace import materialize
 
 
 def contact_history(messages: DataFrame) -> DataFrame:
@@ -16,23 +18,19 @@ def contact_history(messages: DataFrame) -> DataFrame:
     A contact enters a running count one second after it starts and leaves it a week later, so contacts
     are never paired with each other.
     """
-    contacts = (
-        messages.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "order_id")
-        .agg(F.min(SENT).alias("started_at"))
-    )
+    named = messages.where(F.col("customer_id").isNotNull())
+    contacts = materialize(named.groupBy("customer_id", "order_id").agg(F.min(SENT).alias("started_at")), "contacts")
     events = [
         F.struct((F.col("started_at") + after).alias("second"), F.lit(change).alias("change"))
         for after, change in [(0, 0), (1, 1), (1 + WEEK, -1)]
     ]
     is_contact = F.col("change") == 0
-    counted = with_preceding(
-        contacts.select("customer_id", "order_id", F.inline(F.array(*events))),
-        keys=["customer_id"],
-        order=["second", is_contact, "order_id"],
-        block=period("second", BLOCK_SECONDS),
-        previous_start=greatest(F.when(is_contact, F.col("second"))),
-        contacts_prior_7d=total(F.col("change")),
+    timeline = contacts.select("customer_id", "order_id", F.inline(F.array(*events)))
+    latest_start = greatest(F.when(is_contact, F.col("second")))
+    counted = (
+        SortedGroups.cut_hot(timeline, HotKeys.of(contacts, "customer_id"), ["second", is_contact, "order_id"])
+        .with_preceding(previous_start=latest_start, contacts_prior_7d=total(F.col("change")))
+        .rows()
     )
     return counted.where(is_contact).select(
         "customer_id",

@@ -11,8 +11,8 @@ from chatlake.functions.times import utc_date, utc_month
 from chatlake.operators.enhance import read_valid_messages
 from chatlake.operators.features import DELAY
 from chatlake.operators.orders import order_cities
-from chatlake.scaling.skew import frequent_values, merge_lane, salted_join
-from chatlake.sources.tables import read_chat_messages, read_orders
+from chatlake.scaling.skew import HotKeys, frequent_values, merge_lane
+from chatlake.sources.tables import find_hot_orders, read_chat_messages, read_orders
 from chatlake.storage.datasets import write_parquet
 from chatlake.storage.workspace import job_folder
 
@@ -47,11 +47,11 @@ def delay_percentiles(replies: DataFrame, levels: Sequence[int] = (50, 90, 99))
     )
 
 
-def daily_customer_sketches(messages: DataFrame, orders: DataFrame) -> DataFrame:
+def daily_customer_sketches(messages: DataFrame, orders: DataFrame, hot_orders: HotKeys) -> DataFrame:
     """One row per city and day with its number of messages and a sketch of its ``customers``."""
     named = messages.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id", SENT)
     return (
-        salted_join(named, order_cities(orders), ["order_id"], "left")
+        hot_orders.join(named, order_cities(orders), ["order_id"], "left")
         .groupBy("city_code", utc_date(SENT).alias("sent_date"))
         .agg(F.count("*").alias("messages"), F.hll_sketch_agg("customer_id", HLL_PRECISION).alias("customers"))
     )
@@ -77,12 +77,13 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
     """Find the orders and accounts that hold a large share of all messages, such as help desks."""
     columns = ["order_id", "courier_id", "customer_id", "from_id"]
-    frequent = frequent_values(read_chat_messages(spark, data_dir), columns, min_share)
+    frequent = frequent_values(read_chat_messages(spark, data_dir), columns, min_share).dropna(subset=["key_value"])
     return frequent.withColumnsRenamed({"approx_rows": "approx_messages", "total_rows": "total_messages"})
 
 
 def approx_rolling_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a small summary per city and day, and estimate four weeks' distinct customers from those."""
-    sketches = daily_customer_sketches(read_valid_messages(spark, data_dir), read_orders(spark, data_dir))
+    messages, orders = read_valid_messages(spark, data_dir), read_orders(spark, data_dir)
+    sketches = daily_customer_sketches(messages, orders, find_hot_orders(spark, data_dir))
     path = f"{job_folder(spark, 'sketches', output_dir)}/daily_customers"
     return rolling_customers(write_parquet(sketches, path))

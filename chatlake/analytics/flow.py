@@ -4,115 +4,69 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlake.functions.messages import SENT, STAGES, from_courier, stage_number
-from chatlake.functions.times import DAY, period
+from chatlake.functions.times import period
 from chatlake.operators.enhance import read_valid_messages
-from chatlake.operators.sessions import SESSION_GAP, number_sessions, session_clause
+from chatlake.operators.sessions import SESSION_GAP, session_clause
 from chatlake.plain_sql import VALID
-from chatlake.scaling.running import BLOCK_SECONDS, previous_row, with_preceding
-from chatlake.scaling.skew import salted_join
-
-
-def turns(messages: DataFrame) -> DataFrame:
-    """The runs of consecutive messages from one sender, with the time each took to follow the one before.
-
-    Turns are found within short blocks of time. The first and last sender of each block then tell which
-    turns go on across a block's edge, and how many came before.
-    """
-    block = ["order_id", "block"]
-    in_block = Window.partitionBy(*block).orderBy(SENT, "from_id")
-    sender_changes = F.coalesce(F.lag("from_id").over(in_block) != F.col("from_id"), F.lit(False))
-    pieces = (
-        messages.groupBy("order_id", SENT, "from_id")
-        .count()
-        .withColumn("block", period(SENT, BLOCK_SECONDS))
-        .withColumns({"is_change": sender_changes.cast("int"), "previous_at": F.lag(SENT).over(in_block)})
-        .withColumn("changes", F.sum("is_change").over(in_block))
-        .groupBy(*block, "changes", "from_id")
-        .agg(
-            F.min(SENT).alias("started_at"),
-            F.max(SENT).alias("ended_at"),
-            F.sum("count").alias("messages"),
-            F.min("previous_at").alias("previous_at"),
-        )
-    )
+from chatlake.scaling.running import SortedGroups, greatest, previous_row, total
+from chatlake.scaling.skew import HotKeys
+from chatlake.sources.tables import find_hot_orders
 
-    in_order = Window.partitionBy("order_id").orderBy("block")
-    opens_turn = ~F.lag("last_sender").over(in_order).eqNullSafe(F.col("first_sender"))
-    turns_through = F.sum(F.col("opens_turn").cast("int") + F.col("inner_changes")).over(in_order)
-    blocks = (
-        pieces.groupBy(*block)
-        .agg(
-            F.min_by("from_id", "changes").alias("first_sender"),
-            F.max_by("from_id", "changes").alias("last_sender"),
-            F.max("ended_at").alias("block_end"),
-            (F.count("messages") - 1).alias("inner_changes"),
-        )
-        .withColumns({"opens_turn": opens_turn, "previous_block_end": F.lag("block_end").over(in_order)})
-        .select(*block, "opens_turn", "previous_block_end", (turns_through - F.col("inner_changes")).alias("first_turn"))
-    )
 
-    previous_end = F.when(F.col("changes") > 0, F.col("previous_at")).when(
-        F.col("opens_turn"), F.col("previous_block_end")
-    )
+def turns(messages: DataFrame, hot_orders: HotKeys) -> DataFrame:
+    """The runs of consecutive messages from one sender, with the time each took to follow the one before."""
+    opens_turn = ~F.col("previous.from_id").eqNullSafe(F.col("from_id"))
     return (
-        pieces.join(blocks, block)
-        .groupBy("order_id", (F.col("first_turn") + F.col("changes")).alias("turn_number"), "from_id")
+        SortedGroups.cut_hot(messages.select("order_id", SENT, "from_id"), hot_orders, [SENT, "from_id"])
+        .with_preceding(previous=previous_row(SENT, "from_id"))
+        .with_running(turn_number=total(opens_turn))
+        .rows()
+        .groupBy("order_id", "turn_number", "from_id")
         .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("messages").alias("messages"),
-            (F.min("started_at") - F.min(previous_end)).alias("reply_seconds"),
+            F.min(SENT).alias("started_at"),
+            F.max(SENT).alias("ended_at"),
+            F.count("*").alias("messages"),
+            F.max(F.when(opens_turn, F.col(SENT) - F.col("previous")[SENT])).alias("reply_seconds"),
         )
     )
 
 
-def bursts(messages: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+def bursts(messages: DataFrame, hot_orders: HotKeys, gap: int = SESSION_GAP) -> DataFrame:
     """Each conversation's sessions, with their number of senders and the silence before them."""
-    senders = messages.groupBy("order_id", period(SENT, gap).alias("slot"), "from_id").agg(
+    # No silence fits inside a slot as long as the gap, so a sender's messages in one slot can travel as one span.
+    spans = messages.groupBy("order_id", period(SENT, gap).alias("slot"), "from_id").agg(
         F.min(SENT).alias("started_at"), F.max(SENT).alias("ended_at"), F.count("*").alias("messages")
     )
-    slots = number_sessions(senders.drop("from_id"), "order_id", gap)
-    session = ["order_id", "session_number"]
+    silence = F.col("started_at") - F.col("active_until")
     return (
-        senders.join(slots.select(*session, "slot", "silence_seconds"), ["order_id", "slot"])
-        .groupBy(*session)
+        SortedGroups.cut_hot(spans.drop("slot"), hot_orders, ["started_at"])
+        .with_preceding(active_until=greatest(F.col("ended_at")))
+        .with_running(session_number=total(silence.isNull() | (silence > gap)))
+        .rows()
+        .groupBy("order_id", "session_number")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("messages").alias("messages"),
             F.count_distinct("from_id").alias("senders"),
-            F.max("silence_seconds").alias("silence_seconds"),
+            F.max(F.when(silence > gap, silence)).alias("silence_seconds"),
         )
     )
 
 
-def transitions(messages: DataFrame) -> DataFrame:
+def transitions(messages: DataFrame, hot_orders: HotKeys) -> DataFrame:
     """How often one known stage follows another from message to message, and after how long."""
-    staged = messages.withColumn("stage", stage_number()).where(F.col("stage") > 0)
-    # With one row per second and stage, a day of any order holds at most 259,200 rows.
-    steps = with_preceding(
-        staged.groupBy("order_id", SENT, "stage").count(),
-        keys=["order_id"],
-        order=[SENT, "stage"],
-        block=period(SENT, DAY),
-        previous=previous_row(SENT, "stage"),
-    )
-    from_previous = F.struct(
-        F.col("previous.stage").alias("source"),
-        F.lit(1).cast("bigint").alias("moves"),
-        (F.col(SENT) - F.col("previous")[SENT]).cast("double").alias("gap"),
-    )
-    among_equals = F.struct(
-        F.col("stage").alias("source"), (F.col("count") - 1).alias("moves"), F.lit(0.0).alias("gap")
-    )
+    staged = messages.select("order_id", SENT, stage_number().alias("stage")).where(F.col("stage") > 0)
     pairs = (
-        steps.select("order_id", "stage", F.inline(F.array(from_previous, among_equals)))
-        .where(F.col("source").isNotNull() & (F.col("moves") > 0))
-        .groupBy("source", "stage")
+        SortedGroups.cut_hot(staged, hot_orders, [SENT, "stage"])
+        .with_preceding(previous=previous_row(SENT, "stage"))
+        .rows()
+        .where(F.col("previous").isNotNull())
+        .groupBy(F.col("previous.stage").alias("source"), "stage")
         .agg(
-            F.sum("moves").alias("transitions"),
+            F.count("*").alias("transitions"),
             F.count_distinct("order_id").alias("conversations"),
-            (F.sum("gap") / F.sum("moves")).alias("mean_gap_seconds"),
+            F.avg(F.col(SENT) - F.col("previous")[SENT]).alias("mean_gap_seconds"),
         )
     )
     return pairs.select(
@@ -126,7 +80,7 @@ def transitions(messages: DataFrame) -> DataFrame:
     )
 
 
-def waiting_conversations(messages: DataFrame) -> DataFrame:
+def waiting_conversations(messages: DataFrame, hot_orders: HotKeys) -> DataFrame:
     """The conversations with customer messages after the courier's last one."""
     chats = messages.groupBy("order_id").agg(
         F.max(F.when(from_courier(), F.col(SENT))).alias("last_courier_message"),
@@ -135,7 +89,7 @@ def waiting_conversations(messages: DataFrame) -> DataFrame:
     )
     waiting = chats.where(~F.col("last_courier_message").eqNullSafe(F.col("ended_at"))).drop("ended_at")
     return (
-        salted_join(messages.where(~from_courier()).select("order_id", SENT), waiting, ["order_id"])
+        hot_orders.join(messages.where(~from_courier()).select("order_id", SENT), waiting, ["order_id"])
         .where(F.col("last_courier_message").isNull() | (F.col(SENT) > F.col("last_courier_message")))
         .groupBy("order_id", "last_courier_message", "was_delivered")
         .agg(F.count("*").alias("waiting_messages"), F.min(SENT).alias("waiting_since"))
@@ -145,22 +99,22 @@ def waiting_conversations(messages: DataFrame) -> DataFrame:
 
 def turn_reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every reply in a conversation, not only the first, by splitting it into turns."""
-    return turns(read_valid_messages(spark, data_dir))
+    return turns(read_valid_messages(spark, data_dir), find_hot_orders(spark, data_dir))
 
 
 def conversation_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split conversations into bursts, to see which chats were taken up again after a long silence."""
-    return bursts(read_valid_messages(spark, data_dir))
+    return bursts(read_valid_messages(spark, data_dir), find_hot_orders(spark, data_dir))
 
 
 def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how the order stage moves from one message to the next, impossible backward moves included."""
-    return transitions(read_valid_messages(spark, data_dir))
+    return transitions(read_valid_messages(spark, data_dir), find_hot_orders(spark, data_dir))
 
 
 def awaiting_courier_reply(spark: SparkSession, data_dir: str) -> DataFrame:
     """List conversations in which the customer had the last word and never got an answer."""
-    return waiting_conversations(read_valid_messages(spark, data_dir))
+    return waiting_conversations(read_valid_messages(spark, data_dir), find_hot_orders(spark, data_dir))
 
 
 TURNS_SQL = f"""

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlake.functions.messages import SENT
-from chatlake.functions.times import DAY, hour_of_day, period, utc_date
+from chatlake.functions.times import hour_of_day, utc_date
 from chatlake.operators.enhance import read_valid_messages
 from chatlake.operators.orders import order_cities, with_city
 from chatlake.plain_sql import CONVERSATIONS, ORDER_CITY, VALID
-from chatlake.scaling.running import total, with_preceding
-from chatlake.scaling.skew import salted_join
-from chatlake.sources.tables import read_cities, read_orders
+from chatlake.scaling.running import SortedGroups, total
+from chatlake.scaling.skew import HotKeys
+from chatlake.sources.tables import find_hot_orders, read_cities, read_orders
 
 
 def daily_starts(messages: DataFrame, orders: DataFrame) -> DataFrame:
@@ -41,11 +41,7 @@ def volume_spikes(daily: DataFrame, baseline_days: int = 28, threshold: float =
 
 
 def daily_peaks(messages: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each city's daily peak of open conversations, from a running balance of starts and ends.
-
-    The balance has one row per second and is summed day by day, so no task holds more than 86,400 rows of
-    a city however busy it is.
-    """
+    """Each city's daily peak of open conversations, from a running balance of starts and ends per second."""
     spans = messages.groupBy("order_id").agg(F.min(SENT).alias("first"), F.max(SENT).alias("last"))
     events = F.array(
         F.struct(F.col("first").alias("second"), F.lit(1).alias("change")),
@@ -57,10 +53,8 @@ def daily_peaks(messages: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("city_code", "second")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started"))
     )
-    balance = with_preceding(
-        seconds, ["city_code"], ["second"], period("second", DAY), open_before=total(F.col("change"))
-    )
-    peak = F.max(F.struct((F.col("open_before") + F.col("change")).alias("open"), (-F.col("second")).alias("ago")))
+    balance = SortedGroups.cut_all(seconds, ["city_code"], ["second"]).with_running(open=total(F.col("change"))).rows()
+    peak = F.max(F.struct("open", (-F.col("second")).alias("ago")))
     return (
         balance.where(F.col("started") > 0)
         .groupBy("city_code", utc_date("second").alias("start_date"))
@@ -68,14 +62,14 @@ def daily_peaks(messages: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def weekly_load(messages: DataFrame, orders: DataFrame, cities: DataFrame) -> DataFrame:
+def weekly_load(messages: DataFrame, orders: DataFrame, cities: DataFrame, hot_orders: HotKeys) -> DataFrame:
     """Messages, conversations and couriers by local weekday and hour, in cities with a known time zone."""
     zone = F.col("time_zone")
     # Spark also accepts offsets and abbreviations, and may lack the newest names; a zone must pass both.
     spark_knows = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone).isNotNull()
     zones = cities.where(zone.isin(sorted(zoneinfo.available_timezones())) & spark_knows)
     order_zones = order_cities(orders).join(zones.select("city_code", zone), "city_code")
-    located = salted_join(messages.select("order_id", "courier_id", SENT), order_zones, ["order_id"])
+    located = hot_orders.join(messages.select("order_id", "courier_id", SENT), order_zones, ["order_id"])
     wall_clock = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(SENT), zone))
     slot = ["city_code", "local_weekday", "local_hour"]
     return (
@@ -105,8 +99,8 @@ def peak_open_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show chat load by local weekday and hour in each city, for staffing."""
-    messages = read_valid_messages(spark, data_dir)
-    return weekly_load(messages, read_orders(spark, data_dir), read_cities(spark, data_dir))
+    messages, orders = read_valid_messages(spark, data_dir), read_orders(spark, data_dir)
+    return weekly_load(messages, orders, read_cities(spark, data_dir), find_hot_orders(spark, data_dir))
 
 
 VOLUME_SPIKES_SQL = f"""

@@ -4,6 +4,9 @@ Both computations iterate. Each iteration is written to the shared scratch space
 a lost executor costs one step. Joins spread the edges of hubs, such as the help desk, over all tasks.
 """
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from chatlake.scaling.skew import SALT, HotKeys, salted_join
 from chatlake.session import shuffle_partitions
 from chatlake.storage.workspace import materialize
 
+_MIN_EDGES_PER_TASK = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected links (``node``, ``neighbour``) with a label for its ``component``.
@@ -20,29 +25,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbourhood with the smallest hash. The graph shrinks by a constant factor per step whatever its
     shape, so even a long chain takes a logarithmic number of steps.
     """
-    edges = links.unionByName(links.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour")))
-    edges = materialize(edges, "edges")
-    merges = []
-    while not merges or not edges.isEmpty():
-        draws = [
-            F.struct(F.xxhash64(F.lit(len(merges)), end).alias("ticket"), F.col(end).alias("node"))
-            for end in ("node", "neighbour")
-        ]
-        merged = edges.groupBy("node").agg(F.min(F.least(*draws))["node"].alias("component"))
-        merges.append(materialize(merged, "merges"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        final = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        resolved = salted_join(earlier, final, ["component"], "left")
-        labels = materialize(resolved.select("node", F.coalesce("final", "component").alias("component")), "labels")
-    return labels
-
-
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    ends = [("node", "neighbour"), ("neighbour", "node")]
+    both_ways = [F.struct(F.col(near).alias("node"), F.col(far).alias("neighbour")) for near, far in ends]
+    edges = materialize(links.select(F.inline(F.array(*both_ways))), "edges")
+    steps: list[tuple[DataFrame, HotKeys]] = []
+    while not steps or not edges.isEmpty():
+        merges = materialize(_choose_merges(edges, seed=len(steps)), "merges")
+        hubs = HotKeys.from_counts(merges, "node", "degree")
+        steps.append((merges.drop("degree"), hubs))
+        edges = materialize(_contract(edges, *steps[-1]), "edges")
+
+    labels, _ = steps.pop()
+    for merges, hubs in reversed(steps):
+        # Only a hub can have had many nodes merge into it.
+        large = replace(hubs, column="component")
+        resolved = large.join(merges, labels.toDF("component", "final"), ["component"], "left")
+        labels = resolved.select("node", F.coalesce("final", "component").alias("component"))
+    return materialize(labels, "components")
+
+
+def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``degree`` and the ``component`` it merges into: itself or a neighbour."""
+    draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("ticket"), F.col(end).alias("node")) for end in edges.columns]
+    return edges.groupBy("node").agg(F.min(F.least(*draws))["node"].alias("component"), F.count("*").alias("degree"))
+
+
+def _contract(edges: DataFrame, merges: DataFrame, hubs: HotKeys) -> DataFrame:
     """The edges between merged nodes. As edges run both ways, renaming one end and turning it serves twice."""
-    hubs = HotKeys.of(edges, "node")
     for _ in range(2):
         renamed = hubs.join(edges, merges, ["node"])
         edges = renamed.select(F.col("neighbour").alias("node"), F.col("component").alias("neighbour"))
@@ -82,14 +91,20 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     to a sum of 1, which covers both the damping and the nodes without outgoing edges.
     """
     edges = materialize(edges, "edges")
-    ends = edges.select("node", "weight").unionByName(edges.select(F.col("target").alias("node")), True)
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")), "nodes")
-    node_count = max(nodes.count(), 1)
-    hubs = HotKeys.of(edges, "node")
+    targets = edges.select(F.col("target").alias("node"))
+    ends = edges.select("node", "weight").unionByName(targets, allowMissingColumns=True)
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("outgoing"), F.count("weight").alias("degree"))
+    nodes = materialize(nodes, "nodes")
+    node_count, edge_count = nodes.agg(F.count("*"), F.sum("degree")).first()
+    if not node_count:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+
+    hubs = HotKeys.from_counts(nodes, "node", "degree")
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
     shares = hubs.spread(edges).join(hubs.replicate(nodes), ["node", SALT]).select("node", SALT, "target", share)
     # Kept in the join's partitioning, so the iterations shuffle scores and never the edges.
-    shares = shares.repartition(shuffle_partitions(edges.sparkSession), "node", SALT).persist()
+    tasks = min(shuffle_partitions(edges.sparkSession), math.ceil(edge_count / _MIN_EDGES_PER_TASK))
+    shares = shares.repartition(tasks, "node", SALT).persist()
 
     arrivals, base = nodes.select("node", F.lit(0.0).alias("arrived")), 1 / node_count
     try:

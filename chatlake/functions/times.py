@@ -19,8 +19,13 @@ def is_utc_time(text: Column) -> Column:
     return text.rlike(rf"\A{_DATE_TEXT}T{_CLOCK_TEXT}Z\z") & text.try_cast("date").isNotNull()
 
 
+def is_zoned_time(text: Column) -> Column:
+    """Whether the text is shaped like an ISO time with ``Z`` or an offset, with or without a fraction."""
+    return text.rlike(rf"\A{_DATE_TEXT}T{_CLOCK_TEXT}(?:[.][0-9]+)?(?:Z|[+-][0-9]{{2}}:[0-9]{{2}})\z")
+
+
 def epoch_seconds(text: Column) -> Column:
-    """Epoch seconds of a text that passed ``is_utc_time``."""
+    """Epoch seconds of a text that passed ``is_utc_time`` or ``is_zoned_time``."""
     return F.unix_seconds(text.try_cast("timestamp_ltz"))
 
 
@@ -49,6 +54,12 @@ def hour_of_day(seconds: Column | str) -> Column:
     return F.pmod(period(seconds, HOUR), F.lit(24)).cast("int")
 
 
+def utc_text(seconds: Column) -> Column:
+    """Epoch seconds spelled like ``2024-02-29T18:05:09Z``."""
+    wall_clock = F.timestamp_add("second", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.concat(F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
 def calendar_months(start: Column, end: Column) -> Column:
     """Calendar months from one date to another, ignoring the day of the month."""
     return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)

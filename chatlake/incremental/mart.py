@@ -1,6 +1,6 @@
 """One cumulative conversation mart, kept current as batches of messages and orders arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,11 +10,11 @@ from chatlake.functions.messages import CUSTOMER_APPS, SENT, from_courier, from_
 from chatlake.operators.enhance import enhance, read_valid_messages
 from chatlake.operators.features import DELAY, STARTED
 from chatlake.operators.mart import MART_COLUMNS, opened_conversations, summarize
-from chatlake.operators.orders import order_cities
+from chatlake.operators.orders import conversation_key, order_cities
 from chatlake.plain_sql import VALID
 from chatlake.sources.tables import read_chat_messages, read_orders, run_dates
-from chatlake.storage.tables import KeyedTable
-from chatlake.storage.workspace import job_folder
+from chatlake.storage.tables import Batch, KeyedTable
+from chatlake.storage.workspace import job_folder, materialize
 
 _STATE = f"""
     order_id bigint, has_order boolean, city_code string,
@@ -41,21 +41,33 @@ class MartStore:
         """The mart as of the last complete batch."""
         return opened_conversations(self.table.read()).where("has_order").select(*MART_COLUMNS)
 
-    def apply(self, messages: DataFrame, orders: DataFrame, batch: object) -> None:
-        """Merge in enhanced messages and order records. A batch name seen before changes nothing."""
-        if self.table.has(batch):
+    def apply_run(self, raw_messages: DataFrame, orders: DataFrame, run_date: date) -> None:
+        """Merge in the messages and order records of one monthly run. A run seen before changes nothing."""
+        self.apply_runs(raw_messages, orders, [run_date])
+
+    def apply_runs(self, raw_messages: DataFrame, orders: DataFrame, days: Iterable[date]) -> None:
+        """Catch up on several runs, oldest first. They are summarised in one pass and committed one by one."""
+        pending = sorted(day for day in days if not self.table.has(day))
+        if not pending:
             return
-        cities = order_cities(orders).withColumn("has_order", F.lit(True))
-        arrived = summarize(messages, self.customer_apps).join(cities, "order_id", "full")
-        touched = messages.select("order_id").unionByName(orders.select("order_id")).distinct()
-        pairs = arrived.alias("new").join(self.table.lookup(touched).alias("old"), "order_id", "left")
+        is_pending = F.col("run_date").isin(pending)
+        summaries = summarize(enhance(raw_messages.where(is_pending)), self.customer_apps, per_run=True)
+        cities = order_cities(orders.where(is_pending), per_run=True).withColumn("has_order", F.lit(True))
+        states = materialize(summaries.join(cities, conversation_key(per_run=True), "full"), "runs", ["run_date"])
+        for day in pending:
+            arrived = states.where(F.col("run_date") == day)
+            self._merge(arrived, arrived.select("order_id"), day)
+
+    def apply_messages(self, messages: DataFrame, cities: DataFrame, batch: Batch) -> None:
+        """Merge in enhanced messages, looking their orders up in ``cities``, which has one row per order."""
+        known = cities.withColumn("has_order", F.lit(True))
+        arrived = summarize(messages, self.customer_apps).join(known, "order_id", "left")
+        self._merge(arrived, messages.select("order_id").distinct(), batch)
+
+    def _merge(self, arrived: DataFrame, order_ids: DataFrame, batch: Batch) -> None:
+        pairs = arrived.alias("new").join(self.table.lookup(order_ids).alias("old"), "order_id", "left")
         self.table.upsert(pairs.select("order_id", *_merged_columns()), batch)
 
-    def apply_run(self, raw_messages: DataFrame, orders: DataFrame, run_date: date) -> None:
-        """Merge in the rows of one monthly run."""
-        in_run = F.col("run_date") == run_date
-        self.apply(enhance(raw_messages.where(in_run)), orders.where(in_run), batch=run_date)
-
 
 def _merged_columns() -> list[Column]:
     """The state columns of an order from its ``old`` and ``new`` state, where any value may be null."""
@@ -132,8 +144,7 @@ def incremental_mart_upsert(spark: SparkSession, data_dir: str, output_dir: str
     """Apply every monthly batch that the stored mart has not seen yet, oldest first."""
     messages, orders = read_chat_messages(spark, data_dir), read_orders(spark, data_dir)
     store = MartStore(spark, f"{job_folder(spark, 'incremental', output_dir)}/cumulative_mart")
-    for run_date in run_dates(messages, orders):
-        store.apply_run(messages, orders, run_date)
+    store.apply_runs(messages, orders, run_dates(messages, orders))
     return store.read()
 
 

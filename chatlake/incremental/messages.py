@@ -1,20 +1,26 @@
 """One long-lived table of enhanced messages by year and month, into which late rows still find their way."""
 
+from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatlake.operators.enhance import ENHANCED_MESSAGES_SQL, YEAR_MONTH, enhance
+from chatlake.operators.enhance import ENHANCED_MESSAGES_SQL, YEAR_MONTH, enhance, with_time_columns
 from chatlake.schemas import ENHANCED_MESSAGES, MESSAGE_COLUMNS
+from chatlake.session import run_together
 from chatlake.sources.tables import read_chat_messages, run_dates
 from chatlake.storage.compaction import compact, file_counts
 from chatlake.storage.tables import BatchTable
-from chatlake.storage.workspace import job_folder
+from chatlake.storage.workspace import job_folder, materialize
 
 
 class MessageStore:
-    """The stored messages. A run only adds files, and only to the months it has rows for."""
+    """The stored messages. A run only adds files, and only to the months it has rows for.
+
+    Each run date of the given messages is one batch. A run that was stored before is passed over.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = BatchTable(spark, path, ENHANCED_MESSAGES, YEAR_MONTH)
@@ -23,52 +29,54 @@ class MessageStore:
         """The messages as of the last complete batch, each with the ``run_date`` that stored it."""
         return self.table.read()
 
-    def append_run(self, raw_messages: DataFrame, run_date: date) -> None:
-        """Add all valid messages of the run, copies included. A run seen before changes nothing."""
-        self.table.append(enhance(raw_messages.where(F.col("run_date") == run_date)), run_date)
-
-    def merge_run(self, raw_messages: DataFrame, run_date: date) -> None:
-        """Add the run's valid messages that are not stored yet, each once."""
-        if self.table.has(run_date):
-            return
-        batch = enhance(raw_messages.where(F.col("run_date") == run_date))
-        # A copy has the same sent time as its original, so only the batch's own months need to be read.
-        stored = self.table.read_partitions_of(batch).select(F.struct(*MESSAGE_COLUMNS).alias("stored"))
-        unseen = batch.distinct().join(stored, F.struct(*MESSAGE_COLUMNS) == F.col("stored"), "left_anti")
-        self.table.append(unseen, run_date)
-
-
-def merge_report(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """How many of each run's messages for each month were inserted and how many skipped as copies."""
+    def append_runs(self, raw_messages: DataFrame) -> None:
+        """Add all valid messages, copies included. The runs do not depend on each other and go side by side."""
+        messages = enhance(raw_messages)
+        batches = {day: messages.where(F.col("run_date") == day) for day in run_dates(raw_messages)}
+        run_together(self.table.spark, [partial(self.table.append, rows, day) for day, rows in batches.items()])
+
+    def merge_runs(self, raw_messages: DataFrame) -> DataFrame:
+        """Add, oldest run first, the valid messages that are not stored yet, and report what became of them."""
+        messages = enhance(raw_messages)
+        delivered = materialize(messages.groupBy("run_date", *YEAR_MONTH).count(), "delivered")
+        runs = delivered.groupBy("run_date").agg(F.collect_set(self.table.partition_name()))
+        for run_date, months in sorted(runs.collect()):
+            self._merge(messages.where(F.col("run_date") == run_date), months, run_date)
+        return _merge_report(delivered, self.read())
+
+    def _merge(self, batch: DataFrame, months: Collection[str], run_date: date) -> None:
+        """A copy has the same sent time as its original, so only the batch's own months need to be read."""
+        # As one struct the nine columns match null with null, and one shuffle serves both kinds of copies.
+        message = F.struct(*MESSAGE_COLUMNS).alias("message")
+        unseen = batch.select(message).distinct().join(self.table.read(months).select(message), "message", "left_anti")
+        self.table.append(with_time_columns(unseen.select("message.*", F.lit(run_date).alias("run_date"))), run_date)
+
+
+def _merge_report(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """How many of the messages that each run delivered for each month were inserted, and how many skipped."""
     keys = ["run_date", *YEAR_MONTH]
     inserted = stored.groupBy(*keys).agg(F.count("*").alias("inserted"))
     so_far = Window.partitionBy(*YEAR_MONTH).orderBy("run_date")
     return (
-        delivered.groupBy(*keys)
-        .count()
-        .join(inserted, keys, "left")
+        delivered.join(inserted, keys, "full")
         .fillna(0, ["inserted"])
         .withColumn("skipped", F.col("count") - F.col("inserted"))
         .withColumn("rows_after", F.sum("inserted").over(so_far))
+        .where(F.col("count").isNotNull())
         .drop("count")
     )
 
 
 def merge_late_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each monthly batch into the message table, placing late rows and skipping copies."""
-    messages = read_chat_messages(spark, data_dir)
     store = MessageStore(spark, f"{job_folder(spark, 'incremental', output_dir)}/merged_messages")
-    for run_date in run_dates(messages):
-        store.merge_run(messages, run_date)
-    return merge_report(enhance(messages), store.read())
+    return store.merge_runs(read_chat_messages(spark, data_dir))
 
 
 def compact_message_partitions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each monthly batch, then rewrite the months that late rows have split into small files."""
-    messages = read_chat_messages(spark, data_dir)
     store = MessageStore(spark, f"{job_folder(spark, 'incremental', output_dir)}/appended_messages")
-    for run_date in run_dates(messages):
-        store.append_run(messages, run_date)
+    store.append_runs(read_chat_messages(spark, data_dir))
     before = file_counts(store.table).select(*YEAR_MONTH, F.col("files").alias("files_before"))
     compact(store.table)
     after = file_counts(store.table).select(*YEAR_MONTH, F.col("files").alias("files_after"))

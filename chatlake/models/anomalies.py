@@ -71,7 +71,7 @@ def unusual_conversations(spark: SparkSession, data_dir: str, unusual_share: flo
     shapes = with_city(conversation_shapes(read_valid_messages(spark, data_dir)), read_orders(spark, data_dir))
     shapes = materialize(shapes, "shapes")
     histograms = learn_histograms(shapes)
-    ranked = with_rank(score_shapes(shapes, histograms), "anomaly_rank", -F.col("anomaly_score"), block_width=1)
+    ranked = with_rank(score_shapes(shapes, histograms), "anomaly_rank", -F.col("anomaly_score"))
     places = math.ceil(unusual_share * sum(histograms["length"].values()))
     return ranked.withColumn("is_unusual", (F.col("anomaly_rank") <= places) & (F.col("anomaly_score") > 0))
 

@@ -6,15 +6,15 @@ then gets a correction from their own residuals, shrunk towards none. These stay
 so there may be any number of couriers.
 """
 
-import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,38 +31,48 @@ TRAINED_UNTIL = date(2024, 4, 1)
 
 _CONTEXT = ["side", "stage", "city_code", "hour"]
 _COURIER = ["courier_id", "side"]
-_HASHED_FEATURES = 2**14
+_MAX_TERMS = 2048
 
 # How much evidence moves an effect halfway from none to what the data alone would say.
 _CONTEXT_PRIOR = 10.0
 _COURIER_PRIOR = 3.0
 
 
-@dataclass(frozen=True)
-class ContextModel:
-    """A fitted regression as plain numbers, so that scoring is an ordinary column expression."""
+class _Family(NamedTuple):
+    """How a kind of label relates to the additive ``effect`` that the models learn."""
+
+    regression: Callable[[], Estimator]
+    effect_of: Callable[[float], float]
+    expected: Callable[[Column], Column]
+    evidence: Callable[[Column], Column]
 
-    intercept: float
-    weights: Sequence[float] = (0.0,)
 
-    def effect(self) -> Column:
-        """The intercept plus the weights of the row's terms, placed by the same hash as in ``HashingTF``."""
-        weights = F.from_json(F.lit(json.dumps(list(self.weights))), "array<double>")
-        places = [F.pmod(F.hash(term), F.lit(len(self.weights))) for term in _terms()]
-        return sum((F.get(weights, place) for place in places), F.lit(float(self.intercept)))
+_CHANCE = _Family(
+    regression=lambda: GeneralizedLinearRegression(family="binomial", linkPredictionCol="effect", tol=1e-3),
+    effect_of=lambda share: math.log((share + 1e-6) / (1 - share + 1e-6)),
+    expected=lambda effect: 1 / (1 + F.exp(-effect)),
+    evidence=lambda chance: chance * (1 - chance),
+)
+_AMOUNT = _Family(
+    regression=lambda: LinearRegression(solver="normal", standardization=False, predictionCol="effect"),
+    effect_of=lambda mean: mean,
+    expected=lambda effect: effect,
+    evidence=lambda _: F.lit(1.0),
+)
 
 
 @dataclass(frozen=True)
 class OpeningModel:
     """The effect of a chat's context, and the couriers' corrections to it."""
 
-    context: ContextModel
+    context: Transformer
     corrections: DataFrame
 
     def score(self, openings: DataFrame) -> DataFrame:
         """Add the whole ``effect``. Cities, stages and couriers that were never seen simply add nothing."""
         corrected = salted_join(openings, self.corrections, _COURIER, "left")
-        return corrected.withColumn("effect", self.context.effect() + F.coalesce("correction", F.lit(0.0)))
+        effect = F.col("effect") + F.coalesce("correction", F.lit(0.0))
+        return self.context.transform(_with_terms(corrected)).select(*openings.columns, effect.alias("effect"))
 
 
 def opening_features(messages: DataFrame, orders: DataFrame) -> DataFrame:
@@ -91,40 +101,23 @@ def split_at(openings: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
 
 def fit_unanswered(past: DataFrame) -> OpeningModel:
     """Learn the log-odds that a chat gets no reply."""
-    labelled = past.withColumn("label", F.col(DELAY).isNull().cast("double"))
-    contexts = labelled.groupBy(*_CONTEXT, "label").agg(F.count("*").alias("weight"))
-    contexts = materialize(contexts, "contexts")
-    totals = contexts.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label")))
-    chats, unanswered = totals.fillna(0).first()
-    if 0 < unanswered < chats:
-        context = _fit(LogisticRegression, contexts, chats)
-    else:
-        context = ContextModel(math.log((unanswered + 1) / (chats - unanswered + 1)))
-    scored = labelled.withColumn("expected", _sigmoid(context.effect()))
-    return OpeningModel(context, _corrections(scored, F.col("expected") * (1 - F.col("expected"))))
+    return _fit(past.withColumn("label", F.col(DELAY).isNull().cast("double")), _CHANCE)
 
 
 def fit_delay(past: DataFrame) -> OpeningModel:
     """Learn the logarithm of one plus the first reply delay, from the chats that got a reply."""
-    labelled = past.where(F.col(DELAY).isNotNull()).withColumn("label", F.log1p(DELAY))
-    contexts = labelled.groupBy(*_CONTEXT).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
-    contexts = materialize(contexts, "contexts")
-    chats, lowest, highest = contexts.agg(F.sum("weight"), F.min("label"), F.max("label")).fillna(0).first()
-    context = _fit(LinearRegression, contexts, chats) if lowest < highest else ContextModel(lowest)
-    return OpeningModel(context, _corrections(labelled.withColumn("expected", context.effect()), F.lit(1.0)))
+    return _fit(past.where(F.col(DELAY).isNotNull()).withColumn("label", F.log1p(DELAY)), _AMOUNT)
 
 
 def predict_unanswered(spark: SparkSession, data_dir: str, trained_until: date = TRAINED_UNTIL) -> DataFrame:
     """Learn from the chats before a date, and give every later chat its chance of never getting a reply."""
     past, later = split_at(_read_openings(spark, data_dir), trained_until)
     scored = fit_unanswered(past).score(later)
-    probability = _sigmoid(F.col("effect")).alias("probability")
+    probability = _CHANCE.expected(F.col("effect")).alias("probability")
     return scored.select("order_id", F.col(DELAY).isNull().alias("unanswered"), probability)
 
 
-def predict_response_delay(
-    spark: SparkSession, data_dir: str, trained_until: date = TRAINED_UNTIL
-) -> DataFrame:
+def predict_response_delay(spark: SparkSession, data_dir: str, trained_until: date = TRAINED_UNTIL) -> DataFrame:
     """Learn from the chats before a date, and estimate for every later chat how long its reply takes."""
     past, later = split_at(_read_openings(spark, data_dir), trained_until)
     scored = fit_delay(past).score(later)
@@ -137,27 +130,34 @@ def _read_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(openings, "openings")
 
 
-def _terms() -> list[Column]:
-    """One number per term of the regression. A city's own part of the day stands in for local time."""
+def _with_terms(rows: DataFrame) -> DataFrame:
+    """Add the regression's ``terms`` as words. A city's own part of the day stands in for local time."""
     daypart = F.floor(F.col("hour") / 3)
-    terms = [["side"], ["stage"], ["side", "stage"], ["city_code"], ["hour"], ["city_code", daypart]]
-    return [F.xxhash64(F.lit(number), *parts) for number, parts in enumerate(terms)]
+    terms = [["side"], ["stage"], ["side", "stage"], ["city_code"], ["hour"], [daypart, "city_code"]]
+    words = [F.concat_ws(":", F.lit(number), *parts) for number, parts in enumerate(terms)]
+    return rows.withColumn("terms", F.array(*words))
 
 
-def _fit(
-    regression: type[LogisticRegression | LinearRegression], contexts: DataFrame, chats: int
-) -> ContextModel:
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES)
-    learner = regression(weightCol="weight", regParam=_CONTEXT_PRIOR / chats, standardization=False, tol=1e-4)
-    fitted = learner.fit(hashing.transform(contexts.withColumn("terms", F.array(*_terms()))))
-    return ContextModel(fitted.intercept, fitted.coefficients.toArray().tolist())
+def _fit(labelled: DataFrame, family: _Family) -> OpeningModel:
+    """Fit the context, then take one damped Newton step towards the labels for each courier and opening side."""
+    context = _fit_context(labelled, family)
+    expected = family.expected(F.col("effect"))
+    step = F.sum(F.col("label") - expected) / (F.sum(family.evidence(expected)) + _COURIER_PRIOR)
+    corrections = context.transform(_with_terms(labelled)).groupBy(*_COURIER).agg(step.alias("correction"))
+    return OpeningModel(context, corrections)
 
 
-def _corrections(scored: DataFrame, evidence: Column) -> DataFrame:
-    """One damped Newton step from ``expected`` towards ``label``, per courier and opening side."""
-    step = F.sum(F.col("label") - F.col("expected")) / (F.sum(evidence) + _COURIER_PRIOR)
-    return scored.groupBy(*_COURIER).agg(step.alias("correction"))
-
-
-def _sigmoid(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
+def _fit_context(labelled: DataFrame, family: _Family) -> Transformer:
+    contexts = labelled.groupBy(*_CONTEXT).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    contexts = materialize(_with_terms(contexts), "contexts")
+    mean = F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
+    overall = contexts.agg(
+        F.coalesce(mean, F.lit(0.0)).alias("mean"),
+        (F.sum("weight") * family.evidence(mean)).alias("evidence"),
+        (F.min("label") < F.max("label")).alias("varies"),
+    ).first()
+    if not overall.varies:
+        return SQLTransformer(statement=f"SELECT *, double({family.effect_of(overall.mean)}) AS effect FROM __THIS__")
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS)
+    regression = family.regression().setWeightCol("weight").setRegParam(_CONTEXT_PRIOR / overall.evidence)
+    return Pipeline(stages=[vectorizer, regression]).fit(contexts)

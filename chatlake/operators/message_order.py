@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlake.functions.messages import SENT
-from chatlake.functions.times import period
 from chatlake.operators.enhance import read_valid_messages
 from chatlake.operators.features import STARTED
 from chatlake.plain_sql import VALID
-from chatlake.scaling.running import BLOCK_SECONDS, total, with_preceding
-from chatlake.scaling.skew import repeat_rows, salted_join
+from chatlake.scaling.running import SortedGroups, total
+from chatlake.scaling.skew import HotKeys
+from chatlake.sources.tables import find_hot_orders
 
 
-def delays_from_opening(messages: DataFrame) -> DataFrame:
+def delays_from_opening(messages: DataFrame, hot_orders: HotKeys) -> DataFrame:
     """Every message with its conversation's opening and, unless the opener sent it, the seconds since."""
     position = F.row_number().over(Window.partitionBy("order_id").orderBy(SENT, "from_id"))
     # Spark applies the rank filter before the shuffle too, so a task passes on one row per order.
@@ -21,33 +21,28 @@ def delays_from_opening(messages: DataFrame) -> DataFrame:
         .where(F.col("position") == 1)
         .select("order_id", F.col(SENT).alias(STARTED), F.col("from_id").alias("first_from_id"))
     )
-    joined = salted_join(messages.select("order_id", "from_id", "to_id", SENT), openings, ["order_id"])
+    joined = hot_orders.join(messages.select("order_id", "from_id", "to_id", SENT), openings, ["order_id"])
     is_reply = F.col("from_id") != F.col("first_from_id")
     return joined.withColumn("responsetime_delay_from_first", F.when(is_reply, F.col(SENT) - F.col(STARTED)))
 
 
-def rank_newest_first(messages: DataFrame) -> DataFrame:
+def rank_newest_first(messages: DataFrame, hot_orders: HotKeys) -> DataFrame:
     """Number each conversation's messages from the latest back; ties go by stage, then by sender."""
-    distinct = messages.groupBy("order_id", SENT, "order_stage", "from_id").agg(F.count("*").alias("copies"))
-    placed = with_preceding(
-        distinct,
-        keys=["order_id"],
-        order=[F.desc(SENT), F.asc_nulls_last("order_stage"), "from_id"],
-        block=-period(SENT, BLOCK_SECONDS),
-        newer=total(F.col("copies")),
-    )
-    rank = (F.col("newer") + F.col("copy_number")).alias("recency_rank")
-    return repeat_rows(placed, "copies").select("order_id", rank, "from_id", "order_stage", SENT)
+    columns = ["from_id", "order_stage", SENT]
+    newest_first = [F.desc(SENT), F.asc_nulls_last("order_stage"), "from_id"]
+    chats = SortedGroups.cut_hot(messages.select("order_id", *columns), hot_orders, newest_first)
+    placed = chats.with_preceding(newer=total(F.lit(1))).rows()
+    return placed.select("order_id", (F.col("newer") + 1).alias("recency_rank"), *columns)
 
 
 def response_delay_per_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every message who opened its conversation and how long after the opening a reply came."""
-    return delays_from_opening(read_valid_messages(spark, data_dir))
+    return delays_from_opening(read_valid_messages(spark, data_dir), find_hot_orders(spark, data_dir))
 
 
 def rank_messages_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number every conversation's messages from the newest back, so that readers can take the last few."""
-    return rank_newest_first(read_valid_messages(spark, data_dir))
+    return rank_newest_first(read_valid_messages(spark, data_dir), find_hot_orders(spark, data_dir))
 
 
 DELAYS_FROM_OPENING_SQL = f"""

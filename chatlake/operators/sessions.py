@@ -12,24 +12,19 @@ from chatlake.functions.times import MINUTE, period
 SESSION_GAP = 30 * MINUTE
 
 
-def number_sessions(spans: DataFrame, key: str, gap: int = SESSION_GAP) -> DataFrame:
-    """Reduce spans (``started_at``, ``ended_at``, ``messages``) to slots and number their sessions from 1.
+def merge_spans(spans: DataFrame, key: str, gap: int = SESSION_GAP) -> DataFrame:
+    """Reduce spans (``started_at``, ``ended_at``, ``messages``) to one per session.
 
-    A span is a single message or a session found earlier. The slot that opens a later session carries the
-    ``silence_seconds`` before it.
+    A span is a single message or a session found earlier.
     """
     in_order = Window.partitionBy(key).orderBy("slot")
-    silence = F.col("started_at") - F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
+    active_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = (
         _combine(spans.withColumn("slot", period("started_at", gap)), key, "slot")
-        .withColumn("silence_seconds", F.when(silence > gap, silence))
-        .withColumn("session_number", 1 + F.count("silence_seconds").over(in_order))
+        .withColumn("follows_silence", F.col("started_at") - active_until > gap)
+        .withColumn("session", F.count_if("follows_silence").over(in_order))
     )
-
-
-def merge_spans(spans: DataFrame, key: str, gap: int = SESSION_GAP) -> DataFrame:
-    """One span per session."""
-    return _combine(number_sessions(spans, key, gap), key, "session_number").drop("session_number")
+    return _combine(numbered, key, "session").drop("session")
 
 
 def _combine(spans: DataFrame, *keys: str) -> DataFrame:

@@ -22,7 +22,7 @@ SELECT *, messages / sum(messages) OVER (PARTITION BY city_code) AS city_share F
 """
 
 
-def register_views(messages: DataFrame, orders: DataFrame) -> None:
+def register_views(messages: DataFrame, orders: DataFrame, mart: DataFrame) -> None:
     """Name four temporary views. They are plans, not copies, so a statement reads only what it needs.
 
     * ``enhanced_messages``: the valid messages with their time columns
@@ -33,12 +33,13 @@ def register_views(messages: DataFrame, orders: DataFrame) -> None:
     messages.createOrReplaceTempView("enhanced_messages")
     orders.createOrReplaceTempView("order_records")
     order_cities(orders).createOrReplaceTempView("order_cities")
-    build_mart(messages, orders).createOrReplaceTempView("conversation_mart")
+    mart.createOrReplaceTempView("conversation_mart")
 
 
 def answer_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     """Run a Spark SQL statement over the views of a data folder."""
-    register_views(read_valid_messages(spark, data_dir), read_orders(spark, data_dir))
+    messages, orders = read_valid_messages(spark, data_dir), read_orders(spark, data_dir)
+    register_views(messages, orders, build_mart(messages, orders))
     return spark.sql(statement)
 
 

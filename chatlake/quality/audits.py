@@ -1,6 +1,6 @@
 """Audits that name the conversations, orders and messages behind a wrong count."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlake.functions.messages import SENT, from_courier, from_customer_app, is_starter
@@ -29,17 +29,22 @@ def reconcile(messages: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def repeated_orders(orders: DataFrame) -> DataFrame:
-    """The orders with several records, and the city that the mart takes for them."""
+    """The orders with several records, and the city that the mart takes for them.
+
+    An order is reduced to one row per run and city first, and only repeated orders go on to the distinct counts.
+    """
     return (
         orders.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
+        .groupBy("order_id", "run_date", given_city().alias("city_code"))
+        .count()
+        .withColumn("order_rows", F.sum("count").over(Window.partitionBy("order_id")))
+        .where(F.col("order_rows") > 1)
+        .groupBy("order_id", "order_rows")
         .agg(
-            F.count("*").alias("order_rows"),
             F.count_distinct("run_date").alias("runs"),
-            F.count_distinct(given_city()).alias("distinct_cities"),
-            F.min(given_city()).alias("chosen_city_code"),
+            F.count_distinct("city_code").alias("distinct_cities"),
+            F.min("city_code").alias("chosen_city_code"),
         )
-        .where(F.col("order_rows") > 1)
         .withColumn("is_conflict", F.col("distinct_cities") > 1)
     )
 
@@ -75,6 +80,22 @@ def contradictory_messages(messages: DataFrame) -> DataFrame:
     return messages.select(*columns, problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
+def surplus_copies(messages: DataFrame) -> DataFrame:
+    """The conversations with redelivered messages, and by how much those inflate each side's count."""
+    surplus = F.col("count") - 1
+    return (
+        messages.groupBy(*MESSAGE_COLUMNS)
+        .count()
+        .where(surplus > 0)
+        .groupBy("order_id")
+        .agg(
+            F.sum(surplus).alias("surplus_messages"),
+            F.sum(F.when(from_courier(), surplus).otherwise(0)).alias("surplus_courier"),
+            F.sum(F.when(from_customer_app(), surplus).otherwise(0)).alias("surplus_customer"),
+        )
+    )
+
+
 def unmatched_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the conversations that joins lose or multiply; one of each would cancel out in a count."""
     return reconcile(read_valid_messages(spark, data_dir), read_orders(spark, data_dir))
@@ -95,6 +116,11 @@ def participant_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return contradictory_messages(read_valid_messages(spark, data_dir))
 
 
+def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which of the mart's message counts are too high because messages were delivered again."""
+    return surplus_copies(read_valid_messages(spark, data_dir))
+
+
 RECONCILIATION_SQL = f"""
 WITH {VALID}
 SELECT *, if(starter_rows * order_rows = 0, 'lost', 'multiplied') AS problem
@@ -136,3 +162,11 @@ SELECT order_id, customer_id, courier_id, from_id, to_id, sent AS message_sent_t
             WHEN sender_app_type = 'Customer iOS' AND from_id <> customer_id THEN 'wrong_app' END AS problem
 FROM valid WHERE problem IS NOT NULL
 """
+
+SURPLUS_COPIES_SQL = f"""
+WITH {VALID},
+deliveries AS (SELECT * EXCLUDE (run_date) FROM valid)
+SELECT order_id, count(*) AS surplus_messages, count(*) FILTER (by_courier) AS surplus_courier,
+       count(*) FILTER (sender_app_type = 'Customer iOS') AS surplus_customer
+FROM (SELECT * FROM deliveries EXCEPT ALL SELECT DISTINCT * FROM deliveries) GROUP BY order_id
+"""

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from chatlake.functions.json_text import field_types, with_json_array
 from chatlake.functions.messages import SENT
-from chatlake.functions.times import DAY, HOUR, MINUTE, period
+from chatlake.functions.times import DAY, HOUR, MINUTE
 from chatlake.operators.enhance import enhance
 from chatlake.plain_sql import FEED_LINES, FILE_RECORDS, valid_rows_of
-from chatlake.scaling.running import BLOCK_SECONDS, greatest, with_preceding
-from chatlake.scaling.skew import salted_join
+from chatlake.scaling.running import SortedGroups, greatest
+from chatlake.scaling.skew import HotKeys, salted_join
 from chatlake.sources.folders import DATASETS
 from chatlake.sources.json_files import file_text
 from chatlake.sources.json_lines import parse_lines
@@ -74,15 +74,10 @@ def discover_fields(files: DataFrame) -> DataFrame:
 
 def lateness(feed: DataFrame, allowances: Sequence[int] = ALLOWANCES) -> DataFrame:
     """For each allowance, how many valid lines arrive later, or further out of their order, than that."""
-    lines = enhance(parse_lines(feed)).select("order_id", "received_at", "line_id", SENT)
+    lines = materialize(enhance(parse_lines(feed)).select("order_id", "received_at", "line_id", SENT), "feed-times")
+    arrivals = SortedGroups.cut_hot(lines, HotKeys.of(lines, "order_id"), ["received_at", "line_id"])
+    lines = arrivals.with_preceding(latest_before=greatest(F.col(SENT))).rows()
     received = F.unix_seconds("received_at")
-    lines = with_preceding(
-        materialize(lines, "feed-times"),
-        keys=["order_id"],
-        order=["received_at", "line_id"],
-        block=period(received, BLOCK_SECONDS),
-        latest_before=greatest(F.col(SENT)),
-    )
     figures = [
         F.struct(
             F.lit(seconds).alias("allowance_seconds"),

@@ -1,4 +1,4 @@
-"""How the messages are spread over months, apps and possible partition keys."""
+"""How the messages are spread over months, apps and possible partition keys, and how complete they are."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from chatlake.operators.enhance import read_valid_messages
 from chatlake.operators.orders import with_city
 from chatlake.plain_sql import ORDER_CITY, VALID, utc_time
 from chatlake.quality.checks import months_late
-from chatlake.sources.tables import read_orders
+from chatlake.schemas import MESSAGE_COLUMNS, MESSAGE_FIELDS
+from chatlake.sources.tables import read_chat_messages, read_orders
 
 
 def run_periods(messages: DataFrame) -> DataFrame:
@@ -68,6 +69,22 @@ def key_profile(messages: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def field_completeness(raw_messages: DataFrame) -> DataFrame:
+    """Per run and field, the messages in which it is null or blank, and how that share moved since the run before."""
+    lacking = [
+        F.count_if(F.isnull(F.nullif(F.trim(name), F.lit("")) if sql_type == "string" else name)).alias(name)
+        for _, name, sql_type in MESSAGE_FIELDS
+    ]
+    previous_share = F.lag("missing_share").over(Window.partitionBy("field").orderBy("run_date"))
+    return (
+        raw_messages.groupBy("run_date")
+        .agg(F.count("*").alias("messages"), *lacking)
+        .unpivot(["run_date", "messages"], list(MESSAGE_COLUMNS), "field", "missing")
+        .withColumn("missing_share", F.col("missing") / F.col("messages"))
+        .withColumn("share_change", F.col("missing_share") - previous_share)
+    )
+
+
 def batch_period_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each run's messages lie in its expected month, and how late or early the others are."""
     return run_periods(read_valid_messages(spark, data_dir))
@@ -83,6 +100,11 @@ def partition_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_profile(read_valid_messages(spark, data_dir), read_orders(spark, data_dir))
 
 
+def message_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow how often each field is missing from run to run, to notice an app that stopped sending it."""
+    return field_completeness(read_chat_messages(spark, data_dir))
+
+
 RUN_PERIODS_SQL = f"""
 WITH {VALID}
 SELECT run_date, sent_month, (date_diff('month', sent_month, run_date) - 1)::INT AS months_late,
@@ -120,3 +142,13 @@ SELECT candidate, count(*) AS value_count, coalesce(max(size) FILTER (value IS N
        stddev_pop(size) / avg(size) AS variation
 FROM sizes GROUP BY candidate
 """
+
+FIELD_COMPLETENESS_SQL = """
+WITH texts AS (SELECT run_date, COLUMNS(* EXCLUDE (run_date))::TEXT FROM chat_messages)
+SELECT *, missing / messages AS missing_share,
+       missing_share - lag(missing / messages) OVER (PARTITION BY field ORDER BY run_date) AS share_change
+FROM (
+    SELECT run_date, count(*) AS messages, field, count(*) FILTER (coalesce(trim(value, ' '), '') = '') AS missing
+    FROM texts UNPIVOT INCLUDE NULLS (value FOR field IN (COLUMNS(* EXCLUDE (run_date)))) GROUP BY ALL
+)
+"""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlake.scaling.running import total, with_preceding
+from chatlake.scaling.running import SortedGroups, total
 from chatlake.scaling.skew import salted_join
 
 
@@ -34,15 +34,13 @@ def histogram_median(value: str) -> Column:
     return (histogram_percentile(value, 50) + upper) / 2
 
 
-def with_rank(rows: DataFrame, name: str, value: Column, block_width: float) -> DataFrame:
+def with_rank(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add 1 plus the number of all rows with a smaller value; null where the value is null.
 
-    The distinct values are ranked in blocks of ``block_width``. ``rows`` is read several times, so it
-    should be a stored table.
+    ``rows`` is read several times, so it should be a stored table.
     """
     rows = rows.withColumn("_value", value)
     counts = rows.where(F.col("_value").isNotNull()).groupBy("_value").count()
-    block = F.floor(F.col("_value") / block_width)
-    ranks = with_preceding(counts, [], ["_value"], block, smaller=total(F.col("count")))
+    ranks = SortedGroups.cut_all(counts, [], ["_value"]).with_preceding(smaller=total(F.col("count"))).rows()
     ranks = ranks.select("_value", (F.col("smaller") + 1).alias(name))
     return salted_join(rows, ranks, ["_value"], "left").drop("_value")

@@ -1,76 +1,111 @@
-"""Running aggregates within groups that are too large for one task.
+"""Running aggregates within groups that may be too large for one task.
 
-A window partitioned by order would sort a help desk's whole year in one task. Here each group is cut into
-blocks along its sort order. Only the block totals of a group meet in one task; each block then gets one
-seed row with the aggregate of all blocks before it, and is finished by a window of its own.
+A window partitioned by order would sort a help desk's whole year in one task. Here large groups are range
+partitioned along their sort order into blocks of equal size, however their rows bunch together. Each block
+gets a window of its own and is seeded with the aggregate of its group's earlier blocks.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chatlake.functions.times import MINUTE
+from chatlake.scaling.skew import HotKeys
+from chatlake.storage.workspace import materialize
 
-# Block length for rows sorted by time: a key that is busy all year is cut into 52,560 blocks.
-BLOCK_SECONDS = 10 * MINUTE
+_BLOCK = "_block"
+_UNCUT = -1
 
 
 class Running(NamedTuple):
-    """A value and an aggregate that gives the same result when applied to its own partial results."""
+    """A value, its aggregate, and how two such aggregates combine when either may be null."""
 
-    combine: Callable[[str], Column]
     value: Column
-    initial: int | None = None
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
 
 
 def total(value: Column) -> Running:
-    """The sum over the preceding rows; 0 if there are none."""
-    return Running(F.sum, value.cast("bigint"), 0)
+    """The sum so far, starting from 0."""
+    zero = F.lit(0)
+    return Running(value.cast("bigint"), F.sum, lambda left, right: F.coalesce(left, zero) + F.coalesce(right, zero))
 
 
 def greatest(value: Column) -> Running:
-    """The maximum over the preceding rows; null if there are none."""
-    return Running(F.max, value)
+    """The maximum so far; null until there is one."""
+    return Running(value, F.max, F.greatest)
 
 
 def previous_row(*columns: str) -> Running:
-    """A struct of the row just before, or null. The columns must begin with the ascending sort columns."""
+    """A struct of the latest row so far, or null. The columns must begin with the ascending sort columns."""
     return greatest(F.struct(*columns))
 
 
-def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    block: Column,
-    **measures: Running,
-) -> DataFrame:
-    """Add one column per measure, aggregated over the rows of the same group that sort before this one.
-
-    ``block`` must never decrease along ``order``. Null keys form groups like any other value.
-    """
-    rows = rows.withColumns({"_block": block} | {name: measure.value for name, measure in measures.items()})
-
-    def over_preceding(partition: list[str], sort: list[str | Column]) -> dict[str, Column]:
-        frame = Window.partitionBy(*partition).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-        return {name: measure.combine(name).over(frame) for name, measure in measures.items()}
-
-    seeds = (
-        rows.groupBy(*keys, "_block")
-        .agg(*[measure.combine(name).alias(name) for name, measure in measures.items()])
-        .withColumns(over_preceding([*keys], ["_block"]))
-        .where(reduce(or_, [F.col(name).isNotNull() for name in measures]))
-    )
-    seeded = rows.withColumn("_is_row", F.lit(True)).unionByName(
-        seeds.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
-    )
-    return (
-        seeded.withColumns(over_preceding([*keys, "_block"], ["_is_row", *order]))
-        .where("_is_row")
-        .withColumns({name: F.coalesce(name, F.lit(measure.initial)) for name, measure in measures.items()})
-        .drop("_block", "_is_row")
-    )
+@dataclass(frozen=True)
+class SortedGroups:
+    """Rows that are grouped by ``keys``, sorted by ``order`` within a group, and assigned to blocks."""
+
+    blocks: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str | Column]
+
+    @classmethod
+    def cut_all(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> "SortedGroups":
+        """For a few groups that are all large, and rows that seldom tie. Null is a key like any other."""
+        return cls(_store_blocks(rows.repartitionByRange(*keys, *order)), keys, order)
+
+    @classmethod
+    def cut_hot(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str | Column]) -> "SortedGroups":
+        """For many groups by ``hot.column``. All but the hot ones stay whole and are shuffled only once."""
+        blocks = rows.where(~hot.is_hot()).withColumn(_BLOCK, F.lit(_UNCUT))
+        if hot.values:
+            # Dealing the rows out first gives equal ones different lanes, so that a cut can fall between them.
+            dealt = rows.where(hot.is_hot()).repartition(hot.pieces).withColumn("_lane", F.spark_partition_id())
+            ranges = dealt.repartitionByRange(hot.pieces, hot.column, *order, "_lane").drop("_lane")
+            blocks = blocks.unionByName(_store_blocks(ranges))
+        return cls(blocks, [hot.column], order)
+
+    def with_preceding(self, **measures: Running) -> "SortedGroups":
+        """Add one column per measure, aggregated over the rows of the group that come before this one."""
+        return self._with(measures, self._in_block().rowsBetween(Window.unboundedPreceding, -1))
+
+    def with_running(self, **measures: Running) -> "SortedGroups":
+        """Like ``with_preceding``, but including this row and those that tie with it."""
+        return self._with(measures, self._in_block())
+
+    def rows(self) -> DataFrame:
+        """The rows with all added columns. However many were added, they share one shuffle."""
+        return self.blocks.drop(_BLOCK)
+
+    def _in_block(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, _BLOCK).orderBy(*self.order)
+
+    def _with(self, measures: dict[str, Running], frame: WindowSpec) -> "SortedGroups":
+        same_block = [F.col(name).eqNullSafe(F.col("_seed")[name]) for name in (_BLOCK, *self.keys)]
+        # Only the first group of a block can have begun earlier, so there are fewer seeds than blocks.
+        seeded = self.blocks.join(F.broadcast(self._seeds(measures)), same_block, "left")
+        columns = {
+            name: measure.combine(F.col("_seed")[name], measure.aggregate(measure.value).over(frame))
+            for name, measure in measures.items()
+        }
+        return replace(self, blocks=seeded.withColumns(columns).drop("_seed"))
+
+    def _seeds(self, measures: dict[str, Running]) -> DataFrame:
+        """For each block that continues a group, the aggregates of that group's earlier blocks."""
+        earlier = Window.partitionBy(*self.keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        so_far = [measure.aggregate(name).over(earlier).alias(name) for name, measure in measures.items()]
+        return (
+            self.blocks.where(F.col(_BLOCK) != _UNCUT)
+            .groupBy(*self.keys, _BLOCK)
+            .agg(*[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()])
+            .select(*self.keys, _BLOCK, *so_far, F.count("*").over(earlier).alias("_earlier_blocks"))
+            .where(F.col("_earlier_blocks") > 0)
+            .select(F.struct(*self.keys, _BLOCK, *measures).alias("_seed"))
+        )
+
+
+def _store_blocks(ranges: DataFrame) -> DataFrame:
+    """Spark draws range bounds from a sample; storing the blocks has seeds and windows see the same ones."""
+    return materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()), "blocks")

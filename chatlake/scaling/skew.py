@@ -4,17 +4,18 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.session import shuffle_partitions
 
 SALT = "_salt"
 
-# A key is hot if it would fill a shuffle task by itself or holds this share of the rows, unless it has so
-# few rows that they do not matter.
+# A key is hot if it would fill a shuffle task by itself or holds this share of the rows. Hot rows are cut into
+# pieces of at least MIN_PIECE_ROWS, several per task, so that hashing deals them out evenly.
 HOT_SHARE = 0.01
-MIN_HOT_ROWS = 500
+MIN_PIECE_ROWS = 2_000
+PIECES_PER_TASK = 4
 
 COPIES_PER_CHUNK = 100_000
 
@@ -28,10 +29,10 @@ def merge_lane() -> Column:
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
-    """Values that fill at least ``min_share`` of a column, from one pass with fixed-size sketches.
+    """Values, null included, that fill at least ``min_share`` of a column, from one pass with fixed-size sketches.
 
     No such value is missed, and ``approx_rows`` is too high by less than a third of ``min_share``. So each
-    column gives fewer than ``2 / min_share`` rows. Nulls count in ``total_rows`` but are not reported.
+    column gives fewer than ``2 / min_share`` rows.
     """
     tracked, reported = F.lit(math.ceil(8 / min_share)), F.lit(math.ceil(2 / min_share))
     cells = rows.select(*columns).unpivot([], list(columns), "key_column", "key_value")
@@ -45,35 +46,52 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     )
     estimates = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported))
     return merged.select("key_column", estimates.alias("key_value", "approx_rows"), "total_rows").where(
-        F.col("key_value").isNotNull() & (F.col("approx_rows") / F.col("total_rows") >= min_share)
+        F.col("approx_rows") / F.col("total_rows") >= min_share
     )
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The few values of a join column whose rows have to be spread over many tasks."""
+    """The few ``values`` of a column whose rows have to be cut into ``pieces`` for many tasks.
+
+    They decide only how work is spread. Every operator returns the same rows whichever keys it is given.
+    """
 
     column: str
-    values: tuple
-    salts: int
+    values: tuple = ()
+    pieces: int = 1
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "HotKeys":
         """Find them with one pass over the column. Their number does not grow with the data."""
-        salts = shuffle_partitions(rows.sparkSession)
-        frequent = frequent_values(rows, [column], max(min(HOT_SHARE, 1 / salts), _SMALLEST_SHARE))
-        hot = frequent.where(F.col("approx_rows") >= MIN_HOT_ROWS).select("key_value")
-        return cls(column, tuple(row.key_value for row in hot.collect()), salts)
+        frequent = frequent_values(rows, [column], _hot_share(rows.sparkSession))
+        return cls.from_counts(frequent.withColumnRenamed("key_value", column), column, "approx_rows")
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, column: str, size: str) -> "HotKeys":
+        """Take them from a table that already has each key's number of rows in ``size``."""
+        spark = counts.sparkSession
+        large = counts.select(column, size).where(F.col(size) > MIN_PIECE_ROWS)
+        # No more keys than this can each hold the hot share.
+        hot = dict(large.orderBy(F.desc(size)).limit(math.ceil(1 / _hot_share(spark))).collect())
+        pieces = min(math.ceil(sum(hot.values()) / MIN_PIECE_ROWS), PIECES_PER_TASK * shuffle_partitions(spark))
+        return cls(column, tuple(hot), max(pieces, 1))
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of these keys; never null."""
+        known = [value for value in self.values if value is not None]
+        key = F.col(self.column)
+        return F.when(key.isNull(), None in self.values).otherwise(key.isin(known))
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Salt the large side. The salt follows the input partition, so a retried task repeats it."""
-        salt = F.when(F.col(self.column).isin(list(self.values)), F.spark_partition_id() % self.salts)
-        return rows.withColumn(SALT, salt.otherwise(0))
+        """Salt the large side by content and input partition, which parts equal rows and repeats on a retry."""
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.pieces))
+        return rows.withColumn(SALT, F.when(self.is_hot(), salt).otherwise(0))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat the hot rows of the other side once per salt."""
-        salts = F.when(F.col(self.column).isin(list(self.values)), self.salts).otherwise(1)
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        last_salt = F.when(self.is_hot(), self.pieces - 1).otherwise(0)
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """The same rows as ``rows.join(lookup, on, how)`` for inner, left, semi and anti joins."""
@@ -83,12 +101,12 @@ class HotKeys:
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows per key to few, spreading the hot values of the first join column."""
+    """Join many stored rows per key to few, first finding the hot values of the first join column."""
     return HotKeys.of(rows, on[0]).join(rows, lookup, on, how)
 
 
 def repeat_rows(rows: DataFrame, copies: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Turn each row into ``copies`` rows (at least one), numbered from 1 in ``copy_number``.
+    """Turn each row into ``copies`` equal rows, at least one.
 
     The copies are cut into chunks that are shuffled before they are expanded, so even a row with billions
     of copies is produced by all tasks together.
@@ -97,4 +115,8 @@ def repeat_rows(rows: DataFrame, copies: str, chunk_size: int = COPIES_PER_CHUNK
     chunks = rows.withColumn("_first", F.explode(starts))
     chunks = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
     last = F.least(F.col("_first") + chunk_size - 1, F.col(copies))
-    return chunks.withColumn("copy_number", F.explode(F.sequence("_first", last))).drop("_first", copies)
+    return chunks.withColumn("_copy", F.explode(F.sequence("_first", last))).drop("_first", "_copy", copies)
+
+
+def _hot_share(spark: SparkSession) -> float:
+    return max(min(HOT_SHARE, 1 / shuffle_partitions(spark)), _SMALLEST_SHARE)

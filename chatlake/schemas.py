@@ -44,3 +44,13 @@ CITIES = "city_code string, city_name string, market string, time_zone string"
 # microseconds as they are, whatever the session's time zone.
 MESSAGE_FEED = "line_id bigint, received_at timestamp_ltz, payload string"
 LAKE_FILES = "file_path string, size_bytes bigint, modified_at timestamp_ltz"
+
+# The tables of a data folder.
+TABLES = {
+    "chat_messages": CHAT_MESSAGES,
+    "delivery_orders": DELIVERY_ORDERS,
+    "input_files": INPUT_FILES,
+    "message_feed": MESSAGE_FEED,
+    "lake_files": LAKE_FILES,
+    "cities": CITIES,
+}

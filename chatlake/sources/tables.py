@@ -5,37 +5,48 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlake import schemas
+from chatlake.scaling.skew import HotKeys
+from chatlake.schemas import TABLES
 
 
 def read_chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered message, typed but not cleaned."""
-    return _read(spark, data_dir, "chat_messages", schemas.CHAT_MESSAGES)
+    return _read(spark, data_dir, "chat_messages")
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered order record; an order may have several."""
-    return _read(spark, data_dir, "delivery_orders", schemas.DELIVERY_ORDERS)
+    return _read(spark, data_dir, "delivery_orders")
 
 
 def read_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of delivered files, with their whole text."""
-    return _read(spark, data_dir, "input_files", schemas.INPUT_FILES)
+    return _read(spark, data_dir, "input_files")
 
 
 def read_message_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded lines of the live JSON Lines feed."""
-    return _read(spark, data_dir, "message_feed", schemas.MESSAGE_FEED)
+    return _read(spark, data_dir, "message_feed")
 
 
 def read_lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored listing of a lake, shaped like the result of ``list_folder``."""
-    return _read(spark, data_dir, "lake_files", schemas.LAKE_FILES)
+    return _read(spark, data_dir, "lake_files")
 
 
 def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities served, one row per code."""
-    return _read(spark, data_dir, "cities", schemas.CITIES)
+    return _read(spark, data_dir, "cities")
+
+
+def watch_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table that is a folder, as a stream of the rows in the files that it receives."""
+    return spark.readStream.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+
+
+def find_hot_orders(spark: SparkSession, data_dir: str) -> HotKeys:
+    """The orders with too many messages for one task, such as a help desk. Reads only that one column."""
+    return HotKeys.of(read_chat_messages(spark, data_dir), "order_id")
 
 
 def run_dates(*tables: DataFrame) -> list[date]:
@@ -44,5 +55,5 @@ def run_dates(*tables: DataFrame) -> list[date]:
     return sorted(row.run_date for row in dates.collect())
 
 
-def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
+def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")

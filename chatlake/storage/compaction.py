@@ -12,8 +12,10 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 def file_counts(table: BatchTable) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` per partition, without reading any column."""
-    files = table.data_files().groupBy(*table.partition_by)
-    return files.agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    # A table without files has no rows, and no file metadata to ask for either.
+    file = ["_metadata.file_path", "_metadata.file_size"] if table.folders() else [F.lit(0).alias("file_size")]
+    files = table.read().select(*table.partition_by, *file).distinct()
+    return files.groupBy(*table.partition_by).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
 def compact(table: BatchTable, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
@@ -21,8 +23,9 @@ def compact(table: BatchTable, target_bytes: int = TARGET_FILE_BYTES) -> list[st
 
     The new files take the place of the old ones in one commit, so a stop neither loses nor doubles rows.
     """
+    split = file_counts(table).where(F.col("files") > 1).select(table.partition_name(), "files", "bytes")
     wanted = {}
-    for name, files, size in file_counts(table).select(table.partition_name(), "files", "bytes").collect():
+    for name, files, size in split.collect():
         needed = math.ceil(size / target_bytes)
         if files >= 2 * needed:
             wanted[name] = needed
@@ -32,7 +35,7 @@ def compact(table: BatchTable, target_bytes: int = TARGET_FILE_BYTES) -> list[st
     # the same when a task is retried.
     files = F.map_from_arrays(F.lit(list(wanted)), F.lit(list(wanted.values())))[table.partition_name()]
     new_file = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), files)
-    rows = table.read().where(table.partition_name().isin(list(wanted))).withColumn("_file", new_file)
+    rows = table.read(wanted).withColumn("_file", new_file)
     rows = rows.repartition(sum(wanted.values()), *table.partition_by, "_file")
-    table.replace_partitions(rows, f"compaction-{table.version + 1}", list(wanted), rebalance=False)
+    table.rewrite(rows, table.folders(wanted), rebalance=False)
     return sorted(wanted)

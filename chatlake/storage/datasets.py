@@ -1,8 +1,9 @@
 """Parquet and CSV datasets that a job writes in one go."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # RFC 4180 quoting, and padding is part of the value.
@@ -14,20 +15,31 @@ _CSV_OPTIONS = {
 }
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A dataset that does not exist yet. Spark knows it to be empty, and plans no joins with it."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read with the schema's types and column order, so a folder ``city_code=042`` keeps its zero."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def write_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    rebalance: bool = True,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace the dataset at ``path`` and return it as stored.
 
     ``rebalance`` gathers each partition's rows into well-sized files. Turn it off to spare that shuffle
     where there are only a few partitions or the rows are already arranged.
     """
-    _writer(rows, partition_by, rebalance).option("partitionOverwriteMode", "static").parquet(path)
+    writer = _writer(rows, partition_by, rebalance).options(**(options or {}))
+    writer.option("partitionOverwriteMode", "static").parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

@@ -3,6 +3,7 @@
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,8 +11,7 @@ class Folder:
     """A folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         root = self._path_class(path)
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._system.makeQualified(root)
@@ -21,14 +21,16 @@ class Folder:
         """The folder as a full URI, with the cluster's default file system filled in."""
         return self._root.toUri().toASCIIString()
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name exists."""
+        return self._system.exists(self._child(name))
+
     def matches(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, in ascending order."""
-        return [self._relative(status) for status in self._glob(pattern)]
-
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest relative path that matches a glob pattern, without fetching the others."""
-        found = self._glob(pattern)
-        return self._relative(found[len(found) - 1]) if len(found) else None
+        root = self._root.toString()
+        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", root)
+        found = self._system.globStatus(self._path_class(f"{literal_root}/{pattern}")) or []
+        return [status.getPath().toString().removeprefix(root).lstrip("/") for status in found]
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -49,12 +51,5 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(pending, target):
             raise FileExistsError(f"{target.toString()} was written by another job")
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._path_class(self._root, name)
-
-    def _glob(self, pattern: str):
-        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._root.toString())
-        return self._system.globStatus(self._path_class(f"{literal_root}/{pattern}")) or []
-
-    def _relative(self, status) -> str:
-        return status.getPath().toString().removeprefix(self._root.toString()).lstrip("/")

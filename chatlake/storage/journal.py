@@ -1,38 +1,49 @@
-"""A durable record of progress: numbered JSON entries, of which the latest is the current state."""
+"""A durable record of progress: JSON entries numbered from 1, of which the latest is the current state."""
 
 import json
-from urllib.parse import quote
+import threading
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 from chatlake.storage.filesystem import Folder
 
-_DIGITS = 10
-_ANY_NUMBER = "[0-9]" * _DIGITS
-
 
 class Journal:
-    """Entries are only ever added, each atomically. One job at a time may write."""
+    """Entries are only ever added, each atomically. One job at a time may write, from any of its threads."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._length = 0
+        self._state: dict = {}
+        self._lock = threading.Lock()
 
     def __len__(self) -> int:
-        name = self._latest_name()
-        return int(name[:_DIGITS]) if name else 0
-
-    def __contains__(self, label: object) -> bool:
-        return self._folder.last_match(f"{_ANY_NUMBER}-{quote(str(label), safe='')}.json") is not None
-
-    def latest(self) -> dict:
-        """The newest entry; empty if there is none."""
-        name = self._latest_name()
-        return json.loads(self._folder.read_text(name)) if name else {}
-
-    def append(self, label: object, entry: dict) -> None:
-        """Make ``entry`` the current state, under a label that ``in`` finds later."""
-        name = f"{len(self) + 1:0{_DIGITS}d}-{quote(str(label), safe='')}.json"
-        self._folder.create_text(name, json.dumps(entry, indent=1))
-
-    def _latest_name(self) -> str | None:
-        return self._folder.last_match(f"{_ANY_NUMBER}-*.json")
+        with self._lock:
+            self._catch_up()
+            return self._length
+
+    def state(self) -> dict:
+        """The latest entry; empty if there is none."""
+        with self._lock:
+            self._catch_up()
+            return self._state
+
+    def update(self, change: Callable[[dict], dict]) -> None:
+        """Record what ``change`` makes of the current state."""
+        with self._lock:
+            self._catch_up()
+            state = change(self._state)
+            self._folder.create_text(str(self._length + 1), json.dumps(state, indent=1))
+            self._length, self._state = self._length + 1, state
+
+    def _catch_up(self) -> None:
+        """Find the latest entry in doubling steps, which stays cheap however long a stream has been running."""
+        length, step = self._length, 1
+        while step:
+            if self._folder.has(str(length + step)):
+                length, step = length + step, step * 2
+            else:
+                step //= 2
+        if length > self._length:
+            self._length, self._state = length, json.loads(self._folder.read_text(str(length)))

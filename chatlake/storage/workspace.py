@@ -3,6 +3,7 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +19,9 @@ def job_folder(spark: SparkSession, label: str, chosen: str | None = None) -> st
     return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into a scratch table. That cuts their lineage and outlives any executor."""
-    return write_parquet(rows, job_folder(rows.sparkSession, label))
+    return write_parquet(rows, job_folder(rows.sparkSession, label), partition_by)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -29,8 +29,7 @@ class LiveMart(MergingJob):
         return enhance(messages).select(*needed)
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        orders = self.cities.join(batch.select("order_id").distinct(), "order_id", "left_semi")
-        self.store.apply(batch, orders, number)
+        self.store.apply_messages(batch, self.cities, number)
 
     def read(self) -> DataFrame:
         return self.store.read()

@@ -103,6 +103,8 @@ class FeedQuality(MergingJob):
     """
 
     output_mode = "update"
+    # Lines are counted where they are read, so at any volume the state is a handful of windows.
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

@@ -1,11 +1,13 @@
 """What all streaming jobs share: one folder for the checkpoint and the tables, and a way to start."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chatlake.functions.times import DAY
+from chatlake.session import session_settings
 
 # Tables kept by time are split into periods of this length, and a micro-batch reads only those it touches.
 PERIOD_SECONDS = 28 * DAY
@@ -14,6 +16,9 @@ PERIOD_SECONDS = 28 * DAY
 class StreamJob(ABC):
     """A job keeps nothing in memory between starts, so a new instance on the same folder carries on."""
 
+    # Settings for this job's query alone; a query takes its own copy of the session as it starts.
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -30,7 +35,8 @@ class StreamJob(ABC):
         """Handle what has arrived and stop; or, given an interval such as ``"1 minute"``, keep running."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with session_settings(self.spark, self.settings):
+            return writer.trigger(**trigger).start()
 
 
 class MergingJob(StreamJob):

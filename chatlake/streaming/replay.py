@@ -10,7 +10,8 @@ from chatlake.storage.datasets import write_parquet
 from chatlake.storage.journal import Journal
 from chatlake.streaming.job import StreamJob
 
-DELIVERIES = 3
+# Into how many spans of time a backfill is cut. It can be stopped and taken up again after each.
+DELIVERIES = 2
 
 
 def by_run_date() -> Column:
@@ -41,14 +42,18 @@ def run_deliveries(
 
     Deliveries are recorded, so a backfill that is run again goes on where it was and repeats nothing.
     """
-    delivered = Journal(job.spark, f"{job.folder}/_deliveries")
-    for number, span in enumerate(spans):
-        if number not in delivered:
+    progress = Journal(job.spark, f"{job.folder}/_deliveries")
+
+    def record(step: str, number: int) -> None:
+        progress.update(lambda state: state | {step: number})
+
+    for number, span in enumerate(spans, start=1):
+        if number > progress.state().get("delivered", 0):
             deliver(number, span)
-            delivered.append(number, {})
-        if f"{number}-handled" not in delivered:
+            record("delivered", number)
+        if number > progress.state().get("handled", 0):
             job.start(*streams()).awaitTermination()
-            delivered.append(f"{number}-handled", {})
+            record("handled", number)
 
 
 def replay(job: StreamJob, tables: Sequence[DataFrame], arrival: Column, deliveries: int = DELIVERIES) -> None:
