@@ -49,11 +49,12 @@ def delay_percentiles(replies: DataFrame, levels: Sequence[int] = (50, 90, 99))
 
 def daily_customer_sketches(messages: DataFrame, orders: DataFrame, hot_orders: HotKeys) -> DataFrame:
     """One row per city and day with its number of messages and a sketch of its ``customers``."""
-    named = messages.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id", SENT)
+    named = messages.where(F.col("customer_id").isNotNull())
+    visits = named.groupBy("order_id", "customer_id", utc_date(SENT).alias("sent_date")).count()
     return (
-        hot_orders.join(named, order_cities(orders), ["order_id"], "left")
-        .groupBy("city_code", utc_date(SENT).alias("sent_date"))
-        .agg(F.count("*").alias("messages"), F.hll_sketch_agg("customer_id", HLL_PRECISION).alias("customers"))
+        hot_orders.join(visits, order_cities(orders), ["order_id"], "left")
+        .groupBy("city_code", "sent_date")
+        .agg(F.sum("count").alias("messages"), F.hll_sketch_agg("customer_id", HLL_PRECISION).alias("customers"))
     )
 
 

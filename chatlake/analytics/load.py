@@ -1,12 +1,13 @@
 """When and how heavily each city chats, for staffing and for spotting trouble."""
 
 import zoneinfo
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlake.functions.messages import SENT
-from chatlake.functions.times import hour_of_day, utc_date
+from chatlake.functions.times import MINUTE, hour_of_day, midnight, utc_date
 from chatlake.operators.enhance import read_valid_messages
 from chatlake.operators.orders import order_cities, with_city
 from chatlake.plain_sql import CONVERSATIONS, ORDER_CITY, VALID
@@ -14,6 +15,9 @@ from chatlake.scaling.running import SortedGroups, total
 from chatlake.scaling.skew import HotKeys
 from chatlake.sources.tables import find_hot_orders, read_cities, read_orders
 
+# Since this day all zones are whole quarter hours from UTC, and change on a quarter hour or a minute past it.
+_QUARTER_HOUR_ZONES_SINCE = date(1980, 1, 1)
+
 
 def daily_starts(messages: DataFrame, orders: DataFrame) -> DataFrame:
     """The number of new ``conversations`` per ``city_code`` and UTC ``start_date``."""
@@ -64,21 +68,15 @@ def daily_peaks(messages: DataFrame, orders: DataFrame) -> DataFrame:
 
 def weekly_load(messages: DataFrame, orders: DataFrame, cities: DataFrame, hot_orders: HotKeys) -> DataFrame:
     """Messages, conversations and couriers by local weekday and hour, in cities with a known time zone."""
-    zone = F.col("time_zone")
-    # Spark also accepts offsets and abbreviations, and may lack the newest names; a zone must pass both.
-    spark_knows = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone).isNotNull()
-    zones = cities.where(zone.isin(sorted(zoneinfo.available_timezones())) & spark_knows)
-    order_zones = order_cities(orders).join(zones.select("city_code", zone), "city_code")
-    located = hot_orders.join(messages.select("order_id", "courier_id", SENT), order_zones, ["order_id"])
-    wall_clock = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(SENT), zone))
-    slot = ["city_code", "local_weekday", "local_hour"]
+    order_zones = order_cities(orders).join(_known_zones(cities), "city_code")
+    moments = messages.groupBy("order_id", "courier_id", _moment_in_same_local_hour().alias("moment")).count()
+    wall_clock = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds("moment"), F.col("time_zone")))
     return (
-        located.withColumn("wall_clock", wall_clock)
+        hot_orders.join(moments, order_zones, ["order_id"])
+        .withColumn("wall_clock", wall_clock)
         .withColumn("local_weekday", F.weekday(utc_date("wall_clock")) + 1)
         .withColumn("local_hour", hour_of_day("wall_clock"))
-        .groupBy(*slot, "order_id", "courier_id")
-        .count()
-        .groupBy(*slot)
+        .groupBy("city_code", "local_weekday", "local_hour")
         .agg(
             F.sum("count").alias("messages"),
             F.count_distinct("order_id").alias("conversations"),
@@ -87,6 +85,20 @@ def weekly_load(messages: DataFrame, orders: DataFrame, cities: DataFrame, hot_o
     )
 
 
+def _known_zones(cities: DataFrame) -> DataFrame:
+    """Spark also accepts offsets and abbreviations, and may lack the newest IANA names; a zone must be both."""
+    zone = F.col("time_zone")
+    iana_names = F.split(F.lit(" ".join(sorted(zoneinfo.available_timezones()))), " ")
+    spark_knows = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone).isNotNull()
+    return cities.where(F.array_contains(iana_names, zone) & spark_knows).select("city_code", zone)
+
+
+def _moment_in_same_local_hour() -> Column:
+    """A time that shares the message's hour in every zone, so that messages can be counted before the join."""
+    past_first_minute = F.greatest(F.pmod(SENT, F.lit(15 * MINUTE)) - MINUTE, F.lit(0))
+    return F.col(SENT) - F.when(F.col(SENT) >= midnight(_QUARTER_HOUR_ZONES_SINCE), past_first_minute).otherwise(0)
+
+
 def city_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days on which a city had far more new conversations than usual, a sign of delivery trouble."""
     return volume_spikes(daily_starts(read_valid_messages(spark, data_dir), read_orders(spark, data_dir)))

@@ -82,7 +82,7 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
         result = spark.sql(options.statement)
     else:
         lake_dir, _, run_date = options.run.rstrip("/").rpartition("/")
-        run = Run(spark, lake_dir, date.fromisoformat(run_date))
+        run = Run(spark, lake_dir or ".", date.fromisoformat(run_date))
         register_views(run.read("enhanced"), records_of(run.read("orders")), run.read("mart"))
         result = spark.sql(options.statement)
     _hand_over(result, options.output)
@@ -106,7 +106,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Take in JSON message files as they are moved into <input>/<run date>/messages/."""
     job = FolderIngest(spark, options.state, options.input)
-    job.start(job.arriving_files(), every=options.every).awaitTermination()
+    job.watch(options.every)
     _hand_over(job.summary(), options.output)
 
 

@@ -13,6 +13,7 @@ from chatlake.operators.mart import MART_COLUMNS, opened_conversations, summariz
 from chatlake.operators.orders import conversation_key, order_cities
 from chatlake.plain_sql import VALID
 from chatlake.sources.tables import read_chat_messages, read_orders, run_dates
+from chatlake.storage.journal import pin_parameters
 from chatlake.storage.tables import Batch, KeyedTable
 from chatlake.storage.workspace import job_folder, materialize
 
@@ -34,8 +35,10 @@ class MartStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, customer_apps: Sequence[str] = CUSTOMER_APPS):
+        self.path = path
         self.table = KeyedTable(spark, path, _STATE, key=["order_id"])
         self.customer_apps = customer_apps
+        self._merged = _merged_columns()
 
     def read(self) -> DataFrame:
         """The mart as of the last complete batch."""
@@ -65,8 +68,9 @@ class MartStore:
         self._merge(arrived, messages.select("order_id").distinct(), batch)
 
     def _merge(self, arrived: DataFrame, order_ids: DataFrame, batch: Batch) -> None:
+        pin_parameters(arrived.sparkSession, self.path, customer_apps=sorted(self.customer_apps))
         pairs = arrived.alias("new").join(self.table.lookup(order_ids).alias("old"), "order_id", "left")
-        self.table.upsert(pairs.select("order_id", *_merged_columns()), batch)
+        self.table.upsert(pairs.select("order_id", *self._merged), batch)
 
 
 def _merged_columns() -> list[Column]:

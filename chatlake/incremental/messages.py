@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chatlake.functions.messages import SENT
 from chatlake.operators.enhance import ENHANCED_MESSAGES_SQL, YEAR_MONTH, enhance, with_time_columns
 from chatlake.schemas import ENHANCED_MESSAGES, MESSAGE_COLUMNS
 from chatlake.session import run_together
@@ -46,9 +47,11 @@ class MessageStore:
 
     def _merge(self, batch: DataFrame, months: Collection[str], run_date: date) -> None:
         """A copy has the same sent time as its original, so only the batch's own months need to be read."""
-        # As one struct the nine columns match null with null, and one shuffle serves both kinds of copies.
-        message = F.struct(*MESSAGE_COLUMNS).alias("message")
-        unseen = batch.select(message).distinct().join(self.table.read(months).select(message), "message", "left_anti")
+        # As one struct the nine columns match null with null, so one shuffle finds the copies within the batch and
+        # those already stored. The time in front lets the join sort by a plain number.
+        identity = [SENT, F.struct(*MESSAGE_COLUMNS).alias("message")]
+        stored = self.table.read(months).select(*identity)
+        unseen = batch.select(*identity).distinct().join(stored, [SENT, "message"], "left_anti")
         self.table.append(with_time_columns(unseen.select("message.*", F.lit(run_date).alias("run_date"))), run_date)
 
 

@@ -7,7 +7,7 @@ the city's weekday profile shrunk towards the common one.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.analytics.load import daily_starts
@@ -26,44 +26,53 @@ MIN_WEEKS_FOR_TREND = 8
 
 def forecast_daily(daily: DataFrame, cities: DataFrame, start: date, days: int = 28) -> DataFrame:
     """``forecast_conversations`` for each listed city and each of ``days`` dates, from the days before."""
-    week = F.floor(F.datediff("start_date", F.lit(start)) / 7).alias("week")
-    weekday = F.weekday("start_date").alias("weekday")
     history = (
-        daily.join(cities, "city_code", "left_semi")
-        .select("city_code", week, weekday, "conversations")
+        _with_calendar(daily.join(cities, "city_code", "left_semi"), "start_date", start)
         .where(F.col("week").between(-HISTORY_WEEKS, -1))
         .withColumn("recent", F.col("conversations") * F.pow(F.lit(2), F.col("week") / SHARE_HALF_LIFE_WEEKS))
     )
-    overall = history.agg(
-        F.sum("conversations").alias("total"),
-        F.sum(F.col("conversations") * F.col("week")).alias("moment"),
-        (-F.min("week")).alias("weeks"),
-        F.sum("recent").alias("recent"),
-        F.array(*[F.sum((F.col("weekday") == day).cast("int") * F.col("conversations")) for day in range(7)]).alias(
-            "by_weekday"
-        ),
-    ).first()
-
     dates = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1))))
-    grid = cities.select("city_code", dates.alias("start_date")).select("*", week, weekday)
-    answer = ["city_code", F.col("start_date").alias("forecast_date")]
+    wanted = cities.select("city_code", dates.alias("forecast_date"))
+    overall = _overall_figures(history)
     if overall.total is None:
-        return grid.select(*answer, F.lit(0.0).alias("forecast_conversations"))
+        return wanted.withColumn("forecast_conversations", F.lit(0.0))
 
     level, slope = _trend_line(overall.total, overall.moment, overall.weeks)
-    city_weekdays = history.groupBy("city_code", "weekday").agg(F.sum("conversations").alias("on_weekday"))
-    city_totals = history.groupBy("city_code").agg(F.sum("conversations").alias("total"), F.sum("recent").alias("recent"))
-    common = F.get(F.lit([count / overall.total for count in overall.by_weekday]), F.col("weekday"))
-    profile = (F.col("on_weekday") + PROFILE_PRIOR * common) / (F.col("total") + PROFILE_PRIOR)
     weekly_total = F.greatest(level + slope * F.col("week"), F.lit(0.0))
+    city_share = F.col("recent") / overall.recent
+    common_profile = F.get(F.lit([count / overall.total for count in overall.by_weekday]), F.col("weekday"))
+    profile = (F.col("on_weekday") + PROFILE_PRIOR * common_profile) / (F.col("total") + PROFILE_PRIOR)
+
+    conversations = F.sum("conversations")
+    city_totals = history.groupBy("city_code").agg(conversations.alias("total"), F.sum("recent").alias("recent"))
+    city_weekdays = history.groupBy("city_code", "weekday").agg(conversations.alias("on_weekday"))
     return (
-        grid.join(city_totals, "city_code", "left")
+        _with_calendar(wanted, "forecast_date", start)
+        .join(city_totals, "city_code", "left")
         .join(city_weekdays, ["city_code", "weekday"], "left")
         .fillna(0)
-        .select(*answer, (weekly_total * F.col("recent") / overall.recent * profile).alias("forecast_conversations"))
+        .select(*wanted.columns, (weekly_total * city_share * profile).alias("forecast_conversations"))
     )
 
 
+def _with_calendar(rows: DataFrame, day: str, start: date) -> DataFrame:
+    """Add the day's ``weekday``, and its ``week`` counted from 0 at ``start``."""
+    return rows.withColumns({"week": F.floor(F.datediff(day, F.lit(start)) / 7), "weekday": F.weekday(day)})
+
+
+def _overall_figures(history: DataFrame) -> Row:
+    """The sums over all cities from which the trend line and the common weekday profile follow."""
+    count = F.col("conversations")
+    by_weekday = [F.sum(F.when(F.col("weekday") == day, count).otherwise(0)) for day in range(7)]
+    return history.agg(
+        F.sum(count).alias("total"),
+        F.sum(count * F.col("week")).alias("moment"),
+        (-F.min("week")).alias("weeks"),
+        F.sum("recent").alias("recent"),
+        F.array(*by_weekday).alias("by_weekday"),
+    ).first()
+
+
 def _trend_line(total: int, moment: int, weeks: int) -> tuple[float, float]:
     """Level at week 0 and slope of the least-squares line through the totals of weeks ``-weeks`` to -1."""
     middle = -(weeks + 1) / 2

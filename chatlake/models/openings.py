@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,9 +65,19 @@ _AMOUNT = _Family(
 class OpeningModel:
     """The effect of a chat's context, and the couriers' corrections to it."""
 
-    context: Transformer
+    context: PipelineModel
     corrections: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "OpeningModel":
+        """A model that was saved earlier."""
+        return cls(PipelineModel.load(f"{folder}/context"), spark.read.parquet(f"{folder}/corrections"))
+
+    def save(self, folder: str) -> None:
+        """Store the model in a new folder, so that other jobs can score without training."""
+        self.context.save(f"{folder}/context")
+        self.corrections.write.parquet(f"{folder}/corrections")
+
     def score(self, openings: DataFrame) -> DataFrame:
         """Add the whole ``effect``. Cities, stages and couriers that were never seen simply add nothing."""
         corrected = salted_join(openings, self.corrections, _COURIER, "left")
@@ -147,7 +157,7 @@ def _fit(labelled: DataFrame, family: _Family) -> OpeningModel:
     return OpeningModel(context, corrections)
 
 
-def _fit_context(labelled: DataFrame, family: _Family) -> Transformer:
+def _fit_context(labelled: DataFrame, family: _Family) -> PipelineModel:
     contexts = labelled.groupBy(*_CONTEXT).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
     contexts = materialize(_with_terms(contexts), "contexts")
     mean = F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
@@ -157,7 +167,8 @@ def _fit_context(labelled: DataFrame, family: _Family) -> Transformer:
         (F.min("label") < F.max("label")).alias("varies"),
     ).first()
     if not overall.varies:
-        return SQLTransformer(statement=f"SELECT *, double({family.effect_of(overall.mean)}) AS effect FROM __THIS__")
+        constant = f"SELECT *, double({family.effect_of(overall.mean)}) AS effect FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=constant)])
     vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS)
     regression = family.regression().setWeightCol("weight").setRegParam(_CONTEXT_PRIOR / overall.evidence)
     return Pipeline(stages=[vectorizer, regression]).fit(contexts)

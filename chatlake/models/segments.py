@@ -31,7 +31,7 @@ def chat_styles(messages: DataFrame) -> DataFrame:
 def cluster_styles(styles: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
     """Add a k-means ``segment``. Segments are numbered by rising ``opened_share`` of their centre."""
     styles = materialize(styles, "styles")
-    if styles.isEmpty():
+    if len(styles.select(*STYLE).distinct().take(2)) < 2:
         return styles.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=STYLE, outputCol="features").transform(styles)
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-4).fit(points)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatlake.functions.json_text import field_types, with_json_array
+from chatlake.functions.json_text import effective_fields, field_types, with_json_array
 from chatlake.functions.messages import SENT
 from chatlake.functions.times import DAY, HOUR, MINUTE
 from chatlake.operators.enhance import enhance
@@ -62,7 +62,7 @@ def discover_fields(files: DataFrame) -> DataFrame:
     totals = shapes.groupBy("run_date", "dataset").agg(F.sum("count").alias("objects"))
     first_seen = F.min("run_date").over(Window.partitionBy("dataset", "field_name", "json_type"))
     return (
-        shapes.select("run_date", "dataset", "count", F.inline("fields"))
+        shapes.select("run_date", "dataset", "count", F.inline(effective_fields(F.col("fields"))))
         .groupBy("run_date", "dataset", "field_name", "json_type")
         .agg(F.sum("count").alias("records"))
         .join(totals, ["run_date", "dataset"])

@@ -79,10 +79,11 @@ moments AS (
                    WHEN piece.fraction <> '' THEN 'fraction' ELSE 'padding' END AS repair,
            if(piece.zone[1] = '-', -60, 60)
                * (TRY_CAST(piece.zone[2:3] AS INT) * 60 + TRY_CAST(piece.zone[5:6] AS INT)) AS ahead,
-           if(repair = 'epoch_seconds', text::BIGINT, {sent_seconds("piece.clock")} - coalesce(ahead, 0)) AS sent
+           {sent_seconds("concat(piece.clock, 'Z')")} AS on_the_clock,
+           if(repair = 'epoch_seconds', text::BIGINT, on_the_clock - coalesce(ahead, 0)) AS sent
     FROM pieces
 )
-SELECT * EXCLUDE (text, piece, repair, ahead, sent)
+SELECT * EXCLUDE (text, piece, repair, ahead, on_the_clock, sent)
          REPLACE (strftime({utc_time("sent")}, '%Y-%m-%dT%H:%M:%SZ') AS message_sent_time),
        moments.message_sent_time AS original_time, repair
 FROM moments WHERE sent IS NOT NULL

@@ -40,7 +40,8 @@ def with_rank(rows: DataFrame, name: str, value: Column) -> DataFrame:
     ``rows`` is read several times, so it should be a stored table.
     """
     rows = rows.withColumn("_value", value)
-    counts = rows.where(F.col("_value").isNotNull()).groupBy("_value").count()
-    ranks = SortedGroups.cut_all(counts, [], ["_value"]).with_preceding(smaller=total(F.col("count"))).rows()
+    # Null forms a group of its own, which adds to no rank and joins no row.
+    counts = rows.groupBy(F.isnull("_value").alias("_is_null"), "_value").count()
+    ranks = SortedGroups.cut_all(counts, ["_is_null"], ["_value"]).with_preceding(smaller=total(F.col("count"))).rows()
     ranks = ranks.select("_value", (F.col("smaller") + 1).alias(name))
     return salted_join(rows, ranks, ["_value"], "left").drop("_value")

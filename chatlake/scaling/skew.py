@@ -84,7 +84,10 @@ class HotKeys:
         return F.when(key.isNull(), None in self.values).otherwise(key.isin(known))
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Salt the large side by content and input partition, which parts equal rows and repeats on a retry."""
+        """Salt the large side by content and input partition, so that a retried task repeats its salts.
+
+        Equal rows stay together only as far as one task has read them together.
+        """
         salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.pieces))
         return rows.withColumn(SALT, F.when(self.is_hot(), salt).otherwise(0))
 

@@ -5,6 +5,9 @@ see, and its writers choose their own file names. The tasks here use Arrow's fil
 HDFS, S3, GCS, Azure). Their functions are self-contained, so executors need not have this package.
 """
 
+import hashlib
+import io
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterator
@@ -15,14 +18,25 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlake.errors import DataQualityError
 from chatlake.functions.paths import base_name, is_hidden
-from chatlake.session import shuffle_partitions
 from chatlake.storage.filesystem import Folder
+from chatlake.storage.workspace import materialize
 
+# What a file can hold as one JSON array, and what the same is called when it comes as JSON Lines.
 DATASETS = ("messages", "orders")
+AS_LINES = {"messages": "message_lines", "orders": "order_lines"}
+
+PIECE_BYTES = 16 * 1024 * 1024
+MAX_ARRAY_BYTES = 1024 * 1024 * 1024
 
 _ENTRY = "file_path string, size_bytes bigint, modified_micros bigint, unvisited boolean"
-_BATCH_BYTES = 16 * 1024 * 1024
+_MAX_NAME_LENGTH = 200
+
+# How much one task reads, where opening a file counts as so many bytes.
+_MIN_TASK_BYTES = 4 * 1024 * 1024
+_MAX_TASK_BYTES = 512 * 1024 * 1024
+_OPEN_COST_BYTES = 16 * 1024
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -51,62 +65,68 @@ def list_folder(spark: SparkSession, path: str, levels: int = 3) -> DataFrame:
     )
 
 
-def read_input_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Every file of an input folder as ``dataset``, ``file_name`` and its unchanged bytes in ``content``."""
-    system, root = _open(spark, path)
+def read_input_folder(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The files of an input folder as ``dataset``, ``file_name``, ``piece`` and unchanged bytes in ``content``.
 
-    def read(batches: Batches) -> Batches:
-        names, contents, size = [], [], 0
-        for batch in batches:
-            for name in batch["file_path"].to_pylist():
-                with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                    contents.append(stream.read())
-                names.append(name)
-                size += len(contents[-1])
-                if size >= _BATCH_BYTES:
-                    yield pa.record_batch({"file_name": names, "content": contents})
-                    names, contents, size = [], [], 0
-        if names:
-            yield pa.record_batch({"file_name": names, "content": contents})
-
-    names = list_folder(spark, path, levels=1).where(~F.col("file_path").endswith("/")).select("file_path")
-    spread = names.repartition(shuffle_partitions(spark), "file_path")
-    files = spread.mapInArrow(read, "file_name string, content binary")
-    return files.select(dataset_of(F.col("file_name")).alias("dataset"), "file_name", "content")
+    A JSON array can only be parsed as a whole and is one row. Any other file is cut at line ends into pieces,
+    numbered from 0, which many tasks read together.
+    """
+    system, root = _open(spark, path)
+    name, size = F.col("file_path"), F.col("size_bytes")
+    files = list_folder(spark, path, levels=1).where(~name.endswith("/")).withColumn("dataset", dataset_of(name))
+    length = F.when(F.col("dataset").isin(*DATASETS), size).otherwise(F.least(size, F.lit(piece_bytes)))
+    last_piece = F.greatest(F.ceil(F.try_divide(size, length)) - 1, F.lit(0))
+    piece = F.explode(F.sequence(F.lit(0), last_piece))
+    pieces = files.select("dataset", name.alias("file_name"), piece.alias("piece"), length.alias("length"))
+    pieces = materialize(pieces, "pieces")
+
+    cost, longest = pieces.agg(F.sum(F.col("length") + _OPEN_COST_BYTES), F.max("length")).fillna(1).first()
+    if longest > MAX_ARRAY_BYTES:
+        raise DataQualityError(f"{path} has a JSON array of {longest} bytes; deliver it in parts or as JSON Lines")
+    task_bytes = min(max(cost / spark.sparkContext.defaultParallelism, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+    spread = pieces.repartition(math.ceil(cost / task_bytes), "file_name", "piece")
+    return spread.mapInArrow(_reader(system, root), "dataset string, file_name string, piece bigint, content binary")
 
 
 def dataset_of(path: Column) -> Column:
-    """``messages``, ``orders`` or ``other`` for a path in an input folder.
+    """One of ``DATASETS``, its name in ``AS_LINES`` for a ``.jsonl`` file, or ``other``.
 
-    A first folder with one of these names decides. Elsewhere a ``.json`` file belongs to the dataset that
-    its name mentions. Hidden files are uploads in progress and belong to neither.
+    A first folder called ``messages``, ``orders`` or ``other`` decides. Elsewhere a ``.json`` or ``.jsonl`` file
+    belongs to the dataset that its name mentions. Hidden files are uploads in progress and belong to none.
     """
     folder = F.when(path.contains("/"), F.substring_index(path, "/", 1))
-    dataset = F.when(is_hidden(path), "other").when(folder.isin(*DATASETS, "other"), folder)
-    for name in DATASETS:
-        dataset = dataset.when(base_name(path).like(f"%{name}%.json"), name)
+    is_json = path.endswith(".json") | path.endswith(".jsonl")
+    by_folder = [(folder == name, name) for name in DATASETS]
+    by_name = [(is_json & base_name(path).contains(name), name) for name in DATASETS]
+    dataset = F.when(is_hidden(path) | (folder == "other"), "other")
+    for applies, name in by_folder + by_name:
+        dataset = dataset.when(applies, F.when(path.endswith(".jsonl"), AS_LINES[name]).otherwise(name))
     return dataset.otherwise("other")
 
 
 def restore_input_folders(files: DataFrame, path: str) -> None:
-    """Write archived or landed files back out as ``<path>/<run date>/<dataset>/<file name>``.
+    """Write archived files back out as ``<path>/<run date>/<dataset>/<file name>``.
 
     Characters that would hide a file or lead out of its folder are percent-encoded. A file is renamed
     into place when it is whole, so neither a retried task nor a watching stream sees half of it.
     """
     system, root = _open(files.sparkSession, path)
 
+    def safe_name(file_name: str) -> str:
+        name = re.sub(r"\A[._]", lambda mark: f"%{ord(mark.group()):02X}", quote(file_name, safe="") or "%00")
+        if len(name) > _MAX_NAME_LENGTH:
+            return f"{name[:_MAX_NAME_LENGTH]}-{hashlib.sha256(name.encode()).hexdigest()[:32]}"
+        return name
+
     def write(batches: Batches) -> Batches:
         for batch in batches:
             for file in batch.to_pylist():
                 folder = f"{root}/{file['folder']}"
-                name = quote(file["file_name"], safe="") or "%00"
-                name = re.sub(r"\A[._]", lambda mark: f"%{ord(mark.group()):02X}", name)
                 pending = f"{folder}/.pending-{uuid.uuid4().hex}"
                 system.create_dir(folder)
                 with system.open_output_stream(pending, compression=None) as stream:
                     stream.write(file["content"])
-                system.move(pending, f"{folder}/{name}")
+                system.move(pending, f"{folder}/{safe_name(file['file_name'])}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
     dataset = F.when(F.col("dataset").isin(*DATASETS), F.col("dataset")).otherwise("other")
@@ -122,6 +142,33 @@ def _open(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/")
 
 
+def _reader(system: fs.FileSystem, root: str) -> Callable[[Batches], Batches]:
+    """A task function that reads pieces. A line belongs to the piece in which it begins."""
+
+    def content(file_name: str, piece: int, length: int) -> bytes:
+        with io.BufferedReader(system.open_input_file(f"{root}/{file_name}")) as file:
+            if piece:
+                file.seek(piece * length - 1)
+                file.readline()
+            data = file.read(max((piece + 1) * length - file.tell(), 0))
+            return data if data[-1:] in (b"", b"\n") else data + file.readline()
+
+    def read(batches: Batches) -> Batches:
+        rows, size = [], 0
+        for batch in batches:
+            for row in batch.to_pylist():
+                row["content"] = content(row["file_name"], row["piece"], row.pop("length"))
+                rows.append(row)
+                size += len(row["content"])
+                if size >= PIECE_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows)
+                    rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    return read
+
+
 def _visitor(system: fs.FileSystem, root: str, descend: bool) -> Callable[[Batches], Batches]:
     """A task function that replaces each unvisited folder by its entries, or by all beneath it."""
 

@@ -1,4 +1,4 @@
-"""Messages delivered as JSON Lines, which Spark can split anywhere and judge line by line."""
+"""Messages delivered as JSON Lines, which Spark can split anywhere and check line by line."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

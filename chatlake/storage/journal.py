@@ -29,6 +29,10 @@ class Journal:
             self._catch_up()
             return self._state
 
+    def put(self, state: dict) -> None:
+        """Record a new state."""
+        self.update(lambda _: state)
+
     def update(self, change: Callable[[dict], dict]) -> None:
         """Record what ``change`` makes of the current state."""
         with self._lock:
@@ -47,3 +51,12 @@ class Journal:
                 step //= 2
         if length > self._length:
             self._length, self._state = length, json.loads(self._folder.read_text(str(length)))
+
+
+def pin_parameters(spark: SparkSession, folder: str, **parameters: object) -> None:
+    """Record the parameters that shape a folder's tables, and refuse other ones from then on."""
+    pinned = Journal(spark, f"{folder}/_parameters")
+    if not pinned.state():
+        pinned.put(parameters)
+    if pinned.state() != parameters:
+        raise ValueError(f"{folder} was built with {pinned.state()}, not {parameters}; use a new folder")

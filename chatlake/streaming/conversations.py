@@ -10,10 +10,11 @@ from chatlake.operators.enhance import enhance
 from chatlake.operators.orders import order_cities
 from chatlake.plain_sql import ORDER_CITY, VALID
 from chatlake.sources.tables import read_chat_messages, read_orders
+from chatlake.storage.journal import pin_parameters
 from chatlake.storage.tables import KeyedTable
 from chatlake.storage.workspace import job_folder, materialize
-from chatlake.streaming.job import PERIOD_SECONDS, MergingJob
-from chatlake.streaming.replay import by_run_date, replay
+from chatlake.streaming.job import BACKFILL_PERIOD, LIVE_PERIOD, MergingJob
+from chatlake.streaming.replay import BY_RUN_DATE, replay
 
 
 class LiveMart(MergingJob):
@@ -41,16 +42,18 @@ class CityHourlyCounts(MergingJob):
     _KEY = ["city_code", "hour_start"]
     _COUNTS = ["messages", "num_messages_courier", "num_messages_customer"]
 
-    def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, orders: DataFrame, period_seconds: int = LIVE_PERIOD):
         super().__init__(spark, folder)
+        pin_parameters(spark, self.folder, period_seconds=period_seconds)
+        self.period_seconds = period_seconds
         self.cities = materialize(order_cities(orders), "order-cities")
-        schema = ", ".join(["city_code string", *[f"{name} bigint" for name in ["hour_start", *self._COUNTS, "period"]]])
-        self.counts = KeyedTable(spark, f"{self.folder}/counts", schema, self._KEY, ["period"])
+        numbers = ", ".join(f"{name} bigint" for name in ["hour_start", *self._COUNTS, "period"])
+        self.counts = KeyedTable(spark, f"{self.folder}/counts", f"city_code string, {numbers}", self._KEY, ["period"])
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         hour_start = (period(SENT, HOUR) * HOUR).alias("hour_start")
         return enhance(messages).select(
-            "order_id", "sender_app_type", hour_start, period(SENT, PERIOD_SECONDS).alias("period")
+            "order_id", "sender_app_type", hour_start, period(SENT, self.period_seconds).alias("period")
         )
 
     def merge(self, batch: DataFrame, number: int) -> None:
@@ -62,7 +65,7 @@ class CityHourlyCounts(MergingJob):
         )
         changed = (
             order_hours.join(self.cities, "order_id", "left")
-            .unionByName(self.counts.read_partitions_of(batch), allowMissingColumns=True)
+            .unionByName(self.counts.read(self.counts.partitions_of(batch)), allowMissingColumns=True)
             .groupBy(*self._KEY, "period")
             .agg(*[F.sum(name).alias(name) for name in self._COUNTS], F.bool_or("is_new").alias("is_new"))
             .where("is_new")
@@ -76,14 +79,15 @@ class CityHourlyCounts(MergingJob):
 def stream_conversation_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the conversation mart from the recorded messages as a stream."""
     job = LiveMart(spark, job_folder(spark, "live-mart", output_dir), read_orders(spark, data_dir))
-    replay(job, [read_chat_messages(spark, data_dir)], by_run_date())
+    replay(job, [read_chat_messages(spark, data_dir)], BY_RUN_DATE)
     return job.read()
 
 
 def stream_city_hourly_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the recorded messages per city and hour as a stream, correcting for late ones."""
-    job = CityHourlyCounts(spark, job_folder(spark, "hourly-counts", output_dir), read_orders(spark, data_dir))
-    replay(job, [read_chat_messages(spark, data_dir)], by_run_date())
+    folder = job_folder(spark, "hourly-counts", output_dir)
+    job = CityHourlyCounts(spark, folder, read_orders(spark, data_dir), BACKFILL_PERIOD)
+    replay(job, [read_chat_messages(spark, data_dir)], BY_RUN_DATE)
     return job.read()
 
 

@@ -1,5 +1,7 @@
 """Live tables on couriers, from a stream of raw messages in any order: missed replies and active spells."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,13 @@ from chatlake.functions.times import MINUTE, period
 from chatlake.operators.enhance import enhance
 from chatlake.operators.sessions import SESSION_GAP, merge_spans, session_clause
 from chatlake.plain_sql import VALID
+from chatlake.session import run_together
 from chatlake.sources.tables import read_chat_messages
+from chatlake.storage.journal import pin_parameters
 from chatlake.storage.tables import BatchTable, KeyedTable
 from chatlake.storage.workspace import job_folder
-from chatlake.streaming.job import PERIOD_SECONDS, MergingJob
-from chatlake.streaming.replay import by_run_date, replay
+from chatlake.streaming.job import BACKFILL_PERIOD, LIVE_PERIOD, MergingJob
+from chatlake.streaming.replay import BY_RUN_DATE, replay
 
 REPLY_WITHIN = 5 * MINUTE
 
@@ -25,10 +29,9 @@ class UnansweredAlerts(MergingJob):
     stand for all replies, and questions meet them in an equi-join with a few hundred rows per key at most.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, within: int = REPLY_WITHIN, period_seconds: int = PERIOD_SECONDS
-    ):
+    def __init__(self, spark: SparkSession, folder: str, within: int = REPLY_WITHIN, period_seconds: int = LIVE_PERIOD):
         super().__init__(spark, folder)
+        pin_parameters(spark, self.folder, within=within, period_seconds=period_seconds)
         self.within = within
         self.period_seconds = period_seconds
         replies = "order_id bigint, slot bigint, last_reply bigint, next_reply bigint, period bigint"
@@ -46,37 +49,49 @@ class UnansweredAlerts(MergingJob):
         return placed.withColumn("period", period(F.col("slot") * self.within, self.period_seconds))
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        new_replies = batch.where("is_reply").groupBy("order_id", "slot", "period")
-        self.replies.append(
-            new_replies.agg(
-                F.max(F.when(F.col("slots_back") == 0, F.col(SENT))).alias("last_reply"),
-                F.min(F.when(F.col("slots_back") == 1, F.col(SENT))).alias("next_reply"),
-            ),
-            number,
+        touched = batch.select("order_id").distinct()
+        new_replies = self._new_replies(batch)
+        stored_replies = self.replies.read(self.replies.partitions_of(batch)).join(touched, "order_id", "left_semi")
+        standing = self.alerts.read(self.alerts.partitions_of(batch)).join(touched, "order_id", "left_semi")
+        # A repeated micro-batch finds its own replies stored already; seeing a reply twice changes no verdict.
+        changes = self._changed_alerts(batch, standing, stored_replies.unionByName(new_replies))
+        writes = [
+            partial(self.replies.append, new_replies, number),
+            partial(self.alerts.upsert, changes, number, delete_if=F.col("answered")),
+        ]
+        run_together(self.spark, writes)
+
+    def read(self) -> DataFrame:
+        return self.alerts.read().drop("period")
+
+    @staticmethod
+    def _new_replies(batch: DataFrame) -> DataFrame:
+        slots = batch.where("is_reply").groupBy("order_id", "slot", "period")
+        return slots.agg(
+            F.max(F.when(F.col("slots_back") == 0, F.col(SENT))).alias("last_reply"),
+            F.min(F.when(F.col("slots_back") == 1, F.col(SENT))).alias("next_reply"),
         )
-        replies = (
-            self.replies.read_partitions_of(batch)
-            .groupBy("order_id", "slot")
-            .agg(F.max("last_reply").alias("last_reply"), F.min("next_reply").alias("next_reply"))
+
+    def _changed_alerts(self, batch: DataFrame, standing: DataFrame, replies: DataFrame) -> DataFrame:
+        """The alerts that the batch raises or adds to, and, marked ``answered``, those that it withdraws."""
+        slots = replies.groupBy("order_id", "slot").agg(
+            F.max("last_reply").alias("last_reply"), F.min("next_reply").alias("next_reply")
         )
         asked_at = F.col("asked_at")
         in_time = (F.col("last_reply") >= asked_at) | (F.col("next_reply") <= asked_at + self.within)
-        questions = (
+        is_change = F.when(F.col("answered"), F.col("standing").isNotNull()).otherwise(F.col("arrived") > 0)
+        return (
             batch.where(~F.col("is_reply"))
             .select("order_id", F.col(SENT).alias("asked_at"), "period")
-            .unionByName(self.alerts.read_partitions_of(batch), allowMissingColumns=True)
+            .unionByName(standing, allowMissingColumns=True)
             .groupBy("order_id", "asked_at", "period")
             .agg(F.max("messages").alias("standing"), F.count_if(F.col("messages").isNull()).alias("arrived"))
             .withColumn("slot", period("asked_at", self.within))
-            .join(replies, ["order_id", "slot"], "left")
+            .join(slots, ["order_id", "slot"], "left")
             .withColumn("answered", F.coalesce(in_time, F.lit(False)))
             .withColumn("messages", F.coalesce("standing", F.lit(0)) + F.col("arrived"))
+            .where(is_change)
         )
-        is_change = F.when(F.col("answered"), F.col("standing").isNotNull()).otherwise(F.col("arrived") > 0)
-        self.alerts.upsert(questions.where(is_change), number, delete_if=F.col("answered"))
-
-    def read(self) -> DataFrame:
-        return self.alerts.read().drop("period")
 
 
 class CourierSessions(MergingJob):
@@ -89,10 +104,9 @@ class CourierSessions(MergingJob):
     _KEY = ["from_id", "started_at", "ended_at"]
     _ACROSS_PERIODS = -(2**62)
 
-    def __init__(
-        self, spark: SparkSession, folder: str, gap: int = SESSION_GAP, period_seconds: int = PERIOD_SECONDS
-    ):
+    def __init__(self, spark: SparkSession, folder: str, gap: int = SESSION_GAP, period_seconds: int = LIVE_PERIOD):
         super().__init__(spark, folder)
+        pin_parameters(spark, self.folder, gap=gap, period_seconds=period_seconds)
         self.gap = gap
         self.period_seconds = period_seconds
         schema = "from_id bigint, started_at bigint, ended_at bigint, messages bigint, period bigint"
@@ -107,7 +121,8 @@ class CourierSessions(MergingJob):
     def merge(self, batch: DataFrame, number: int) -> None:
         reach = [period(F.col("started_at") + shift, self.period_seconds) for shift in (-self.gap, self.gap)]
         periods = F.explode(F.array_append(F.sequence(*reach), self._ACROSS_PERIODS)).alias("period")
-        nearby = self.sessions.read_partitions_of(batch.select(periods)).drop("period")
+        nearby = self.sessions.read(self.sessions.partitions_of(batch.select(periods))).drop("period")
+        nearby = nearby.join(batch.select("from_id").distinct(), "from_id", "left_semi")
         changes = (
             merge_spans(batch.unionByName(nearby), "from_id", self.gap)
             .join(nearby.withColumnRenamed("messages", "stored"), self._KEY, "full")
@@ -126,15 +141,15 @@ class CourierSessions(MergingJob):
 
 def stream_unanswered_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert, as the recorded messages stream in, where a customer gets no reply in five minutes."""
-    job = UnansweredAlerts(spark, job_folder(spark, "alerts", output_dir))
-    replay(job, [read_chat_messages(spark, data_dir)], by_run_date())
+    job = UnansweredAlerts(spark, job_folder(spark, "alerts", output_dir), period_seconds=BACKFILL_PERIOD)
+    replay(job, [read_chat_messages(spark, data_dir)], BY_RUN_DATE)
     return job.read()
 
 
 def stream_courier_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track each courier's spells of chat activity across orders as the recorded messages stream in."""
-    job = CourierSessions(spark, job_folder(spark, "courier-sessions", output_dir))
-    replay(job, [read_chat_messages(spark, data_dir)], by_run_date())
+    job = CourierSessions(spark, job_folder(spark, "courier-sessions", output_dir), period_seconds=BACKFILL_PERIOD)
+    replay(job, [read_chat_messages(spark, data_dir)], BY_RUN_DATE)
     return job.read()
 
 

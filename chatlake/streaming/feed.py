@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chatlake.functions.messages import SENT, is_valid, rejection_reason
-from chatlake.functions.times import DAY, period
+from chatlake.functions.times import DAY, WEEK, period
 from chatlake.operators.enhance import YEAR_MONTH, with_time_columns
 from chatlake.plain_sql import FEED_LINES, utc_time, valid_rows_of
 from chatlake.schemas import MESSAGE, MESSAGE_FEED, TIME_COLUMNS
@@ -13,8 +13,8 @@ from chatlake.sources.json_lines import parse_lines
 from chatlake.sources.tables import read_message_feed
 from chatlake.storage.tables import BatchTable, KeyedTable
 from chatlake.storage.workspace import job_folder
-from chatlake.streaming.job import PERIOD_SECONDS, MergingJob, StreamJob
-from chatlake.streaming.replay import by_receipt, replay
+from chatlake.streaming.job import MergingJob, StreamJob
+from chatlake.streaming.replay import BY_RECEIPT, replay
 
 
 class FeedIngest(StreamJob):
@@ -129,7 +129,7 @@ class FeedQuality(MergingJob):
         if self.windows.has(number):
             # The state store advances only if the batch is computed, so a repeated one must still run.
             batch.count()
-        self.windows.upsert(batch.withColumn("period", period("window_start", PERIOD_SECONDS)), number)
+        self.windows.upsert(batch.withColumn("period", period("window_start", 52 * WEEK)), number)
 
     def read(self) -> DataFrame:
         bad_lines = F.col("corrupt_lines") + F.col("invalid_lines")
@@ -153,7 +153,7 @@ def stream_feed_quality(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _replay_feed(job: StreamJob, data_dir: str) -> DataFrame:
-    replay(job, [read_message_feed(job.spark, data_dir)], by_receipt())
+    replay(job, [read_message_feed(job.spark, data_dir)], BY_RECEIPT)
     return job.read()
 
 

@@ -11,14 +11,14 @@ from chatlake.operators.enhance import YEAR_MONTH, enhance, rejects
 from chatlake.plain_sql import FILE_RECORDS, valid_rows_of
 from chatlake.quality.checks import total_by_run
 from chatlake.schemas import CHAT_MESSAGES, ENHANCED_MESSAGES
-from chatlake.session import run_together
+from chatlake.session import run_together, session_settings
 from chatlake.sources.folders import list_folder, restore_input_folders
 from chatlake.sources.json_files import FILE_MESSAGES_SQL, records_of, unpack_files
 from chatlake.sources.tables import read_input_files
 from chatlake.storage.tables import BatchTable
 from chatlake.storage.workspace import job_folder
 from chatlake.streaming.job import MergingJob
-from chatlake.streaming.replay import DELIVERIES, arrival_spans, by_run_date, run_deliveries
+from chatlake.streaming.replay import BY_RUN_DATE, run_deliveries
 
 _FILE = ["run_date", "file_name"]
 
@@ -39,11 +39,14 @@ class FolderIngest(MergingJob):
         )
         self.files = BatchTable(spark, f"{self.folder}/files", "run_date date, file_name string, outcome string")
 
-    def arriving_files(self) -> DataFrame:
-        """The stream to start this job with."""
+    def watch(self, every: str | None = None) -> None:
+        """Handle the files that have arrived and return; or, given an interval, keep watching."""
         schema = "path string, modificationTime timestamp_ltz, length bigint, content binary"
         reader = self.spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
-        return reader.load(f"{self.input_dir}/*/messages")
+        # Left alone, Spark starts one task per file of a micro-batch just to learn its size.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            self.start(reader.load(f"{self.input_dir}/*/messages"), every=every).awaitTermination()
 
     def prepare(self, files: DataFrame) -> DataFrame:
         named = files.select(*_identify(F.col("path")), F.lit("messages").alias("dataset"), "content")
@@ -99,9 +102,10 @@ def stream_input_folder(spark: SparkSession, data_dir: str, output_dir: str | No
     files = read_input_files(spark, data_dir).where(F.col("dataset") == "messages")
     run_deliveries(
         job,
-        arrival_spans([files], by_run_date(), DELIVERIES),
+        [files],
+        BY_RUN_DATE,
         deliver=lambda _, span: restore_input_folders(files.where(span), job.input_dir),
-        streams=lambda: [job.arriving_files()],
+        catch_up=job.watch,
     )
     return job.summary()
 

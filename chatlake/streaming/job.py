@@ -9,8 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from chatlake.functions.times import DAY
 from chatlake.session import session_settings
 
-# Tables kept by time are split into periods of this length, and a micro-batch reads only those it touches.
-PERIOD_SECONDS = 28 * DAY
+# Tables kept by time are split into periods, and a micro-batch reads only those it touches. A live stream
+# touches hours at a time and a backfill months.
+LIVE_PERIOD = DAY
+BACKFILL_PERIOD = 28 * DAY
 
 
 class StreamJob(ABC):

@@ -1,6 +1,8 @@
 """Match streaming chat openings with streaming orders, when either may come a batch before the other."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.functions.messages import SENT, is_starter
@@ -11,7 +13,7 @@ from chatlake.sources.tables import read_chat_messages, read_orders
 from chatlake.storage.tables import BatchTable
 from chatlake.storage.workspace import job_folder
 from chatlake.streaming.job import MergingJob
-from chatlake.streaming.replay import by_run_date, replay
+from chatlake.streaming.replay import BY_RUN_DATE, replay
 
 MATCH_WITHIN_DAYS = 31
 
@@ -86,7 +88,7 @@ class OrderMatcher(MergingJob):
         matched = F.max(F.greatest("matched", is_near, F.lit(False))).alias("matched")
         openings = pairs.groupBy(*_OPENING, "copies").agg(matched)
 
-        def is_passed(run_date: str, other_stream_at: object):
+        def is_passed(run_date: str, other_stream_at: date | None) -> Column:
             ahead = F.datediff(F.lit(other_stream_at).cast("date"), run_date)
             return F.coalesce(ahead > self.within_days, F.lit(False))
 
@@ -102,7 +104,7 @@ class OrderMatcher(MergingJob):
 def stream_match_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match the recorded chat openings and orders as two streams, through to their end."""
     job = OrderMatcher(spark, job_folder(spark, "order-matches", output_dir))
-    replay(job, [read_chat_messages(spark, data_dir), read_orders(spark, data_dir)], by_run_date())
+    replay(job, [read_chat_messages(spark, data_dir), read_orders(spark, data_dir)], BY_RUN_DATE)
     job.finish()
     return job.read()
 

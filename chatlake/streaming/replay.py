@@ -1,7 +1,13 @@
-"""Backfill: put recorded tables through a streaming job, unchanged and in their order of arrival."""
+"""Backfill: put recorded tables through a streaming job, unchanged and in their order of arrival.
 
+The tables are cut into deliveries by time of arrival. After each delivery the job is started from its
+checkpoint and stops once it has caught up, so a backfill can be broken off and taken up again at any point.
+"""
+
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,53 +16,28 @@ from chatlake.storage.datasets import write_parquet
 from chatlake.storage.journal import Journal
 from chatlake.streaming.job import StreamJob
 
-# Into how many spans of time a backfill is cut. It can be stopped and taken up again after each.
-DELIVERIES = 2
-
-
-def by_run_date() -> Column:
-    """The arrival time of monthly rows."""
-    return F.unix_date("run_date")
-
+MIN_DELIVERIES = 2
+ROWS_PER_DELIVERY = 5_000_000_000
 
-def by_receipt() -> Column:
-    """The arrival time of feed lines."""
-    return F.unix_seconds("received_at")
 
+class Arrival(NamedTuple):
+    """The column that says when a row arrived, and how to turn it into a whole number and back."""
 
-def arrival_spans(tables: Sequence[DataFrame], arrival: Column, count: int) -> list[Column]:
-    """Conditions that cut the tables' whole time of arrival into ``count`` consecutive spans."""
-    times = reduce(DataFrame.unionByName, [table.select(arrival.alias("at")) for table in tables])
-    first, last = times.agg(F.min("at"), F.max("at")).fillna(0).first()
-    edges = [first + (last + 1 - first) * step // count for step in range(count + 1)]
-    return [(arrival >= start) & (arrival < end) for start, end in zip(edges, edges[1:]) if start < end]
-
-
-def run_deliveries(
-    job: StreamJob,
-    spans: Sequence[Column],
-    deliver: Callable[[int, Column], None],
-    streams: Callable[[], Sequence[DataFrame]],
-) -> None:
-    """After each delivery, start the job from its checkpoint and let it stop once it has caught up.
+    column: str
+    to_number: Callable[[Column], Column]
+    from_number: Callable[[Column], Column]
 
-    Deliveries are recorded, so a backfill that is run again goes on where it was and repeats nothing.
-    """
-    progress = Journal(job.spark, f"{job.folder}/_deliveries")
+    def span(self, start: int | None, end: int) -> Column:
+        """Whether a row arrived from ``start`` until before ``end``, in a form that lets Parquet skip the rest."""
+        before_end = F.col(self.column) < self.from_number(F.lit(end))
+        return before_end if start is None else before_end & (F.col(self.column) >= self.from_number(F.lit(start)))
 
-    def record(step: str, number: int) -> None:
-        progress.update(lambda state: state | {step: number})
 
-    for number, span in enumerate(spans, start=1):
-        if number > progress.state().get("delivered", 0):
-            deliver(number, span)
-            record("delivered", number)
-        if number > progress.state().get("handled", 0):
-            job.start(*streams()).awaitTermination()
-            record("handled", number)
+BY_RUN_DATE = Arrival("run_date", F.unix_date, F.date_from_unix_date)
+BY_RECEIPT = Arrival("received_at", F.unix_seconds, F.timestamp_seconds)
 
 
-def replay(job: StreamJob, tables: Sequence[DataFrame], arrival: Column, deliveries: int = DELIVERIES) -> None:
+def replay(job: StreamJob, tables: Sequence[DataFrame], arrival: Arrival) -> None:
     """Feed each table to the job as a file stream of its own."""
     inboxes = {f"{job.folder}/inbox-{index}": table for index, table in enumerate(tables)}
 
@@ -64,8 +45,38 @@ def replay(job: StreamJob, tables: Sequence[DataFrame], arrival: Column, deliver
         for inbox, table in inboxes.items():
             write_parquet(table.where(span), f"{inbox}/{number}")
 
-    def streams() -> list[DataFrame]:
+    def catch_up() -> None:
         reader = job.spark.readStream.option("recursiveFileLookup", "true")
-        return [reader.schema(table.schema).parquet(inbox) for inbox, table in inboxes.items()]
+        job.start(*[reader.schema(table.schema).parquet(inbox) for inbox, table in inboxes.items()]).awaitTermination()
+
+    run_deliveries(job, tables, arrival, deliver, catch_up)
+
 
-    run_deliveries(job, arrival_spans(tables, arrival, deliveries), deliver, streams)
+def run_deliveries(
+    job: StreamJob,
+    tables: Sequence[DataFrame],
+    arrival: Arrival,
+    deliver: Callable[[int, Column], None],
+    catch_up: Callable[[], None],
+) -> None:
+    """Deliver and handle whatever arrived after the last delivery that the job's folder has on record."""
+    record = Journal(job.spark, f"{job.folder}/_deliveries")
+    start = record.state().get("delivered_until")
+    pending = [end for end in _delivery_ends(tables, arrival) if start is None or end > start]
+    for end in pending:
+        deliver(len(record), arrival.span(start, end))
+        record.put({"delivered_until": end})
+        catch_up()
+        start = end
+    if not pending:
+        # An earlier backfill may have stopped between its last delivery and handling it.
+        catch_up()
+
+
+def _delivery_ends(tables: Sequence[DataFrame], arrival: Arrival) -> list[int]:
+    """Cut the tables' whole time of arrival into equal spans."""
+    times = reduce(DataFrame.unionByName, [table.select(arrival.column) for table in tables])
+    moment = arrival.to_number(F.col(arrival.column))
+    first, last, rows = times.agg(F.min(moment), F.max(moment), F.count("*")).fillna(0).first()
+    count = max(MIN_DELIVERIES, math.ceil(rows / ROWS_PER_DELIVERY))
+    return sorted({first + math.ceil((last + 1 - first) * step / count) for step in range(1, count + 1)})

@@ -1,0 +1,5 @@
+"""Tests of the library. ``TEST_DATA_DIR`` must name the folder that holds ``sf0.001`` and ``sf0.01``."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -1,13 +1,14 @@
 """One Spark session for all tests, and the data folders they run on."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from chatlake.session import build_session
+from chatlake.scaling import skew
+from chatlake.session import build_session, session_settings
 from tests.made_up import awkward_tables, write_tables
 
 
@@ -15,11 +16,14 @@ from tests.made_up import awkward_tables, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """The time zone is deliberately not UTC, since no result may depend on it."""
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny queries spend their time on planning and compiling, which these two shorten.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -27,17 +31,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture
-def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
-    """Change session settings for the length of one test."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+def cluster_like(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Have small tables treated like huge ones: a few dozen rows make a key hot, and joins shuffle."""
+    monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 10)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -50,11 +49,6 @@ def medium_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
-
-
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
@@ -63,9 +57,3 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["small", "awkward"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Realistic tables, then tables made of corner cases."""
-    return request.getfixturevalue(f"{request.param}_dir")

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from chatlake.schemas import MESSAGE_FIELDS, ORDER_FIELDS
 
@@ -40,6 +41,27 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFrame:
+    """Rows of one input table, without going through files."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), pa.schema(SCHEMAS[table])))
+
+
+def deliver(folder: Path, table: str, rows: Sequence[dict]) -> None:
+    """Add one more file to a table that a stream is watching."""
+    target = folder / f"{table}.parquet"
+    target.mkdir(parents=True, exist_ok=True)
+    name = f"part-{len(list(target.iterdir()))}.parquet"
+    pq.write_table(pa.Table.from_pylist(list(rows), pa.schema(SCHEMAS[table])), target / name)
+
+
+def write_files(folder: Path, contents: dict[str, str | bytes]) -> str:
+    """Write an input folder from relative paths and their contents."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def moment(seconds: float) -> datetime:
     """The zoneless UTC time of epoch seconds."""
     return datetime(1970, 1, 1) + timedelta(seconds=seconds)
@@ -98,6 +120,7 @@ _RUNS = [date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 4), date(2024, 4, 4)]
 _HOT_ORDER = 7
 _ORDER_IDS = [*range(-3, 110), 2**63 - 1, -(2**63)]
 _CITY_CODES = ["AAA"] * 6 + ["042", "042", "BBB", "KTM", "OFF", "aaa", "AAA ", "N/A", 'X, "y"', "5%20", "", None]
+_CITY_CODES += ["ZÜR", " ", "a=b:*"]
 _ZONES = {
     "AAA": "Europe/Warsaw",
     "042": "America/Toronto",

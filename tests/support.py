@@ -1,13 +1,19 @@
 """Helpers for comparing Spark results with plain SQL and with hand-computed rows."""
 
+import contextlib
+import io
+import itertools
 import math
+from collections.abc import Iterator
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("chat_messages", "delivery_orders", "input_files", "message_feed", "lake_files", "cities")
+from chatlake.schemas import TABLES
+from chatlake.storage.journal import Journal
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -52,8 +58,27 @@ def snapshot(folder: Path | str) -> dict[str, int]:
 
 def physical_plan(result: DataFrame) -> str:
     """The plan that Spark would run, as text."""
-    mode = result.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    return result._jdf.queryExecution().explainString(mode)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    return plan.getvalue()
+
+
+class Stopped(Exception):
+    """Stands in for the death of a job."""
+
+
+@contextlib.contextmanager
+def stopping(after_commits: int = 0) -> Iterator[None]:
+    """Let some commits through, and stop every later one when its files are written but not yet recorded."""
+    record, commits = Journal.update, itertools.count()
+
+    def update(journal: Journal, change) -> None:
+        if next(commits) >= after_commits:
+            raise Stopped
+        record(journal, change)
+
+    with mock.patch.object(Journal, "update", update):
+        yield
 
 
 def _is_close(got: object, wanted: object) -> bool:
