@@ -70,7 +70,7 @@ def _catalog(spark: SparkSession, options: Namespace) -> None:
     folder = catalog_folder(spark, options.lake, options.catalog)
     listing = materialize(list_folder(spark, options.lake), "listing")
     write_catalog(listing, folder)
-    update_catalog(listing, f"{folder}/run_datasets", options.changed_since)
+    update_catalog(listing, folder, options.changed_since)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:

@@ -17,7 +17,7 @@ HOT_SHARE = 0.01
 MIN_PIECE_ROWS = 2_000
 PIECES_PER_TASK = 4
 
-COPIES_PER_CHUNK = 100_000
+COPIES_PER_CHUNK = 20_000
 
 _SKETCH_MERGE_TASKS = 256
 _SMALLEST_SHARE = 1e-4
@@ -111,14 +111,20 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 def repeat_rows(rows: DataFrame, copies: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
     """Turn each row into ``copies`` equal rows, at least one.
 
-    The copies are cut into chunks that are shuffled before they are expanded, so even a row with billions
-    of copies is produced by all tasks together.
+    A row with many copies is cut into chunks that are shuffled before they are expanded, so even billions
+    of copies are produced by all tasks together. Other rows are expanded where they are.
     """
-    starts = F.sequence(F.lit(1).cast("bigint"), F.col(copies), F.lit(chunk_size).cast("bigint"))
-    chunks = rows.withColumn("_first", F.explode(starts))
-    chunks = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
-    last = F.least(F.col("_first") + chunk_size - 1, F.col(copies))
-    return chunks.withColumn("_copy", F.explode(F.sequence("_first", last))).drop("_first", "_copy", copies)
+    count = F.col(copies)
+    offsets = F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1, F.lit(chunk_size).cast("bigint")))
+    chunks = (
+        rows.where(count > chunk_size)
+        .withColumn("_offset", offsets)
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_offset")
+        .withColumn(copies, F.least(count - F.col("_offset"), F.lit(chunk_size)))
+        .drop("_offset")
+    )
+    small = rows.where(count <= chunk_size).unionByName(chunks)
+    return small.withColumn("_copy", F.explode(F.sequence(F.lit(1), count))).drop("_copy", copies)
 
 
 def _hot_share(spark: SparkSession) -> float:

@@ -29,6 +29,8 @@ class UnansweredAlerts(MergingJob):
     stand for all replies, and questions meet them in an equi-join with a few hundred rows per key at most.
     """
 
+    _SLOT = ["order_id", "slot"]
+
     def __init__(self, spark: SparkSession, folder: str, within: int = REPLY_WITHIN, period_seconds: int = LIVE_PERIOD):
         super().__init__(spark, folder)
         pin_parameters(spark, self.folder, within=within, period_seconds=period_seconds)
@@ -36,8 +38,8 @@ class UnansweredAlerts(MergingJob):
         self.period_seconds = period_seconds
         replies = "order_id bigint, slot bigint, last_reply bigint, next_reply bigint, period bigint"
         self.replies = BatchTable(spark, f"{self.folder}/replies", replies, ["period"])
-        alerts = "order_id bigint, asked_at bigint, messages bigint, period bigint"
-        self.alerts = KeyedTable(spark, f"{self.folder}/alerts", alerts, ["order_id", "asked_at"], ["period"])
+        alerts = "order_id bigint, slot bigint, asked_at bigint, messages bigint, period bigint"
+        self.alerts = KeyedTable(spark, f"{self.folder}/alerts", alerts, [*self._SLOT, "asked_at"], ["period"])
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         """Each message in its own slot, and each reply once more in the slot before."""
@@ -49,10 +51,12 @@ class UnansweredAlerts(MergingJob):
         return placed.withColumn("period", period(F.col("slot") * self.within, self.period_seconds))
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        touched = batch.select("order_id").distinct()
+        touched = batch.select(*self._SLOT).distinct()
+        stored_replies, standing = [
+            table.read(table.partitions_of(batch)).join(touched, self._SLOT, "left_semi")
+            for table in (self.replies, self.alerts)
+        ]
         new_replies = self._new_replies(batch)
-        stored_replies = self.replies.read(self.replies.partitions_of(batch)).join(touched, "order_id", "left_semi")
-        standing = self.alerts.read(self.alerts.partitions_of(batch)).join(touched, "order_id", "left_semi")
         # A repeated micro-batch finds its own replies stored already; seeing a reply twice changes no verdict.
         changes = self._changed_alerts(batch, standing, stored_replies.unionByName(new_replies))
         writes = [
@@ -62,11 +66,10 @@ class UnansweredAlerts(MergingJob):
         run_together(self.spark, writes)
 
     def read(self) -> DataFrame:
-        return self.alerts.read().drop("period")
+        return self.alerts.read().drop("slot", "period")
 
-    @staticmethod
-    def _new_replies(batch: DataFrame) -> DataFrame:
-        slots = batch.where("is_reply").groupBy("order_id", "slot", "period")
+    def _new_replies(self, batch: DataFrame) -> DataFrame:
+        slots = batch.where("is_reply").groupBy(*self._SLOT, "period")
         return slots.agg(
             F.max(F.when(F.col("slots_back") == 0, F.col(SENT))).alias("last_reply"),
             F.min(F.when(F.col("slots_back") == 1, F.col(SENT))).alias("next_reply"),
@@ -74,7 +77,7 @@ class UnansweredAlerts(MergingJob):
 
     def _changed_alerts(self, batch: DataFrame, standing: DataFrame, replies: DataFrame) -> DataFrame:
         """The alerts that the batch raises or adds to, and, marked ``answered``, those that it withdraws."""
-        slots = replies.groupBy("order_id", "slot").agg(
+        slots = replies.groupBy(*self._SLOT).agg(
             F.max("last_reply").alias("last_reply"), F.min("next_reply").alias("next_reply")
         )
         asked_at = F.col("asked_at")
@@ -82,12 +85,11 @@ class UnansweredAlerts(MergingJob):
         is_change = F.when(F.col("answered"), F.col("standing").isNotNull()).otherwise(F.col("arrived") > 0)
         return (
             batch.where(~F.col("is_reply"))
-            .select("order_id", F.col(SENT).alias("asked_at"), "period")
+            .select(*self._SLOT, F.col(SENT).alias("asked_at"), "period")
             .unionByName(standing, allowMissingColumns=True)
-            .groupBy("order_id", "asked_at", "period")
+            .groupBy(*self._SLOT, "asked_at", "period")
             .agg(F.max("messages").alias("standing"), F.count_if(F.col("messages").isNull()).alias("arrived"))
-            .withColumn("slot", period("asked_at", self.within))
-            .join(slots, ["order_id", "slot"], "left")
+            .join(slots, self._SLOT, "left")
             .withColumn("answered", F.coalesce(in_time, F.lit(False)))
             .withColumn("messages", F.coalesce("standing", F.lit(0)) + F.col("arrived"))
             .where(is_change)

@@ -21,23 +21,23 @@ from chatlake.streaming.job import MergingJob
 from chatlake.streaming.replay import BY_RUN_DATE, run_deliveries
 
 _FILE = ["run_date", "file_name"]
+_FILES = "run_date date, file_name string, outcome string, unread_text string"
+_REJECTED = f"{CHAT_MESSAGES}, file_name string, reason string"
 
 
 class FolderIngest(MergingJob):
     """Handles each file that is moved into ``<input_dir>/<run date>/messages/`` once.
 
     Valid records go to ``messages`` and invalid ones to ``rejected``. ``files`` names every file with its
-    outcome, and is the quarantine list of the malformed ones.
+    outcome, and keeps the text of the malformed ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, input_dir: str):
         super().__init__(spark, folder)
         self.input_dir = input_dir
         self.messages = BatchTable(spark, f"{self.folder}/messages", ENHANCED_MESSAGES, YEAR_MONTH)
-        self.rejected = BatchTable(
-            spark, f"{self.folder}/rejected", f"{CHAT_MESSAGES}, file_name string, reason string"
-        )
-        self.files = BatchTable(spark, f"{self.folder}/files", "run_date date, file_name string, outcome string")
+        self.rejected = BatchTable(spark, f"{self.folder}/rejected", _REJECTED)
+        self.files = BatchTable(spark, f"{self.folder}/files", _FILES)
 
     def watch(self, every: str | None = None) -> None:
         """Handle the files that have arrived and return; or, given an interval, keep watching."""
@@ -53,7 +53,7 @@ class FolderIngest(MergingJob):
         return unpack_files(named.where(F.col("run_date").isNotNull()), "messages", _FILE)
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        files = batch.where(F.coalesce("record_index", F.lit(0)) == 0).select(*_FILE, "outcome")
+        files = batch.where(F.coalesce("record_index", F.lit(0)) == 0).select(*_FILE, "outcome", "unread_text")
         appends = [
             partial(self.messages.append, enhance(records_of(batch)), number),
             partial(self.rejected.append, rejects(records_of(batch)), number),
@@ -83,7 +83,7 @@ class FolderIngest(MergingJob):
         empty = list_folder(self.spark, self.input_dir, levels=1).where(F.col("size_bytes") == 0)
         return (
             empty.where(~path.endswith("/") & ~paths.is_hidden(path))
-            .select(*_identify(path), F.lit("malformed").alias("outcome"))
+            .select(*_identify(path), F.lit("malformed").alias("outcome"), F.lit("").alias("unread_text"))
             .where(F.col("run_date").isNotNull())
             .join(self.files.read(), _FILE, "left_anti")
         )

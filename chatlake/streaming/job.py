@@ -49,6 +49,8 @@ class MergingJob(StreamJob):
     """
 
     output_mode = "append"
+    # Lets adaptive execution size cached steps too, so that a small micro-batch makes few tasks and files.
+    settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def test_a_catalog_update_rewrites_only_changed_runs(spark, tmp_path):
 
     old = {"2024-01-01/kept/a.json": -30}
     update_catalog(listing(old | {"2024-02-01/dropped/a.json": -9}), str(tmp_path))
-    untouched = snapshot(tmp_path / "run_date=2024-01-01")
+    untouched = snapshot(tmp_path / "run_datasets" / "run_date=2024-01-01")
     now = listing(old | {"2024-02-01/rerun/a.json": 1, "2024-03-01/added/a.json": 20})
     for _ in range(2):
         catalog = update_catalog(now, str(tmp_path), changed_since=then.replace(tzinfo=UTC))
@@ -57,7 +57,7 @@ def test_a_catalog_update_rewrites_only_changed_runs(spark, tmp_path):
             (date(2024, 2, 1), "rerun", True),
             (date(2024, 3, 1), "added", True),
         ]
-    assert snapshot(tmp_path / "run_date=2024-01-01") == untouched
+    assert untouched and snapshot(tmp_path / "run_datasets" / "run_date=2024-01-01") == untouched
 
 
 def test_restored_files_stay_visible_and_inside_their_folder(spark, tmp_path):
@@ -72,10 +72,10 @@ def test_restored_files_stay_visible_and_inside_their_folder(spark, tmp_path):
 
 def test_a_folder_of_json_arrays_is_read_with_file_names(spark, tmp_path):
     folder = write_files(tmp_path / "input", {"orders_1.json": json_file([order(1, "007")]), "orders_2.json": "[{"})
-    records = read_json_folder(spark, folder, "orders", str(tmp_path / "parsed"))
+    records = read_json_folder(spark, folder, "orders", str(tmp_path))
     assert records.collect() == [("orders_1.json", 1, "007")]
-    set_aside = spark.read.parquet(str(tmp_path / "parsed" / "outcome=malformed"))
-    assert set_aside.select("file_name").collect() == [("orders_2.json",)]
+    set_aside = spark.read.parquet(str(tmp_path / "parsed_orders" / "outcome=malformed"))
+    assert set_aside.select("file_name", "unread_text").collect() == [("orders_2.json", "[{")]
 
 
 @pytest.mark.parametrize("piece_bytes", [1, 4, 7, 1000])
@@ -92,10 +92,10 @@ def test_large_files_are_cut_at_line_ends_without_losing_a_byte(spark, tmp_path,
 def test_a_delivery_may_mix_arrays_and_json_lines(spark, tmp_path):
     lines = '{"orderId": 2, "cityCode": 42}\r\n{"orderId": 3, "ci\n\n{"orderId": 4}\n'
     folder = write_files(tmp_path / "input", {"orders/a.json": json_file([order(1)]), "orders/b.jsonl": lines})
-    records = read_json_folder(spark, folder, "orders", str(tmp_path / "parsed"))
+    records = read_json_folder(spark, folder, "orders", str(tmp_path))
     assert dict(records.drop("file_name").collect()) == {1: "AAA", 2: "42", 4: None}
-    set_aside = spark.read.parquet(str(tmp_path / "parsed" / "outcome=malformed"))
-    assert set_aside.select("file_name", "corrupt_line").collect() == [("orders/b.jsonl", '{"orderId": 3, "ci')]
+    set_aside = spark.read.parquet(str(tmp_path / "parsed_orders" / "outcome=malformed"))
+    assert set_aside.select("file_name", "unread_text").collect() == [("orders/b.jsonl", '{"orderId": 3, "ci')]
 
 
 def test_an_array_too_large_for_one_task_is_refused(spark, tmp_path, monkeypatch):

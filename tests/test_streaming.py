@@ -172,5 +172,5 @@ def test_each_arriving_file_is_handled_once(spark, tmp_path):
     arrive({"again.json": sound})
     job = arrive({"empty.json": ""})
     assert job.summary().collect() == [(RUN, 4, 2, 2, 2, 1)]
-    malformed = job.files.read().where("outcome = 'malformed'").select("file_name")
-    assert rows_of(malformed) == [("cut.json",), ("empty.json",)]
+    malformed = job.files.read().where("outcome = 'malformed'").select("file_name", "unread_text")
+    assert rows_of(malformed) == [("cut.json", sound[:-1]), ("empty.json", "")]
