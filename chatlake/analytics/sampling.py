@@ -8,10 +8,12 @@ from chatlake.operators.orders import with_city
 from chatlake.sources.tables import read_orders
 from chatlake.storage.workspace import materialize
 
+ONE_IN = 20
+
 _RANGE_BITS = 16
 
 
-def sample_per_city(conversations: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
+def sample_per_city(conversations: DataFrame, one_in: int = ONE_IN, seed: int = 0) -> DataFrame:
     """Of a city's n conversations, the ``ceil(n / one_in)`` whose ids have the smallest seeded hashes.
 
     Counts per hash range show which ranges the quota reaches into. Only those are sorted, each by itself,
@@ -37,8 +39,8 @@ def sample_per_city(conversations: DataFrame, one_in: int = 20, seed: int = 0) -
     )
 
 
-def conversation_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversation_review_sample(spark: SparkSession, data_dir: str, one_in: int = ONE_IN, seed: int = 0) -> DataFrame:
     """Draw a repeatable five percent of every city's conversations, to be read by hand."""
     sizes = read_valid_messages(spark, data_dir).groupBy("order_id").agg(F.count("*").alias("messages"))
     conversations = with_city(sizes, read_orders(spark, data_dir)).select("order_id", "city_code", "messages")
-    return sample_per_city(materialize(conversations, "conversations"))
+    return sample_per_city(materialize(conversations, "conversations"), one_in, seed)

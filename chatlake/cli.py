@@ -91,9 +91,13 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 def _job(spark: SparkSession, options: Namespace) -> None:
     """Run a report, audit, model or backfill over the Parquet tables of a data folder."""
     job = JOBS[options.name]
-    stores_tables = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, output_dir=options.output) if stores_tables else job(spark, options.data)
-    _hand_over(result, options.output)
+    types = {name: parameter.annotation for name, parameter in inspect.signature(job).parameters.items()}
+    arguments = {"output_dir": options.output} if "output_dir" in types else {}
+    for name, _, text in (setting.partition("=") for setting in options.set):
+        if types.get(name) not in _PARSERS:
+            raise ValueError(f"{options.name} can set only {[name for name in types if types[name] in _PARSERS]}")
+        arguments[name] = _PARSERS[types[name]](text)
+    _hand_over(job(spark, options.data, **arguments), options.output)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -123,6 +127,8 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+_PARSERS = {date: date.fromisoformat, datetime: _moment, float: float, int: int}
+
 _OPTIONS = {
     "--input": {"required": True, "help": "the folder of delivered files"},
     "--lake": {"required": True, "help": "the lake, which holds one folder per run date"},
@@ -136,6 +142,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "the folder of input tables, each named <table>.parquet"},
     "--state": {"required": True, "help": "where the stream keeps its checkpoint and tables"},
     "--every": {"help": "keep running at an interval such as '1 minute' (default: catch up and stop)"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the job"},
     "--output": {"help": "store the result in <output>/result, instead of showing its first rows"},
 }
 
@@ -165,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--history", help=_OPTIONS["--history"]["help"])
     source.add_argument("--data", help=_OPTIONS["--data"]["help"])
 
-    job = add("job", _job, "--data", "--output")
+    job = add("job", _job, "--data", "--set", "--output")
     job.add_argument("name", choices=JOBS, metavar="name", help="one of the jobs below")
     job.epilog = "\n\n".join(
         "\n".join([f"{topic}:", *[f"  {each.__name__:31} {each.__doc__.splitlines()[0]}" for each in jobs]])

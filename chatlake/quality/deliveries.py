@@ -11,7 +11,7 @@ from chatlake.functions.times import DAY, HOUR, MINUTE
 from chatlake.operators.enhance import enhance
 from chatlake.plain_sql import FEED_LINES, FILE_RECORDS, valid_rows_of
 from chatlake.scaling.running import SortedGroups, greatest
-from chatlake.scaling.skew import HotKeys, salted_join
+from chatlake.scaling.skew import HotKeys, salted_join, use_all_cores
 from chatlake.sources.folders import DATASETS
 from chatlake.sources.json_files import file_text
 from chatlake.sources.json_lines import parse_lines
@@ -92,17 +92,17 @@ def lateness(feed: DataFrame, allowances: Sequence[int] = ALLOWANCES) -> DataFra
 
 def input_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the sender which delivered files are broken, empty or sent twice before a run starts."""
-    return audit_files(read_input_files(spark, data_dir))
+    return audit_files(use_all_cores(read_input_files(spark, data_dir), "file_id"))
 
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the fields and types really present in each run's JSON, to notice a changed source."""
-    return discover_fields(read_input_files(spark, data_dir))
+    return discover_fields(use_all_cores(read_input_files(spark, data_dir), "file_id"))
 
 
 def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late and how far out of order live messages arrive, to choose how long streams wait."""
-    return lateness(read_message_feed(spark, data_dir))
+    return lateness(use_all_cores(read_message_feed(spark, data_dir), "line_id"))
 
 
 FILE_AUDIT_SQL = rf"""

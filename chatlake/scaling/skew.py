@@ -127,5 +127,14 @@ def repeat_rows(rows: DataFrame, copies: str, chunk_size: int = COPIES_PER_CHUNK
     return small.withColumn("_copy", F.explode(F.sequence(F.lit(1), count))).drop("_copy", copies)
 
 
+def use_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Spread a scan over all cores if it has splits for less than half of them; larger scans are left alone.
+
+    JSON text compresses so well, and is so slow to parse, that splits sized by stored bytes leave cores idle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, unique_column) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 def _hot_share(spark: SparkSession) -> float:
     return max(min(HOT_SHARE, 1 / shuffle_partitions(spark)), _SMALLEST_SHARE)

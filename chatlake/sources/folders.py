@@ -104,6 +104,11 @@ def dataset_of(path: Column) -> Column:
     return dataset.otherwise("other")
 
 
+def archived_dataset() -> Column:
+    """The ``dataset`` of an archived file if it is one of ``DATASETS``, and otherwise ``other``."""
+    return F.when(F.col("dataset").isin(*DATASETS), F.col("dataset")).otherwise("other")
+
+
 def restore_input_folders(files: DataFrame, path: str) -> None:
     """Write archived files back out as ``<path>/<run date>/<dataset>/<file name>``.
 
@@ -129,10 +134,8 @@ def restore_input_folders(files: DataFrame, path: str) -> None:
                 system.move(pending, f"{folder}/{safe_name(file['file_name'])}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    dataset = F.when(F.col("dataset").isin(*DATASETS), F.col("dataset")).otherwise("other")
-    placed = files.select(
-        F.concat_ws("/", "run_date", dataset).alias("folder"), "file_name", F.col("content").cast("binary")
-    )
+    place = F.concat_ws("/", "run_date", archived_dataset())
+    placed = files.select(place.alias("folder"), "file_name", F.col("content").cast("binary"))
     system.create_dir(root)
     placed.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chatlake.functions.json_text import typed_columns, with_json_object
 from chatlake.plain_sql import FEED_LINES
+from chatlake.scaling.skew import use_all_cores
 from chatlake.schemas import MESSAGE_COLUMNS, MESSAGE_FIELDS
 from chatlake.sources.tables import read_message_feed
 from chatlake.storage.datasets import write_parquet
@@ -25,8 +26,11 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_message_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the recorded feed into typed rows; corrupt lines keep their text under ``is_corrupt=true``."""
-    lines = parse_lines(read_message_feed(spark, data_dir).select("line_id", "payload"))
+    """Read the recorded feed into typed rows, and quarantine corrupt lines with their text.
+
+    Both are stored in one pass, the quarantine under ``is_corrupt=true``.
+    """
+    lines = parse_lines(use_all_cores(read_message_feed(spark, data_dir).select("line_id", "payload"), "line_id"))
     lines = lines.withColumn("payload", F.when(F.col("is_corrupt"), F.col("payload")))
     path = f"{job_folder(spark, 'lines', output_dir)}/parsed_lines"
     stored = write_parquet(lines, path, ["is_corrupt"], rebalance=False)

@@ -46,6 +46,13 @@ def test_jobs_and_sql_over_a_data_folder(answer, tmp_path, capsys):
     assert "abs_delay_seconds" in capsys.readouterr().out
 
 
+def test_a_jobs_parameters_can_be_set(answer, tmp_path):
+    forecast = ["job", "forecast_city_conversations", "--data", write_tables(tmp_path, cities=[{"city_code": "AAA"}])]
+    assert answer(*forecast, "--set", f"start={RUN}")[0] == ("AAA", RUN, 0, 0.0)
+    with pytest.raises(ValueError, match="can set only .'start'."):
+        answer(*forecast, "--set", "begin=2024-01-01")
+
+
 def test_streams_catch_up_and_stop(answer, tmp_path):
     deliver(tmp_path / "data", "chat_messages", [message(1, CUSTOMER)])
     assert answer("stream", "unanswered", "--data", tmp_path / "data", "--state", tmp_path / "a") == [(1, NOON, 1)]

@@ -1,5 +1,7 @@
 """Column expressions on times, JSON text and paths. All texts are made up, and many are broken on purpose."""
 
+import json
+import random
 from datetime import UTC, date, datetime
 
 import pyarrow as pa
@@ -64,7 +66,10 @@ def test_a_mistyped_field_spoils_nothing_else(spark):
         '{"id": 1, "id": "x", "on": 0, "on": false}': (None, False, None),
         '{"ID": 1, "extra": {"id": 2}, "name": null}': (None, None, None),
         r'{"name": "~\"éé\\"}': (None, None, '~"éé\\'),
-        '{"name": {"k": ["v"]}}': (None, None, '{"k":["v"]}'),
+        '{"name": {"k": ["v", "1.5"], "n": 2.50}}': (None, None, '{"k":["v","1.5"],"n":2.5}'),
+        '{"id": 1e3, "name" : 1719792000.50}': (None, None, "1719792000.5"),
+        '{"name": 1719792000.0}': (None, None, "1719792000.0"),
+        '{"name": -0.00025}': (None, None, "-0.00025"),
         ' \r\n{"end": ""}\t': (None, None, None),
     }
     parsed = with_json_object(texts(spark, expected), F.col("text"), FIELDS).where("record is not null")
@@ -75,6 +80,7 @@ def test_a_mistyped_field_spoils_nothing_else(spark):
 def test_anything_but_exactly_one_object_is_corrupt(spark):
     corrupt = [None, "", " ", "null", "7", '"{}"', "[{}]", '{"id": 1', "{} x", "{}{}", "{}, {}", "{'id': 1}"]
     corrupt += ['{"id": NaN}', '{"id": 01}', '{"id": 1,}', '{"name": "a\nb"}', '{}, {"end": ""}]}']
+    corrupt += ['{"id": 1.}', '{"id": 1e}', '{"id": 01.5}', '{"id": 1.5.5}', '{"id": 1.5: 2}']
     parsed = with_json_object(texts(spark, corrupt), F.col("text"), FIELDS)
     assert parsed.where("record is not null").collect() == []
 
@@ -86,6 +92,28 @@ def test_a_file_is_taken_whole_or_not_at_all(spark):
     assert dict(parsed.select("text", F.array_size("records")).collect()) == sound | dict.fromkeys(broken)
 
 
+def test_randomly_damaged_lines_are_read_as_pythons_parser_reads_them(spark):
+    def by_python(text):
+        try:
+            record = json.loads(text)
+        except ValueError:
+            return None
+        if not isinstance(record, dict):
+            return None
+        return tuple(value if type(value := record.get(name)) is kind else None for name, kind in kinds.items())
+
+    dice, kinds, damaged = random.Random(7), {"id": int, "on": bool}, set()
+    for _ in range(5000):
+        characters = list(r'{"id": -12, "x": {"a\"": [1.5, "\\"]}, "y": 2.5e1, "on": true}')
+        for _ in range(dice.choice([1, 1, 2, 3])):
+            place = dice.randrange(len(characters) + 1)
+            characters[place : place + dice.choice([0, 1])] = dice.choice(["", *'{}[]",:\\~ .e-0\n'])
+        damaged.add("".join(characters))
+    parsed = with_json_object(texts(spark, damaged), F.col("text"), FIELDS)
+    typed = F.when(F.col("record").isNotNull(), F.struct(*typed_columns(F.col("record"), FIELDS[:2])))
+    assert dict(parsed.select("text", typed).collect()) == {text: by_python(text) for text in damaged}
+
+
 def test_fields_are_typed_as_written(spark):
     text = '[{"a": null, "b": true, "c": -12, "d": 1e3, "e": "12", "f": [], "g": {}, "h": 1, "h": 1.0, "": "["}]'
     parsed = with_json_array(texts(spark, [text]), F.col("text"), fields=None)

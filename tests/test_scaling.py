@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chatlake.scaling.ranks import histogram_median, histogram_percentile, value_histogram, with_rank
 from chatlake.scaling.running import SortedGroups, greatest, total
-from chatlake.scaling.skew import HotKeys, repeat_rows, salted_join
+from chatlake.scaling.skew import HotKeys, repeat_rows, salted_join, use_all_cores
 from chatlake.session import session_settings
 from tests.support import assert_same_rows, rows_of
 
@@ -88,6 +88,13 @@ def test_one_row_is_repeated_by_many_tasks(spark, flood):
     assert largest_task_share(repeated) < 0.15
 
 
+def test_only_scans_with_few_splits_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, 1, cores)
+    assert use_all_cores(wide, "id") is wide
+    assert 2 * use_all_cores(wide.coalesce(1), "id").rdd.getNumPartitions() >= cores
+
+
 def test_percentiles_from_histograms_are_exact(rows):
     figures = value_histogram(rows, ["key"], "value").groupBy("key")
     found = figures.agg(histogram_median("value"), histogram_percentile("value", 90)).collect()
