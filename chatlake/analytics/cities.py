@@ -94,18 +94,27 @@ def stage_funnel(messages: DataFrame, orders: DataFrame, hot_orders: HotKeys) ->
 
 
 def conversation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the mart by every combination of city, opener and last stage, with subtotals."""
+    """Precompute the mart's totals for any choice of city, opener and last stage that a dashboard may make.
+
+    A dimension that is summed over is null, and ``grouping_level`` tells that from a real null.
+    """
     return mart_cube(read_valid_messages(spark, data_dir), read_orders(spark, data_dir))
 
 
 def contact_rate_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of each city's orders needed a chat."""
+    """Relate chats to orders in each city; a high rate points to deliveries that do not go smoothly.
+
+    Cities without orders and unlisted codes both get a row. Messages of unknown orders count nowhere.
+    """
     messages = read_valid_messages(spark, data_dir)
     return contact_rates(messages, read_orders(spark, data_dir), read_cities(spark, data_dir))
 
 
 def stage_funnel_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many chats accompany an order from pick-up to delivery, and how long that takes."""
+    """Count the chats of each city that run through pick-up, delivering and delivered in this order.
+
+    ``median_seconds`` runs from the first of these steps to the third.
+    """
     messages = read_valid_messages(spark, data_dir)
     return stage_funnel(messages, read_orders(spark, data_dir), find_hot_orders(spark, data_dir))
 

@@ -99,17 +99,27 @@ def handovers(messages: DataFrame) -> DataFrame:
 
 
 def courier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every courier on how reliably and how quickly they answer customers."""
+    """Show for each courier how many questions they got, how many they answered, and how fast.
+
+    A wait runs from a thread's first customer message to the courier's next. ``speed_rank`` 1 is the shortest median
+    wait.
+    """
     return scorecard(read_valid_messages(spark, data_dir), find_hot_orders(spark, data_dir))
 
 
 def courier_overlapping_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find chats that a courier had to handle while other chats of theirs were still going on."""
+    """List the threads during which their courier was also busy with others.
+
+    Threads overlap if they share at least one second, be it only their ends.
+    """
     return overlapping_threads(read_valid_messages(spark, data_dir))
 
 
 def courier_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect orders that passed to another courier in the middle of the chat."""
+    """List each point at which a new courier appears in an order's chat.
+
+    A courier who comes back is not counted again. ``gap_seconds`` is negative if the previous one was still there.
+    """
     return handovers(read_valid_messages(spark, data_dir))
 
 

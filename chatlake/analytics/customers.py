@@ -59,12 +59,18 @@ def cohorts(messages: DataFrame) -> DataFrame:
 
 
 def repeat_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each customer chat how recently and how often that customer needed a chat before."""
+    """Put each customer's chat next to their earlier ones, to spot people with recurring trouble.
+
+    A contact is one customer on one order. The week before it leaves out contacts that began in the same second.
+    """
     return contact_history(read_valid_messages(spark, data_dir))
 
 
 def customer_chat_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow monthly cohorts of customers to see how many keep chatting with couriers."""
+    """Group customers by the month of their first chat, and count who is back in each month after.
+
+    A customer is active in a month if any message of that month names them.
+    """
     return cohorts(read_valid_messages(spark, data_dir))
 
 

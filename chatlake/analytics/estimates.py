@@ -66,24 +66,36 @@ def rolling_customers(sketches: DataFrame) -> DataFrame:
 
 
 def approx_monthly_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct conversations, customers and couriers, as a cheap first check on huge inputs."""
+    """Size up a large input in one pass: roughly how many orders, customers and couriers each month has.
+
+    The row with a null month covers all months. Message counts are exact.
+    """
     return monthly_distincts(read_valid_messages(spark, data_dir))
 
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each city's median and tail first reply times over the whole history."""
+    """Sketch the 50th, 90th and 99th percentile of each city's first reply delays.
+
+    Each estimate is a delay that occurred, close in rank to the true one.
+    """
     return delay_percentiles(read_city_replies(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
-    """Find the orders and accounts that hold a large share of all messages, such as help desks."""
+    """Name the orders and accounts that dominate the messages, before they skew a job.
+
+    No value with ``min_share`` of all rows is missed. Invalid messages count too.
+    """
     columns = ["order_id", "courier_id", "customer_id", "from_id"]
     frequent = frequent_values(read_chat_messages(spark, data_dir), columns, min_share).dropna(subset=["key_value"])
     return frequent.withColumnsRenamed({"approx_rows": "approx_messages", "total_rows": "total_messages"})
 
 
 def approx_rolling_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a small summary per city and day, and estimate four weeks' distinct customers from those."""
+    """Follow each city's reach: roughly how many different customers chatted in the last 28 days.
+
+    One sketch is stored per city and day, and the windows are answered from those alone.
+    """
     messages, orders = read_valid_messages(spark, data_dir), read_orders(spark, data_dir)
     sketches = daily_customer_sketches(messages, orders, find_hot_orders(spark, data_dir))
     path = f"{job_folder(spark, 'sketches', output_dir)}/daily_customers"

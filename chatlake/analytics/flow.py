@@ -98,22 +98,34 @@ def waiting_conversations(messages: DataFrame, hot_orders: HotKeys) -> DataFrame
 
 
 def turn_reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every reply in a conversation, not only the first, by splitting it into turns."""
+    """Cut conversations into turns, so that later replies can be timed like the first.
+
+    Messages are taken in order of time, then sender. A conversation's first turn has no ``reply_seconds``.
+    """
     return turns(read_valid_messages(spark, data_dir), find_hot_orders(spark, data_dir))
 
 
 def conversation_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split conversations into bursts, to see which chats were taken up again after a long silence."""
+    """Cut conversations wherever they fell silent for more than half an hour, to find reopened cases.
+
+    One row per session, numbered from 1 within its order.
+    """
     return bursts(read_valid_messages(spark, data_dir), find_hot_orders(spark, data_dir))
 
 
 def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how the order stage moves from one message to the next, impossible backward moves included."""
+    """Tabulate which order stage follows which between neighbouring messages; backward steps are data faults.
+
+    Only the three known stages take part. Within one second they count in their natural order.
+    """
     return transitions(read_valid_messages(spark, data_dir), find_hot_orders(spark, data_dir))
 
 
 def awaiting_courier_reply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List conversations in which the customer had the last word and never got an answer."""
+    """List the orders in which a customer is still waiting for the courier to write back.
+
+    Any app but the courier's counts as the customer. A courier message in the same second counts as an answer.
+    """
     return waiting_conversations(read_valid_messages(spark, data_dir), find_hot_orders(spark, data_dir))
 
 

@@ -100,17 +100,26 @@ def _moment_in_same_local_hour() -> Column:
 
 
 def city_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag days on which a city had far more new conversations than usual, a sign of delivery trouble."""
+    """List the days on which a city's new chats jumped, which often means that deliveries went wrong.
+
+    A spike lies more than three standard deviations above the 28 days before it.
+    """
     return volume_spikes(daily_starts(read_valid_messages(spark, data_dir), read_orders(spark, data_dir)))
 
 
 def peak_open_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each city's daily peak of conversations open at the same time."""
+    """Find how many conversations each city had going at once at the busiest moment of each day.
+
+    A conversation is open from its first to its last second. The count is taken whenever one begins.
+    """
     return daily_peaks(read_valid_messages(spark, data_dir), read_orders(spark, data_dir))
 
 
 def local_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show chat load by local weekday and hour in each city, for staffing."""
+    """Lay each city's chats over the hours of its own week, as a basis for shift plans.
+
+    Weekdays run from 1, Monday, to 7. Daylight saving applies; cities without a known zone are left out.
+    """
     messages, orders = read_valid_messages(spark, data_dir), read_orders(spark, data_dir)
     return weekly_load(messages, orders, read_cities(spark, data_dir), find_hot_orders(spark, data_dir))
 

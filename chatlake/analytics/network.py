@@ -134,11 +134,17 @@ def writing_edges(messages: DataFrame) -> DataFrame:
 
 
 def repeat_contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find customers and couriers tied together by repeated shared chats, a hint of possible collusion."""
+    """Cluster the customers and couriers who keep meeting each other, which may hint at collusion.
+
+    A pair is linked by two or more shared orders. A group is named after its smallest courier id.
+    """
     return contact_groups(read_valid_messages(spark, data_dir))
 
 
 def participant_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how central each account is among who writes to whom, to find hubs that plain counts miss."""
+    """Rank accounts by PageRank over who writes to whom, which brings out hubs better than message counts.
+
+    An edge weighs as many orders as it was used in. Scores come from 20 iterations and sum to 1.
+    """
     scores = page_rank(writing_edges(read_valid_messages(spark, data_dir)))
     return scores.withColumnRenamed("node", "participant_id")

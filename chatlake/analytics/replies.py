@@ -83,22 +83,34 @@ def moving_week(replies: DataFrame) -> DataFrame:
 
 
 def city_response_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report monthly chat volume, answer counts and first reply times for each city."""
+    """The monthly service report: per city, how many chats began, how many got a reply, and how fast.
+
+    A conversation belongs to the month of its first message. The percentiles are exact.
+    """
     return monthly_summary(read_city_replies(spark, data_dir))
 
 
 def slowest_conversations_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each city's ten slowest first replies for a closer look."""
+    """Pick the ten conversations of each city that waited longest for a reply, to be looked into.
+
+    Those that never got one are left out. Ties go to the smaller order id.
+    """
     return slowest_per_city(read_city_replies(spark, data_dir))
 
 
 def response_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of chats is answered within each limit, by who wrote first."""
+    """Sort conversations into delay buckets, to read off the share that meets a service target.
+
+    ``opened_by`` goes by the first second, not by the flag. Unanswered chats form a last, null bucket.
+    """
     return delay_buckets(read_valid_messages(spark, data_dir))
 
 
 def rolling_city_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each city's conversations and first reply time over a moving week."""
+    """Smooth each city's volume and mean reply delay over seven days, which takes out the weekly rhythm.
+
+    One row per city and day on which conversations began.
+    """
     return moving_week(read_city_replies(spark, data_dir))
 
 

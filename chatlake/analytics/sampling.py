@@ -40,7 +40,10 @@ def sample_per_city(conversations: DataFrame, one_in: int = ONE_IN, seed: int =
 
 
 def conversation_review_sample(spark: SparkSession, data_dir: str, one_in: int = ONE_IN, seed: int = 0) -> DataFrame:
-    """Draw a repeatable five percent of every city's conversations, to be read by hand."""
+    """Choose one in twenty of each city's conversations to be read by hand, the same ones every time.
+
+    Each city's quota is rounded up. Another ``seed`` gives another sample.
+    """
     sizes = read_valid_messages(spark, data_dir).groupBy("order_id").agg(F.count("*").alias("messages"))
     conversations = with_city(sizes, read_orders(spark, data_dir)).select("order_id", "city_code", "messages")
     return sample_per_city(materialize(conversations, "conversations"), one_in, seed)

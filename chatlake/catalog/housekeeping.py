@@ -46,12 +46,18 @@ def volume_changes(listing: DataFrame, factor: float = SUSPICIOUS_FACTOR) -> Dat
 
 
 def lake_cleanup_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the storage taken by aborted writes, stray files and empty Parquet files."""
+    """Total the storage taken by aborted writes, stray files and empty Parquet files.
+
+    One row per top folder and reason. Nothing is deleted.
+    """
     return leftovers(read_lake_files(spark, data_dir))
 
 
 def dataset_volume_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot a half-delivered or doubled month from file sizes alone, without reading any data."""
+    """Spot a half-delivered or doubled month from file sizes alone, without reading any data.
+
+    A dataset is suspicious at less than half, or more than twice, its size in the run before.
+    """
     return volume_changes(read_lake_files(spark, data_dir))
 
 

@@ -61,11 +61,11 @@ class MartStore:
             arrived = states.where(F.col("run_date") == day)
             self._merge(arrived, arrived.select("order_id"), day)
 
-    def apply_messages(self, messages: DataFrame, cities: DataFrame, batch: Batch) -> None:
-        """Merge in enhanced messages, looking their orders up in ``cities``, which has one row per order."""
-        known = cities.withColumn("has_order", F.lit(True))
+    def apply_messages(self, messages: DataFrame, order_ids: DataFrame, cities: DataFrame, batch: Batch) -> None:
+        """Merge in enhanced messages, looking their distinct ``order_ids`` up in ``cities``, one row per order."""
+        known = cities.join(order_ids, "order_id", "left_semi").withColumn("has_order", F.lit(True))
         arrived = summarize(messages, self.customer_apps).join(known, "order_id", "left")
-        self._merge(arrived, messages.select("order_id").distinct(), batch)
+        self._merge(arrived, order_ids, batch)
 
     def _merge(self, arrived: DataFrame, order_ids: DataFrame, batch: Batch) -> None:
         pin_parameters(arrived.sparkSession, self.path, customer_apps=sorted(self.customer_apps))
@@ -145,7 +145,10 @@ def mart_changes(messages: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def incremental_mart_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply every monthly batch that the stored mart has not seen yet, oldest first."""
+    """Apply every monthly batch that the stored mart has not seen yet, oldest first.
+
+    The result equals a mart built from all rows at once, though each batch writes only the orders it touches.
+    """
     messages, orders = read_chat_messages(spark, data_dir), read_orders(spark, data_dir)
     store = MartStore(spark, f"{job_folder(spark, 'incremental', output_dir)}/cumulative_mart")
     store.apply_runs(messages, orders, run_dates(messages, orders))
@@ -153,7 +156,11 @@ def incremental_mart_upsert(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def mart_changes_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give downstream users the inserts and restatements that each monthly batch causes."""
+    """Derive the change log of the cumulative mart, for those who keep a copy of it.
+
+    An order has one ``insert``, at the run that publishes it, and an ``update`` at each run that changes its city,
+    counts or span.
+    """
     return mart_changes(read_valid_messages(spark, data_dir), read_orders(spark, data_dir))
 
 

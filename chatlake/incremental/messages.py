@@ -71,13 +71,19 @@ def _merge_report(delivered: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merge_late_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge each monthly batch into the message table, placing late rows and skipping copies."""
+    """Fold the monthly batches into one message table in which each message lies once, under its own month.
+
+    One row per run and sent month, with the messages inserted and skipped and the month's size afterwards.
+    """
     store = MessageStore(spark, f"{job_folder(spark, 'incremental', output_dir)}/merged_messages")
     return store.merge_runs(read_chat_messages(spark, data_dir))
 
 
 def compact_message_partitions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append each monthly batch, then rewrite the months that late rows have split into small files."""
+    """Append each monthly batch, then rewrite the months that late rows have split into small files.
+
+    One row per month, with its contents and its number of files before and after.
+    """
     store = MessageStore(spark, f"{job_folder(spark, 'incremental', output_dir)}/appended_messages")
     store.append_runs(read_chat_messages(spark, data_dir))
     before = file_counts(store.table).select(*YEAR_MONTH, F.col("files").alias("files_before"))

@@ -67,7 +67,10 @@ def score_shapes(shapes: DataFrame, histograms: Histograms) -> DataFrame:
 
 
 def unusual_conversations(spark: SparkSession, data_dir: str, unusual_share: float = 0.01) -> DataFrame:
-    """Rank all conversations from the most unusual down, flag the top share, and say what is odd in each."""
+    """Rank all conversations from the most unusual down, flag the top share, and say what is odd in each.
+
+    ``main_reason`` is ``length``, ``pace``, ``senders``, ``one_sidedness`` or ``stages``. Equal scores share a rank.
+    """
     shapes = with_city(conversation_shapes(read_valid_messages(spark, data_dir)), read_orders(spark, data_dir))
     shapes = materialize(shapes, "shapes")
     histograms = learn_histograms(shapes)

@@ -82,7 +82,10 @@ def _trend_line(total: int, moment: int, weeks: int) -> tuple[float, float]:
 
 
 def forecast_city_conversations(spark: SparkSession, data_dir: str, start: date = FORECAST_FROM) -> DataFrame:
-    """Forecast four weeks from ``start`` for every listed city, next to what really happened."""
+    """Forecast four weeks of new chats from ``start`` for every listed city, to plan support staff.
+
+    Only days before ``start`` are used. The actual counts are given alongside.
+    """
     daily = daily_starts(read_valid_messages(spark, data_dir), read_orders(spark, data_dir))
     daily = materialize(daily, "daily-starts")
     actual = daily.toDF("city_code", "forecast_date", "actual_conversations")

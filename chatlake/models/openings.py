@@ -120,7 +120,10 @@ def fit_delay(past: DataFrame) -> OpeningModel:
 
 
 def predict_unanswered(spark: SparkSession, data_dir: str, trained_until: date = TRAINED_UNTIL) -> DataFrame:
-    """Learn from the chats before a date, and give every later chat its chance of never getting a reply."""
+    """Learn from the chats before a date, and give every later chat its chance of never getting a reply.
+
+    Only a chat's order and first second go into its prediction. ``unanswered`` is what really happened.
+    """
     past, later = split_at(_read_openings(spark, data_dir), trained_until)
     scored = fit_unanswered(past).score(later)
     probability = _CHANCE.expected(F.col("effect")).alias("probability")
@@ -128,7 +131,10 @@ def predict_unanswered(spark: SparkSession, data_dir: str, trained_until: date =
 
 
 def predict_response_delay(spark: SparkSession, data_dir: str, trained_until: date = TRAINED_UNTIL) -> DataFrame:
-    """Learn from the chats before a date, and estimate for every later chat how long its reply takes."""
+    """Learn from the chats before a date, and estimate for every later chat how long its reply takes.
+
+    Only a chat's order and first second go into its prediction. ``delay_seconds`` is what really happened.
+    """
     past, later = split_at(_read_openings(spark, data_dir), trained_until)
     scored = fit_delay(past).score(later)
     predicted = F.expm1(F.greatest("effect", F.lit(0.0))).alias("predicted_delay_seconds")

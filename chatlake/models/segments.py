@@ -41,7 +41,10 @@ def cluster_styles(styles: DataFrame, segments: int = 4, seed: int = 0) -> DataF
 
 
 def courier_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster couriers into four chat styles."""
+    """Sort couriers into four kinds by how they chat, so that each kind can get its own coaching.
+
+    The features are the shares of threads they open, of messages they write, and of threads over within five minutes.
+    """
     return cluster_styles(chat_styles(read_valid_messages(spark, data_dir)))
 
 

@@ -19,7 +19,10 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def dedupe_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every delivered message once."""
+    """Store each distinct message once, however often it was delivered.
+
+    Copies agree in all nine fields, nulls included. Invalid messages are kept too.
+    """
     path = f"{job_folder(spark, 'dedupe', output_dir)}/distinct_messages"
     return write_parquet(distinct_messages(read_chat_messages(spark, data_dir)), path)
 

@@ -52,7 +52,10 @@ def read_period(
 
 
 def enhance_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the valid messages by year and month, quarantine the rest, and check that no row is lost."""
+    """Store the valid messages by year and month, as the base that other tables are built on.
+
+    The invalid ones are quarantined, and the job fails unless the two add up to what was delivered.
+    """
     folder = job_folder(spark, "enhance", output_dir)
     raw = read_chat_messages(spark, data_dir)
     stored, quarantined, delivered = run_together(
@@ -70,13 +73,19 @@ def enhance_messages(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def rejected_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine unusable messages by run date, each with the reason, so that the sender can mend them."""
+    """Collect the invalid messages of each run, with the first thing that is wrong with each.
+
+    The reasons are ``missing_order_id``, ``missing_from_id``, ``missing_time`` and ``bad_time``.
+    """
     path = f"{job_folder(spark, 'rejects', output_dir)}/rejected_by_run"
     return write_parquet(rejects(read_chat_messages(spark, data_dir)), path, ["run_date"])
 
 
 def read_by_year_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store messages by year and month, then fetch 2023, February 2024 and every January from the store."""
+    """Store messages by year and month, then fetch 2023, February 2024 and every January from the store.
+
+    One row per ``request`` and message. ``read_period`` answers any other request in the same way.
+    """
     path = f"{job_folder(spark, 'periods', output_dir)}/enhanced"
     write_parquet(read_valid_messages(spark, data_dir), path, YEAR_MONTH)
     requests = {

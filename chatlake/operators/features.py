@@ -115,27 +115,42 @@ def compare_delays(messages: DataFrame, customer_apps: Sequence[str] = CUSTOMER_
 
 
 def first_message_senders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store whether the courier or the customer opened each chat."""
+    """Store the side, courier or customer, behind each message that is flagged as a chat's start.
+
+    Flags are taken as they come, so an order may appear twice or not at all.
+    """
     return _store(starter_sides(read_valid_messages(spark, data_dir)), "first_senders", output_dir)
 
 
 def first_response_delays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store how long each conversation waited for its first reply."""
+    """Store the seconds that each conversation took to hear from a second sender.
+
+    The delay is 0 if two senders share the first second, and null if nobody else ever wrote.
+    """
     return _store(response_delays(read_valid_messages(spark, data_dir)), "delays", output_dir)
 
 
 def last_message_stage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the stage each order was in when its conversation ended."""
+    """Store how far each order had come at its conversation's final message.
+
+    If several messages share the final second, the smallest stage counts. An earlier message never fills in a null.
+    """
     return _store(last_stages(read_valid_messages(spark, data_dir)), "last_stage", output_dir)
 
 
 def conversation_aggregates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each side's message count and the first and last times of every conversation."""
+    """Store the span of every conversation, and when and how much each side wrote.
+
+    Apps other than the courier's and the counted customer apps affect only the span.
+    """
     return _store(aggregates(read_valid_messages(spark, data_dir)), "aggregates", output_dir)
 
 
 def abs_response_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the distance between both sides' first messages differs from the first reply delay."""
+    """Test whether the gap between the two sides' first messages could stand in for the first reply delay.
+
+    One row per conversation with both figures. They also agree if both are null.
+    """
     return compare_delays(read_valid_messages(spark, data_dir))
 
 

@@ -101,7 +101,10 @@ def join_features(
 
 
 def conversation_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the conversation mart as Parquet by city and as CSV, computing it only once."""
+    """Publish the conversation mart as Parquet by city and as CSV, computing it only once.
+
+    One row per order that has an order record and a flagged message, over all runs together.
+    """
     folder = job_folder(spark, "mart", output_dir)
     mart = build_mart(read_valid_messages(spark, data_dir), read_orders(spark, data_dir))
     stored = write_parquet(mart, f"{folder}/mart", ["city_code"])
@@ -118,7 +121,10 @@ def export_mart_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def join_feature_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the four feature datasets and join them to the raw orders, keeping every doubled row."""
+    """Store the four feature datasets and join them to the order records, hiding no duplicate.
+
+    An order with two flagged messages and two records gives four rows, where the mart has one.
+    """
     folder = job_folder(spark, "features", output_dir)
     messages = read_valid_messages(spark, data_dir)
     datasets = {

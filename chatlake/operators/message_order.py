@@ -36,12 +36,18 @@ def rank_newest_first(messages: DataFrame, hot_orders: HotKeys) -> DataFrame:
 
 
 def response_delay_per_message(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every message who opened its conversation and how long after the opening a reply came."""
+    """Relate every message to its conversation's opening, to trace where a reply delay comes from.
+
+    The opener is the sender of the first second, the smallest id if several. Their own messages have no delay.
+    """
     return delays_from_opening(read_valid_messages(spark, data_dir), find_hot_orders(spark, data_dir))
 
 
 def rank_messages_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number every conversation's messages from the newest back, so that readers can take the last few."""
+    """Give each message its place counted from the end of its chat, so that the last few are a simple filter.
+
+    Ranks start at 1 and have no gaps; copies take consecutive ranks.
+    """
     return rank_newest_first(read_valid_messages(spark, data_dir), find_hot_orders(spark, data_dir))
 
 

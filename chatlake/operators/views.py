@@ -44,7 +44,10 @@ def answer_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
 
 
 def sql_stage_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ask, in SQL over the named relations, at which order stages each city's chats happen."""
+    """Ask the SQL views how each city's messages divide over the order stages.
+
+    Messages of unknown orders are filed under a null city. ``city_share`` sums to 1 within a city.
+    """
     return answer_sql(spark, data_dir, _STAGE_MIX)
 
 

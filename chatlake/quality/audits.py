@@ -97,27 +97,42 @@ def surplus_copies(messages: DataFrame) -> DataFrame:
 
 
 def unmatched_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the conversations that joins lose or multiply; one of each would cancel out in a count."""
+    """List the orders behind a wrong count; one lost and one doubled would cancel out in the total.
+
+    An order is ``lost`` without a flagged message or an order record, and ``multiplied`` with several of either.
+    """
     return reconcile(read_valid_messages(spark, data_dir), read_orders(spark, data_dir))
 
 
 def duplicate_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report order ids delivered more than once, and whether their cities conflict."""
+    """List the orders that came with several records, and flag those that disagree on the city.
+
+    Null and empty codes count as no city. ``chosen_city_code`` is the one that the mart shows.
+    """
     return repeated_orders(read_orders(spark, data_dir))
 
 
 def starter_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find conversations whose chat-started flag makes their opener unreliable."""
+    """List the conversations in which the start flag cannot be trusted to name the opener.
+
+    The ``problem`` is ``missing``, ``multiple`` or ``not_first``. A redelivered copy is not a second flag.
+    """
     return starter_problems(read_valid_messages(spark, data_dir))
 
 
 def participant_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List contradictory messages, since they distort reply delays and side counts."""
+    """List the messages whose ids and app cannot all be right, as they skew delays and counts.
+
+    A message may go to its own sender, come from somebody outside the order, or come through the other side's app.
+    """
     return contradictory_messages(read_valid_messages(spark, data_dir))
 
 
 def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which of the mart's message counts are too high because messages were delivered again."""
+    """Show which of the mart's message counts are too high because messages were delivered again.
+
+    One row per affected order, with the copies beyond the first in all and for each side.
+    """
     return surplus_copies(read_valid_messages(spark, data_dir))
 
 

@@ -91,17 +91,27 @@ def lateness(feed: DataFrame, allowances: Sequence[int] = ALLOWANCES) -> DataFra
 
 
 def input_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell the sender which delivered files are broken, empty or sent twice before a run starts."""
+    """Give each delivered file a verdict, so that problems can go back to the sender before the run.
+
+    The ``status`` is ``ignored``, ``empty``, ``malformed`` or ``ok``. ``copy_of`` is the first file of the same run
+    with the same bytes.
+    """
     return audit_files(use_all_cores(read_input_files(spark, data_dir), "file_id"))
 
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the fields and types really present in each run's JSON, to notice a changed source."""
+    """Count the top-level JSON fields and types of each run, as an early sign of a changed source.
+
+    ``is_new`` marks the first run in which a dataset had that field with that type.
+    """
     return discover_fields(use_all_cores(read_input_files(spark, data_dir), "file_id"))
 
 
 def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late and how far out of order live messages arrive, to choose how long streams wait."""
+    """Count the feed lines that a stream would miss if it waited only so long for them.
+
+    A line is late against its own arrival, and out of order against the earlier lines of its order.
+    """
     return lateness(use_all_cores(read_message_feed(spark, data_dir), "line_id"))
 
 

@@ -86,22 +86,34 @@ def field_completeness(raw_messages: DataFrame) -> DataFrame:
 
 
 def batch_period_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each run's messages lie in its expected month, and how late or early the others are."""
+    """Break each run down by the month its messages were sent in, to expose stragglers and wrong clocks.
+
+    ``months_late`` is 0 for the month before the run, and negative for messages dated after that.
+    """
     return run_periods(read_valid_messages(spark, data_dir))
 
 
 def sender_app_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which sender apps the mart's counts overlook, and how many conversations therefore look empty."""
+    """Tally the sender apps, to see what is lost by counting only two of them in the mart.
+
+    A conversation is empty if none of its messages comes from a counted app.
+    """
     return app_coverage(read_valid_messages(spark, data_dir))
 
 
 def partition_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how evenly candidate fields spread the messages, to choose partition keys and spot skew."""
+    """Compare eight candidate partition keys by the number and the balance of the groups they make.
+
+    Null is a group of its own. ``variation`` is the standard deviation of the group sizes over their mean.
+    """
     return key_profile(read_valid_messages(spark, data_dir), read_orders(spark, data_dir))
 
 
 def message_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow how often each field is missing from run to run, to notice an app that stopped sending it."""
+    """Follow how often each field is missing from run to run, to notice an app that stopped sending it.
+
+    A field is missing if it is null, empty or only spaces. Invalid messages count too.
+    """
     return field_completeness(read_chat_messages(spark, data_dir))
 
 

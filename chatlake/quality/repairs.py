@@ -57,12 +57,18 @@ def suggest_cities(orders: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def recover_rejected_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Respell the unambiguous times among the quarantined messages, ready to be delivered again."""
+    """Respell the unambiguous times among the quarantined messages, ready to be delivered again.
+
+    The ``repair`` is ``padding``, ``fraction``, ``offset`` or ``epoch_seconds``.
+    """
     return respell_times(rejects(read_chat_messages(spark, data_dir)))
 
 
 def unlisted_city_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the city codes that would give the mart a stray partition, and what each was probably meant to be."""
+    """List the city codes that would give the mart a stray partition, and what each was probably meant to be.
+
+    ``suggested_code`` is null where no listed city fits.
+    """
     return suggest_cities(read_orders(spark, data_dir), read_cities(spark, data_dir))
 
 

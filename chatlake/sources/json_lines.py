@@ -26,9 +26,9 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_message_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the recorded feed into typed rows, and quarantine corrupt lines with their text.
+    """Parse the recorded feed line by line, so that one bad line costs nothing but itself.
 
-    Both are stored in one pass, the quarantine under ``is_corrupt=true``.
+    One row per line; a corrupt one has null fields. The text of corrupt lines is kept under ``is_corrupt=true``.
     """
     lines = parse_lines(use_all_cores(read_message_feed(spark, data_dir).select("line_id", "payload"), "line_id"))
     lines = lines.withColumn("payload", F.when(F.col("is_corrupt"), F.col("payload")))

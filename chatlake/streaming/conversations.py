@@ -13,7 +13,7 @@ from chatlake.sources.tables import read_chat_messages, read_orders
 from chatlake.storage.journal import pin_parameters
 from chatlake.storage.tables import KeyedTable
 from chatlake.storage.workspace import job_folder, materialize
-from chatlake.streaming.job import BACKFILL_PERIOD, LIVE_PERIOD, MergingJob
+from chatlake.streaming.job import BACKFILL_PERIOD, LIVE_PERIOD, MergingJob, touched_keys
 from chatlake.streaming.replay import BY_RUN_DATE, replay
 
 
@@ -30,7 +30,7 @@ class LiveMart(MergingJob):
         return enhance(messages).select(*needed)
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        self.store.apply_messages(batch, self.cities, number)
+        self.store.apply_messages(batch, touched_keys(batch, "order_id"), self.cities, number)
 
     def read(self) -> DataFrame:
         return self.store.read()
@@ -63,8 +63,9 @@ class CityHourlyCounts(MergingJob):
             F.count_if(from_customer_app()).alias("num_messages_customer"),
             F.lit(True).alias("is_new"),
         )
+        cities = self.cities.join(touched_keys(batch, "order_id"), "order_id", "left_semi")
         changed = (
-            order_hours.join(self.cities, "order_id", "left")
+            order_hours.join(cities, "order_id", "left")
             .unionByName(self.counts.read(self.counts.partitions_of(batch)), allowMissingColumns=True)
             .groupBy(*self._KEY, "period")
             .agg(*[F.sum(name).alias(name) for name in self._COUNTS], F.bool_or("is_new").alias("is_new"))
@@ -77,14 +78,17 @@ class CityHourlyCounts(MergingJob):
 
 
 def stream_conversation_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the conversation mart from the recorded messages as a stream."""
+    """Replay the messages into the live mart, which ends up equal to the one built in a batch."""
     job = LiveMart(spark, job_folder(spark, "live-mart", output_dir), read_orders(spark, data_dir))
     replay(job, [read_chat_messages(spark, data_dir)], BY_RUN_DATE)
     return job.read()
 
 
 def stream_city_hourly_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the recorded messages per city and hour as a stream, correcting for late ones."""
+    """Replay the messages into live counts per city and hour, in which a late message corrects its own hour.
+
+    ``hour_start`` is the UTC hour's first second.
+    """
     folder = job_folder(spark, "hourly-counts", output_dir)
     job = CityHourlyCounts(spark, folder, read_orders(spark, data_dir), BACKFILL_PERIOD)
     replay(job, [read_chat_messages(spark, data_dir)], BY_RUN_DATE)

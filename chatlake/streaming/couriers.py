@@ -15,7 +15,7 @@ from chatlake.sources.tables import read_chat_messages
 from chatlake.storage.journal import pin_parameters
 from chatlake.storage.tables import BatchTable, KeyedTable
 from chatlake.storage.workspace import job_folder
-from chatlake.streaming.job import BACKFILL_PERIOD, LIVE_PERIOD, MergingJob
+from chatlake.streaming.job import BACKFILL_PERIOD, LIVE_PERIOD, MergingJob, touched_keys
 from chatlake.streaming.replay import BY_RUN_DATE, replay
 
 REPLY_WITHIN = 5 * MINUTE
@@ -51,7 +51,7 @@ class UnansweredAlerts(MergingJob):
         return placed.withColumn("period", period(F.col("slot") * self.within, self.period_seconds))
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        touched = batch.select(*self._SLOT).distinct()
+        touched = touched_keys(batch, *self._SLOT)
         stored_replies, standing = [
             table.read(table.partitions_of(batch)).join(touched, self._SLOT, "left_semi")
             for table in (self.replies, self.alerts)
@@ -124,7 +124,7 @@ class CourierSessions(MergingJob):
         reach = [period(F.col("started_at") + shift, self.period_seconds) for shift in (-self.gap, self.gap)]
         periods = F.explode(F.array_append(F.sequence(*reach), self._ACROSS_PERIODS)).alias("period")
         nearby = self.sessions.read(self.sessions.partitions_of(batch.select(periods))).drop("period")
-        nearby = nearby.join(batch.select("from_id").distinct(), "from_id", "left_semi")
+        nearby = nearby.join(touched_keys(batch, "from_id"), "from_id", "left_semi")
         changes = (
             merge_spans(batch.unionByName(nearby), "from_id", self.gap)
             .join(nearby.withColumnRenamed("messages", "stored"), self._KEY, "full")
@@ -142,14 +142,20 @@ class CourierSessions(MergingJob):
 
 
 def stream_unanswered_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise an alert, as the recorded messages stream in, where a customer gets no reply in five minutes."""
+    """Replay the messages into the list of customers whom no courier answered within five minutes.
+
+    Only sent times decide, so a timely reply withdraws its alert however late it arrives.
+    """
     job = UnansweredAlerts(spark, job_folder(spark, "alerts", output_dir), period_seconds=BACKFILL_PERIOD)
     replay(job, [read_chat_messages(spark, data_dir)], BY_RUN_DATE)
     return job.read()
 
 
 def stream_courier_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Track each courier's spells of chat activity across orders as the recorded messages stream in."""
+    """Replay the messages into each courier's stretches of writing, over all their orders together.
+
+    More than half an hour of silence ends a session. Sessions that are still open are included.
+    """
     job = CourierSessions(spark, job_folder(spark, "courier-sessions", output_dir), period_seconds=BACKFILL_PERIOD)
     replay(job, [read_chat_messages(spark, data_dir)], BY_RUN_DATE)
     return job.read()

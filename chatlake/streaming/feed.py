@@ -137,18 +137,27 @@ class FeedQuality(MergingJob):
 
 
 def stream_ingest_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the recorded feed into enhanced messages as a stream, storing each line exactly once."""
+    """Replay the feed into the message table by year and month, and the unusable lines into quarantine.
+
+    One row per stored line, however late it came.
+    """
     stored = _replay_feed(FeedIngest(spark, job_folder(spark, "feed-ingest", output_dir)), data_dir)
     return stored.select("line_id", "order_id", "from_id", "sender_app_type", "order_stage", SENT, *YEAR_MONTH)
 
 
 def stream_dedupe_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Drop redelivered lines from the recorded feed as a stream, remembering only one day of it."""
+    """Replay the feed, passing on only the lines whose payload was not seen in the 24 hours before.
+
+    Payloads are compared byte for byte. Null and empty ones are ignored.
+    """
     return _replay_feed(FeedDeduplication(spark, job_folder(spark, "feed-dedupe", output_dir)), data_dir)
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Watch the recorded feed's share of unusable lines in a sliding hour, as a stream."""
+    """Replay the feed into its health monitor: the share of bad lines in each hour, every quarter hour.
+
+    A line is corrupt if it is no JSON object, and invalid if it is one but no usable message.
+    """
     return _replay_feed(FeedQuality(spark, job_folder(spark, "feed-quality", output_dir)), data_dir)
 
 

@@ -96,7 +96,10 @@ def _identify(path: Column) -> list[Column]:
 
 
 def stream_input_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Restore the archived message files to a watched folder, oldest first, and report what it took in."""
+    """Restore the archived message files to a watched folder, oldest first, and report what it took in.
+
+    One row per run date, with its files and how many of their records were stored and rejected.
+    """
     folder = job_folder(spark, "folder-ingest", output_dir)
     job = FolderIngest(spark, folder, f"{folder}/input")
     files = read_input_files(spark, data_dir).where(F.col("dataset") == "messages")

@@ -102,7 +102,10 @@ class OrderMatcher(MergingJob):
 
 
 def stream_match_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Match the recorded chat openings and orders as two streams, through to their end."""
+    """Replay chat openings and orders as two streams, pairing those whose runs lie within 31 days.
+
+    One row per pair, and one with null order columns for each opening that found none.
+    """
     job = OrderMatcher(spark, job_folder(spark, "order-matches", output_dir))
     replay(job, [read_chat_messages(spark, data_dir), read_orders(spark, data_dir)], BY_RUN_DATE)
     job.finish()

@@ -73,7 +73,8 @@ def stopping(after_commits: int = 0) -> Iterator[None]:
     record, commits = Journal.update, itertools.count()
 
     def update(journal: Journal, change) -> None:
-        if next(commits) >= after_commits:
+        commits_data = not journal._folder.uri.endswith("/_parameters")
+        if commits_data and next(commits) >= after_commits:
             raise Stopped
         record(journal, change)
 

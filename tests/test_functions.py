@@ -5,11 +5,13 @@ import random
 from datetime import UTC, date, datetime
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from chatlake.functions import paths, times
 from chatlake.functions.json_text import effective_fields, field_types, typed_columns, with_json_array, with_json_object
 from chatlake.schemas import JsonField
+from chatlake.session import session_settings
 
 FIELDS = [JsonField("id", "id", "bigint"), JsonField("on", "on", "boolean"), JsonField("name", "name", "string")]
 
@@ -127,6 +129,8 @@ def test_extensions_ignore_leading_dots_and_folders(spark):
     assert evaluate(spark, paths.extension, expected) == expected
 
 
-def test_ancestors_stop_short_of_the_root(spark):
-    expected = {"a/b/c": ["a", "a/b", "a/b/c"], "a": ["a"], "": [], "/a": ["/a"]}
-    assert evaluate(spark, paths.folder_and_ancestors, expected) == expected
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_ancestors_stop_short_of_the_root(spark, ansi):
+    expected = {"a/b/c": ["a", "a/b", "a/b/c"], "a": ["a"], "": [], "/a": ["/a"], None: None}
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert evaluate(spark, paths.folder_and_ancestors, expected) == expected
