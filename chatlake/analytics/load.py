@@ -12,7 +12,7 @@ from chatlake.operators.enhance import read_valid_messages
 from chatlake.operators.orders import order_cities, with_city
 from chatlake.plain_sql import CONVERSATIONS, ORDER_CITY, VALID
 from chatlake.scaling.running import SortedGroups, total
-from chatlake.scaling.skew import HotKeys
+from chatlake.scaling.skew import HotKeys, broadcast_if_few
 from chatlake.sources.tables import find_hot_orders, read_cities, read_orders
 
 # Since this day all zones are whole quarter hours from UTC, and change on a quarter hour or a minute past it.
@@ -68,7 +68,7 @@ def daily_peaks(messages: DataFrame, orders: DataFrame) -> DataFrame:
 
 def weekly_load(messages: DataFrame, orders: DataFrame, cities: DataFrame, hot_orders: HotKeys) -> DataFrame:
     """Messages, conversations and couriers by local weekday and hour, in cities with a known time zone."""
-    order_zones = order_cities(orders).join(_known_zones(cities), "city_code")
+    order_zones = order_cities(orders).join(broadcast_if_few(_known_zones(cities)), "city_code")
     moments = messages.groupBy("order_id", "courier_id", _moment_in_same_local_hour().alias("moment")).count()
     wall_clock = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds("moment"), F.col("time_zone")))
     return (

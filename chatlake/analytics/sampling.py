@@ -10,17 +10,17 @@ from chatlake.storage.workspace import materialize
 
 ONE_IN = 20
 
-_RANGE_BITS = 16
-
 
 def sample_per_city(conversations: DataFrame, one_in: int = ONE_IN, seed: int = 0) -> DataFrame:
     """Of a city's n conversations, the ``ceil(n / one_in)`` whose ids have the smallest seeded hashes.
 
     Counts per hash range show which ranges the quota reaches into. Only those are sorted, each by itself,
-    so no city is ever sorted as a whole.
+    so no city is ever sorted as a whole. ``conversations`` is read several times and should be a stored table.
     """
+    # About as many ranges as conversations per range, which keeps both windows small.
+    range_bits = 1 + conversations.count().bit_length() // 2
     drawn = conversations.withColumn("ticket", F.xxhash64(F.lit(seed), "order_id")).withColumn(
-        "lot", F.struct("city_code", F.shiftright("ticket", 64 - _RANGE_BITS).alias("range"))
+        "lot", F.struct("city_code", F.shiftright("ticket", 64 - range_bits).alias("range"))
     )
     city = Window.partitionBy("lot.city_code")
     before = F.sum("count").over(city.orderBy("lot.range")) - F.col("count")

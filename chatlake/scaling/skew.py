@@ -18,6 +18,7 @@ MIN_PIECE_ROWS = 2_000
 PIECES_PER_TASK = 4
 
 COPIES_PER_CHUNK = 20_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 _SKETCH_MERGE_TASKS = 256
 _SMALLEST_SHARE = 1e-4
@@ -108,6 +109,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return HotKeys.of(rows, on[0]).join(rows, lookup, on, how)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count narrow rows and, if they are few, have joins broadcast them. Otherwise joins shuffle as usual."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def repeat_rows(rows: DataFrame, copies: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
     """Turn each row into ``copies`` equal rows, at least one.
 

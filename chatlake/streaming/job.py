@@ -4,10 +4,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chatlake.functions.times import DAY
+from chatlake.scaling.skew import broadcast_if_few
 from chatlake.session import session_settings
 
 # Tables kept by time are split into periods, and a micro-batch reads only those it touches. A live stream
@@ -15,16 +15,13 @@ from chatlake.session import session_settings
 LIVE_PERIOD = DAY
 BACKFILL_PERIOD = 28 * DAY
 
-MAX_BROADCAST_KEYS = 1_000_000
-
 
 def touched_keys(batch: DataFrame, *columns: str) -> DataFrame:
     """The batch's distinct numeric keys, for picking the stored rows that it affects with a semi join.
 
     If they are few they are broadcast, and a large table is filtered where it is read. Otherwise both shuffle.
     """
-    keys = batch.select(*columns).distinct()
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    return broadcast_if_few(batch.select(*columns).distinct())
 
 
 class StreamJob(ABC):

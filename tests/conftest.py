@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 from chatlake.scaling import skew
 from chatlake.session import build_session, session_settings
-from chatlake.streaming import job
 from tests.made_up import awkward_tables, write_tables
 
 # Thousands of tiny queries spend their time on planning, compiling and creating files, which these shorten.
@@ -43,7 +42,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 def cluster_like(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Have small tables treated like huge ones: a few dozen rows make a key hot, and joins shuffle."""
     monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 10)
-    monkeypatch.setattr(job, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
         yield

@@ -51,7 +51,8 @@ def deliver(folder: Path, table: str, rows: Sequence[dict]) -> None:
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(target.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), pa.schema(SCHEMAS[table])), target / name)
+    pq.write_table(pa.Table.from_pylist(list(rows), pa.schema(SCHEMAS[table])), target / f".{name}")
+    (target / f".{name}").rename(target / name)
 
 
 def write_files(folder: Path, contents: dict[str, str | bytes]) -> str:

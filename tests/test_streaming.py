@@ -142,6 +142,23 @@ def test_a_late_message_joins_sessions_across_stored_periods(catch_up):
     assert job.read().collect() == [(COURIER, NOON + EDGE - 1800, NOON + EDGE + 3600, 4)]
 
 
+def test_a_job_left_running_takes_in_new_files_and_folds_its_table(spark, tmp_path):
+    deliver(tmp_path, "chat_messages", [])
+    job, streams = connect(spark, "courier-sessions", str(tmp_path), str(tmp_path / "state"))
+    job.sessions.max_versions = 2
+    query = job.start(*streams, every="100 milliseconds")
+    try:
+        for minute in range(4):
+            deliver(tmp_path, "chat_messages", [message(1, COURIER, 60 * minute)])
+            # The first wait may be ended by a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert job.read().collect() == [(COURIER, NOON, NOON + 60 * minute, minute + 1)]
+    finally:
+        query.stop()
+    assert len(job.sessions.versions.folders()) <= 2
+
+
 def test_stored_tables_refuse_other_parameters(spark, tmp_path):
     couriers.CourierSessions(spark, str(tmp_path), gap=600)
     with pytest.raises(ValueError, match="was built with"):
