@@ -1,4 +1,4 @@
-"""The conversation mart, its features and its checks, against results worked out by hand."""
+"""The conversation mart, its features and its checks, on made-up chats whose results were worked out by hand."""
 
 from datetime import date
 
