@@ -5,59 +5,19 @@ a lost executor costs one step. Joins spread the edges of hubs, such as the help
 """
 
 import math
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.operators.enhance import read_valid_messages
+from chatlake.scaling.components import connected_components
 from chatlake.scaling.skew import SALT, HotKeys, salted_join
 from chatlake.session import shuffle_partitions
-from chatlake.storage.workspace import materialize
+from chatlake.storage.workspace import Scratch
 
 _MIN_EDGES_PER_TASK = 100_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of the undirected links (``node``, ``neighbour``) with a label for its ``component``.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of its
-    neighbourhood with the smallest hash. The graph shrinks by a constant factor per step whatever its
-    shape, so even a long chain takes a logarithmic number of steps.
-    """
-    ends = [("node", "neighbour"), ("neighbour", "node")]
-    both_ways = [F.struct(F.col(near).alias("node"), F.col(far).alias("neighbour")) for near, far in ends]
-    edges = materialize(links.select(F.inline(F.array(*both_ways))), "edges")
-    steps: list[tuple[DataFrame, HotKeys]] = []
-    while not steps or not edges.isEmpty():
-        merges = materialize(_choose_merges(edges, seed=len(steps)), "merges")
-        hubs = HotKeys.from_counts(merges, "node", "degree")
-        steps.append((merges.drop("degree"), hubs))
-        edges = materialize(_contract(edges, *steps[-1]), "edges")
-
-    labels, _ = steps.pop()
-    for merges, hubs in reversed(steps):
-        # Only a hub can have had many nodes merge into it.
-        large = replace(hubs, column="component")
-        resolved = large.join(merges, labels.toDF("component", "final"), ["component"], "left")
-        labels = resolved.select("node", F.coalesce("final", "component").alias("component"))
-    return materialize(labels, "components")
-
-
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its ``degree`` and the ``component`` it merges into: itself or a neighbour."""
-    draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("ticket"), F.col(end).alias("node")) for end in edges.columns]
-    return edges.groupBy("node").agg(F.min(F.least(*draws))["node"].alias("component"), F.count("*").alias("degree"))
-
-
-def _contract(edges: DataFrame, merges: DataFrame, hubs: HotKeys) -> DataFrame:
-    """The edges between merged nodes. As edges run both ways, renaming one end and turning it serves twice."""
-    for _ in range(2):
-        renamed = hubs.join(edges, merges, ["node"])
-        edges = renamed.select(F.col("neighbour").alias("node"), F.col("component").alias("neighbour"))
-    return edges.where(F.col("node") != F.col("neighbour")).distinct()
-
-
 def contact_groups(messages: DataFrame, min_orders: int = 2) -> DataFrame:
     """The groups formed by customers and couriers who were named together on ``min_orders`` orders."""
     links = (
@@ -90,11 +50,12 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     A score is what arrives over edges plus a base that is the same for all. The base is whatever is missing
     to a sum of 1, which covers both the damping and the nodes without outgoing edges.
     """
-    edges = materialize(edges, "edges")
+    scratch = Scratch(edges.sparkSession)
+    edges = scratch.keep(edges, "edges")
     targets = edges.select(F.col("target").alias("node"))
     ends = edges.select("node", "weight").unionByName(targets, allowMissingColumns=True)
     nodes = ends.groupBy("node").agg(F.sum("weight").alias("outgoing"), F.count("weight").alias("degree"))
-    nodes = materialize(nodes, "nodes")
+    nodes = scratch.keep(nodes, "nodes")
     node_count, edge_count = nodes.agg(F.count("*"), F.sum("degree")).first()
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))
@@ -111,15 +72,16 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         for _ in range(iterations):
             passed = (F.coalesce("arrived", F.lit(0.0)) + base) * F.col("share")
             moved = Observation()
-            arrivals = (
+            arriving = (
                 shares.join(hubs.replicate(arrivals), ["node", SALT], "left")
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.sum(passed).alias("arrived"))
             )
-            arrivals = materialize(arrivals.observe(moved, F.sum("arrived").alias("total")), "scores")
+            arrivals = scratch.keep(arriving.observe(moved, F.sum("arrived").alias("total")), "scores")
             base = (1 - (moved.get["total"] or 0)) / node_count
     finally:
         shares.unpersist()
+    scratch.release("edges")
     score = F.coalesce("arrived", F.lit(0.0)) + base
     return nodes.join(arrivals, "node", "left").select("node", score.alias("score"))
 

@@ -60,10 +60,10 @@ class SortedGroups:
     def cut_hot(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str | Column]) -> "SortedGroups":
         """For many groups by ``hot.column``. All but the hot ones stay whole and are shuffled only once."""
         blocks = rows.where(~hot.is_hot()).withColumn(_BLOCK, F.lit(_UNCUT))
-        if hot.values:
+        if pieces := sum(hot.pieces.values()):
             # Dealing the rows out first gives equal ones different lanes, so that a cut can fall between them.
-            dealt = rows.where(hot.is_hot()).repartition(hot.pieces).withColumn("_lane", F.spark_partition_id())
-            ranges = dealt.repartitionByRange(hot.pieces, hot.column, *order, "_lane").drop("_lane")
+            dealt = rows.where(hot.is_hot()).repartition(pieces).withColumn("_lane", F.spark_partition_id())
+            ranges = dealt.repartitionByRange(pieces, hot.column, *order, "_lane").drop("_lane")
             blocks = blocks.unionByName(_store_blocks(ranges))
         return cls(blocks, [hot.column], order)
 

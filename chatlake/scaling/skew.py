@@ -1,8 +1,8 @@
 """Finding hot keys, and joining or multiplying rows without sending one key to one task."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,20 +53,20 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The few ``values`` of a column whose rows have to be cut into ``pieces`` for many tasks.
+    """The few values of a column whose rows have to be spread over tasks, each with its number of ``pieces``.
 
     They decide only how work is spread. Every operator returns the same rows whichever keys it is given.
     """
 
     column: str
-    values: tuple = ()
-    pieces: int = 1
+    pieces: Mapping[object, int] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "HotKeys":
         """Find them with one pass over the column. Their number does not grow with the data."""
-        frequent = frequent_values(rows, [column], _hot_share(rows.sparkSession))
-        return cls.from_counts(frequent.withColumnRenamed("key_value", column), column, "approx_rows")
+        frequent = frequent_values(rows, [column], _hot_share(rows.sparkSession)).collect()
+        sizes = {row.key_value: row.approx_rows for row in frequent}
+        return cls(column, _pieces(rows.sparkSession, sizes, frequent[0].total_rows) if sizes else {})
 
     @classmethod
     def from_counts(cls, counts: DataFrame, column: str, size: str) -> "HotKeys":
@@ -74,35 +74,41 @@ class HotKeys:
         spark = counts.sparkSession
         large = counts.select(column, size).where(F.col(size) > MIN_PIECE_ROWS)
         # No more keys than this can each hold the hot share.
-        hot = dict(large.orderBy(F.desc(size)).limit(math.ceil(1 / _hot_share(spark))).collect())
-        pieces = min(math.ceil(sum(hot.values()) / MIN_PIECE_ROWS), PIECES_PER_TASK * shuffle_partitions(spark))
-        return cls(column, tuple(hot), max(pieces, 1))
+        sizes = dict(large.orderBy(F.desc(size)).limit(math.ceil(1 / _hot_share(spark))).collect())
+        return cls(column, _pieces(spark, sizes, counts.agg(F.sum(size)).first()[0]) if sizes else {})
 
     def is_hot(self) -> Column:
         """Whether a row has one of these keys; never null."""
-        known = [value for value in self.values if value is not None]
-        key = F.col(self.column)
-        return F.when(key.isNull(), None in self.values).otherwise(key.isin(known))
+        return self._is_among(self.pieces)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Salt the large side by content and input partition, so that a retried task repeats its salts.
 
         Equal rows stay together only as far as one task has read them together.
         """
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.pieces))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._pieces_of_row())
         return rows.withColumn(SALT, F.when(self.is_hot(), salt).otherwise(0))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Repeat the hot rows of the other side once per salt."""
-        last_salt = F.when(self.is_hot(), self.pieces - 1).otherwise(0)
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        """Repeat each hot row of the other side once per piece of its key."""
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces_of_row() - 1)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """The same rows as ``rows.join(lookup, on, how)`` for inner, left, semi and anti joins."""
-        if not self.values:
+        if not self.pieces:
             return rows.join(lookup, list(on), how)
         return self.spread(rows).join(self.replicate(lookup), [*on, SALT], how).drop(SALT)
 
+    def _is_among(self, keys: Collection) -> Column:
+        key = F.col(self.column)
+        return F.when(key.isNull(), None in keys).otherwise(key.isin([each for each in keys if each is not None]))
+
+    def _pieces_of_row(self) -> Column:
+        pieces = F.when(~self.is_hot(), 1)
+        for count in set(self.pieces.values()):
+            pieces = pieces.when(self._is_among([key for key in self.pieces if self.pieces[key] == count]), count)
+        return pieces.otherwise(1)
+
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many stored rows per key to few, first finding the hot values of the first join column."""
@@ -142,5 +148,12 @@ def use_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
     return rows.repartition(cores, unique_column) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
+def _pieces(spark: SparkSession, sizes: Mapping[object, int], total_rows: int) -> dict[object, int]:
+    """The pieces of those keys that hold the hot share of all rows, in proportion to each key's own rows."""
+    piece_rows = max(MIN_PIECE_ROWS, total_rows / (PIECES_PER_TASK * shuffle_partitions(spark)))
+    hot_rows = max(piece_rows, _hot_share(spark) * total_rows)
+    return {key: math.ceil(rows / piece_rows) for key, rows in sizes.items() if rows > hot_rows}
+
+
 def _hot_share(spark: SparkSession) -> float:
     return max(min(HOT_SHARE, 1 / shuffle_partitions(spark)), _SMALLEST_SHARE)

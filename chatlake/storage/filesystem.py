@@ -51,5 +51,9 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(pending, target):
             raise FileExistsError(f"{target.toString()} was written by another job")
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that this job has made."""
+        self._system.delete(self._child(name), True)
+
     def _child(self, name: str) -> JavaObject:
         return self._path_class(self._root, name)

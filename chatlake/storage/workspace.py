@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlake.storage.datasets import write_parquet
+from chatlake.storage.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,6 +25,33 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return write_parquet(rows, job_folder(rows.sparkSession, label), partition_by)
 
 
+class Scratch:
+    """The intermediate tables of one computation, by name. Only tables that it made itself are ever removed."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._path = job_folder(spark, "scratch")
+        self._folders: dict[str, str] = {}
+
+    def keep(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like ``materialize``. Once the rows are stored, the earlier table of that name is released."""
+        folder = f"{name}-{uuid.uuid4().hex}"
+        stored = write_parquet(rows, f"{self._path}/{folder}")
+        self.release(name)
+        self._folders[name] = folder
+        return stored
+
+    def release(self, name: str) -> None:
+        """Remove a table that nothing will read again."""
+        if name in self._folders:
+            Folder(self._spark, self._path).remove(self._folders.pop(name))
+
+    def release_all(self) -> None:
+        """Remove all of its tables."""
+        for name in list(self._folders):
+            self.release(name)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

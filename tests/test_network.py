@@ -5,8 +5,9 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
-from chatlake.analytics.network import connected_components, participant_rank, repeat_contact_groups
+from chatlake.analytics.network import participant_rank, repeat_contact_groups
 from chatlake.plain_sql import VALID
+from chatlake.scaling.components import connected_components
 from tests.support import rows_of, run_sql
 
 

@@ -14,7 +14,7 @@ from tests.made_up import COURIER, CUSTOMER, NOON, frame, message, order
 WEEK = 7 * 24 * 3600
 
 
-@pytest.fixture(params=[HotKeys("order_id"), HotKeys("order_id", (1,), pieces=4)], ids=["whole", "cut"])
+@pytest.fixture(params=[HotKeys("order_id"), HotKeys("order_id", {1: 4})], ids=["whole", "cut"])
 def hot_orders(request):
     return request.param
 

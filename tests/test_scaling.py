@@ -41,14 +41,30 @@ def largest_task_share(result):
 def test_hot_keys_are_the_frequent_ones_null_included(spark):
     key = F.when(F.col("id") < 30_000, -1).when(F.col("id") >= 40_000, F.col("id") % 5_000)
     hot = HotKeys.of(spark.range(100_000).select(key.alias("key")), "key")
-    assert set(hot.values) == {-1, None}
-    assert hot.pieces > 1
+    assert set(hot.pieces) == {-1, None}
+    assert hot.pieces[-1] > hot.pieces[None] > 1
+
+
+def test_an_even_graph_has_no_hot_keys_on_a_large_cluster(spark):
+    degrees = spark.range(1_000_000).select(F.col("id").alias("node"), F.lit(3_000).alias("degree"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        assert HotKeys.from_counts(degrees, "node", "degree").pieces == {}
+
+
+def test_hubs_are_replicated_in_proportion_to_their_own_rows(spark):
+    hubs = {0: 900_000_000, 1: 90_000_000, 2: 9_000_000, 3: 1_000_000}
+    degree = F.coalesce(F.get(F.lit(list(hubs.values())), F.col("id").cast("int")), F.lit(3_000))
+    degrees = spark.range(1_000_004).select(F.col("id").alias("node"), degree.alias("degree"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        hot = HotKeys.from_counts(degrees, "node", "degree")
+    copies = hot.replicate(degrees.where("node < 100")).groupBy("node").count().where("count > 1")
+    assert dict(rows_of(copies)) == {node: edges // 50_000 for node, edges in hubs.items()}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, rows, cluster_like, how):
     lookup = spark.createDataFrame(pa.table({"key": [1, 1, 3, None, 99], "label": list("abcde")}))
-    salted = HotKeys("key", (1, 2, None), pieces=5).join(rows, lookup, ["key"], how)
+    salted = HotKeys("key", {1: 5, 2: 2, None: 3}).join(rows, lookup, ["key"], how)
     assert_same_rows(salted, rows.join(lookup, "key", how))
 
 
@@ -58,7 +74,7 @@ def test_running_aggregates_equal_plain_windows(rows, cluster_like, hot_values):
     if hot_values == "all":
         groups = SortedGroups.cut_all(rows, ["key"], order)
     else:
-        groups = SortedGroups.cut_hot(rows, HotKeys("key", hot_values, pieces=7), order)
+        groups = SortedGroups.cut_hot(rows, HotKeys("key", dict.fromkeys(hot_values, 7)), order)
     is_record = F.coalesce(value > F.col("best"), F.lit(False))
     result = groups.with_preceding(sum=total(value), best=greatest(value)).with_running(records=total(is_record))
 
