@@ -78,7 +78,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     both crosses the border between two tasks and quotes a WARC version line; gzipped files are never split.
     """
     chunks = spark.read.text(path, lineSep=_BOUNDARY.decode()).select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start"), F.col("value").cast("binary")
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"), F.col("value").cast("binary")
     )
     return chunks.mapInArrow(_assemble, "record binary")
 
