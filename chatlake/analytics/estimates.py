@@ -29,9 +29,16 @@ def monthly_distincts(messages: DataFrame) -> DataFrame:
         F.count("*").alias("messages"),
         *[F.hll_sketch_agg(column, HLL_PRECISION).alias(name) for name, column in counted.items()],
     )
-    return sketches.rollup("sent_month").agg(
-        F.sum("messages").alias("messages"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
+    # Each sketch counts for its month and for the total, which a row of nothing brings about even without messages.
+    twice = sketches.withColumn("sent_month", F.explode(F.array("sent_month", F.lit(None))))
+    nothing = messages.sparkSession.range(1, numPartitions=1).toDF("messages")
+    return (
+        twice.unionByName(nothing, allowMissingColumns=True)
+        .groupBy("sent_month")
+        .agg(
+            F.sum("messages").alias("messages"),
+            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
+        )
     )
 
 

@@ -16,12 +16,14 @@ from chatlake.functions.messages import CUSTOMER_APPS
 from chatlake.jobs import JOBS, TOPICS
 from chatlake.operators.views import answer_sql, register_views
 from chatlake.plans.history import History
+from chatlake.plans.landing import restore_delivery
 from chatlake.plans.monthly import BLOCKING_CHECKS, run_month
 from chatlake.plans.run import Run
 from chatlake.quality.checks import CHECKS
 from chatlake.session import build_session
 from chatlake.sources.folders import list_folder
 from chatlake.sources.json_files import records_of
+from chatlake.sources.tables import BATCH_BYTES
 from chatlake.storage.datasets import write_parquet
 from chatlake.storage.workspace import materialize
 from chatlake.streaming.input_folder import FolderIngest
@@ -60,6 +62,11 @@ def _run_month(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def _restore_inputs(spark: SparkSession, options: Namespace) -> None:
+    """Copy a run's landed files to a folder under their delivered names, to mend them and run the month again."""
+    restore_delivery(Run(spark, options.lake, options.run_date), options.to)
+
+
 def _add_to_history(spark: SparkSession, options: Namespace) -> None:
     """Merge a run of the lake into the long-lived message, order and conversation tables."""
     History(spark, options.history, options.customer_apps).add(Run(spark, options.lake, options.run_date))
@@ -102,7 +109,7 @@ def _job(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a live table current from the files that arrive in a data folder."""
-    job, streams = connect(spark, options.name, options.data, options.state)
+    job, streams = connect(spark, options.name, options.data, options.state, options.batch_bytes)
     job.start(*streams, every=options.every).awaitTermination()
     _hand_over(job.read(), options.output)
 
@@ -110,7 +117,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Take in JSON message files as they are moved into <input>/<run date>/messages/."""
     job = FolderIngest(spark, options.state, options.input)
-    job.watch(options.every)
+    job.watch(options.every, options.batch_bytes)
     _hand_over(job.summary(), options.output)
 
 
@@ -137,11 +144,13 @@ _OPTIONS = {
     "--resume": {"action": "store_true", "help": "keep the datasets that an earlier attempt completed"},
     "--blocking-checks": {"nargs": "*", "choices": CHECKS, "default": BLOCKING_CHECKS, "help": "what fails a run"},
     "--customer-apps": {"nargs": "+", "default": CUSTOMER_APPS, "help": "the apps counted as the customer's"},
+    "--to": {"required": True, "help": "the folder that receives the files"},
     "--history": {"required": True, "help": "the folder of the long-lived tables"},
     "--changed-since": {"type": _moment, "help": "update only the runs with files modified since this UTC time"},
     "--data": {"required": True, "help": "the folder of input tables, each named <table>.parquet"},
     "--state": {"required": True, "help": "where the stream keeps its checkpoint and tables"},
     "--every": {"help": "keep running at an interval such as '1 minute' (default: catch up and stop)"},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "the most input that one micro-batch takes"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the job"},
     "--output": {"help": "store the result in <output>/result, instead of showing its first rows"},
 }
@@ -162,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = ["--lake", "--run-date"]
     add("run-month", _run_month, "--input", *run, "--catalog", "--resume", "--blocking-checks", "--customer-apps")
+    add("restore-inputs", _restore_inputs, *run, "--to")
     add("add-to-history", _add_to_history, *run, "--history", "--customer-apps")
     add("catalog", _catalog, "--lake", "--catalog", "--changed-since")
 
@@ -179,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
         for topic, jobs in TOPICS.items()
     )
 
-    add("stream", _stream, "--data", "--state", "--every", "--output").add_argument("name", choices=LIVE_JOBS)
-    add("watch", _watch, "--input", "--state", "--every", "--output")
+    pace = ["--every", "--batch-bytes"]
+    add("stream", _stream, "--data", "--state", *pace, "--output").add_argument("name", choices=LIVE_JOBS)
+    add("watch", _watch, "--input", "--state", *pace, "--output")
     return parser

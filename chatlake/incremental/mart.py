@@ -14,7 +14,8 @@ from chatlake.operators.orders import conversation_key, order_cities
 from chatlake.plain_sql import VALID
 from chatlake.sources.tables import read_chat_messages, read_orders, run_dates
 from chatlake.storage.journal import pin_parameters
-from chatlake.storage.tables import Batch, KeyedTable
+from chatlake.storage.ranges import OrderRangeTable
+from chatlake.storage.tables import Batch
 from chatlake.storage.workspace import job_folder, materialize
 
 _STATE = f"""
@@ -36,7 +37,7 @@ class MartStore:
 
     def __init__(self, spark: SparkSession, path: str, customer_apps: Sequence[str] = CUSTOMER_APPS):
         self.path = path
-        self.table = KeyedTable(spark, path, _STATE, key=["order_id"])
+        self.table = OrderRangeTable(spark, path, _STATE)
         self.customer_apps = customer_apps
         self._merged = _merged_columns()
 
@@ -61,11 +62,10 @@ class MartStore:
             arrived = states.where(F.col("run_date") == day)
             self._merge(arrived, arrived.select("order_id"), day)
 
-    def apply_messages(self, messages: DataFrame, order_ids: DataFrame, cities: DataFrame, batch: Batch) -> None:
-        """Merge in enhanced messages, looking their distinct ``order_ids`` up in ``cities``, one row per order."""
-        known = cities.join(order_ids, "order_id", "left_semi").withColumn("has_order", F.lit(True))
-        arrived = summarize(messages, self.customer_apps).join(known, "order_id", "left")
-        self._merge(arrived, order_ids, batch)
+    def apply_batch(self, messages: DataFrame, orders: DataFrame, order_ids: DataFrame, batch: Batch) -> None:
+        """Merge in enhanced messages and order records, whose distinct ``order_ids`` are given."""
+        cities = order_cities(orders).withColumn("has_order", F.lit(True))
+        self._merge(summarize(messages, self.customer_apps).join(cities, "order_id", "full"), order_ids, batch)
 
     def _merge(self, arrived: DataFrame, order_ids: DataFrame, batch: Batch) -> None:
         pin_parameters(arrived.sparkSession, self.path, customer_apps=sorted(self.customer_apps))

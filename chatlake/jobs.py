@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from chatlake.analytics import cities, couriers, customers, estimates, flow, load, network, replies, sampling
 from chatlake.catalog import housekeeping, inventory, tree
 from chatlake.incremental import mart as incremental_mart
-from chatlake.incremental import messages, orders
+from chatlake.incremental import erasure, messages, orders
 from chatlake.models import anomalies, forecast, openings, segments
 from chatlake.operators import dedupe, enhance, features, mart, message_order, views
-from chatlake.plans import landing, monthly
+from chatlake.plans import landing, lineage, mending, monthly
 from chatlake.quality import audits, checks, deliveries, profiles, repairs
 from chatlake.sources import json_files, json_lines
 from chatlake.streaming import conversations, feed, input_folder, matching
@@ -21,7 +21,10 @@ Job = Callable[..., DataFrame]
 TOPICS: dict[str, list[Job]] = {
     "Deliveries": [
         monthly.monthly_conversation_run,
+        monthly.run_row_ledger,
         landing.land_raw_inputs,
+        mending.rerun_mended_delivery,
+        lineage.conversation_lineage,
         json_files.read_message_files,
         json_files.read_order_files,
         json_lines.read_message_lines,
@@ -67,6 +70,7 @@ TOPICS: dict[str, list[Job]] = {
         incremental_mart.mart_changes_by_run,
         messages.merge_late_messages,
         messages.compact_message_partitions,
+        erasure.erase_inactive_customers,
         orders.upsert_orders,
         orders.order_city_history,
     ],
@@ -75,6 +79,7 @@ TOPICS: dict[str, list[Job]] = {
         tree.lake_directory_sizes,
         inventory.dataset_inventory,
         inventory.catalog_update,
+        monthly.catalog_finished_runs,
         inventory.incomplete_runs,
         housekeeping.lake_cleanup_candidates,
         housekeeping.dataset_volume_changes,

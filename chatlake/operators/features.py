@@ -55,12 +55,6 @@ def starter_sides(messages: DataFrame) -> DataFrame:
     return messages.where(is_starter()).select("order_id", sender_side().alias("first_message_by"))
 
 
-def openers(messages: DataFrame) -> DataFrame:
-    """One ``first_message_by`` per order that has a flagged message."""
-    flagged = messages.where(is_starter())
-    return flagged.groupBy("order_id").agg(F.min(starter())["side"].alias("first_message_by"))
-
-
 def first_replies(messages: DataFrame, per_run: bool = False) -> DataFrame:
     """Each conversation's start, its first sender and the seconds until anybody else wrote.
 

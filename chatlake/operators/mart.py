@@ -5,6 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
+from pyspark.sql.types import StructType
 
 from chatlake.functions.messages import CUSTOMER_APPS, SENT
 from chatlake.operators import features
@@ -14,7 +16,7 @@ from chatlake.plain_sql import VALID
 from chatlake.scaling.skew import repeat_rows
 from chatlake.session import run_together
 from chatlake.sources.tables import read_orders
-from chatlake.storage.datasets import read_csv, write_csv, write_parquet
+from chatlake.storage.datasets import read_csv, read_parquet, write_csv, write_parquet
 from chatlake.storage.workspace import job_folder
 
 # The mart's columns and their types, in the published order.
@@ -33,23 +35,55 @@ MART_COLUMNS = {
 }
 MART_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in MART_COLUMNS.items())
 
+# Escaping may triple a code's length, and a folder name has at most 255 bytes. Spark files null under this name.
+_MAX_FOLDER_CODE_BYTES = 80
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def summarize(
     messages: DataFrame, customer_apps: Sequence[str] = CUSTOMER_APPS, per_run: bool = False
 ) -> DataFrame:
-    """All that the mart needs to know about each conversation, flagged or not.
+    """All that the mart and the feature datasets need to know about each conversation, from one pass.
 
-    Both halves end up partitioned by conversation, so joining them needs no further shuffle.
+    Messages are reduced per sender, and senders per conversation. Only the first two senders are remembered, since
+    the first reply is the second one's first message, so the state stays small however many there are.
     """
-    keys = conversation_key(per_run)
-    totals = messages.groupBy(*keys).agg(
+    keys, joined_at = conversation_key(per_run), F.col("first_two.joined_at")
+    senders = messages.groupBy(*keys, "from_id").agg(
         *features.side_aggregates(customer_apps),
         F.count("*").alias("messages"),
+        F.min(SENT).alias("joined_at"),
         F.max(SENT).alias("last_message_time"),
+        F.max("order_stage").alias("greatest_stage"),
         F.min(features.starter()).alias("starter"),
         F.min(features.ending()).alias("ending"),
     )
-    return totals.join(features.first_replies(messages, per_run), keys)
+    rules = {
+        F.min: ["first_courier_message", "first_customer_message", "starter", "ending"],
+        F.sum: ["num_messages_courier", "num_messages_customer", "messages"],
+        F.max: ["last_message_time", "greatest_stage"],
+    }
+    conversations = senders.groupBy(*keys).agg(
+        *[merge(name).alias(name) for merge, names in rules.items() for name in names],
+        InternalFunction.collect_top_k(F.struct("joined_at", "from_id"), 2, reverse=True).alias("first_two"),
+    )
+    opening = {
+        features.STARTED: F.get(joined_at, 0),
+        "first_from_id": F.get("first_two.from_id", 0),
+        features.DELAY: F.get(joined_at, 1) - F.get(joined_at, 0),
+    }
+    return conversations.withColumns(opening).drop("first_two")
+
+
+def feature_datasets(summaries: DataFrame) -> dict[str, DataFrame]:
+    """The datasets of ``features`` that have one row per conversation, as projections of its summary."""
+    sides = ["first_courier_message", "first_customer_message", "num_messages_courier", "num_messages_customer"]
+    greatest_stage = F.col("greatest_stage").alias(features.LAST_STAGE)
+    return {
+        "delays": summaries.select("order_id", features.DELAY),
+        "last_stage": summaries.select("order_id", F.col("ending.stage").alias(features.LAST_STAGE)),
+        "aggregates": summaries.select("order_id", *sides, features.STARTED, "last_message_time", greatest_stage),
+    }
 
 
 def opened_conversations(summaries: DataFrame) -> DataFrame:
@@ -69,16 +103,31 @@ def build_mart(
 
     With ``per_run`` every run date gets a mart of its own rows, told apart by a leading ``run_date``.
     """
-    conversations = opened_conversations(summarize(messages, customer_apps, per_run))
-    mart = conversations.join(order_cities(orders, per_run), conversation_key(per_run))
+    return mart_of(summarize(messages, customer_apps, per_run), orders, per_run)
+
+
+def mart_of(summaries: DataFrame, orders: DataFrame, per_run: bool = False) -> DataFrame:
+    """The same rows as ``build_mart``, from the conversations' summaries."""
+    mart = opened_conversations(summaries).join(order_cities(orders, per_run), conversation_key(per_run))
     return mart.select(*(["run_date"] if per_run else []), *MART_COLUMNS)
 
 
-def assemble_mart(
-    openers: DataFrame, delays: DataFrame, last_stages: DataFrame, aggregates: DataFrame, orders: DataFrame
-) -> DataFrame:
-    """The same rows as ``build_mart``, from feature datasets that are already stored."""
-    return _join_to(aggregates, delays, last_stages, openers, order_cities(orders)).select(*MART_COLUMNS)
+def write_mart(mart: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet copy, partitioned by city, and return it as stored.
+
+    A code that cannot name a folder is filed under its digest, and kept as it is in ``exact_city_code``.
+    """
+    code = F.col("city_code")
+    is_unfit = (F.octet_length(code) > _MAX_FOLDER_CODE_BYTES) | (code == _NULL_FOLDER)
+    filed = {"city_code": F.when(is_unfit, F.sha2(code, 256)).otherwise(code), "exact_city_code": F.when(is_unfit, code)}
+    write_parquet(mart.withColumns(filed), path, ["city_code"])
+    return read_mart(mart.sparkSession, path, mart.schema)
+
+
+def read_mart(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back exactly what ``write_mart`` stored."""
+    stored = read_parquet(spark, path, StructType([*schema]).add("exact_city_code", "string"))
+    return stored.withColumn("city_code", F.coalesce("exact_city_code", "city_code")).drop("exact_city_code")
 
 
 def join_features(
@@ -107,7 +156,7 @@ def conversation_mart(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = job_folder(spark, "mart", output_dir)
     mart = build_mart(read_valid_messages(spark, data_dir), read_orders(spark, data_dir))
-    stored = write_parquet(mart, f"{folder}/mart", ["city_code"])
+    stored = write_mart(mart, f"{folder}/mart")
     write_csv(stored, f"{folder}/mart.csv")
     return stored
 

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from chatlake.errors import DataQualityError
 from chatlake.functions.messages import CUSTOMER_APPS
 from chatlake.incremental.mart import MartStore
 from chatlake.incremental.messages import MessageStore
@@ -14,6 +15,7 @@ from chatlake.plans.run import Run
 from chatlake.session import run_together
 from chatlake.sources.json_files import records_of
 from chatlake.storage.compaction import compact
+from chatlake.storage.journal import Journal, fingerprint
 
 
 class History:
@@ -24,10 +26,15 @@ class History:
         self.messages = MessageStore(spark, f"{folder}/messages")
         self.orders = OrderStore(spark, f"{folder}/orders")
         self.mart = MartStore(spark, f"{folder}/mart", customer_apps)
+        self._added = Journal(spark, f"{folder}/_added_runs")
 
     def add(self, run: Run) -> None:
-        """Merge in the run's parsed records. After a stop, the tables that already have them are passed over."""
+        """Merge in the run's parsed records. After a stop, the tables that already have them are passed over.
+
+        Merged counts cannot be taken back, so a run that was added before with other records is refused.
+        """
         messages, orders = [records_of(run.read(name)).drop("file_name") for name in ("messages", "orders")]
+        self._record(str(run.run_date), [fingerprint(messages), fingerprint(orders)])
         steps = [
             partial(self.messages.merge_runs, messages),
             partial(self.orders.apply_run, orders, run.run_date),
@@ -39,3 +46,9 @@ class History:
     def register_views(self) -> None:
         """Offer the tables to SQL under the same names as those of a single run."""
         register_views(self.messages.read(), self.orders.read(), self.mart.read())
+
+    def _record(self, run_date: str, delivery: list[int]) -> None:
+        if run_date not in self._added.state():
+            self._added.update(lambda added: added | {run_date: delivery})
+        if self._added.state()[run_date] != delivery:
+            raise DataQualityError(f"Run {run_date} was added with other records; add all runs to a new history folder")

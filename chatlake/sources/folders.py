@@ -1,4 +1,4 @@
-"""Listing, reading and restoring folders of individual files, with the work done in Spark tasks.
+"""Listing folders and writing individual files, with the work done in Spark tasks.
 
 Spark's own file sources pass over empty files and hidden names, which a landing copy and a catalog must
 see, and its writers choose their own file names. The tasks here use Arrow's file systems instead (local,
@@ -6,37 +6,27 @@ HDFS, S3, GCS, Azure). Their functions are self-contained, so executors need not
 """
 
 import hashlib
-import io
-import math
 import re
+import shutil
 import uuid
 from collections.abc import Callable, Iterator
-from urllib.parse import quote
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlake.errors import DataQualityError
 from chatlake.functions.paths import base_name, is_hidden
 from chatlake.storage.filesystem import Folder
-from chatlake.storage.workspace import materialize
 
-# What a file can hold as one JSON array, and what the same is called when it comes as JSON Lines.
 DATASETS = ("messages", "orders")
-AS_LINES = {"messages": "message_lines", "orders": "order_lines"}
-
-PIECE_BYTES = 16 * 1024 * 1024
-MAX_ARRAY_BYTES = 1024 * 1024 * 1024
 
 _ENTRY = "file_path string, size_bytes bigint, modified_micros bigint, unvisited boolean"
-_MAX_NAME_LENGTH = 200
-
-# How much one task reads, where opening a file counts as so many bytes.
-_MIN_TASK_BYTES = 4 * 1024 * 1024
-_MAX_TASK_BYTES = 512 * 1024 * 1024
-_OPEN_COST_BYTES = 16 * 1024
+_ENTRIES_AT_ONCE = 10_000
+_MAX_NAME_LENGTH = 240
+# The endings from which Spark concludes that a file is compressed.
+_COMPRESSED = "bz2|deflate|gz|gzip|lz4|snappy|zst|zstd"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -65,31 +55,8 @@ def list_folder(spark: SparkSession, path: str, levels: int = 3) -> DataFrame:
     )
 
 
-def read_input_folder(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The files of an input folder as ``dataset``, ``file_name``, ``piece`` and unchanged bytes in ``content``.
-
-    A JSON array can only be parsed as a whole and is one row. Any other file is cut at line ends into pieces,
-    numbered from 0, which many tasks read together.
-    """
-    system, root = _open(spark, path)
-    name, size = F.col("file_path"), F.col("size_bytes")
-    files = list_folder(spark, path, levels=1).where(~name.endswith("/")).withColumn("dataset", dataset_of(name))
-    length = F.when(F.col("dataset").isin(*DATASETS), size).otherwise(F.least(size, F.lit(piece_bytes)))
-    last_piece = F.greatest(F.ceil(F.try_divide(size, length)) - 1, F.lit(0))
-    piece = F.explode(F.sequence(F.lit(0), last_piece))
-    pieces = files.select("dataset", name.alias("file_name"), piece.alias("piece"), length.alias("length"))
-    pieces = materialize(pieces, "pieces")
-
-    cost, longest = pieces.agg(F.sum(F.col("length") + _OPEN_COST_BYTES), F.max("length")).fillna(1).first()
-    if longest > MAX_ARRAY_BYTES:
-        raise DataQualityError(f"{path} has a JSON array of {longest} bytes; deliver it in parts or as JSON Lines")
-    task_bytes = min(max(cost / spark.sparkContext.defaultParallelism, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
-    spread = pieces.repartition(math.ceil(cost / task_bytes), "file_name", "piece")
-    return spread.mapInArrow(_reader(system, root), "dataset string, file_name string, piece bigint, content binary")
-
-
 def dataset_of(path: Column) -> Column:
-    """One of ``DATASETS``, its name in ``AS_LINES`` for a ``.jsonl`` file, or ``other``.
+    """One of ``DATASETS``, or ``other``.
 
     A first folder called ``messages``, ``orders`` or ``other`` decides. Elsewhere a ``.json`` or ``.jsonl`` file
     belongs to the dataset that its name mentions. Hidden files are uploads in progress and belong to none.
@@ -100,44 +67,59 @@ def dataset_of(path: Column) -> Column:
     by_name = [(is_json & base_name(path).contains(name), name) for name in DATASETS]
     dataset = F.when(is_hidden(path) | (folder == "other"), "other")
     for applies, name in by_folder + by_name:
-        dataset = dataset.when(applies, F.when(path.endswith(".jsonl"), AS_LINES[name]).otherwise(name))
+        dataset = dataset.when(applies, name)
     return dataset.otherwise("other")
 
 
-def archived_dataset() -> Column:
-    """The ``dataset`` of an archived file if it is one of ``DATASETS``, and otherwise ``other``."""
-    return F.when(F.col("dataset").isin(*DATASETS), F.col("dataset")).otherwise("other")
-
+def stored_name(file_name: Column, is_lines: Column) -> Column:
+    """A name that stays within its folder, and under which Spark's sources see a file as it is.
 
-def restore_input_folders(files: DataFrame, path: str) -> None:
-    """Write archived files back out as ``<path>/<run date>/<dataset>/<file name>``.
-
-    Characters that would hide a file or lead out of its folder are percent-encoded. A file is renamed
-    into place when it is whole, so neither a retried task nor a watching stream sees half of it.
+    It is the percent-encoded ``file_name``; one that would be too long is shortened and given a digest.
+    """
+    name = F.url_encode(file_name)
+    shortened = F.concat(F.url_encode(F.left(file_name, F.lit(12))), F.lit("-"), F.sha2(file_name, 256))
+    is_too_long = F.length(F.regexp_replace(name, r"[+*]", "...")) > _MAX_NAME_LENGTH
+    name = F.when(is_too_long, F.concat(shortened, F.when(is_lines, ".jsonl").otherwise(""))).otherwise(name)
+    escapes = {r"\+": "%20", r"\*": "%2A", r"\A_": "%5F", rf"(?i)\A[.]|[.](?=(?:{_COMPRESSED})\z)": "%2E", r"\A\z": "%00"}
+    for pattern, escape in escapes.items():
+        name = F.regexp_replace(name, pattern, escape)
+    return F.when(is_lines, name).otherwise(F.regexp_replace(name, r"[.](?=jsonl\z)", "%2E"))
+
+
+def write_files(files: DataFrame, path: str, source_dir: str | None = None) -> DataFrame:
+    """Write each row to its relative ``file_path``, and add the ``size_bytes`` and ``sha256`` of what was written.
+
+    A row's bytes are its ``content`` or, if that is null, those of the file ``source`` beneath ``source_dir``, which
+    are streamed. A file is renamed into place when it is whole, so neither a retried task nor a watching stream
+    sees half of it. Nothing is written until the result is computed.
     """
     system, root = _open(files.sparkSession, path)
-
-    def safe_name(file_name: str) -> str:
-        name = re.sub(r"\A[._]", lambda mark: f"%{ord(mark.group()):02X}", quote(file_name, safe="") or "%00")
-        if len(name) > _MAX_NAME_LENGTH:
-            return f"{name[:_MAX_NAME_LENGTH]}-{hashlib.sha256(name.encode()).hexdigest()[:32]}"
-        return name
-
-    def write(batches: Batches) -> Batches:
-        for batch in batches:
-            for file in batch.to_pylist():
-                folder = f"{root}/{file['folder']}"
-                pending = f"{folder}/.pending-{uuid.uuid4().hex}"
-                system.create_dir(folder)
-                with system.open_output_stream(pending, compression=None) as stream:
-                    stream.write(file["content"])
-                system.move(pending, f"{folder}/{safe_name(file['file_name'])}")
-            yield pa.record_batch({"files": [batch.num_rows]})
-
-    place = F.concat_ws("/", "run_date", archived_dataset())
-    placed = files.select(place.alias("folder"), "file_name", F.col("content").cast("binary"))
-    system.create_dir(root)
-    placed.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
+    source_system, source_root = _open(files.sparkSession, source_dir or path)
+    described = files.drop("content", "source")
+    kept = described.columns
+
+    def write(file_path: str, content: bytes | None, source: str | None) -> dict:
+        target = f"{root}/{file_path}"
+        folder = target.rpartition("/")[0]
+        pending = f"{folder}/.pending-{uuid.uuid4().hex}"
+        system.create_dir(folder)
+        with system.open_output_stream(pending, compression=None) as stream:
+            if content is None:
+                with source_system.open_input_stream(f"{source_root}/{source}", compression=None) as original:
+                    shutil.copyfileobj(original, stream)
+            else:
+                stream.write(content)
+        system.move(pending, target)
+        with system.open_input_file(target) as written:
+            return {"size_bytes": written.size(), "sha256": hashlib.file_digest(written, "sha256").hexdigest()}
+
+    def write_all(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            facts = list(map(write, *[batch[name].to_pylist() for name in ("file_path", "content", "source")]))
+            added = {name: [each[name] for each in facts] for name in facts[0]}
+            yield pa.record_batch({name: batch[name] for name in kept} | added)
+
+    return files.mapInArrow(write_all, f"{described.schema.toDDL()}, size_bytes bigint, sha256 string")
 
 
 def _open(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
@@ -145,33 +127,6 @@ def _open(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/")
 
 
-def _reader(system: fs.FileSystem, root: str) -> Callable[[Batches], Batches]:
-    """A task function that reads pieces. A line belongs to the piece in which it begins."""
-
-    def content(file_name: str, piece: int, length: int) -> bytes:
-        with io.BufferedReader(system.open_input_file(f"{root}/{file_name}")) as file:
-            if piece:
-                file.seek(piece * length - 1)
-                file.readline()
-            data = file.read(max((piece + 1) * length - file.tell(), 0))
-            return data if data[-1:] in (b"", b"\n") else data + file.readline()
-
-    def read(batches: Batches) -> Batches:
-        rows, size = [], 0
-        for batch in batches:
-            for row in batch.to_pylist():
-                row["content"] = content(row["file_name"], row["piece"], row.pop("length"))
-                rows.append(row)
-                size += len(row["content"])
-                if size >= PIECE_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows)
-                    rows, size = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-    return read
-
-
 def _visitor(system: fs.FileSystem, root: str, descend: bool) -> Callable[[Batches], Batches]:
     """A task function that replaces each unvisited folder by its entries, or by all beneath it."""
 
@@ -192,11 +147,11 @@ def _visitor(system: fs.FileSystem, root: str, descend: bool) -> Callable[[Batch
             while folders:
                 folder = folders.pop()
                 selector = fs.FileSelector(f"{root}/{folder['file_path']}".rstrip("/"), allow_not_found=True)
-                found = [entry(info) for info in system.get_file_info(selector)]
-                found = found or [folder | {"unvisited": False}]
-                if descend:
-                    folders += [row for row in found if row["unvisited"]]
-                    found = [row for row in found if not row["unvisited"]]
-                yield pa.RecordBatch.from_pylist(found, batch.schema)
+                infos = system.get_file_info(selector)
+                for found in batched(map(entry, infos) if infos else [folder | {"unvisited": False}], _ENTRIES_AT_ONCE):
+                    if descend:
+                        folders += [row for row in found if row["unvisited"]]
+                        found = [row for row in found if not row["unvisited"]]
+                    yield pa.RecordBatch.from_pylist(list(found), batch.schema)
 
     return visit

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chatlake.scaling.skew import HotKeys
 from chatlake.schemas import TABLES
 
+# The most input that one micro-batch of a live stream takes, however large the backlog.
+BATCH_BYTES = 4 * 1024**3
+
 
 def read_chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered message, typed but not cleaned."""
@@ -39,9 +42,10 @@ def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "cities")
 
 
-def watch_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table that is a folder, as a stream of the rows in the files that it receives."""
-    return spark.readStream.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+def watch_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table that is a folder, as a stream of the files that it receives, oldest first and ``batch_bytes`` at a time."""
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{data_dir}/{table}.parquet")
 
 
 def find_hot_orders(spark: SparkSession, data_dir: str) -> HotKeys:

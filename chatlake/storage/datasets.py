@@ -1,6 +1,6 @@
 """Parquet and CSV datasets that a job writes in one go."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -26,20 +26,13 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def write_parquet(
-    rows: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    rebalance: bool = True,
-    options: Mapping[str, str] | None = None,
-) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
     """Replace the dataset at ``path`` and return it as stored.
 
     ``rebalance`` gathers each partition's rows into well-sized files. Turn it off to spare that shuffle
     where there are only a few partitions or the rows are already arranged.
     """
-    writer = _writer(rows, partition_by, rebalance).options(**(options or {}))
-    writer.option("partitionOverwriteMode", "static").parquet(path)
+    _writer(rows, partition_by, rebalance).option("partitionOverwriteMode", "static").parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

@@ -7,10 +7,16 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path with the characters escaped that Spark and Hadoop would take for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         root = self._path_class(path)
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -21,15 +27,26 @@ class Folder:
         """The folder as a full URI, with the cluster's default file system filled in."""
         return self._root.toUri().toASCIIString()
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._system.mkdirs(self._root)
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
         return self._system.exists(self._child(name))
 
+    def holds(self, path: str) -> bool:
+        """Whether a path is this folder or lies beneath it."""
+        return f"{Folder(self._spark, path).uri}/".startswith(f"{self.uri}/")
+
+    def size_of(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def matches(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, in ascending order."""
         root = self._root.toString()
-        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", root)
-        found = self._system.globStatus(self._path_class(f"{literal_root}/{pattern}")) or []
+        found = self._system.globStatus(self._path_class(f"{literal_path(root)}/{pattern}")) or []
         return [status.getPath().toString().removeprefix(root).lstrip("/") for status in found]
 
     def read_text(self, name: str) -> str:

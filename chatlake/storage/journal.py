@@ -4,7 +4,8 @@ import json
 import threading
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatlake.storage.filesystem import Folder
 
@@ -53,6 +54,12 @@ class Journal:
             self._length, self._state = length, json.loads(self._folder.read_text(str(length)))
 
 
+def fingerprint(rows: DataFrame) -> int:
+    """A number that changes with any row, but not with their order; that of several tables is the sum of theirs."""
+    columns = [part for name in rows.columns for part in (F.col(name), F.col(name).isNull())]
+    return int(rows.agg(F.sum(F.xxhash64(*columns).cast("decimal(28)"))).first()[0] or 0)
+
+
 def pin_parameters(spark: SparkSession, folder: str, **parameters: object) -> None:
     """Record the parameters that shape a folder's tables, and refuse other ones from then on."""
     pinned = Journal(spark, f"{folder}/_parameters")

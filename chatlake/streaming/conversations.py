@@ -1,4 +1,6 @@
-"""Live tables by conversation and by city, from a stream of raw messages and a fixed set of orders."""
+"""Live tables by conversation and by city, from streams of raw messages and orders that may arrive in any order."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,89 +11,108 @@ from chatlake.incremental.mart import MartStore
 from chatlake.operators.enhance import enhance
 from chatlake.operators.orders import order_cities
 from chatlake.plain_sql import ORDER_CITY, VALID
+from chatlake.session import run_together
 from chatlake.sources.tables import read_chat_messages, read_orders
 from chatlake.storage.journal import pin_parameters
+from chatlake.storage.ranges import OrderRangeTable
 from chatlake.storage.tables import KeyedTable
-from chatlake.storage.workspace import job_folder, materialize
-from chatlake.streaming.job import BACKFILL_PERIOD, LIVE_PERIOD, MergingJob, touched_keys
-from chatlake.streaming.replay import BY_RUN_DATE, replay
+from chatlake.storage.workspace import job_folder
+from chatlake.streaming.job import BACKFILL_PERIOD, LIVE_PERIOD, MergingJob, add_counts, touched_keys
+from chatlake.streaming.replay import BATCH_ROWS, BY_RUN_DATE, replay
 
 
 class LiveMart(MergingJob):
     """Upserts the conversations that each micro-batch touches into a stored mart."""
 
-    def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.cities = materialize(order_cities(orders), "order-cities")
         self.store = MartStore(spark, f"{self.folder}/mart")
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        needed = ["order_id", "from_id", "sender_app_type", "chat_started_by_message", "order_stage", SENT]
-        return enhance(messages).select(*needed)
+    def prepare(self, messages: DataFrame, orders: DataFrame) -> DataFrame:
+        return _as_one_stream(messages, orders, "from_id", "sender_app_type", "chat_started_by_message", "order_stage")
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        self.store.apply_messages(batch, touched_keys(batch, "order_id"), self.cities, number)
+        self.store.apply_batch(*_messages_and_orders(batch), touched_keys(batch, "order_id"), number)
 
     def read(self) -> DataFrame:
         return self.store.read()
 
 
 class CityHourlyCounts(MergingJob):
-    """Adds each micro-batch to stored message counts per city and hour, however old the hour is."""
+    """Adds each micro-batch to stored message counts per city and hour, however old the hour is.
+
+    Each order's own counts are stored too, so that they can move when its city arrives late or changes.
+    """
 
-    _KEY = ["city_code", "hour_start"]
     _COUNTS = ["messages", "num_messages_courier", "num_messages_customer"]
 
-    def __init__(self, spark: SparkSession, folder: str, orders: DataFrame, period_seconds: int = LIVE_PERIOD):
+    def __init__(self, spark: SparkSession, folder: str, period_seconds: int = LIVE_PERIOD):
         super().__init__(spark, folder)
         pin_parameters(spark, self.folder, period_seconds=period_seconds)
         self.period_seconds = period_seconds
-        self.cities = materialize(order_cities(orders), "order-cities")
-        numbers = ", ".join(f"{name} bigint" for name in ["hour_start", *self._COUNTS, "period"])
-        self.counts = KeyedTable(spark, f"{self.folder}/counts", f"city_code string, {numbers}", self._KEY, ["period"])
-
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        hour_start = (period(SENT, HOUR) * HOUR).alias("hour_start")
-        return enhance(messages).select(
-            "order_id", "sender_app_type", hour_start, period(SENT, self.period_seconds).alias("period")
-        )
+        numbers = ", ".join(f"{name} bigint" for name in ["hour_start", *self._COUNTS])
+        by_city, by_order = f"city_code string, {numbers}, period bigint", f"order_id bigint, {numbers}"
+        self.counts = KeyedTable(spark, f"{self.folder}/counts", by_city, ["city_code", "hour_start"], ["period"])
+        self.order_hours = OrderRangeTable(spark, f"{self.folder}/order_hours", by_order, ["order_id", "hour_start"])
+        self.cities = OrderRangeTable(spark, f"{self.folder}/cities", "order_id bigint, city_code string")
+
+    def prepare(self, messages: DataFrame, orders: DataFrame) -> DataFrame:
+        return _as_one_stream(messages, orders, "sender_app_type")
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        order_hours = batch.groupBy("order_id", "hour_start", "period").agg(
+        (messages, orders), touched = _messages_and_orders(batch), touched_keys(batch, "order_id")
+        arrived = messages.groupBy("order_id", (period(SENT, HOUR) * HOUR).alias("hour_start")).agg(
             F.count("*").alias("messages"),
             F.count_if(from_courier()).alias("num_messages_courier"),
             F.count_if(from_customer_app()).alias("num_messages_customer"),
-            F.lit(True).alias("is_new"),
         )
-        cities = self.cities.join(touched_keys(batch, "order_id"), "order_id", "left_semi")
-        changed = (
-            order_hours.join(cities, "order_id", "left")
-            .unionByName(self.counts.read(self.counts.partitions_of(batch)), allowMissingColumns=True)
-            .groupBy(*self._KEY, "period")
-            .agg(*[F.sum(name).alias(name) for name in self._COUNTS], F.bool_or("is_new").alias("is_new"))
-            .where("is_new")
-        )
-        self.counts.upsert(changed, number)
+        stored, known = self.order_hours.lookup(touched), self.cities.lookup(touched).toDF("order_id", "old_city")
+        cities = known.join(order_cities(orders), "order_id", "full")
+        cities = cities.withColumn("city_code", F.least("old_city", "city_code"))
+        changed = cities.where(~F.col("city_code").eqNullSafe(F.col("old_city")))
+
+        moved_in = stored.join(changed, "order_id")
+        moved_out = moved_in.withColumns({"city_code": F.col("old_city")} | {name: -F.col(name) for name in self._COUNTS})
+        changes = arrived.join(cities, "order_id", "left").unionByName(moved_in).unionByName(moved_out)
+        # The counts go first, since their changes follow from the other two tables as they were before the batch.
+        add_counts(self.counts, changes.withColumn("period", period("hour_start", self.period_seconds)), self._COUNTS, number)
+        totals = arrived.unionByName(stored.join(arrived, ["order_id", "hour_start"], "left_semi"))
+        totals = totals.groupBy("order_id", "hour_start").agg(*[F.sum(name).alias(name) for name in self._COUNTS])
+        upserts = [partial(self.order_hours.upsert, totals, number), partial(self.cities.upsert, changed, number)]
+        run_together(self.spark, upserts)
 
     def read(self) -> DataFrame:
         return self.counts.read().drop("period")
 
 
-def stream_conversation_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _as_one_stream(messages: DataFrame, orders: DataFrame, *message_columns: str) -> DataFrame:
+    records = orders.where(F.col("order_id").isNotNull()).select("order_id", "city_code")
+    return enhance(messages).select("order_id", SENT, *message_columns).unionByName(records, allowMissingColumns=True)
+
+
+def _messages_and_orders(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return batch.where(F.col(SENT).isNotNull()), batch.where(F.col(SENT).isNull())
+
+
+def stream_conversation_mart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Replay the messages into the live mart, which ends up equal to the one built in a batch."""
-    job = LiveMart(spark, job_folder(spark, "live-mart", output_dir), read_orders(spark, data_dir))
-    replay(job, [read_chat_messages(spark, data_dir)], BY_RUN_DATE)
+    job = LiveMart(spark, job_folder(spark, "live-mart", output_dir))
+    replay(job, [read_chat_messages(spark, data_dir), read_orders(spark, data_dir)], BY_RUN_DATE, batch_rows)
     return job.read()
 
 
-def stream_city_hourly_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_city_hourly_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Replay the messages into live counts per city and hour, in which a late message corrects its own hour.
 
     ``hour_start`` is the UTC hour's first second.
     """
     folder = job_folder(spark, "hourly-counts", output_dir)
-    job = CityHourlyCounts(spark, folder, read_orders(spark, data_dir), BACKFILL_PERIOD)
-    replay(job, [read_chat_messages(spark, data_dir)], BY_RUN_DATE)
+    job = CityHourlyCounts(spark, folder, BACKFILL_PERIOD)
+    replay(job, [read_chat_messages(spark, data_dir), read_orders(spark, data_dir)], BY_RUN_DATE, batch_rows)
     return job.read()
 
 

@@ -16,7 +16,7 @@ from chatlake.storage.journal import pin_parameters
 from chatlake.storage.tables import BatchTable, KeyedTable
 from chatlake.storage.workspace import job_folder
 from chatlake.streaming.job import BACKFILL_PERIOD, LIVE_PERIOD, MergingJob, touched_keys
-from chatlake.streaming.replay import BY_RUN_DATE, replay
+from chatlake.streaming.replay import BATCH_ROWS, BY_RUN_DATE, replay
 
 REPLY_WITHIN = 5 * MINUTE
 
@@ -60,7 +60,7 @@ class UnansweredAlerts(MergingJob):
         # A repeated micro-batch finds its own replies stored already; seeing a reply twice changes no verdict.
         changes = self._changed_alerts(batch, standing, stored_replies.unionByName(new_replies))
         writes = [
-            partial(self.replies.append, new_replies, number),
+            partial(self.replies.append_and_merge, new_replies, number),
             partial(self.alerts.upsert, changes, number, delete_if=F.col("answered")),
         ]
         run_together(self.spark, writes)
@@ -141,23 +141,27 @@ class CourierSessions(MergingJob):
         return F.when(first == last, first).otherwise(self._ACROSS_PERIODS)
 
 
-def stream_unanswered_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_unanswered_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Replay the messages into the list of customers whom no courier answered within five minutes.
 
     Only sent times decide, so a timely reply withdraws its alert however late it arrives.
     """
     job = UnansweredAlerts(spark, job_folder(spark, "alerts", output_dir), period_seconds=BACKFILL_PERIOD)
-    replay(job, [read_chat_messages(spark, data_dir)], BY_RUN_DATE)
+    replay(job, [read_chat_messages(spark, data_dir)], BY_RUN_DATE, batch_rows)
     return job.read()
 
 
-def stream_courier_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_courier_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Replay the messages into each courier's stretches of writing, over all their orders together.
 
     More than half an hour of silence ends a session. Sessions that are still open are included.
     """
     job = CourierSessions(spark, job_folder(spark, "courier-sessions", output_dir), period_seconds=BACKFILL_PERIOD)
-    replay(job, [read_chat_messages(spark, data_dir)], BY_RUN_DATE)
+    replay(job, [read_chat_messages(spark, data_dir)], BY_RUN_DATE, batch_rows)
     return job.read()
 
 

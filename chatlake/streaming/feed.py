@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chatlake.functions.messages import SENT, is_valid, rejection_reason
-from chatlake.functions.times import DAY, WEEK, period
+from chatlake.functions.times import DAY, HOUR, MINUTE, WEEK, period
 from chatlake.operators.enhance import YEAR_MONTH, with_time_columns
 from chatlake.plain_sql import FEED_LINES, utc_time, valid_rows_of
 from chatlake.schemas import MESSAGE, MESSAGE_FEED, TIME_COLUMNS
 from chatlake.sources.json_lines import parse_lines
 from chatlake.sources.tables import read_message_feed
+from chatlake.storage.journal import pin_parameters
 from chatlake.storage.tables import BatchTable, KeyedTable
 from chatlake.storage.workspace import job_folder
-from chatlake.streaming.job import MergingJob, StreamJob
-from chatlake.streaming.replay import BY_RECEIPT, replay
+from chatlake.streaming.job import MergingJob, StreamJob, add_counts, touched_keys
+from chatlake.streaming.replay import BATCH_ROWS, BY_RECEIPT, replay
 
 
 class FeedIngest(StreamJob):
@@ -54,43 +55,45 @@ class FeedDeduplication(MergingJob):
     """Drops a line if the same payload was received, kept or not, at most ``memory_seconds`` before.
 
     Lines must arrive in order. ``dropDuplicatesWithinWatermark`` would count from the kept copy only, and
-    would send all copies of a payload to one task; here they are reduced before the shuffle.
+    would send all copies of a payload to one task; here they are reduced before the shuffle. The memory holds
+    digests: a micro-batch looks up and appends only its own, and periods that have passed are dropped unread.
     """
 
+    _PERIODS_IN_MEMORY = 4
+
     def __init__(self, spark: SparkSession, folder: str, memory_seconds: int = DAY):
         super().__init__(spark, folder)
+        pin_parameters(spark, self.folder, memory_seconds=memory_seconds)
         self.memory_micros = memory_seconds * 1_000_000
         self.kept = BatchTable(spark, f"{self.folder}/kept_lines", "line_id bigint, payload string")
-        self.memory = BatchTable(spark, f"{self.folder}/recent_payloads", "payload string, micros bigint")
+        receipts = "digest binary, micros bigint, period bigint"
+        self.memory = BatchTable(spark, f"{self.folder}/receipts", receipts, ["period"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        received = F.unix_micros("received_at").alias("micros")
-        return feed.where(F.col("payload") != "").select("line_id", "payload", received)
+        digest, received = F.unhex(F.sha2("payload", 256)).alias("digest"), F.unix_micros("received_at").alias("micros")
+        return feed.where(F.col("payload") != "").select("line_id", "payload", digest, received)
 
     def merge(self, batch: DataFrame, number: int) -> None:
+        (latest,) = batch.agg(F.max("micros")).first()
+        if latest is None:
+            return
         # Only the first receipt in each slot of memory's length can survive. Remembered receipts have no
         # line id, which sorts them first and keeps them out of the result.
-        slot = (F.col("micros") - F.pmod("micros", F.lit(self.memory_micros))).alias("slot")
+        remembered = self.memory.read().join(touched_keys(batch, "digest"), "digest", "left_semi")
         slots = (
-            batch.unionByName(self.memory.read(), allowMissingColumns=True)
-            .groupBy("payload", slot)
-            .agg(F.min(F.struct("micros", "line_id")).alias("first"), F.max("micros").alias("micros"))
+            batch.unionByName(remembered, allowMissingColumns=True)
+            .groupBy("digest", (F.col("micros") - F.pmod("micros", F.lit(self.memory_micros))).alias("slot"))
+            .agg(F.min(F.struct("micros", "line_id", "payload")).alias("first"), F.max("micros").alias("micros"))
         )
-        in_order = Window.partitionBy("payload").orderBy("slot")
-        slots = slots.withColumns(
-            {
-                "silence": F.col("first.micros") - F.lag("micros").over(in_order),
-                "is_latest": F.lead("slot").over(in_order).isNull(),
-            }
-        ).persist()
-        try:
-            is_fresh = F.col("silence").isNull() | (F.col("silence") > self.memory_micros)
-            fresh = slots.where(is_fresh).select("first.line_id", "payload")
-            self.kept.append(fresh.where(F.col("line_id").isNotNull()), number)
-            horizon = slots.select(F.max("micros") - self.memory_micros).scalar()
-            self.memory.replace(slots.where(F.col("is_latest") & (F.col("micros") >= horizon)), number)
-        finally:
-            slots.unpersist()
+        silence = F.col("first.micros") - F.lag("micros").over(Window.partitionBy("digest").orderBy("slot"))
+        fresh = slots.withColumn("is_fresh", F.coalesce(silence > self.memory_micros, F.lit(True))).where("is_fresh")
+        self.kept.append_and_merge(fresh.select("first.*").where(F.col("line_id").isNotNull()), number)
+
+        horizon, length = latest - self.memory_micros, self.memory_micros // self._PERIODS_IN_MEMORY
+        receipts = batch.where(F.col("micros") >= horizon).groupBy("digest").agg(F.max("micros").alias("micros"))
+        self.memory.append_and_merge(receipts.withColumn("period", period("micros", length)), number)
+        stored = self.memory.partitions()
+        self.memory.forget([name for name in stored if int(name.removeprefix("period=")) < horizon // length])
 
     def read(self) -> DataFrame:
         return self.kept.read()
@@ -99,70 +102,65 @@ class FeedDeduplication(MergingJob):
 class FeedQuality(MergingJob):
     """Counts corrupt and invalid lines in one-hour windows of arrival time that start every quarter hour.
 
-    Open windows live in Spark's state store and are dropped by the watermark; every change is stored.
+    Each micro-batch is added to the stored windows, so a file counts however late it lands.
     """
 
-    output_mode = "update"
-    # Lines are counted where they are read, so at any volume the state is a handful of windows.
-    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    _COUNTS = ["line_count", "corrupt_lines", "invalid_lines"]
+    _STEP = 15 * MINUTE
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "window_start bigint, line_count bigint, corrupt_lines bigint, invalid_lines bigint, period bigint"
+        schema = ", ".join(f"{name} bigint" for name in ["window_start", *self._COUNTS, "period"])
         self.windows = KeyedTable(spark, f"{self.folder}/windows", schema, ["window_start"], ["period"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return (
-            parse_lines(feed)
-            .withColumn("is_invalid", ~F.col("is_corrupt") & ~is_valid())
-            .withWatermark("received_at", "1 hour")
-            .groupBy(F.window("received_at", "1 hour", "15 minutes"))
-            .agg(
-                F.count("*").alias("line_count"),
-                F.count_if("is_corrupt").alias("corrupt_lines"),
-                F.count_if("is_invalid").alias("invalid_lines"),
-            )
-            .withColumn("window_start", F.unix_seconds("window.start"))
-        )
+        quarter = (period(F.unix_seconds("received_at"), self._STEP) * self._STEP).alias("quarter")
+        return parse_lines(feed).select(quarter, "is_corrupt", (~F.col("is_corrupt") & ~is_valid()).alias("is_invalid"))
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        if self.windows.has(number):
-            # The state store advances only if the batch is computed, so a repeated one must still run.
-            batch.count()
-        self.windows.upsert(batch.withColumn("period", period("window_start", 52 * WEEK)), number)
+        quarters = batch.groupBy("quarter").agg(F.count("*"), F.count_if("is_corrupt"), F.count_if("is_invalid"))
+        starts = F.sequence(F.col("quarter") - HOUR + self._STEP, F.col("quarter"), F.lit(self._STEP))
+        windows = quarters.toDF("quarter", *self._COUNTS).withColumn("window_start", F.explode(starts))
+        add_counts(self.windows, windows.withColumn("period", period("window_start", 52 * WEEK)), self._COUNTS, number)
 
     def read(self) -> DataFrame:
         bad_lines = F.col("corrupt_lines") + F.col("invalid_lines")
         return self.windows.read().drop("period").withColumn("bad_share", bad_lines / F.col("line_count"))
 
 
-def stream_ingest_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ingest_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Replay the feed into the message table by year and month, and the unusable lines into quarantine.
 
     One row per stored line, however late it came.
     """
-    stored = _replay_feed(FeedIngest(spark, job_folder(spark, "feed-ingest", output_dir)), data_dir)
+    stored = _replay_feed(FeedIngest(spark, job_folder(spark, "feed-ingest", output_dir)), data_dir, batch_rows)
     return stored.select("line_id", "order_id", "from_id", "sender_app_type", "order_stage", SENT, *YEAR_MONTH)
 
 
-def stream_dedupe_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_dedupe_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Replay the feed, passing on only the lines whose payload was not seen in the 24 hours before.
 
     Payloads are compared byte for byte. Null and empty ones are ignored.
     """
-    return _replay_feed(FeedDeduplication(spark, job_folder(spark, "feed-dedupe", output_dir)), data_dir)
+    return _replay_feed(FeedDeduplication(spark, job_folder(spark, "feed-dedupe", output_dir)), data_dir, batch_rows)
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_quality(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Replay the feed into its health monitor: the share of bad lines in each hour, every quarter hour.
 
     A line is corrupt if it is no JSON object, and invalid if it is one but no usable message.
     """
-    return _replay_feed(FeedQuality(spark, job_folder(spark, "feed-quality", output_dir)), data_dir)
+    return _replay_feed(FeedQuality(spark, job_folder(spark, "feed-quality", output_dir)), data_dir, batch_rows)
 
 
-def _replay_feed(job: StreamJob, data_dir: str) -> DataFrame:
-    replay(job, [read_message_feed(job.spark, data_dir)], BY_RECEIPT)
+def _replay_feed(job: StreamJob, data_dir: str, batch_rows: int) -> DataFrame:
+    replay(job, [read_message_feed(job.spark, data_dir)], BY_RECEIPT, batch_rows)
     return job.read()
 
 

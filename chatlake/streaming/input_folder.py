@@ -12,15 +12,18 @@ from chatlake.plain_sql import FILE_RECORDS, valid_rows_of
 from chatlake.quality.checks import total_by_run
 from chatlake.schemas import CHAT_MESSAGES, ENHANCED_MESSAGES
 from chatlake.session import run_together, session_settings
-from chatlake.sources.folders import list_folder, restore_input_folders
-from chatlake.sources.json_files import FILE_MESSAGES_SQL, records_of, unpack_files
-from chatlake.sources.tables import read_input_files
+from chatlake.sources.array_pieces import CUT, PIECE_BYTES, array_pieces
+from chatlake.sources.folders import list_folder, stored_name, write_files
+from chatlake.sources.json_files import FILE_MESSAGES_SQL, records_of, unpack_files, unpack_pieces
+from chatlake.sources.tables import BATCH_BYTES, read_input_files
+from chatlake.storage.filesystem import Folder, literal_path
 from chatlake.storage.tables import BatchTable
 from chatlake.storage.workspace import job_folder
 from chatlake.streaming.job import MergingJob
 from chatlake.streaming.replay import BY_RUN_DATE, run_deliveries
 
-_FILE = ["run_date", "file_name"]
+FILES_PER_DELIVERY = 100_000
+
 _FILES = "run_date date, file_name string, outcome string, unread_text string"
 _REJECTED = f"{CHAT_MESSAGES}, file_name string, reason string"
 
@@ -32,70 +35,79 @@ class FolderIngest(MergingJob):
     outcome, and keeps the text of the malformed ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, input_dir: str):
+    def __init__(self, spark: SparkSession, folder: str, input_dir: str, piece_bytes: int = PIECE_BYTES):
         super().__init__(spark, folder)
         self.input_dir = input_dir
+        self.piece_bytes = piece_bytes
         self.messages = BatchTable(spark, f"{self.folder}/messages", ENHANCED_MESSAGES, YEAR_MONTH)
         self.rejected = BatchTable(spark, f"{self.folder}/rejected", _REJECTED)
-        self.files = BatchTable(spark, f"{self.folder}/files", _FILES)
+        self._files = BatchTable(spark, f"{self.folder}/files", _FILES)
 
-    def watch(self, every: str | None = None) -> None:
+    def watch(self, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> None:
         """Handle the files that have arrived and return; or, given an interval, keep watching."""
         schema = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-        reader = self.spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
+        reader = self.spark.readStream.format("binaryFile").schema(schema)
+        reader = reader.options(recursiveFileLookup="true", maxBytesPerTrigger=batch_bytes)
         # Left alone, Spark starts one task per file of a micro-batch just to learn its size.
         cores = str(self.spark.sparkContext.defaultParallelism)
         with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
             self.start(reader.load(f"{self.input_dir}/*/messages"), every=every).awaitTermination()
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        named = files.select(*_identify(F.col("path")), F.lit("messages").alias("dataset"), "content")
-        return unpack_files(named.where(F.col("run_date").isNotNull()), "messages", _FILE)
+        """The unpacked files of one piece, and the bare ``path`` of each longer one."""
+        files, fits = files.where(_identity()["run_date"].isNotNull()), F.col("length") <= self.piece_bytes
+        unpacked = unpack_files(files.where(fits), "messages", ["path"])
+        return unpacked.unionByName(files.where(~fits).select("path"), allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        files = batch.where(F.coalesce("record_index", F.lit(0)) == 0).select(*_FILE, "outcome", "unread_text")
+        rows, is_unread = batch.where(F.col("outcome").isNotNull()), F.col("outcome").isNull()
+        if long_files := [literal_path(path) for (path,) in batch.where(is_unread).select("path").collect()]:
+            fragments = batch.sparkSession.read.text(long_files, lineSep=CUT)
+            named = fragments.withColumn("file_name", paths.below("/", F.col("_metadata.file_path")))
+            unpacked = unpack_pieces(array_pieces(named, self.piece_bytes), "messages")
+            rows = rows.unionByName(unpacked.withColumnRenamed("file_name", "path"))
+        rows = rows.withColumns(_identity())
         appends = [
-            partial(self.messages.append, enhance(records_of(batch)), number),
-            partial(self.rejected.append, rejects(records_of(batch)), number),
-            partial(self.files.append, files.unionByName(self._new_empty_files()), number),
+            partial(self.messages.append_and_merge, enhance(records_of(rows)), number),
+            partial(self.rejected.append_and_merge, rejects(records_of(rows)), number),
+            partial(self._files.append_and_merge, rows.where(F.coalesce("record_index", F.lit(0)) == 0), number),
         ]
         run_together(self.spark, appends)
 
     def read(self) -> DataFrame:
         return self.messages.read()
 
+    def files(self) -> DataFrame:
+        """Every file with its outcome. Spark gives no row for a file of no bytes, so those are listed when asked for."""
+        path = F.col("path")
+        listed = list_folder(self.spark, self.input_dir, levels=2).withColumnRenamed("file_path", "path")
+        empty = listed.where((F.col("size_bytes") == 0) & ~path.endswith("/") & ~paths.is_hidden(path))
+        malformed = empty.withColumns(_identity()).select("run_date", "file_name", F.lit("malformed"), F.lit(""))
+        return self._files.read().union(malformed.where(F.col("run_date").isNotNull()))
+
     def summary(self) -> DataFrame:
         """Files, records and conversations per run date."""
-        files = self.files.read().groupBy("run_date")
         malformed = F.count_if(F.col("outcome") == "malformed").alias("malformed_files")
         stored = self.messages.read().groupBy("run_date")
         parts = [
-            files.agg(F.count("*").alias("file_count"), malformed),
+            self.files().groupBy("run_date").agg(F.count("*").alias("file_count"), malformed),
             stored.agg(F.count("*").alias("stored_records")),
             self.rejected.read().groupBy("run_date").agg(F.count("*").alias("rejected_records")),
             stored.agg(F.count_distinct("order_id").alias("conversations")),
         ]
         return total_by_run(parts)
 
-    def _new_empty_files(self) -> DataFrame:
-        """Spark starts a micro-batch for a file of no bytes but gives no row for it, so these are listed."""
-        path = F.col("file_path")
-        empty = list_folder(self.spark, self.input_dir, levels=1).where(F.col("size_bytes") == 0)
-        return (
-            empty.where(~path.endswith("/") & ~paths.is_hidden(path))
-            .select(*_identify(path), F.lit("malformed").alias("outcome"), F.lit("").alias("unread_text"))
-            .where(F.col("run_date").isNotNull())
-            .join(self.files.read(), _FILE, "left_anti")
-        )
-
 
-def _identify(path: Column) -> list[Column]:
+def _identity() -> dict[str, Column]:
+    """The ``run_date`` and ``file_name`` that a file's ``path`` tells."""
     pattern = r"(?s)\A(?:.*/)?([0-9-]{10})/messages/(.+)\z"
-    run_date = exact_date(F.regexp_extract(path, pattern, 1))
-    return [run_date.alias("run_date"), F.regexp_extract(path, pattern, 2).alias("file_name")]
+    run_date, file_name = (F.regexp_extract("path", pattern, group) for group in (1, 2))
+    return {"run_date": exact_date(run_date), "file_name": file_name}
 
 
-def stream_input_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_input_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_rows: int = FILES_PER_DELIVERY
+) -> DataFrame:
     """Restore the archived message files to a watched folder, oldest first, and report what it took in.
 
     One row per run date, with its files and how many of their records were stored and rejected.
@@ -103,13 +115,17 @@ def stream_input_folder(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = job_folder(spark, "folder-ingest", output_dir)
     job = FolderIngest(spark, folder, f"{folder}/input")
     files = read_input_files(spark, data_dir).where(F.col("dataset") == "messages")
-    run_deliveries(
-        job,
-        [files],
-        BY_RUN_DATE,
-        deliver=lambda _, span: restore_input_folders(files.where(span), job.input_dir),
-        catch_up=job.watch,
-    )
+    columns = {
+        "file_path": F.concat_ws("/", "run_date", "dataset", stored_name(F.col("file_name"), F.lit(False))),
+        "content": F.col("content").cast("binary"),
+        "source": F.lit(None).cast("string"),
+    }
+
+    def deliver(_: int, span: Column) -> None:
+        Folder(spark, job.input_dir).create()
+        write_files(files.where(span).withColumns(columns).select(*columns), job.input_dir).count()
+
+    run_deliveries(job, [files], BY_RUN_DATE, batch_rows, deliver, job.watch)
     return job.summary()
 
 

@@ -1,14 +1,16 @@
 """What all streaming jobs share: one folder for the checkpoint and the tables, and a way to start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chatlake.functions.times import DAY
 from chatlake.scaling.skew import broadcast_if_few
 from chatlake.session import session_settings
+from chatlake.storage.tables import KeyedTable
 
 # Tables kept by time are split into periods, and a micro-batch reads only those it touches. A live stream
 # touches hours at a time and a backfill months.
@@ -24,6 +26,20 @@ def touched_keys(batch: DataFrame, *columns: str) -> DataFrame:
     return broadcast_if_few(batch.select(*columns).distinct())
 
 
+def add_counts(table: KeyedTable, changes: DataFrame, counts: Sequence[str], number: int) -> None:
+    """Add the changes to the stored counts of their keys. A key whose first count falls to zero is removed."""
+    if table.has(number):
+        return
+    stored = table.read(table.partitions_of(changes))
+    totals = (
+        changes.withColumn("is_changed", F.lit(True))
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(*table.key, *table.versions.partition_by)
+        .agg(*[F.sum(name).alias(name) for name in counts], F.bool_or("is_changed").alias("is_changed"))
+    )
+    table.upsert(totals.where("is_changed"), number, delete_if=F.col(counts[0]) == 0)
+
+
 class StreamJob(ABC):
     """A job keeps nothing in memory between starts, so a new instance on the same folder carries on."""
 
@@ -57,7 +73,6 @@ class MergingJob(StreamJob):
     have seen, so every row counts exactly once. Unlike watermarked state, stored tables accept any lateness.
     """
 
-    output_mode = "append"
     # Lets adaptive execution size cached steps too, so that a small micro-batch makes few tasks and files.
     settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -70,7 +85,7 @@ class MergingJob(StreamJob):
         """Apply one micro-batch. Calling it again with the same number must change nothing."""
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        return self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._merge_cached)
+        return self.prepare(*streams).writeStream.foreachBatch(self._merge_cached)
 
     def _merge_cached(self, batch: DataFrame, number: int) -> None:
         batch.persist()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlake.sources.tables import read_orders, watch_table
+from chatlake.sources.tables import BATCH_BYTES, watch_table
 from chatlake.streaming.conversations import CityHourlyCounts, LiveMart
 from chatlake.streaming.couriers import CourierSessions, UnansweredAlerts
 from chatlake.streaming.feed import FeedDeduplication, FeedIngest, FeedQuality
@@ -14,17 +14,17 @@ LIVE_JOBS = {
     "feed-ingest": (FeedIngest, ["message_feed"]),
     "feed-dedupe": (FeedDeduplication, ["message_feed"]),
     "feed-quality": (FeedQuality, ["message_feed"]),
-    "mart": (LiveMart, ["chat_messages"]),
-    "city-counts": (CityHourlyCounts, ["chat_messages"]),
+    "mart": (LiveMart, ["chat_messages", "delivery_orders"]),
+    "city-counts": (CityHourlyCounts, ["chat_messages", "delivery_orders"]),
     "unanswered": (UnansweredAlerts, ["chat_messages"]),
     "courier-sessions": (CourierSessions, ["chat_messages"]),
     "match-orders": (OrderMatcher, ["chat_messages", "delivery_orders"]),
 }
-_LOOK_UP_ORDERS = (LiveMart, CityHourlyCounts)
 
 
-def connect(spark: SparkSession, name: str, data_dir: str, folder: str) -> tuple[StreamJob, list[DataFrame]]:
+def connect(
+    spark: SparkSession, name: str, data_dir: str, folder: str, batch_bytes: int = BATCH_BYTES
+) -> tuple[StreamJob, list[DataFrame]]:
     """The named job, which keeps its state and tables in ``folder``, and the streams to start it with."""
     kind, tables = LIVE_JOBS[name]
-    lookups = [read_orders(spark, data_dir)] if kind in _LOOK_UP_ORDERS else []
-    return kind(spark, folder, *lookups), [watch_table(spark, data_dir, table) for table in tables]
+    return kind(spark, folder), [watch_table(spark, data_dir, table, batch_bytes) for table in tables]

@@ -1,8 +1,9 @@
 """Match streaming chat openings with streaming orders, when either may come a batch before the other."""
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.functions.messages import SENT, is_starter
@@ -10,10 +11,10 @@ from chatlake.operators.enhance import enhance
 from chatlake.plain_sql import VALID
 from chatlake.scaling.skew import repeat_rows, salted_join
 from chatlake.sources.tables import read_chat_messages, read_orders
-from chatlake.storage.tables import BatchTable
+from chatlake.storage.tables import BatchTable, KeyedTable
 from chatlake.storage.workspace import job_folder
-from chatlake.streaming.job import MergingJob
-from chatlake.streaming.replay import BY_RUN_DATE, replay
+from chatlake.streaming.job import MergingJob, touched_keys
+from chatlake.streaming.replay import BATCH_ROWS, BY_RUN_DATE, replay
 
 MATCH_WITHIN_DAYS = 31
 
@@ -26,16 +27,19 @@ _EITHER = [*_OPENING, *_ORDER[1:]]
 class OrderMatcher(MergingJob):
     """A left join of openings to the order records of nearby runs. Each stream must be in run date order.
 
-    A row waits until the other stream has moved too far on to match it; an opening that never matched is
-    then given out alone. Spark's own stream join would keep all rows of a hot order in one task and could
-    not give out the last unmatched openings. Here equal rows are counted, and hot orders are salted.
+    A row waits, filed under its side and run, until the other stream has moved too far on to match it. A
+    micro-batch rewrites only the waiting rows of its own orders, and a run that has passed is dropped as a whole.
+    Spark's own stream join would keep all rows of a hot order in one task and could not give out the last
+    unmatched openings. Here equal rows are counted, and hot orders are salted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within_days: int = MATCH_WITHIN_DAYS):
         super().__init__(spark, folder)
         self.within_days = within_days
         self.matches = BatchTable(spark, f"{self.folder}/matches", _RESULT)
-        self.waiting = BatchTable(spark, f"{self.folder}/waiting", f"{_RESULT}, copies bigint, matched boolean")
+        self.given_up = BatchTable(spark, f"{self.folder}/unmatched", _RESULT)
+        waiting = f"{_RESULT}, copies bigint, matched boolean, is_order int, run_date date"
+        self.waiting = KeyedTable(spark, f"{self.folder}/waiting", waiting, _EITHER, ["is_order", "run_date"])
 
     def prepare(self, messages: DataFrame, orders: DataFrame) -> DataFrame:
         """Both streams as one; a row has the run date column of its own side only."""
@@ -44,10 +48,18 @@ class OrderMatcher(MergingJob):
         return openings.select(*_OPENING).unionByName(records.select(*_ORDER), allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        if self.waiting.has(number):
-            return
+        if not self.waiting.has(number):
+            self._take_in(batch, number)
+        self._expire(number)
+
+    def read(self) -> DataFrame:
+        """All matches so far, and the openings without one, including those that may still find theirs."""
+        still_waiting = self._unmatched(self._waiting_runs(is_order=0))
+        return self.matches.read().unionByName(self.given_up.read()).unionByName(still_waiting)
+
+    def _take_in(self, batch: DataFrame, number: int) -> None:
         pool = (
-            batch.unionByName(self.waiting.read(), allowMissingColumns=True)
+            batch.unionByName(self.waiting.lookup(touched_keys(batch, "order_id")), allowMissingColumns=True)
             .groupBy(*_EITHER)
             .agg(
                 F.sum(F.coalesce("copies", F.lit(1))).alias("copies"),
@@ -56,26 +68,17 @@ class OrderMatcher(MergingJob):
             )
             .persist()
         )
+        is_order = F.col("order_run_date").isNotNull().cast("int")
+        filing = {"is_order": is_order, "run_date": F.coalesce("order_run_date", "message_run_date")}
         try:
-            results, waiting = self._match(pool)
-            self.matches.append(repeat_rows(results, "copies"), number)
-            self.waiting.replace(waiting, number)
+            matches, waiting = self._match(pool)
+            self.matches.append_and_merge(repeat_rows(matches, "copies"), number)
+            self.waiting.upsert(waiting.withColumns(filing), number)
         finally:
             pool.unpersist()
 
-    def finish(self) -> None:
-        """Declare both streams ended, which gives out the openings that are still unmatched."""
-        batch, waiting = f"finish-{self.waiting.version}", self.waiting.read()
-        unmatched = waiting.where(~F.col("matched")).select(*_EITHER, "copies")
-        self.matches.append(repeat_rows(unmatched, "copies"), batch)
-        self.waiting.replace(waiting.where(F.lit(False)), batch)
-
-    def read(self) -> DataFrame:
-        return self.matches.read()
-
     def _match(self, pool: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The new results with their ``copies``, and the rows that have to wait on."""
-        messages_at, orders_at = pool.agg(F.max("message_run_date"), F.max("order_run_date")).first()
+        """The new matches with their ``copies``, and the pool with its openings marked as ``matched`` or not."""
         openings = pool.where(F.col("message_run_date").isNotNull()).drop(*_ORDER[1:])
         orders = pool.where(F.col("order_run_date").isNotNull())
         counted = orders.select(*_ORDER, F.col("copies").alias("records"), F.col("earlier").alias("earlier_records"))
@@ -86,29 +89,36 @@ class OrderMatcher(MergingJob):
         new_pairs = F.col("copies") * F.col("records") - F.col("earlier") * F.col("earlier_records")
         matches = pairs.where(is_near & (new_pairs > 0)).select(*_EITHER, new_pairs.alias("copies"))
         matched = F.max(F.greatest("matched", is_near, F.lit(False))).alias("matched")
-        openings = pairs.groupBy(*_OPENING, "copies").agg(matched)
-
-        def is_passed(run_date: str, other_stream_at: date | None) -> Column:
-            ahead = F.datediff(F.lit(other_stream_at).cast("date"), run_date)
-            return F.coalesce(ahead > self.within_days, F.lit(False))
-
-        expired = is_passed("message_run_date", orders_at)
-        unmatched = openings.where(expired & ~F.col("matched")).drop("matched")
-        waiting_orders = orders.where(~is_passed("order_run_date", messages_at)).drop("earlier")
-        return (
-            matches.unionByName(unmatched, allowMissingColumns=True),
-            waiting_orders.unionByName(openings.where(~expired), allowMissingColumns=True),
-        )
+        return matches, orders.unionByName(pairs.groupBy(*_OPENING, "copies").agg(matched), allowMissingColumns=True)
+
+    def _expire(self, number: int) -> None:
+        def passed(runs: dict[str, date], others: dict[str, date]) -> list[str]:
+            reached = max(others.values(), default=date.min)
+            return [partition for partition, day in runs.items() if (reached - day).days > self.within_days]
+
+        openings, orders = self._waiting_runs(is_order=0), self._waiting_runs(is_order=1)
+        if expired := passed(openings, orders):
+            self.given_up.append_and_merge(self._unmatched(expired), number)
+        self.waiting.versions.forget(expired + passed(orders, openings))
+
+    def _waiting_runs(self, is_order: int) -> dict[str, date]:
+        prefix = f"is_order={is_order}/run_date="
+        names = [name for name in self.waiting.versions.partitions() if name.startswith(prefix)]
+        return {name: date.fromisoformat(name.removeprefix(prefix)) for name in names}
+
+    def _unmatched(self, partitions: Collection[str]) -> DataFrame:
+        return repeat_rows(self.waiting.read(partitions).where(~F.col("matched")).select(*_EITHER, "copies"), "copies")
 
 
-def stream_match_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_match_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Replay chat openings and orders as two streams, pairing those whose runs lie within 31 days.
 
     One row per pair, and one with null order columns for each opening that found none.
     """
     job = OrderMatcher(spark, job_folder(spark, "order-matches", output_dir))
-    replay(job, [read_chat_messages(spark, data_dir), read_orders(spark, data_dir)], BY_RUN_DATE)
-    job.finish()
+    replay(job, [read_chat_messages(spark, data_dir), read_orders(spark, data_dir)], BY_RUN_DATE, batch_rows)
     return job.read()
 
 

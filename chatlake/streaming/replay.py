@@ -1,7 +1,8 @@
 """Backfill: put recorded tables through a streaming job, unchanged and in their order of arrival.
 
-The tables are cut into deliveries by time of arrival. After each delivery the job is started from its
-checkpoint and stops once it has caught up, so a backfill can be broken off and taken up again at any point.
+The tables are cut into deliveries of about ``batch_rows`` rows, each of which becomes one micro-batch; rows that
+arrived at the same moment stay together. After each delivery the job is started from its checkpoint and stops once
+it has caught up, so a backfill can be broken off and taken up again at any point.
 """
 
 import math
@@ -12,12 +13,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.errors import DataQualityError
 from chatlake.storage.datasets import write_parquet
-from chatlake.storage.journal import Journal
+from chatlake.storage.filesystem import Folder
+from chatlake.storage.journal import Journal, fingerprint
 from chatlake.streaming.job import StreamJob
 
+BATCH_ROWS = 100_000_000
+# Even a small backfill is restarted once, which shows early whether its folder can be carried on.
 MIN_DELIVERIES = 2
-ROWS_PER_DELIVERY = 5_000_000_000
 
 
 class Arrival(NamedTuple):
@@ -37,46 +41,61 @@ BY_RUN_DATE = Arrival("run_date", F.unix_date, F.date_from_unix_date)
 BY_RECEIPT = Arrival("received_at", F.unix_seconds, F.timestamp_seconds)
 
 
-def replay(job: StreamJob, tables: Sequence[DataFrame], arrival: Arrival) -> None:
-    """Feed each table to the job as a file stream of its own."""
+def replay(job: StreamJob, tables: Sequence[DataFrame], arrival: Arrival, batch_rows: int = BATCH_ROWS) -> None:
+    """Feed each table to the job as a file stream of its own. A delivery's copy is released once it is handled."""
     inboxes = {f"{job.folder}/inbox-{index}": table for index, table in enumerate(tables)}
+    copies: list[tuple[str, str]] = []
 
     def deliver(number: int, span: Column) -> None:
         for inbox, table in inboxes.items():
             write_parquet(table.where(span), f"{inbox}/{number}")
+            copies.append((inbox, str(number)))
 
     def catch_up() -> None:
         reader = job.spark.readStream.option("recursiveFileLookup", "true")
         job.start(*[reader.schema(table.schema).parquet(inbox) for inbox, table in inboxes.items()]).awaitTermination()
+        while copies:
+            inbox, name = copies.pop()
+            Folder(job.spark, inbox).remove(name)
 
-    run_deliveries(job, tables, arrival, deliver, catch_up)
+    run_deliveries(job, tables, arrival, batch_rows, deliver, catch_up)
 
 
 def run_deliveries(
     job: StreamJob,
     tables: Sequence[DataFrame],
     arrival: Arrival,
+    batch_rows: int,
     deliver: Callable[[int, Column], None],
     catch_up: Callable[[], None],
 ) -> None:
-    """Deliver and handle whatever arrived after the last delivery that the job's folder has on record."""
+    """Deliver and handle whatever arrived after the last delivery that the job's folder has on record.
+
+    If the rows that arrived before it are no longer the ones that were delivered, the backfill is refused.
+    """
+
+    def content(span: Column) -> int:
+        return sum(fingerprint(table.where(span)) for table in tables)
+
     record = Journal(job.spark, f"{job.folder}/_deliveries")
-    start = record.state().get("delivered_until")
-    pending = [end for end in _delivery_ends(tables, arrival) if start is None or end > start]
+    start, delivered = record.state().get("delivered_until"), record.state().get("fingerprint", 0)
+    if start is not None and content(arrival.span(None, start)) != delivered:
+        raise DataQualityError(f"Rows that {job.folder} has taken in have changed since; backfill into a new folder")
+    pending = [end for end in _delivery_ends(tables, arrival, batch_rows) if start is None or end > start]
     for end in pending:
         deliver(len(record), arrival.span(start, end))
-        record.put({"delivered_until": end})
+        start, delivered = end, delivered + content(arrival.span(start, end))
+        record.put({"delivered_until": end, "fingerprint": delivered})
         catch_up()
-        start = end
     if not pending:
         # An earlier backfill may have stopped between its last delivery and handling it.
         catch_up()
 
 
-def _delivery_ends(tables: Sequence[DataFrame], arrival: Arrival) -> list[int]:
-    """Cut the tables' whole time of arrival into equal spans."""
+def _delivery_ends(tables: Sequence[DataFrame], arrival: Arrival, batch_rows: int) -> list[int]:
+    """Cut the tables' time of arrival into spans with about equal numbers of rows."""
     times = reduce(DataFrame.unionByName, [table.select(arrival.column) for table in tables])
-    moment = arrival.to_number(F.col(arrival.column))
-    first, last, rows = times.agg(F.min(moment), F.max(moment), F.count("*")).fillna(0).first()
-    count = max(MIN_DELIVERIES, math.ceil(rows / ROWS_PER_DELIVERY))
-    return sorted({first + math.ceil((last + 1 - first) * step / count) for step in range(1, count + 1)})
+    count = max(MIN_DELIVERIES, math.ceil(times.count() / batch_rows))
+    moment, shares = arrival.to_number(F.col(arrival.column)), [step / count for step in range(1, count)]
+    cuts, last = times.agg(F.approx_percentile(moment, shares, 100 * count), F.max(moment)).first()
+    return sorted({cut + 1 for cut in [*(cuts or []), last or 0]})

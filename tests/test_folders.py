@@ -1,15 +1,19 @@
 """Listing, reading and cataloguing real folders. All files are made up."""
 
-import math
+import json
+import random
+from collections import Counter
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from chatlake.catalog.inventory import update_catalog
 from chatlake.catalog.tree import write_catalog
-from chatlake.errors import DataQualityError
-from chatlake.sources import folders
-from chatlake.sources.folders import list_folder, read_input_folder, restore_input_folders
+from chatlake.plans.landing import Delivery, land_files, restore_delivery
+from chatlake.plans.run import Run
+from chatlake.session import session_settings
+from chatlake.sources.folders import list_folder
 from chatlake.sources.json_files import read_json_folder
 from chatlake.sources.json_lines import read_json_lines
 from tests.made_up import RUN, frame, json_file, order, write_files
@@ -60,14 +64,18 @@ def test_a_catalog_update_rewrites_only_changed_runs(spark, tmp_path):
     assert untouched and snapshot(tmp_path / "run_datasets" / "run_date=2024-01-01") == untouched
 
 
-def test_restored_files_stay_visible_and_inside_their_folder(spark, tmp_path):
-    names = ["plain.json", "../../up.json", "_hidden.json", "..", "a/b", "a%2Fb", "", "é" * 99, "é" * 100]
-    files = [{"run_date": RUN, "dataset": "orders", "file_name": name, "content": name} for name in names]
-    restore_input_folders(frame(spark, "input_files", files), str(tmp_path))
-    restored = list((tmp_path / str(RUN) / "orders").iterdir())
-    assert sorted(path.read_text() for path in restored) == sorted(names)
-    assert len(snapshot(tmp_path)) == len(names)
-    assert not any(path.name.startswith((".", "_")) for path in restored)
+def test_landed_files_stay_visible_and_inside_their_folder(spark, tmp_path):
+    names = ["plain.json", "../../up.json", "_hidden.json", "..", "a/b", "a%2Fb", "", "é" * 99, "é" * 200, " " * 200]
+    files = frame(spark, "input_files", [{"dataset": "orders", "file_name": name, "content": name} for name in names])
+    run = Run(spark, str(tmp_path / "lake"), RUN)
+    land_files(run, Delivery(files.withColumn("content", files["content"].cast("binary"))))
+    landed = list(Path(run.path("landed"), "orders").iterdir())
+    assert sorted(path.read_text() for path in landed) == sorted(names)
+    assert not any(path.name.startswith((".", "_")) for path in landed)
+
+    restore_delivery(run, str(tmp_path / "back"))
+    assert sorted(Path(path).read_text() for path in snapshot(tmp_path / "back")) == sorted(names)
+    assert all((tmp_path / "back" / "orders" / name).read_text() == name for name in ["_hidden.json", "a/b", "é" * 99])
 
 
 def test_a_folder_of_json_arrays_is_read_with_file_names(spark, tmp_path):
@@ -78,15 +86,31 @@ def test_a_folder_of_json_arrays_is_read_with_file_names(spark, tmp_path):
     assert set_aside.select("file_name", "unread_text").collect() == [("orders_2.json", "[{")]
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 4, 7, 1000])
-def test_large_files_are_cut_at_line_ends_without_losing_a_byte(spark, tmp_path, piece_bytes):
-    files = {"orders.jsonl": "one\r\n\na far longer line é\nend".encode(), "a.log": b"abc\n\xff\n", "none.jsonl": b""}
-    pieces = read_input_folder(spark, write_files(tmp_path, files | {"orders.json": "[\n]"}), piece_bytes).collect()
-    for name, content in files.items():
-        parts = [row.content for row in sorted(pieces) if row.file_name == name]
-        assert len(parts) == max(1, math.ceil(len(content) / piece_bytes))
-        assert [line for part in parts for line in part.splitlines(True)] == content.splitlines(True)
-    assert [row.content for row in pieces if row.dataset == "orders"] == [b"[\n]"]
+@pytest.mark.parametrize("piece_bytes", [1, 60, 10_000])
+def test_arrays_are_read_as_pythons_parser_reads_them_in_pieces_of_any_size(spark, tmp_path, piece_bytes):
+    def by_python(text):
+        try:
+            records = json.loads(text)
+        except ValueError:
+            return None
+        return records if isinstance(records, list) and all(isinstance(each, dict) for each in records) else None
+
+    cities = ["}", '"},{"orderId": 9', "\\", "{é", "plain"]
+    extra = {"items": [{"orderId": 7}, {"orderId": 8}, {}], "device": {"os": "}"}}
+    sound = json.dumps([{"orderId": number, "cityCode": city} | extra for number, city in enumerate(cities)])
+    dice, texts = random.Random(3), [sound, f"{sound}}}", f"{sound}]", f"{sound},{{}}]", "[]", "", "[{},]", "\ufeff[{}]"]
+    for _ in range(150):
+        place = dice.randrange(len(sound))
+        texts.append(sound[:place] + dice.choice(["", *'{}[]",\\ ']) + sound[place + dice.choice([0, 1]) :])
+    files = {f"orders/{number} +%é.json": text for number, text in enumerate(texts)}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "0"}):
+        records = read_json_folder(spark, write_files(tmp_path / "in put", files), "orders", str(tmp_path), piece_bytes)
+    expected = [
+        (name, each.get("orderId"), each.get("cityCode")) for name in files for each in by_python(files[name]) or []
+    ]
+    assert len(expected) > 100 and Counter(records.collect()) == Counter(expected)
+    set_aside = spark.read.parquet(str(tmp_path / "parsed_orders" / "outcome=malformed")).select("file_name")
+    assert rows_of(set_aside) == sorted((name,) for name in files if by_python(files[name]) is None)
 
 
 def test_a_delivery_may_mix_arrays_and_json_lines(spark, tmp_path):
@@ -98,12 +122,6 @@ def test_a_delivery_may_mix_arrays_and_json_lines(spark, tmp_path):
     assert set_aside.select("file_name", "unread_text").collect() == [("orders/b.jsonl", '{"orderId": 3, "ci')]
 
 
-def test_an_array_too_large_for_one_task_is_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(folders, "MAX_ARRAY_BYTES", 10)
-    with pytest.raises(DataQualityError, match="JSON Lines"):
-        read_input_folder(spark, write_files(tmp_path, {"orders.json": json_file([order(1)])}))
-
-
 def test_json_lines_are_checked_one_by_one(spark, tmp_path):
     folder = write_files(tmp_path, {"feed.jsonl": '{"orderId": 1}\r\n{"orderId": \n\n{"orderId": 2}\n'})
     lines = read_json_lines(spark, folder).select("payload", "is_corrupt", "order_id")

@@ -68,8 +68,11 @@ def test_a_mistyped_field_spoils_nothing_else(spark):
         '{"id": 1, "id": "x", "on": 0, "on": false}': (None, False, None),
         '{"ID": 1, "extra": {"id": 2}, "name": null}': (None, None, None),
         r'{"name": "~\"éé\\"}': (None, None, '~"éé\\'),
-        '{"name": {"k": ["v", "1.5"], "n": 2.50}}': (None, None, '{"k":["v","1.5"],"n":2.5}'),
-        '{"id": 1e3, "name" : 1719792000.50}': (None, None, "1719792000.5"),
+        '{"name": {"k": ["v", "1.5"], "n": 2.50}}': (None, None, '{"k":["v","1.5"],"n":2.50}'),
+        '{"id": 1e3, "name" : 1719792000.50}': (None, None, "1719792000.50"),
+        '{"name": 12345678901234567890.5}': (None, None, "12345678901234567890.5"),
+        '{"name": 1e400}': (None, None, "1e400"),
+        '{"name": [1.50, 0.00001 , 1E+3, "1e3~"]}': (None, None, '[1.50,0.00001,1E+3,"1e3~"]'),
         '{"name": 1719792000.0}': (None, None, "1719792000.0"),
         '{"name": -0.00025}': (None, None, "-0.00025"),
         ' \r\n{"end": ""}\t': (None, None, None),
@@ -82,7 +85,7 @@ def test_a_mistyped_field_spoils_nothing_else(spark):
 def test_anything_but_exactly_one_object_is_corrupt(spark):
     corrupt = [None, "", " ", "null", "7", '"{}"', "[{}]", '{"id": 1', "{} x", "{}{}", "{}, {}", "{'id': 1}"]
     corrupt += ['{"id": NaN}', '{"id": 01}', '{"id": 1,}', '{"name": "a\nb"}', '{}, {"end": ""}]}']
-    corrupt += ['{"id": 1.}', '{"id": 1e}', '{"id": 01.5}', '{"id": 1.5.5}', '{"id": 1.5: 2}']
+    corrupt += ['{"id": 1.}', '{"id": 1e}', '{"id": 01.5}', '{"id": 1.5.5}', '{"id": 1.5: 2}', "{1.5: 2}", '{}"']
     parsed = with_json_object(texts(spark, corrupt), F.col("text"), FIELDS)
     assert parsed.where("record is not null").collect() == []
 

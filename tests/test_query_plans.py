@@ -17,12 +17,13 @@ def operators(result):
     return re.findall(r"^\(\d+\) (\w+)", physical_plan(result), re.MULTILINE)
 
 
-def test_the_mart_shuffles_only_aggregates_and_joins_in_place(spark, small_dir, cluster_like):
+def test_the_mart_reads_the_messages_once_and_shuffles_only_aggregates(spark, small_dir, cluster_like):
     mart = build_mart(read_valid_messages(spark, small_dir), read_orders(spark, small_dir))
     steps = operators(mart)
     shuffled = [before for before, step in zip(steps, steps[1:]) if step == "Exchange"]
-    assert len(shuffled) == 4
-    assert set(shuffled) <= {"HashAggregate", "SortAggregate", "WindowGroupLimit"}
+    assert len(shuffled) == 3
+    assert all(step.endswith("Aggregate") for step in shuffled)
+    assert physical_plan(mart).count("chat_messages.parquet") == 1
     assert not re.search("customer_id|courier_id|to_id|run_date", physical_plan(mart))
 
 

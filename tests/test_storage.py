@@ -3,18 +3,21 @@
 from functools import partial
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chatlake.session import run_together
+from chatlake.storage import ranges, tables
 from chatlake.storage.compaction import compact, file_counts
 from chatlake.storage.datasets import read_csv, write_csv
 from chatlake.storage.filesystem import Folder
 from chatlake.storage.journal import Journal
+from chatlake.storage.ranges import OrderRangeTable
 from chatlake.storage.tables import BatchTable, KeyedTable
-from chatlake.storage.workspace import CHECKPOINT_SETTING, job_folder, materialize
+from chatlake.storage.workspace import CHECKPOINT_SETTING, Scratch, job_folder, materialize
 from tests.support import Stopped, assert_same_rows, rows_of, snapshot, stopping
 
 SCHEMA = "id bigint, amount bigint, part bigint"
@@ -74,7 +77,7 @@ def test_a_reader_keeps_its_snapshot_and_opens_only_the_partitions_it_needs(spar
     table = open_table()
     table.append(batch(spark, (1, 10, -1), (2, 20, 5)), 0)
     earlier = table.read(table.partitions_of(batch(spark, (0, 0, -1), (0, 0, 7))))
-    table.replace(batch(spark, (3, 30, -1)), 1)
+    table.rewrite(batch(spark, (3, 30, -1)), table.folders())
     assert rows_of(earlier) == [(1, 10, -1)]
     assert len(earlier.inputFiles()) == 1
     assert rows_of(table.read()) == [(3, 30, -1)]
@@ -93,6 +96,43 @@ def test_upserts_and_deletes_survive_folding(spark, tmp_path, partition_by):
     assert rows_of(table.lookup(batch(spark, (2, 0, 0), (3, 0, 0)).select("id"))) == [(3, 30, 1)]
 
 
+def test_an_upsert_leaves_other_ranges_unread_and_folders_stay_few(spark, tmp_path, monkeypatch):
+    def amounts(*span, amount):
+        return spark.range(*span, numPartitions=1).select(F.col("id").alias("order_id"), F.lit(amount).alias("amount"))
+
+    monkeypatch.setattr(ranges, "RANGE_BYTES", 40_000)
+    table = OrderRangeTable(spark, str(tmp_path), "order_id bigint, amount int")
+    table.upsert(amounts(-20_000, 20_000, amount=0), 0)
+    assert len(table.versions.partitions()) > 2 and table.read().count() == 40_000
+    cold = sorted(table.versions.folders(), key=lambda folder: int(folder.rpartition("=")[2]))[:-1]
+    # The ranges that no batch touches are made unreadable on purpose.
+    for file in [file for folder in cold for file in (tmp_path / folder).glob("*.parquet")]:
+        file.write_text("not Parquet")
+    for number in range(1, 31):
+        table.upsert(amounts(19_999, 20_000 + number, amount=number), number)
+    assert rows_of(table.lookup(amounts(19_998, 20_001, amount=0).drop("amount"))) == [(19_998, 0), (19_999, 30), (20_000, 30)]
+    assert set(cold) <= set(table.versions.folders()) and len(table.versions.folders()) <= len(cold) + tables.MAX_FOLDERS
+
+
+def test_endless_appends_keep_few_folders_and_spare_large_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    table.append_and_merge(spark.range(50_000), 0)
+    (large,) = table.folders()
+    for number in range(1, 9):
+        table.append_and_merge(spark.range(1), number)
+        assert large in table.folders() and len(table.folders()) <= 3
+    assert table.read().count() == 50_008
+
+
+def test_a_scratch_table_is_released_when_its_successor_is_stored(spark):
+    scratch = Scratch(spark)
+    first = scratch.keep(spark.range(3), "numbers")
+    files = [Path(urlsplit(file).path) for file in first.inputFiles()]
+    second = scratch.keep(first.where("id > 0"), "numbers")
+    assert files and not any(file.exists() for file in files) and second.count() == 2
+
+
 def test_compaction_rewrites_only_split_partitions_and_survives_a_stop(spark, open_table, tmp_path):
     table = open_table()
     for number, rows in enumerate([[(1, 1, 0), (9, 9, 1)], [(1, 1, 0)], [(2, 2, 0)]]):

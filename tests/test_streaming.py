@@ -1,12 +1,15 @@
 """Streaming jobs under restarts, crashes and any order of arrival. All lines and files are made up."""
 
+import hashlib
 import random
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chatlake.errors import DataQualityError
 from chatlake.operators.mart import MART_SQL
+from chatlake.storage import tables as stored_tables
 from chatlake.streaming import conversations, couriers, feed, matching
 from chatlake.streaming.input_folder import FolderIngest
 from chatlake.streaming.job import LIVE_PERIOD
@@ -66,15 +69,13 @@ def by_receipt(row):
         ("unanswered", couriers.UNANSWERED_SQL, any_order, 1),
         ("courier-sessions", couriers.COURIER_SESSIONS_SQL, any_order, 0),
         ("feed-dedupe", feed.DEDUPLICATED_FEED_SQL, by_receipt, 1),
-        ("feed-quality", feed.FEED_QUALITY_SQL, by_receipt, 0),
+        ("feed-quality", feed.FEED_QUALITY_SQL, any_order, 0),
         ("match-orders", matching.ORDER_MATCHES_SQL, lambda row: row["run_date"], 1),
     ],
     ids=lambda value: value if value in LIVE_JOBS else "",
 )
 def test_nothing_is_lost_or_doubled_by_crashes(catch_up, tmp_path, name, statement, arrival, commits_before_crash):
     tables, streamed = awkward_tables(seed=2), LIVE_JOBS[name][1]
-    if "delivery_orders" not in streamed:
-        deliver(tmp_path / "live", "delivery_orders", tables["delivery_orders"])
 
     def third(number):
         arrived = {table: sorted(tables[table], key=arrival) for table in streamed}
@@ -88,8 +89,6 @@ def test_nothing_is_lost_or_doubled_by_crashes(catch_up, tmp_path, name, stateme
     for record in (tmp_path / "state" / "checkpoint" / "commits").glob("*1*"):
         record.unlink()
     job = catch_up(name, **third(2))
-    if name == "match-orders":
-        job.finish()
     assert_matches_sql(job.read(), statement, write_tables(tmp_path / "whole", **tables))
 
 
@@ -104,6 +103,47 @@ def test_a_backfill_goes_on_after_a_stop_and_takes_in_newer_rows(spark, tmp_path
         backfill(months[:2])
     assert backfill(months[:2]) == [(1, NOON, 2)]
     assert backfill(months) == backfill(months) == [(1, NOON, 3)]
+    with pytest.raises(DataQualityError, match="have changed"):
+        backfill([*months, message(2, CUSTOMER)])
+
+
+def test_a_backfill_gives_the_same_rows_in_many_small_batches(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_FOLDERS", 4)
+    kept = feed.stream_dedupe_feed(spark, awkward_dir, str(tmp_path), batch_rows=42)
+    assert_matches_sql(kept, feed.DEDUPLICATED_FEED_SQL, awkward_dir)
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) >= 10
+    assert len(feed.FeedDeduplication(spark, str(tmp_path)).kept.folders()) <= 4
+    assert not list((tmp_path / "inbox-0").iterdir())
+
+
+def test_a_continued_backfill_matches_across_the_months(spark, tmp_path):
+    march = date(2024, 3, 1)
+
+    def backfill(messages, orders):
+        data_dir = write_tables(tmp_path / "data", chat_messages=messages, delivery_orders=orders)
+        return sorted(matching.stream_match_orders(spark, data_dir, str(tmp_path / "state")).collect())
+
+    assert backfill([message(1, CUSTOMER)], [order(2)]) == [(1, NOON, RUN, None, None)]
+    both = backfill([message(1, CUSTOMER), message(2, CUSTOMER, run_date=march)], [order(2), order(1, "BBB", march)])
+    assert both == [(1, NOON, RUN, march, "BBB"), (2, NOON, march, RUN, "AAA")]
+
+
+@pytest.mark.parametrize(
+    "name, before, after",
+    [
+        ("mart", [], [(1, "AAA", None, NOON, 0, 1, "customer", NOON, None, NOON, "PICKING_UP")]),
+        ("city-counts", [(None, NOON, 1, 0, 1)], [("AAA", NOON, 1, 0, 1)]),
+    ],
+)
+def test_an_order_that_arrives_after_its_chat_gives_it_its_city(catch_up, name, before, after):
+    assert catch_up(name, chat_messages=[message(1, CUSTOMER)], delivery_orders=[]).read().collect() == before
+    assert catch_up(name, delivery_orders=[order(1)]).read().collect() == after
+
+
+def test_a_feed_file_that_lands_days_late_is_counted(catch_up):
+    catch_up("feed-quality", message_feed=[line(1, 0, "{}"), line(2, 5 * DAY, "{}")])
+    windows = catch_up("feed-quality", message_feed=[line(3, 899, "{")]).read().where(f"window_start <= {NOON}")
+    assert rows_of(windows) == [(NOON - 900 * back, 2, 1, 1, 1.0) for back in (3, 2, 1, 0)]
 
 
 def test_every_line_is_stored_or_quarantined_exactly_once(catch_up, tmp_path):
@@ -124,7 +164,7 @@ def test_a_dropped_copy_still_counts_and_old_payloads_are_forgotten(catch_up):
     catch_up("feed-dedupe", message_feed=[line(1, 0, "a"), line(2, 0, "b"), line(3, DAY, "a")])
     job = catch_up("feed-dedupe", message_feed=[line(4, 2 * DAY, "a"), line(5, 3 * DAY + 1, "a")])
     assert rows_of(job.read()) == [(1, "a"), (2, "b"), (5, "a")]
-    assert job.memory.read().select("payload").collect() == [("a",)]
+    assert job.memory.read().select("digest").collect() == [(hashlib.sha256(b"a").digest(),)]
 
 
 def test_a_timely_reply_that_arrives_late_withdraws_the_alert(catch_up):
@@ -168,10 +208,11 @@ def test_stored_tables_refuse_other_parameters(spark, tmp_path):
 def test_rows_stop_waiting_once_the_other_stream_has_moved_on(catch_up):
     much_later = date(2024, 6, 1)
     job = catch_up("match-orders", chat_messages=[message(1, CUSTOMER)], delivery_orders=[order(2)])
-    assert job.read().collect() == []
+    assert job.read().collect() == [(1, NOON, RUN, None, None)]
     late_opening, late_order = message(2, CUSTOMER, run_date=much_later), order(1, run_date=much_later)
     job = catch_up("match-orders", chat_messages=[late_opening], delivery_orders=[late_order])
-    assert job.read().collect() == [(1, NOON, RUN, None, None)]
+    assert job.given_up.read().collect() == [(1, NOON, RUN, None, None)]
+    assert sorted(job.read().collect()) == [(1, NOON, RUN, None, None), (2, NOON, much_later, None, None)]
     waiting_since = job.waiting.read().selectExpr("coalesce(message_run_date, order_run_date)")
     assert waiting_since.collect() == [(much_later,)] * 2
 
@@ -189,5 +230,14 @@ def test_each_arriving_file_is_handled_once(spark, tmp_path):
     arrive({"again.json": sound})
     job = arrive({"empty.json": ""})
     assert job.summary().collect() == [(RUN, 4, 2, 2, 2, 1)]
-    malformed = job.files.read().where("outcome = 'malformed'").select("file_name", "unread_text")
+    malformed = job.files().where("outcome = 'malformed'").select("file_name", "unread_text")
     assert rows_of(malformed) == [("cut.json", sound[:-1]), ("empty.json", "")]
+
+
+def test_an_arriving_file_may_be_longer_than_a_piece(spark, tmp_path):
+    sound = json_file([message(order_id, CUSTOMER) for order_id in range(20)])
+    files = {"long [1].json": sound, "cut.json": sound[:-1], "short.json": json_file([message(1, None)])}
+    write_files(tmp_path / "input" / str(RUN) / "messages", files)
+    job = FolderIngest(spark, str(tmp_path / "state"), str(tmp_path / "input"), piece_bytes=1000)
+    job.watch()
+    assert job.summary().collect() == [(RUN, 3, 1, 20, 1, 20)]
