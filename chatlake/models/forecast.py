@@ -7,7 +7,7 @@ the city's weekday profile shrunk towards the common one.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.analytics.load import daily_starts
@@ -17,41 +17,41 @@ from chatlake.storage.workspace import materialize
 
 FORECAST_FROM = date(2024, 6, 3)
 
-HISTORY_WEEKS = 26
-SHARE_HALF_LIFE_WEEKS = 8
-# With this many conversations a city's own weekday profile weighs as much as the common one.
+# All history counts; a week weighs half as much as one that is this many weeks newer.
+HALF_LIFE_WEEKS = 10
+# With this many recent conversations a city's own weekday profile weighs as much as the common one.
 PROFILE_PRIOR = 1000
-MIN_WEEKS_FOR_TREND = 8
+# The slope counts by half if the weeks that it rests on have this variance, as eight in a row do.
+TREND_PRIOR = 5.0
 
 
 def forecast_daily(daily: DataFrame, cities: DataFrame, start: date, days: int = 28) -> DataFrame:
-    """``forecast_conversations`` for each listed city and each of ``days`` dates, from the days before."""
+    """``forecast_conversations`` for each listed city and each of ``days`` dates, from all days before."""
     history = (
         _with_calendar(daily.join(cities, "city_code", "left_semi"), "start_date", start)
-        .where(F.col("week").between(-HISTORY_WEEKS, -1))
-        .withColumn("recent", F.col("conversations") * F.pow(F.lit(2), F.col("week") / SHARE_HALF_LIFE_WEEKS))
+        .where(F.col("week") < 0)
+        .withColumn("recent", F.col("conversations") * F.pow(F.lit(2), F.col("week") / HALF_LIFE_WEEKS))
     )
     dates = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1))))
     wanted = cities.select("city_code", dates.alias("forecast_date"))
-    overall = _overall_figures(history)
-    if overall.total is None:
+    by_weekday = dict(history.groupBy("weekday").agg(F.sum("recent")).collect())
+    overall = sum(by_weekday.values())
+    if not overall:
         return wanted.withColumn("forecast_conversations", F.lit(0.0))
 
-    level, slope = _trend_line(overall.total, overall.moment, overall.weeks)
+    level, slope = _trend_line(history)
     weekly_total = F.greatest(level + slope * F.col("week"), F.lit(0.0))
-    city_share = F.col("recent") / overall.recent
-    common_profile = F.get(F.lit([count / overall.total for count in overall.by_weekday]), F.col("weekday"))
+    common_profile = F.get(F.lit([by_weekday.get(day, 0) / overall for day in range(7)]), F.col("weekday"))
     profile = (F.col("on_weekday") + PROFILE_PRIOR * common_profile) / (F.col("total") + PROFILE_PRIOR)
 
-    conversations = F.sum("conversations")
-    city_totals = history.groupBy("city_code").agg(conversations.alias("total"), F.sum("recent").alias("recent"))
-    city_weekdays = history.groupBy("city_code", "weekday").agg(conversations.alias("on_weekday"))
+    city_totals = history.groupBy("city_code").agg(F.sum("recent").alias("total"))
+    city_weekdays = history.groupBy("city_code", "weekday").agg(F.sum("recent").alias("on_weekday"))
     return (
         _with_calendar(wanted, "forecast_date", start)
         .join(city_totals, "city_code", "left")
         .join(city_weekdays, ["city_code", "weekday"], "left")
         .fillna(0)
-        .select(*wanted.columns, (weekly_total * city_share * profile).alias("forecast_conversations"))
+        .select(*wanted.columns, (weekly_total * F.col("total") / overall * profile).alias("forecast_conversations"))
     )
 
 
@@ -60,25 +60,17 @@ def _with_calendar(rows: DataFrame, day: str, start: date) -> DataFrame:
     return rows.withColumns({"week": F.floor(F.datediff(day, F.lit(start)) / 7), "weekday": F.weekday(day)})
 
 
-def _overall_figures(history: DataFrame) -> Row:
-    """The sums over all cities from which the trend line and the common weekday profile follow."""
-    count = F.col("conversations")
-    by_weekday = [F.sum(F.when(F.col("weekday") == day, count).otherwise(0)) for day in range(7)]
-    return history.agg(
-        F.sum(count).alias("total"),
-        F.sum(count * F.col("week")).alias("moment"),
-        (-F.min("week")).alias("weeks"),
-        F.sum("recent").alias("recent"),
-        F.array(*by_weekday).alias("by_weekday"),
-    ).first()
-
-
-def _trend_line(total: int, moment: int, weeks: int) -> tuple[float, float]:
-    """Level at week 0 and slope of the least-squares line through the totals of weeks ``-weeks`` to -1."""
-    middle = -(weeks + 1) / 2
-    spread = weeks * (weeks**2 - 1) / 12
-    slope = (moment - middle * total) / spread if weeks >= MIN_WEEKS_FOR_TREND else 0.0
-    return total / weeks - slope * middle, slope
+def _trend_line(history: DataFrame) -> tuple[float, float]:
+    """Level at week 0 and shrunk slope of the weighted least-squares line through the weekly totals.
+
+    A week also weighs by its conversations, so a few stray ones from before the records began hardly count.
+    """
+    weeks = history.groupBy("week").agg(F.sum("conversations").alias("total"), F.sum("recent").alias("weight"))
+    x, y = F.col("week"), F.col("total")
+    means = [F.sum(value * F.col("weight")) / F.sum("weight") for value in (x, y, x * x, x * y)]
+    week, total, square, product = weeks.agg(*means).first()
+    slope = (product - week * total) / (square - week**2 + TREND_PRIOR)
+    return total - slope * week, slope
 
 
 def forecast_city_conversations(spark: SparkSession, data_dir: str, start: date = FORECAST_FROM) -> DataFrame:

@@ -1,9 +1,9 @@
 """Predict, at the moment a chat opens, whether and how soon it will get a reply.
 
-Both models have two parts. A regularised regression learns the context: opening side, stage, city and
-hour. It is fitted on one weighted row per context, so its cost does not grow with the data. Each courier
-then gets a correction from their own residuals, shrunk towards none. These stay a table and are joined,
-so there may be any number of couriers.
+Both models have two parts. A regularised regression learns the context, which has few values: opening side,
+stage and hour. It is fitted on one weighted row per context, so its cost does not grow with the data. Each
+city, part of a city's day and courier then gets a correction from its own residuals, shrunk towards none.
+These stay tables and are joined, so there may be any number of cities and couriers.
 """
 
 import math
@@ -23,19 +23,31 @@ from chatlake.functions.times import hour_of_day, midnight
 from chatlake.operators.enhance import read_valid_messages
 from chatlake.operators.features import DELAY, STARTED, first_replies
 from chatlake.operators.orders import with_city
-from chatlake.scaling.skew import salted_join
+from chatlake.scaling.skew import broadcast_if_few
 from chatlake.sources.tables import read_orders
 from chatlake.storage.workspace import materialize
 
 TRAINED_UNTIL = date(2024, 4, 1)
 
-_CONTEXT = ["side", "stage", "city_code", "hour"]
-_COURIER = ["courier_id", "side"]
-_MAX_TERMS = 2048
+_CONTEXT = ["side", "stage", "hour"]
 
 # How much evidence moves an effect halfway from none to what the data alone would say.
 _CONTEXT_PRIOR = 10.0
-_COURIER_PRIOR = 3.0
+
+
+class _Correction(NamedTuple):
+    """The expressions whose values get a correction each, and the evidence that moves one halfway."""
+
+    parts: tuple[str, ...]
+    prior: float
+
+
+# In the order in which they are learned. A city's own part of the day stands in for local time.
+_CORRECTIONS = {
+    "cities": _Correction(("city_code",), 10.0),
+    "dayparts": _Correction(("city_code", "hour div 3"), 10.0),
+    "couriers": _Correction(("courier_id", "side"), 3.0),
+}
 
 
 class _Family(NamedTuple):
@@ -63,26 +75,31 @@ _AMOUNT = _Family(
 
 @dataclass(frozen=True)
 class OpeningModel:
-    """The effect of a chat's context, and the couriers' corrections to it."""
+    """The effect of a chat's context, and the tables of corrections to it."""
 
     context: PipelineModel
-    corrections: DataFrame
+    corrections: dict[str, DataFrame]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "OpeningModel":
         """A model that was saved earlier."""
-        return cls(PipelineModel.load(f"{folder}/context"), spark.read.parquet(f"{folder}/corrections"))
+        corrections = {name: spark.read.parquet(f"{folder}/{name}") for name in _CORRECTIONS}
+        return cls(PipelineModel.load(f"{folder}/context"), corrections)
 
     def save(self, folder: str) -> None:
         """Store the model in a new folder, so that other jobs can score without training."""
         self.context.save(f"{folder}/context")
-        self.corrections.write.parquet(f"{folder}/corrections")
+        for name, table in self.corrections.items():
+            table.write.parquet(f"{folder}/{name}")
 
     def score(self, openings: DataFrame) -> DataFrame:
         """Add the whole ``effect``. Cities, stages and couriers that were never seen simply add nothing."""
-        corrected = salted_join(openings, self.corrections, _COURIER, "left")
-        effect = F.col("effect") + F.coalesce("correction", F.lit(0.0))
-        return self.context.transform(_with_terms(corrected)).select(*openings.columns, effect.alias("effect"))
+        scored = self.context.transform(_with_terms(openings)).select(*openings.columns, "effect")
+        for name, table in self.corrections.items():
+            joined = scored.withColumn("term", _term(name)).join(table, "term", "left")
+            effect = F.col("effect") + F.coalesce("correction", F.lit(0.0))
+            scored = joined.select(*openings.columns, effect.alias("effect"))
+        return scored
 
 
 def opening_features(messages: DataFrame, orders: DataFrame) -> DataFrame:
@@ -147,20 +164,26 @@ def _read_openings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_terms(rows: DataFrame) -> DataFrame:
-    """Add the regression's ``terms`` as words. A city's own part of the day stands in for local time."""
-    daypart = F.floor(F.col("hour") / 3)
-    terms = [["side"], ["stage"], ["side", "stage"], ["city_code"], ["hour"], [daypart, "city_code"]]
+    """Add the regression's ``terms`` as words."""
+    terms = [["side"], ["stage"], ["side", "stage"], ["hour"]]
     words = [F.concat_ws(":", F.lit(number), *parts) for number, parts in enumerate(terms)]
     return rows.withColumn("terms", F.array(*words))
 
 
+def _term(name: str) -> Column:
+    """What a correction is filed under; unknown values share one."""
+    return F.struct(*[F.expr(part).alias(f"part_{number}") for number, part in enumerate(_CORRECTIONS[name].parts)])
+
+
 def _fit(labelled: DataFrame, family: _Family) -> OpeningModel:
-    """Fit the context, then take one damped Newton step towards the labels for each courier and opening side."""
-    context = _fit_context(labelled, family)
+    """Fit the context, then for each kind of correction take one damped Newton step towards the labels."""
+    model = OpeningModel(_fit_context(labelled, family), {})
     expected = family.expected(F.col("effect"))
-    step = F.sum(F.col("label") - expected) / (F.sum(family.evidence(expected)) + _COURIER_PRIOR)
-    corrections = context.transform(_with_terms(labelled)).groupBy(*_COURIER).agg(step.alias("correction"))
-    return OpeningModel(context, corrections)
+    for name, correction in _CORRECTIONS.items():
+        step = F.sum(F.col("label") - expected) / (F.sum(family.evidence(expected)) + correction.prior)
+        table = model.score(labelled).groupBy(_term(name).alias("term")).agg(step.alias("correction"))
+        model = OpeningModel(model.context, model.corrections | {name: broadcast_if_few(materialize(table, name))})
+    return model
 
 
 def _fit_context(labelled: DataFrame, family: _Family) -> PipelineModel:
@@ -175,6 +198,6 @@ def _fit_context(labelled: DataFrame, family: _Family) -> PipelineModel:
     if not overall.varies:
         constant = f"SELECT *, double({family.effect_of(overall.mean)}) AS effect FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=constant)])
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS)
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features")
     regression = family.regression().setWeightCol("weight").setRegParam(_CONTEXT_PRIOR / overall.evidence)
     return Pipeline(stages=[vectorizer, regression]).fit(contexts)

@@ -2,17 +2,19 @@
 
 import math
 import statistics
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chatlake.functions.times import midnight
 from chatlake.models import openings
 from chatlake.models.anomalies import unusual_conversations
-from chatlake.models.forecast import FORECAST_FROM, forecast_city_conversations
+from chatlake.models.forecast import FORECAST_FROM, forecast_city_conversations, forecast_daily
 from chatlake.models.segments import CHAT_STYLES_SQL, STYLE, courier_segments
 from chatlake.operators.enhance import read_valid_messages
+from chatlake.operators.features import DELAY
 from chatlake.plain_sql import CONVERSATIONS
 from chatlake.sources.tables import read_orders
 from tests.made_up import COURIER, CUSTOMER, NOON, awkward_tables, message, order, write_tables
@@ -71,6 +73,29 @@ def test_hardly_any_history_still_gives_a_prediction(spark, tmp_path, predict, p
     assert order_id == 2 and 0 <= prediction < math.inf
 
 
+def test_the_rarest_of_five_hundred_cities_keeps_its_effect(spark):
+    city = F.least(F.floor(F.col("id") / 48), F.lit(499))
+    chats = spark.range(499 * 48 + 24).select(
+        F.col("id").alias("courier_id"),
+        city.cast("string").alias("city_code"),
+        (F.col("id") % 24).cast("int").alias("hour"),
+        F.lit("customer").alias("side"),
+        F.lit(1).alias("stage"),
+        F.when(city == 499, 3000).otherwise(30).alias(DELAY),
+    )
+    unseen_couriers = chats.where("hour = 0").withColumn("courier_id", F.lit(-1).cast("bigint"))
+    effects = dict(openings.fit_delay(chats).score(unseen_couriers).select("city_code", "effect").collect())
+    assert effects["499"] > effects["0"] + 3
+
+
+def test_a_week_forty_weeks_back_still_influences_the_forecast(spark):
+    cities = spark.createDataFrame([("AAA",), ("OLD",)], "city_code string")
+    days = [(city, FORECAST_FROM - timedelta(weeks=back), 100) for city, back in [("AAA", 1), ("OLD", 40)]]
+    daily = spark.createDataFrame(days, "city_code string, start_date date, conversations bigint")
+    forecasts = dict(forecast_daily(daily, cities, FORECAST_FROM, days=1).drop("forecast_date").collect())
+    assert 0 < forecasts["OLD"] < forecasts["AAA"] and sum(forecasts.values()) == pytest.approx(100)
+
+
 def test_a_saved_model_scores_like_the_original(spark, small_dir, tmp_path):
     chats = openings.opening_features(read_valid_messages(spark, small_dir), read_orders(spark, small_dir))
     past, later = openings.split_at(spark.createDataFrame(chats.toArrow()), openings.TRAINED_UNTIL)
