@@ -2,34 +2,45 @@
 
 import numpy as np
 
-from chatlake.llm.trees import Tree, unsplit_tree
+from chatlake.llm.trees import Tree, sum_of_trees, unsplit_tree
 
 _BINS = 32
 _RIDGE = 5.0
 _MIN_GAIN = 0.1
+_MIN_INCLUSION = 0.05
 
 
 def boost_trees(features: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float) -> list[Tree]:
     """Trees whose leaves add up to the log-odds of the label; each is a Newton step on the logistic loss."""
-    cuts = [np.unique(np.quantile(column, np.arange(_BINS - 1) / (_BINS - 1), method="lower")) for column in features.T]
-    binned = np.stack([np.searchsorted(edges, column) for edges, column in zip(cuts, features.T)])
-    rows, log_odds, ensemble = np.arange(len(labels)), np.zeros(len(labels)), []
+    shares = np.arange(_BINS - 1) / (_BINS - 1)
+    cuts = [np.unique(np.quantile(column, shares, method="lower")) for column in features.T]
+    binned = np.stack([np.searchsorted(edges, column) for edges, column in zip(cuts, features.T)]).astype(np.uint8)
+    log_odds, ensemble, random = np.zeros(len(labels)), [], np.random.default_rng(0)
     for _ in range(trees):
         chance = 1 / (1 + np.exp(-log_odds))
-        residual, weight = labels - chance, chance * (1 - chance)
-        tree, node = unsplit_tree(depth), np.zeros(len(labels), np.intp)
-        for level in range(depth):
-            feature, last_left_bin = _best_splits(binned, node, 2**level, residual, weight)
-            for place, (chosen, cut) in enumerate(zip(feature, last_left_bin), start=2**level - 1):
-                if cut < len(cuts[chosen]):
-                    tree.feature[place], tree.threshold[place] = chosen, cuts[chosen][cut]
-            node = 2 * node + (binned[feature[node], rows] > last_left_bin[node])
-        tree.leaf_value[:] = rate * np.bincount(node, residual, 2**depth) / (np.bincount(node, weight, 2**depth) + _RIDGE)
-        log_odds += tree.leaf_value[node]
-        ensemble.append(tree)
+        # Rows that are already judged well are seldom drawn, and then stand for the others of their kind.
+        inclusion = np.clip(2 * np.abs(labels - chance), _MIN_INCLUSION, 1)
+        drawn = random.random(len(labels)) < inclusion
+        residual, weight = ((values / inclusion)[drawn] for values in (labels - chance, chance * (1 - chance)))
+        ensemble.append(_grow_tree(binned.compress(drawn, axis=1), cuts, residual, weight, depth, rate))
+        log_odds += sum_of_trees(ensemble[-1:], features)
     return ensemble
 
 
+def _grow_tree(
+    binned: np.ndarray, cuts: list[np.ndarray], residual: np.ndarray, weight: np.ndarray, depth: int, rate: float
+) -> Tree:
+    tree, rows, node = unsplit_tree(depth), np.arange(len(residual)), np.zeros(len(residual), np.intp)
+    for level in range(depth):
+        feature, last_left_bin = _best_splits(binned, node, 2**level, residual, weight)
+        for place, (chosen, cut) in enumerate(zip(feature, last_left_bin), start=2**level - 1):
+            if cut < len(cuts[chosen]):
+                tree.feature[place], tree.threshold[place] = chosen, cuts[chosen][cut]
+        node = 2 * node + (binned[feature[node], rows] > last_left_bin[node])
+    tree.leaf_value[:] = rate * np.bincount(node, residual, 2**depth) / (np.bincount(node, weight, 2**depth) + _RIDGE)
+    return tree
+
+
 def _best_splits(
     binned: np.ndarray, node: np.ndarray, nodes: int, residual: np.ndarray, weight: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -37,7 +37,9 @@ class _Windows(NamedTuple):
     item_ids: list[str | None]
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 8 << 20) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 8 << 20
+) -> DataFrame:
     """Mark every word that lies in an occurrence of ``window`` consecutive words of a benchmark item.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lowered. A shorter item is one window,
@@ -139,7 +141,7 @@ def _search_shard(
     for row, number in set(zip(rows.tolist(), phrase.tolist())):
         items[row] |= items_of_phrase[number]
 
-    known = [(at + span["first_word"], span["n_words"]) for at, spans in zip(first_symbol, known_spans) for span in spans]
+    known = [(at + hit["first_word"], hit["n_words"]) for at, hits in zip(first_symbol, known_spans) for hit in hits]
     hits = np.concatenate([np.stack([starts, windows.length[phrases][phrase]], 1), np.array(known, int).reshape(-1, 2)])
     starts, ends = merge_spans(hits[:, 0], hits.sum(axis=1))
     spans = [[] for _ in texts]

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from chatlake.llm.arrays import slices_of_size
+from chatlake.scaling.skew import broadcast_if_few
 from chatlake.session import session_settings, shuffle_partitions
 from chatlake.storage.workspace import materialize
 
@@ -79,6 +80,18 @@ def hash_part(parts: int | Column, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(parts))
 
 
+def thin_out(rows: DataFrame, stratum: Column, rows_per_stratum: int, *identity: str) -> DataFrame:
+    """Keep the rows of about that many distinct ``identity`` values per stratum, by hash and without a shuffle.
+
+    Adds ``draw``, a row's expected place in a random order of its stratum.
+    """
+    stratified, ticket = rows.withColumn("stratum", stratum), hash_part(2**53, *identity)
+    sizes = store_step(stratified.groupBy("stratum").agg(F.approx_count_distinct(ticket).alias("tickets")), "strata")
+    draw = ticket / 2**53 * F.col("tickets")
+    drawn = stratified.join(broadcast_if_few(sizes), "stratum").select(*rows.columns, draw.alias("draw"))
+    return drawn.where(F.col("draw") < rows_per_stratum)
+
+
 def spread_groups(rows: DataFrame, *columns: str) -> GroupedData:
     """Group over all shuffle partitions, for work that is heavy although its rows are small."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *columns).groupBy(*columns)

@@ -16,13 +16,13 @@ from chatlake.llm.arrays import slices_of_size
 from chatlake.llm.boosting import boost_trees
 from chatlake.llm.corpus import read_pages
 from chatlake.llm.dom import Node, describe_nodes, parse_page
-from chatlake.llm.frames import annotate, utf8
+from chatlake.llm.frames import annotate, thin_out, utf8
 from chatlake.llm.layouts import composed_pages
 from chatlake.llm.trees import Tree, sum_of_trees
 
-COMPOSED_PAGES = 500
+COMPOSED_PAGES = 1000
 
-_TREES, _DEPTH, _LEARNING_RATE = 40, 6, 0.4
+_TREES, _DEPTH, _LEARNING_RATE = 60, 6, 0.4
 _BYTES_AT_ONCE = 256 << 10
 
 
@@ -35,10 +35,10 @@ def default_extractor() -> list[Tree]:
 def fit_extractor(labelled: DataFrame, max_pages: int = 500) -> list[Tree]:
     """Train on the composed layouts and on at most ``max_pages`` rows of ``html`` with its known main ``text``.
 
-    The pages are chosen by hash. Rows with a null in either column are ignored.
+    The pages are chosen by hash, with and without main text alike. Rows with a null in either column are ignored.
     """
-    drawn = labelled.select("html", "text").dropna().orderBy(F.xxhash64("html", "text")).limit(max_pages)
-    return _train([*composed_pages(COMPOSED_PAGES), *drawn.collect()])
+    drawn = thin_out(labelled.select("html", "text").dropna(), F.col("text") == "", max_pages, "html", "text")
+    return _train([*composed_pages(COMPOSED_PAGES), *drawn.orderBy("draw").limit(max_pages).drop("draw").collect()])
 
 
 def extract_main_text(pages: DataFrame, extractor: list[Tree] | None = None) -> DataFrame:

@@ -14,6 +14,8 @@ _CONTENT, _MENU, _HEADER, _FOOTER, _SIDEBAR, _NOTICE, _ADVERT, _FORM, _COMMENTS,
     words.split() for words in HINT_WORDS
 )
 _LONGEST_TEXT = 3000
+# How likely a site is to mark a part by a semantic tag, and otherwise by a telling class.
+_STYLES = [(1, 1), (0.7, 1), (0.7, 0.8), (0, 1), (0, 0.8), (0.5, 0), (0, 0)]
 
 
 def composed_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
@@ -25,33 +27,51 @@ def composed_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
 class _Composer:
     def __init__(self, dice: random.Random):
         self._dice = dice
-        self._semantic, self._named = dice.choice([(1, 1), (0.7, 1), (0.7, 0.8), (0, 1), (0, 0.8), (0.5, 0), (0, 0)])
+        self._semantic, self._named = dice.choice(_STYLES)
 
     def page(self) -> str:
         around = [self._advert, self._related, self._notice, self._form]
         column = self._some(around, 0.08) + self._article() + self._some([*around, self._comments], 0.3)
-        columns = [self._box(_CONTENT, column, "main") if self._chance(0.4) else column, self._some([self._sidebar], 0.6)]
-        self._dice.shuffle(columns)
+        column = self._box(_CONTENT, column, "main") if self._chance(0.4) else column
+        columns = self._dice.sample([column, self._some([self._sidebar], 0.6)], 2)
         if self._chance(0.08):
             columns = ["<table><tr>", *[f"<td>{cell}</td>" for cell in columns], "</tr></table>"]
+        elif self._chance(0.06):
+            columns = ['<div class="content-sidebar-wrap">', *columns, "</div>"]
         top = self._some([self._header, self._menu], 0.7) + self._some([self._notice, self._advert], 0.35)
         bottom = self._some([self._comments, self._advert, self._notice], 0.15) + self._some([self._footer], 0.9)
         body = self._nested(top + self._nested("".join(columns)) + bottom)
         return f"<body><form>{body}</form></body>" if self._chance(0.04) else f"<body>{body}</body>"
 
     def _article(self) -> str:
+        is_marked = self._named == 1
+        if is_marked and self._chance(0.03):
+            return ""
         is_tiny = self._semantic + self._named >= 1 and self._chance(0.2)
-        blocks = [f"<p>{self._filler('m', 1, 80)}</p>"] if is_tiny else [self._paragraph(), *self._many(self._block, 1, 12)]
-        if not is_tiny and self._chance(0.15):
-            blocks = self._many(self._dice.choice([self._section, self._bare_paragraph]), 2, 5)
-        insertions = [self._related, self._form, *([self._advert, self._notice, self._hidden] if self._named == 1 else [])]
+        blocks = [f"<p>{self._filler('m', 1, 80)}</p>"] if is_tiny else self._body()
+        insertions = [self._related, self._form, *([self._advert, self._notice, self._hidden] if is_marked else [])]
         for insertion in [*insertions, *([self._sidebar] if self._semantic == 1 else [])]:
             blocks.insert(self._dice.randint(0, len(blocks)), self._some([insertion], 0.12))
         body = self._box(_CONTENT, "".join(blocks)) if self._chance(0.3) else "".join(blocks)
         title = f"<h1>{self._filler('m', 1 if is_tiny else 10, 90)}</h1>" if self._chance(0.85) else ""
-        ending = self._some([self._footer, self._comments], 0.15) if self._named == 1 else ""
+        if is_marked and not is_tiny and self._chance(0.08):
+            return title + body
+        if is_marked and title and self._chance(0.2):
+            title = self._box(_HEADER, title + self._some([self._byline], 0.6), "header")
+        ending = self._some([self._footer, self._comments], 0.15) if is_marked else ""
         return self._box(_CONTENT, title + body + ending, "article")
 
+    def _body(self) -> list[str]:
+        if self._chance(0.2):
+            return self._many(self._dice.choice([self._section, self._part, self._bare_paragraph]), 1, 5)
+        return [self._paragraph(), *self._many(self._block, 0, 12)]
+
+    def _part(self) -> str:
+        return self._box(_CONTENT, "".join(self._many(self._paragraph, 2, 5)))
+
+    def _byline(self) -> str:
+        return self._dice.choice(['<p class="byline">{}</p>', "<div>{}</div>"]).format(self._filler("x", 10, 50))
+
     def _block(self) -> str:
         if self._chance(0.75):
             return self._paragraph()
@@ -77,7 +97,7 @@ class _Composer:
         return f"<p>{text}<{inline}>{self._filler('m', 4, 40)}</{inline}></p>" if inline else f"<p>{text}</p>"
 
     def _bare_paragraph(self) -> str:
-        return self._dice.choice(["<div>{}</div>", "<div>{}</div>", "{}<hr>"]).format(self._filler("m", 60, _LONGEST_TEXT))
+        return self._dice.choice(["<div>{}</div>", "{}<hr>"]).format(self._filler("m", 60, _LONGEST_TEXT))
 
     def _menu(self) -> str:
         return self._box(_MENU, self._links(15), "nav")
@@ -127,7 +147,8 @@ class _Composer:
         return self._box(_COMMENTS, self._some([self._heading], 0.7) + "".join(self._many(comment, 1, 6)))
 
     def _links(self, longest: int) -> str:
-        outer, inner = self._dice.choice([("<ul>{}</ul>", "<li><a>{}</a></li>"), ("{}", "<a>{}</a> x "), ("{}", "<p><a>{}</a>")])
+        shapes = [("<ul>{}</ul>", "<li><a>{}</a></li>"), ("{}", "<a>{}</a> x "), ("{}", "<p><a>{}</a>")]
+        outer, inner = self._dice.choice(shapes)
         return outer.format("".join(self._many(lambda: inner.format(self._filler("x", longest // 4, longest)), 1, 6)))
 
     def _heading(self) -> str:

@@ -28,7 +28,7 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> D
 
     Earlier means in a document with a smaller id, or further up in the same one. Lines end at ``\\n`` and are
     compared by a 64-bit hash, without the white space around them. Blank lines do not count; they go only between two
-    deleted lines. Replaces ``text`` and adds ``n_lines``, ``n_removed`` and ``removed_lines``, as ranges of line numbers.
+    deleted lines. Replaces ``text`` and adds ``n_lines``, ``n_removed`` and the ranges of ``removed_lines``.
 
     A null text stays null and has no lines, like an empty one. Rows with the same id and text get the same result,
     and different texts of one id are ordered by their hash. A row without an id neither loses nor removes lines.
@@ -96,4 +96,5 @@ def _delete_runs(text: bytes, starts: list[int] | None, is_null: bool, min_run:
     first, stop = merge_spans(np.array(starts), np.array(starts) + min_run)
     runs = list(zip(counted[first].tolist(), (counted[stop - 1] + 1).tolist()))
     deleted = {number for run in runs for number in range(*run)}
-    return b"\n".join(line for number, line in enumerate(lines) if number not in deleted), len(lines), len(deleted), runs
+    kept = [line for number, line in enumerate(lines) if number not in deleted]
+    return b"\n".join(kept), len(lines), len(deleted), runs

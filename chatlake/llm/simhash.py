@@ -108,7 +108,7 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple
 
 def _key_masks(blocks: int, key_blocks: int) -> list[int]:
     block_masks = [sum(1 << bit for bit in range(block, BITS, blocks)) for block in range(blocks)]
-    return np.array([sum(chosen) for chosen in combinations(block_masks, key_blocks)], np.uint64).view(np.int64).tolist()
+    return np.array(list(map(sum, combinations(block_masks, key_blocks))), np.uint64).view(np.int64).tolist()
 
 
 def _in_buckets(fingerprints: DataFrame, masks: Column) -> DataFrame:

@@ -39,8 +39,9 @@ def parse_record(raw: bytes) -> Record | None:
 
 def build_record(headers: Iterable[tuple[str, str | None]], block: bytes) -> bytes:
     """The bytes of a record. Its length is added, null headers are left out, and line breaks in values are escaped."""
-    lines = [f"{name}: {value}".replace("\r", "%0D").replace("\n", "%0A") for name, value in headers if value is not None]
-    return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode() + _BLANK_LINE + block + _BLANK_LINE
+    fields = [f"{name}: {value}" for name, value in [*headers, ("Content-Length", len(block))] if value is not None]
+    head = "\r\n".join(line.replace("\r", "%0D").replace("\n", "%0A") for line in ["WARC/1.1", *fields])
+    return head.encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
 def parse_headers(head: str) -> Headers:

@@ -45,8 +45,9 @@ def derive_records(records: DataFrame) -> DataFrame:
     """Replace each response ``record`` by a ``metadata`` record and, if it holds HTML or text, a ``conversion``.
 
     Both name the response in ``WARC-Refers-To``, keep its address and date; the metadata also names the conversion.
-    The metadata is JSON with all of the response's WARC and HTTP headers, its digests and its title, meta tags and links; the conversion
-    is all visible text, a line per block. Rows get the ``DERIVED_COLUMNS`` and keep all others, without a shuffle.
+    The metadata is JSON with all of the response's WARC and HTTP headers, its digests and its title, meta tags and
+    links; the conversion is all visible text, a line per block. Rows get the ``DERIVED_COLUMNS`` and keep all
+    others, without a shuffle.
 
     ``source_intact`` is false if a digest that the response declares is wrong. Other kinds of record give no row.
     A null or unreadable one gives a row of type ``malformed`` without a record. Identifiers are derived from the

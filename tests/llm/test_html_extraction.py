@@ -28,6 +28,9 @@ LAYOUTS = {
     "unmarked": f"""<div class="a1"><ul>{LINKS}</ul></div><div class="b2"><div class="c3">{STORY}</div>
         <div class="d4"><h3>More</h3><ul>{LINKS}</ul></div><div class="e5"><div><b>Ann</b><p>{NOISE}</p></div>
         <div><b>Bo</b><p>{NOISE}</p></div></div></div><div class="f6">&copy; 2024 {prose(4, 6)}</div>""",
+    "headed": f"""<div class="content-sidebar-wrap"><article><header><h1>{TITLE}</h1><p class="byline">By Ann</header>
+        <div class="text"><p>{FIRST}</div><div class="promo">{NOISE}</div><div class="text"><p>{SECOND}</div>
+        <footer>{NOISE}</footer></article><div id="sidebar">{NOISE}</div></div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td><a href=/>Home</a> | <a href=/a>About</a></table>",
     "interrupted": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p><div class="ad-slot">{NOISE}</div>
         <script>write("<p>{NOISE}</p>")</script><!-- <p>{NOISE} --><aside>{NOISE}</aside><p hidden>{NOISE}</p>
@@ -45,8 +48,8 @@ def test_only_the_story_is_left(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<ARTICLE><H1> A &amp;\n B </H1><p title='>'>un<b>bro</b>ken<br>1 < 2&nbsp;&lt;p&gt; &#x1F600;<p>end</ARTICLE>"
-    assert extract(page) == "A & B unbroken 1 < 2 <p> 😀 end"
+    story = "<H1> A &amp;\n B </H1><p title='>'>un<b>bro</b>ken<br>1 < 2&nbsp;&lt;p&gt; &#x1F600;<p>end"
+    assert extract(f"<ARTICLE>{story}</ARTICLE>") == "A & B unbroken 1 < 2 <p> 😀 end"
 
 
 def test_stored_and_odd_pages(spark, medium_dir, tmp_path):
@@ -93,7 +96,8 @@ def test_decoding_finds_the_best_consistent_labelling():
         labellings.append(kept)
     for _ in range(300):
         odds = {node: dice.gauss(0, 1) for node in nodes}
-        assert set(decode_tree(nodes, list(odds.values()))) == max(labellings, key=lambda kept: sum(map(odds.get, kept)))
+        best = max(labellings, key=lambda kept: sum(map(odds.get, kept)))
+        assert set(decode_tree(nodes, list(odds.values()))) == best
 
 
 def test_boosting_learns_an_interaction():

@@ -49,7 +49,8 @@ def test_ordinary_and_odd_documents(spark, medium_dir, tmp_path):
 
 @pytest.mark.parametrize("vocabulary", [VOCABULARY, "byte_bpe_50k.json"])
 def test_assembled_sequences_give_every_document_back(spark, vocabulary):
-    tokenizer, docs = load_tokenizer(vocabulary), [(0, TRICKY_TEXT), *[(size, prose(size, size)) for size in range(1, 15)]]
+    tokenizer = load_tokenizer(vocabulary)
+    docs = [(0, TRICKY_TEXT), *[(size, prose(size, size)) for size in range(1, 15)]]
     packed = pack_pieces(tokenize_into_pieces(frame(spark, docs), tokenizer, 7, 128), 128, pool_size=5)
     found = {}
     for row in assemble_sequences(packed).collect():

@@ -35,7 +35,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
         survivors.append(sorted({row.doc_id for row in docs.collect()}))
     assert survivors == [[1, 4, 5, 6, 7, 8], [1, 4, 6, 7, 8], [1, 4, 6, 8], [1, 4, 6], [1, 4, 6]]
     kept = {1: TEXTS[1], 4: prose(4, 60), 6: TEXTS[6]}
-    assert sorted(last_documents.collect()) == [(key, text, "xx", len(text), *["mine"] * 5) for key, text in kept.items()]
+    expected = [(doc_id, text, "xx", len(text), *["mine"] * 5) for doc_id, text in kept.items()]
+    assert sorted(last_documents.collect()) == expected
 
 
 def test_odd_documents(spark, tmp_path):

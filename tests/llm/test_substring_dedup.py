@@ -1,8 +1,8 @@
 """Suffix sorting and substring removal against brute force."""
 
-import hashlib
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
@@ -35,7 +35,7 @@ def by_brute_force(docs, window=50):
 
 def expected_report(docs):
     return Counter(
-        (doc_id, len(removed), sum(removed), sum(gone for gone, _ in groupby(removed)), hashlib.sha256(kept).hexdigest())
+        (doc_id, len(removed), sum(removed), sum(gone for gone, _ in groupby(removed)), sha256(kept).hexdigest())
         for doc_id, removed, kept in by_brute_force(docs)
     )
 

@@ -34,7 +34,8 @@ def records(spark, values):
 
 def test_a_record_is_laid_out_as_the_standard_says():
     raw = build_record([("WARC-Type", "resource"), ("WARC-Target-URI", "a\r\nb: c"), ("WARC-Date", None)], b"abc")
-    assert raw == b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: a%0D%0Ab: c\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    head = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: a%0D%0Ab: c\r\nContent-Length: 3"
+    assert raw == head + b"\r\n\r\nabc\r\n\r\n"
     assert digest(b"") == "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
 
@@ -65,8 +66,9 @@ def test_derivatives_are_linked_and_keep_the_sources_headers_and_digests(spark):
 def test_payloads_are_unpacked_and_decoded(spark):
     packed, plain = gzip.compress(b"<p>zipped"), "Content-Type: text/plain"
     chunked = b"5\r\n" + packed[:5] + b"\r\n%x;x=y\r\n" % (len(packed) - 5) + packed[5:] + b"\r\n0\r\n\r\n"
+    encoded = "content-type: text/html\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked"
     sources = {
-        response(1, chunked, "content-type: text/html\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked"): "zipped",
+        response(1, chunked, encoded): "zipped",
         response(2, b"<b>caf\xe9", f"{plain}; charset=ISO-8859-1"): "<b>café",
         response(3, b'<meta charset="cp1252">\x80'): "€",
         response(4, b"\xff", f"{plain}; charset=unheard-of"): "�",
@@ -82,7 +84,8 @@ def test_payloads_are_unpacked_and_decoded(spark):
 
 def test_odd_records(spark):
     in_hex = response("hex", PAGE, **{"WARC-Payload-Digest": f"SHA-256:{hashlib.sha256(PAGE).hexdigest()}"})
-    tampered, request = response("bad", PAGE).replace(b"three", b"THREE"), response("r", b"", **{"WARC-Type": "request"})
+    tampered = response("bad", PAGE).replace(b"three", b"THREE")
+    request = response("r", b"", **{"WARC-Type": "request"})
     derived = derive_records(records(spark, [None, b"", in_hex[:-9], request, in_hex, in_hex, tampered])).collect()
     assert Counter((row.warc_type, row.source_intact) for row in derived) == {
         ("malformed", False): 3,
