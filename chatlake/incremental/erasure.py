@@ -15,7 +15,7 @@ from chatlake.functions.times import midnight
 from chatlake.operators.enhance import YEAR_MONTH, read_period, read_valid_messages
 from chatlake.operators.features import STARTED, aggregates
 from chatlake.plain_sql import VALID
-from chatlake.scaling.skew import broadcast_if_few
+from chatlake.scaling.skew import HotKeys, broadcast_if_few
 from chatlake.session import run_together
 from chatlake.storage.datasets import write_parquet
 from chatlake.storage.journal import Journal
@@ -67,7 +67,8 @@ class ErasableTables:
         inactive = customers.where(F.col("last_seen") < midnight(inactive_since)).select("account")
         inactive = broadcast_if_few(scratch.keep(inactive, "inactive"))
         for column in _ACCOUNT_COLUMNS:
-            marked = marked.join(inactive, F.col(column) == F.col("account"), "left")
+            named = inactive.withColumn(column, F.col("account"))
+            marked = HotKeys.of(self.messages(), column).join(marked, named, [column], "left")
             marked = marked.withColumn("is_erased", F.col("is_erased") | F.col("account").isNotNull()).drop("account")
 
         touched = scratch.keep(marked.where("is_erased").groupBy("order_id", *YEAR_MONTH).count(), "touched")

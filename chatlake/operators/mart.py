@@ -119,8 +119,9 @@ def write_mart(mart: DataFrame, path: str) -> DataFrame:
     """
     code = F.col("city_code")
     is_unfit = (F.octet_length(code) > _MAX_FOLDER_CODE_BYTES) | (code == _NULL_FOLDER)
-    filed = {"city_code": F.when(is_unfit, F.sha2(code, 256)).otherwise(code), "exact_city_code": F.when(is_unfit, code)}
-    write_parquet(mart.withColumns(filed), path, ["city_code"])
+    exact = F.when(is_unfit, code)
+    filed = mart.withColumns({"city_code": F.coalesce(F.sha2(exact, 256), code), "exact_city_code": exact})
+    write_parquet(filed, path, ["city_code"])
     return read_mart(mart.sparkSession, path, mart.schema)
 
 

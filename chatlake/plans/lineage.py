@@ -38,7 +38,7 @@ def trace_run(run: Run) -> DataFrame:
     contributions = materialize(contributions, "contributions")
     openings = contributions.groupBy("order_id").agg(F.min("flagged_at").alias("opened_at"))
     decided = run.read("mart").select("order_id", "last_message_time", "city_code").join(openings, "order_id")
-    files = run.read("landed").select("file_id", "file_name", "dataset", delivered_name(F.col("file_path")).alias("name"))
+    files = run.read("landed").withColumn("name", delivered_name(F.col("file_path")))
     decisions = {
         "gave_opener": F.col("flagged_at") == F.col("opened_at"),
         "gave_last_message": F.col("latest") == F.col("last_message_time"),

@@ -25,8 +25,14 @@ DATASETS = ("messages", "orders")
 _ENTRY = "file_path string, size_bytes bigint, modified_micros bigint, unvisited boolean"
 _ENTRIES_AT_ONCE = 10_000
 _MAX_NAME_LENGTH = 240
-# The endings from which Spark concludes that a file is compressed.
-_COMPRESSED = "bz2|deflate|gz|gzip|lz4|snappy|zst|zstd"
+# What URL encoding leaves in a name but Spark would take for a pattern, a hidden file or a compressed one.
+_ESCAPES = {
+    r"\+": "%20",
+    r"\*": "%2A",
+    r"\A_": "%5F",
+    r"(?i)\A[.]|[.](?=(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z)": "%2E",
+    r"\A\z": "%00",
+}
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -80,8 +86,7 @@ def stored_name(file_name: Column, is_lines: Column) -> Column:
     shortened = F.concat(F.url_encode(F.left(file_name, F.lit(12))), F.lit("-"), F.sha2(file_name, 256))
     is_too_long = F.length(F.regexp_replace(name, r"[+*]", "...")) > _MAX_NAME_LENGTH
     name = F.when(is_too_long, F.concat(shortened, F.when(is_lines, ".jsonl").otherwise(""))).otherwise(name)
-    escapes = {r"\+": "%20", r"\*": "%2A", r"\A_": "%5F", rf"(?i)\A[.]|[.](?=(?:{_COMPRESSED})\z)": "%2E", r"\A\z": "%00"}
-    for pattern, escape in escapes.items():
+    for pattern, escape in _ESCAPES.items():
         name = F.regexp_replace(name, pattern, escape)
     return F.when(is_lines, name).otherwise(F.regexp_replace(name, r"[.](?=jsonl\z)", "%2E"))
 

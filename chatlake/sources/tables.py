@@ -43,7 +43,7 @@ def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watch_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """A table that is a folder, as a stream of the files that it receives, oldest first and ``batch_bytes`` at a time."""
+    """A table that is a folder, as a stream of the files it receives, oldest first and ``batch_bytes`` at a time."""
     reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(f"{data_dir}/{table}.parquet")
 

@@ -72,10 +72,12 @@ class CityHourlyCounts(MergingJob):
         changed = cities.where(~F.col("city_code").eqNullSafe(F.col("old_city")))
 
         moved_in = stored.join(changed, "order_id")
-        moved_out = moved_in.withColumns({"city_code": F.col("old_city")} | {name: -F.col(name) for name in self._COUNTS})
+        taken_back = {name: -F.col(name) for name in self._COUNTS}
+        moved_out = moved_in.withColumns({"city_code": F.col("old_city"), **taken_back})
         changes = arrived.join(cities, "order_id", "left").unionByName(moved_in).unionByName(moved_out)
+        changes = changes.withColumn("period", period("hour_start", self.period_seconds))
         # The counts go first, since their changes follow from the other two tables as they were before the batch.
-        add_counts(self.counts, changes.withColumn("period", period("hour_start", self.period_seconds)), self._COUNTS, number)
+        add_counts(self.counts, changes, self._COUNTS, number)
         totals = arrived.unionByName(stored.join(arrived, ["order_id", "hour_start"], "left_semi"))
         totals = totals.groupBy("order_id", "hour_start").agg(*[F.sum(name).alias(name) for name in self._COUNTS])
         upserts = [partial(self.order_hours.upsert, totals, number), partial(self.cities.upsert, changed, number)]

@@ -78,7 +78,7 @@ class FolderIngest(MergingJob):
         return self.messages.read()
 
     def files(self) -> DataFrame:
-        """Every file with its outcome. Spark gives no row for a file of no bytes, so those are listed when asked for."""
+        """Every file with its outcome. Spark gives no row for a file of no bytes, so those are listed here."""
         path = F.col("path")
         listed = list_folder(self.spark, self.input_dir, levels=2).withColumnRenamed("file_path", "path")
         empty = listed.where((F.col("size_bytes") == 0) & ~path.endswith("/") & ~paths.is_hidden(path))

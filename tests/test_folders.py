@@ -98,7 +98,8 @@ def test_arrays_are_read_as_pythons_parser_reads_them_in_pieces_of_any_size(spar
     cities = ["}", '"},{"orderId": 9', "\\", "{é", "plain"]
     extra = {"items": [{"orderId": 7}, {"orderId": 8}, {}], "device": {"os": "}"}}
     sound = json.dumps([{"orderId": number, "cityCode": city} | extra for number, city in enumerate(cities)])
-    dice, texts = random.Random(3), [sound, f"{sound}}}", f"{sound}]", f"{sound},{{}}]", "[]", "", "[{},]", "\ufeff[{}]"]
+    dice = random.Random(3)
+    texts = [sound, f"{sound}}}", f"{sound}]", f"{sound},{{}}]", "[]", "", "[{},]", "\ufeff[{}]"]
     for _ in range(150):
         place = dice.randrange(len(sound))
         texts.append(sound[:place] + dice.choice(["", *'{}[]",\\ ']) + sound[place + dice.choice([0, 1]) :])

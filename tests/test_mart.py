@@ -133,6 +133,7 @@ def test_stray_city_codes_get_a_suggestion_where_one_fits(spark):
 def test_codes_that_cannot_name_a_folder_are_stored_exactly(spark, tmp_path):
     codes = dict(enumerate(["X" * 300, "/" * 80, "é" * 200, "__HIVE_DEFAULT_PARTITION__", None]))
     chats, orders = [message(order_id, CUSTOMER) for order_id in codes], [order(*row) for row in codes.items()]
-    stored = conversation_mart(spark, write_tables(tmp_path, chat_messages=chats, delivery_orders=orders), str(tmp_path))
+    data_dir = write_tables(tmp_path, chat_messages=chats, delivery_orders=orders)
+    stored = conversation_mart(spark, data_dir, str(tmp_path))
     for copy in (stored, read_csv(spark, str(tmp_path / "mart.csv"), stored.schema)):
         assert dict(copy.select("order_id", "city_code").collect()) == codes

@@ -110,8 +110,10 @@ def test_an_upsert_leaves_other_ranges_unread_and_folders_stay_few(spark, tmp_pa
         file.write_text("not Parquet")
     for number in range(1, 31):
         table.upsert(amounts(19_999, 20_000 + number, amount=number), number)
-    assert rows_of(table.lookup(amounts(19_998, 20_001, amount=0).drop("amount"))) == [(19_998, 0), (19_999, 30), (20_000, 30)]
-    assert set(cold) <= set(table.versions.folders()) and len(table.versions.folders()) <= len(cold) + tables.MAX_FOLDERS
+    newest = table.lookup(amounts(19_998, 20_001, amount=0).drop("amount"))
+    assert rows_of(newest) == [(19_998, 0), (19_999, 30), (20_000, 30)]
+    assert set(cold) <= set(table.versions.folders())
+    assert len(table.versions.folders()) <= len(cold) + tables.MAX_FOLDERS
 
 
 def test_endless_appends_keep_few_folders_and_spare_large_ones(spark, tmp_path, monkeypatch):
