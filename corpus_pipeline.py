@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from chatlake.llm.corpus import read_benchmark, read_documents
 from chatlake.llm.decontamination import find_contamination
-from chatlake.llm.frames import store_step
 from chatlake.llm.language_id import UNDETERMINED, fit_language_model, identify_languages, is_held_out
 from chatlake.llm.line_dedup import remove_repeated_lines
 from chatlake.llm.packing import plan_sequences
 from chatlake.llm.simhash import drop_near_duplicates
+from chatlake.storage.datasets import write_parquet
+from chatlake.storage.workspace import job_folder
 
 # Low enough to keep a document that is written half in one language and half in another.
 MIN_LANGUAGE_SCORE = 0.4
@@ -60,11 +61,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, and return the packing of those that remain."""
-    docs = read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and return the packing of those that remain.
+
+    Each stage's result is stored under its name, in ``output_dir`` or else in the shared scratch space.
+    """
+    docs, folder = read_documents(spark, sf_dir), job_folder(spark, "pipeline", output_dir)
     for name, stage in STAGES:
-        docs = store_step(stage(spark, docs, sf_dir), name)
+        docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
