@@ -32,7 +32,7 @@ def anchored_stretches(text: bytes, offsets: np.ndarray, window: int) -> Stretch
     words = eight_byte_words(text + bytes(window + 7))
     places = np.arange(len(words), dtype=np.uint64)
     ranked = (words << np.uint64(64 - 8 * gram)) * _MULTIPLIER & ~_PLACE_BITS | places
-    smallest = (_sliding_min(ranked, grams)[: len(text)] & _PLACE_BITS).astype(np.int32)
+    smallest = (sliding_min(ranked, grams)[: len(text)] & _PLACE_BITS).astype(np.int32)
     in_second_half = smallest - np.arange(len(text), dtype=np.int32) >= grams // 2
     anchor_at = smallest - in_second_half * np.int32(grams // 2)
 
@@ -60,7 +60,8 @@ def word_shifts(length: int) -> list[int]:
     return [*range(0, length - 8, 8), length - 8]
 
 
-def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` consecutive values."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)

@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from chatlake.llm.anchors import MIN_WINDOW, Stretches, anchored_stretches, eight_byte_words, word_shifts
-from chatlake.llm.arrays import binary_array, is_run_start, merge_spans, offsets_of, slices_of_size
+from chatlake.llm.anchors import MIN_WINDOW, Stretches, anchored_stretches, eight_byte_words, sliding_min, word_shifts
+from chatlake.llm.arrays import binary_array, is_run_start, merge_spans, offsets_of, ranges, slices_of_size
 from chatlake.llm.corpus import read_documents
 from chatlake.llm.frames import (
     annotate_each,
@@ -36,9 +36,9 @@ from chatlake.llm.texts import SPANS, without_spans
 from chatlake.scaling.skew import broadcast_if_few
 from chatlake.session import shuffle_partitions
 
-SECTION_BYTES = 32 << 10
-SHARD_BYTES = 256 << 10
-BLOCK_BYTES = 8 << 20
+SECTION_BYTES = 16 << 10
+SHARD_BYTES = 96 << 10
+BLOCK_BYTES = 4 << 20
 
 _HASHED_AT_ONCE = 64 << 10
 _KEY = "key struct<doc_id: bigint, variant: bigint>"
@@ -265,11 +265,16 @@ def _match_shard(shard: pa.Table, window: int) -> pa.Table:
 def _earliest_holders(text: bytes, offsets: np.ndarray, doc_ids: np.ndarray, window: int) -> np.ndarray:
     """For each window within one passage, at its offset: the smallest id among the passages that hold it."""
     passage = np.repeat(np.arange(len(doc_ids)), np.diff(offsets))
-    starts = suffix_array(text)
-    starts = starts[starts + window <= offsets[passage[starts] + 1]]
-    words = eight_byte_words(text)
+    words, earliest = eight_byte_words(text), doc_ids[passage]
+    # A window with eight bytes that occur only once cannot repeat, so the text around the others suffices.
+    _, word, counts = np.unique(words, return_inverse=True, return_counts=True)
+    candidates = np.flatnonzero(sliding_min(counts[word] > 1, window - 7))
+    candidates = candidates[passage[candidates] == passage[candidates + window - 1]]
+    first, stop = merge_spans(candidates, candidates + window)
+    needed = ranges(first, stop - first)
+    starts = needed[suffix_array(np.frombuffer(text, np.uint8)[needed].tobytes())]
+    starts = starts[np.isin(starts, candidates, kind="table")]
     opens = is_run_start(*[words[starts + shift] for shift in word_shifts(window)])
-    earliest = np.empty(len(text), np.int64)
     earliest[starts] = np.minimum.reduceat(doc_ids[passage[starts]], np.flatnonzero(opens))[np.cumsum(opens) - 1]
     return earliest
 
