@@ -33,7 +33,8 @@ def test_two_months_from_delivery_to_sql(spark, answer, tmp_path):
     assert answer("sql", delay, "--run", f"{lake}/2024-02-01") == [(None, 1)]
     assert answer("sql", delay, "--history", history) == [(45, 2)]
 
-    mended = write_files(tmp_path / "2024-03-01", {"orders.json": json_file([order(1)])})
+    missing = {"more_messages.json": json_file([message(1, CUSTOMER)]), "orders.json": json_file([order(1)])}
+    mended = write_files(tmp_path / "2024-03-01", missing)
     assert main(["add-to-history", *run, "--history", history]) == 0
     assert main(["run-month", "--input", mended, *run]) == 0
     assert main(["add-to-history", *run, "--history", history]) == DATA_CHECK_FAILED
