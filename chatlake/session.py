@@ -12,10 +12,20 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# A run submits many similar queries; these let them share generated code and spend less time being described.
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Sizing is left to ``spark-submit``; no result depends on a session setting."""
-    builder = SparkSession.builder.appName("chatlake").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("chatlake").config(map=_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
