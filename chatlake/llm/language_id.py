@@ -9,12 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.llm.arrays import is_run_start, offsets_of
 from chatlake.llm.corpus import read_documents
-from chatlake.llm.frames import annotate, hash_part, utf8
+from chatlake.llm.frames import annotate, hash_part, thin_out, utf8
 from chatlake.llm.gru import PADDING, Network, label_probabilities, new_network, train
 
 UNDETERMINED = "und"
@@ -37,9 +37,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on ``text`` and ``lang``, with all languages weighted alike.
 
-    The sample is one excerpt each of at most ``rows_per_language`` rows per language and ``max_rows`` in all, chosen
-    by a hash of the text. Rows without a label or a letter are ignored; if none is left, the model knows no language.
-    Raise ``units`` and ``steps`` for more than a handful of languages.
+    The sample is one excerpt each of about ``rows_per_language`` rows per language and at most ``max_rows`` in all,
+    chosen by a hash of the text. Rows without a label or a letter are ignored; if none is left, the model knows no
+    language. Raise ``units`` and ``steps`` for more than a handful of languages.
     """
     excerpts: dict[str, list[bytes]] = {}
     for language, excerpt in _sample_excerpts(labelled, rows_per_language, max_rows).collect():
@@ -105,16 +105,11 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sample_excerpts(labelled: DataFrame, rows_per_language: int, max_rows: int) -> DataFrame:
-    start = hash_part(F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1)), "text").cast("int") + 1
-    excerpts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER.pattern)).select(
-        "lang",
-        F.xxhash64("text", F.lit(1)).alias("draw"),
-        F.substring("text", start, _EXCERPT_CHARS).cast("binary").alias("excerpt"),
-    )
-    # Spark applies this rank limit in each task before the shuffle, so a dominant language is no hot key.
-    ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    chosen = ranked.where(F.col("rank") <= rows_per_language).orderBy("rank", "lang").limit(max_rows)
-    return chosen.select("lang", "excerpt")
+    rows = thin_out(labelled.select("lang", "text").dropna(subset="lang"), F.col("lang"), rows_per_language, "text")
+    start = hash_part(F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1)), "draw").cast("int") + 1
+    excerpt = F.substring("text", start, _EXCERPT_CHARS).cast("binary").alias("excerpt")
+    excerpts = rows.where(F.col("text").rlike(_LETTER.pattern)).select("draw", "lang", excerpt).distinct()
+    return excerpts.orderBy("draw", "lang").limit(max_rows).drop("draw")
 
 
 def _training_batches(texts: Sequence[bytes], random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
