@@ -5,7 +5,6 @@ packings of each pool in separate Spark groups. Between epochs, a shuffle takes
 next island of the ring.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -5,7 +5,6 @@ from collections import Counter
 from hashlib import sha256
 from itertools import groupby
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
