@@ -63,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Keep exactly one row of each of the ``near_duplicate_groups``: one with the smallest id, null counting last."""
     _, firsts = _components(docs, shingle_words, max_distance)
     keyed = docs.select(document_key(), F.struct("*").alias("row"))
-    return keyed.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return firsts.join(keyed, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int = 3, key_blocks: int = 3) -> DataFrame:
