@@ -15,7 +15,7 @@ from chatlake.scaling.skew import broadcast_if_few
 from chatlake.session import session_settings, shuffle_partitions
 from chatlake.storage.workspace import materialize
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def utf8(column: str) -> Column:

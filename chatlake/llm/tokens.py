@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from chatlake.llm.frames import annotate, utf8
 
 ID_BYTES = 4
-MAX_KNOWN_WORDS = 1_300_000
+MAX_KNOWN_WORDS = 340_000
 
 _MAX_KNOWN_WORD_BYTES = 24
 _WORDS_PER_CALL = 128
