@@ -10,13 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh3_128_digest
 
+from chatlake.llm.arrays import offsets_of
 from chatlake.llm.frames import annotate, utf8
 
 ID_BYTES = 4
-MAX_KNOWN_WORDS = 340_000
+MAX_KNOWN_WORDS = 1_500_000
 
-_MAX_KNOWN_WORD_BYTES = 24
 _WORDS_PER_CALL = 128
 _SEPARATOR = "~"
 
@@ -34,7 +35,7 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, max
     tokenized, also a repeated one or one without an id.
     """
     # A Python worker unpacks a broadcast once, so the words it learns serve all of its tasks.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
     by_words, end, piece_bytes = _ignores_white_space(tokenizer), _packed([end_id]), max_length * ID_BYTES
 
     def cut(ids: bytes) -> tuple[list[bytes]]:
@@ -42,9 +43,12 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, max
 
     def tokenize(texts: list[bytes]) -> list[tuple[list[bytes]]]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder, known = shared.value
-        encoded = _encode_by_words(encoder, texts, known) if by_words else [_encode(encoder, text) for text in texts]
-        return [cut(ids + end) for ids in encoded]
+        worker = shared.value
+        if not by_words:
+            return [cut(_encode(worker["tokenizer"], text) + end) for text in texts]
+        if "words" not in worker:
+            worker["words"] = _WordEncoder(worker["tokenizer"])
+        return [cut(ids + end) for ids in worker["words"].encode(texts)]
 
     tokenized = annotate(docs.select("doc_id", "text"), tokenize, "pieces array<binary>", utf8("text"))
     return tokenized.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
@@ -63,20 +67,47 @@ def _ignores_white_space(tokenizer: Tokenizer) -> bool:
     return _encode(tokenizer, probe) == apart and len(_encode(tokenizer, _SEPARATOR.encode())) == ID_BYTES
 
 
-def _encode_by_words(tokenizer: Tokenizer, texts: Sequence[bytes], known: dict[bytes, bytes]) -> list[bytes]:
-    """Encode each distinct word once, and only if it is not ``known``; that is several times faster."""
-    valid = pa.array([text.decode(errors="replace") for text in texts], pa.string())
-    split = pc.ascii_split_whitespace(valid)
-    distinct = split.values.cast(pa.binary()).dictionary_encode()
-    words = distinct.dictionary.to_numpy(zero_copy_only=False)
-    ids = list(map(known.get, words))
-    for places in batched([place for place, found in enumerate(ids) if found is None], _WORDS_PER_CALL):
-        for place, found in zip(places, _encode_each(tokenizer, words.take(places))):
-            ids[place] = found
-            if len(known) < MAX_KNOWN_WORDS and len(words[place]) <= _MAX_KNOWN_WORD_BYTES:
-                known[words[place]] = found
-    by_text = pa.ListArray.from_arrays(split.offsets, pa.array(ids, pa.binary()).take(distinct.indices))
-    return pc.binary_join(by_text, b"").to_pylist()
+class _WordEncoder:
+    """Encodes each distinct word only once, which is several times faster, in under 70 MB however many there are.
+
+    Half of a word's 128-bit hash picks a slot, which leads to the first word that took it; the other half confirms it.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._entry_in_slot = np.zeros(3 * MAX_KNOWN_WORDS, np.int32)
+        self._checks = np.zeros(MAX_KNOWN_WORDS, np.int64)
+        self._offsets = np.zeros(MAX_KNOWN_WORDS + 1, np.int32)
+        self._ids = np.zeros(MAX_KNOWN_WORDS * 5 * ID_BYTES, np.uint8)
+        # Entry 0 stands for a free slot.
+        self._entries = 1
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array([text.decode(errors="replace") for text in texts], pa.string()))
+        distinct = split.values.cast(pa.binary()).dictionary_encode()
+        ids = self._ids_of(distinct.dictionary.to_numpy(zero_copy_only=False))
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(distinct.indices)), b"").to_pylist()
+
+    def _ids_of(self, words: np.ndarray) -> pa.Array:
+        slots, checks = np.frombuffer(b"".join(map(xxh3_128_digest, words)), np.int64).reshape(-1, 2).T
+        slots = slots % len(self._entry_in_slot)
+        entries = self._entry_in_slot[slots]
+        is_new = self._checks[entries] != checks
+        calls = batched(words[is_new], _WORDS_PER_CALL)
+        encoded = pa.array([ids for some in calls for ids in _encode_each(self._tokenizer, some)], pa.binary())
+        is_free = is_new & (entries == 0)
+        self._remember(slots[is_free], checks[is_free], encoded.filter(is_free[is_new]).to_pylist())
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._ids)]
+        known = pa.Array.from_buffers(pa.binary(), self._entries, buffers)
+        return pc.replace_with_mask(known.take(entries), is_new, encoded)
+
+    def _remember(self, slots: np.ndarray, checks: np.ndarray, ids: list[bytes]) -> None:
+        first, stop = self._entries, self._entries + len(ids)
+        offsets = self._offsets[first] + offsets_of(list(map(len, ids)))
+        if stop <= len(self._checks) and offsets[-1] <= len(self._ids):
+            self._ids[offsets[0] : offsets[-1]] = np.frombuffer(b"".join(ids), np.uint8)
+            self._offsets[first : stop + 1], self._checks[first:stop] = offsets, checks
+            self._entry_in_slot[slots], self._entries = np.arange(first, stop), stop
 
 
 def _encode_each(tokenizer: Tokenizer, words: Sequence[bytes]) -> list[bytes]:

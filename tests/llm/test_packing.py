@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
+from chatlake.llm import frames, tokens
 from chatlake.llm.bin_evolution import Island
 from chatlake.llm.packing import VOCABULARY, assemble_sequences, pack_pieces, packing_report
 from chatlake.llm.tokens import load_tokenizer, tokenize_into_pieces
@@ -58,6 +59,15 @@ def test_assembled_sequences_give_every_document_back(spark, vocabulary):
     assert found == {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 7] for doc_id, text in docs}
 
 
+def test_a_full_memory_of_words_changes_no_id(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_KNOWN_WORDS", 100)
+    monkeypatch.setattr(frames, "BATCH_BYTES", 1)
+    tokenizer, docs = load_tokenizer(VOCABULARY), [(size, prose(size, size % 20)) for size in range(60)]
+    pieces = tokenize_into_pieces(frame(spark, docs), tokenizer, 7, 4096).collect()
+    found = {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in pieces}
+    assert found == {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 7] for doc_id, text in docs}
+
+
 def test_evolution_beats_best_fit_decreasing(spark):
     greedy = Island(triplets(20), 1000, size=1, seed=[0])
     greedy.populate()
