@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.llm.corpus import read_documents, read_labels
-from chatlake.llm.frames import annotate_each, store_step, utf8
+from chatlake.llm.frames import annotate_each, store_step, thin_out, utf8
 from chatlake.llm.isolation_forest import anomaly_scores, grow_forest
 from chatlake.llm.trees import Tree
 
@@ -57,9 +57,11 @@ def fit_quality_model(
     ignored and of contradicting ones the lower counts. Without both kinds, it is ``UNCALIBRATED_THRESHOLD``.
     """
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("is_good"))
-    candidates = statistics.where(~F.col("base_failed")).select("doc_id", *STATISTICS).join(verdicts, "doc_id", "left")
-    drawn = candidates.orderBy(F.col("is_good").isNull(), F.xxhash64("doc_id", *STATISTICS)).limit(max_rows)
-    forest = grow_forest(np.array(drawn.select(*_features()).collect()), trees, rows_per_tree)
+    passing = statistics.where(~F.col("base_failed")).select("doc_id", *STATISTICS)
+    candidates = store_step(passing.join(verdicts, "doc_id", "left"), "quality-candidates")
+    unlabelled = F.col("is_good").isNull()
+    drawn = thin_out(candidates, unlabelled, max_rows, "doc_id", *STATISTICS).orderBy(unlabelled, "draw")
+    forest = grow_forest(np.array(drawn.limit(max_rows).select(*_features()).collect()), trees, rows_per_tree)
 
     step = F.floor(_anomaly_score(forest) * _SCORE_STEPS).alias("step")
     scored = candidates.where(F.col("is_good").isNotNull()).select("is_good", step)
