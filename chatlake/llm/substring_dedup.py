@@ -33,7 +33,7 @@ from chatlake.llm.frames import (
 )
 from chatlake.llm.suffix_array import suffix_array
 from chatlake.llm.texts import SPANS, without_spans
-from chatlake.scaling.skew import broadcast_if_few
+from chatlake.scaling.skew import HotKeys, broadcast_if_few
 from chatlake.session import shuffle_partitions
 
 SECTION_BYTES = 16 << 10
@@ -286,9 +286,11 @@ def _match_across_parts(runs: DataFrame, window: int) -> DataFrame:
         (F.col("start") + F.col("shift")).alias("start"),
         F.substring("unmatched", F.col("shift") + 1, window).alias("window"),
     )
-    holders = windows.groupBy("window").agg(F.min("key.doc_id").alias("earliest"), F.max("key.doc_id").alias("latest"))
-    shared = store_step(holders.where(F.col("earliest") < F.col("latest")).drop("latest"), "shared-windows")
-    later = windows.join(shared, "window").where(F.col("key.doc_id") > F.col("earliest"))
+    windows = windows.withColumn("hash", F.xxhash64("window"))
+    holders = windows.groupBy("hash", "window").agg(F.min("key.doc_id").alias("earliest"), F.count("*").alias("copies"))
+    shared = store_step(holders.where(F.col("copies") > 1), "shared-windows")
+    matched = HotKeys.from_counts(shared, "hash", "copies").join(windows, shared, ["hash", "window"])
+    later = matched.where(F.col("key.doc_id") > F.col("earliest"))
     return later.select("key", "start", (F.col("start") + window).alias("end"))
 
 
