@@ -1,34 +1,48 @@
-"""Linear-time suffix sorting by grouping, without recursion (Baier, 2016).
+"""Linear-time suffix sorting by grouping, without recursion or comparisons (Baier, 2016).
 
 A suffix's Lyndon prefix reaches up to the next smaller suffix. The first phase sorts the suffixes into groups of
 equal Lyndon prefix; the second orders each group by what follows that prefix, which lies in groups already done.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 _BYTE_VALUES = 256
 
 
+class Grouping(NamedTuple):
+    """The suffixes of a text in groups of equal Lyndon prefix.
+
+    ``group_of`` and ``previous_smaller`` are by suffix; the latter is -1 where no smaller suffix starts further left.
+    ``first_rank`` is by group: the place in the suffix array from which its members lie.
+    """
+
+    group_of: list[int]
+    previous_smaller: list[int]
+    first_rank: list[int]
+
+
 def suffix_array(text: bytes) -> np.ndarray:
-    """The start of every suffix, in ascending order of the suffixes."""
-    unplaced = len(text)
-    rank = [unplaced] * len(text) + [-1]
-    placed = 0
-    for size, ends in reversed(lyndon_groups(text)):
-        if len(ends) > 1:
-            ends.sort(key=rank.__getitem__)
-            if rank[ends[-1]] == unplaced:
-                _order_repetitions(ends, size, {end for end in ends if rank[end] == unplaced})
-        for end in ends:
-            rank[end - size] = placed
-            placed += 1
-    order = np.empty(len(text), np.int64)
-    order[np.fromiter(rank, np.int64, len(text))] = np.arange(len(text))
-    return order
+    """The start of every suffix, in ascending order of the suffixes.
+
+    The array is read while it fills, beginning with the empty suffix. Each suffix places those whose Lyndon prefix
+    ends where it starts, which are a chain of previous-smaller pointers, at the next free rank of their groups.
+    """
+    group_of, previous_smaller, free_rank = lyndon_grouping(text)
+    order = [len(text)] * (len(text) + 1)
+    for follower in order:
+        start, stop = follower - 1, previous_smaller[follower]
+        while start != stop:
+            group = group_of[start]
+            rank = free_rank[group] = free_rank[group] + 1
+            order[rank] = start
+            start = previous_smaller[start]
+    return np.fromiter(order, np.int64, len(order))[1:]
 
 
-def lyndon_groups(text: bytes) -> list[tuple[int, list[int]]]:
-    """Each distinct Lyndon prefix, in descending order: its length, and where its occurrences end.
+def lyndon_grouping(text: bytes) -> Grouping:
+    """Settle the groups in descending order of their prefixes.
 
     Suffixes start out grouped by their first byte. The highest open group is always final. Its prefix is appended
     to that of each member's previous smaller suffix, which thereby moves to a new group just above its old one.
@@ -38,20 +52,18 @@ def lyndon_groups(text: bytes) -> list[tuple[int, list[int]]]:
     # Group 0 holds the place before the text and is never processed; group b + 1 starts with byte b.
     members = [[], *[starts.tolist() for starts in by_byte]]
     group_of = [*(data.astype(np.int16) + 1).tolist(), 0]
-    prefix_size = [1] * len(members)
+    prefix_size, first_rank = [1] * len(members), [0] * (len(members) + len(text))
     above, below = list(range(1, len(members) + 1)), list(range(-1, len(members) - 1))
     previous_smaller = list(range(-1, len(text)))
 
-    finished = []
     group, open_suffixes = _BYTE_VALUES, len(text)
     while open_suffixes:
-        size, ends, split_off = prefix_size[group], [], {}
+        size, split_off = prefix_size[group], {}
         for start in members[group]:
             if group_of[start] != group:
                 continue
-            end = start + size
-            ends.append(end)
-            parent = previous_smaller[end] = previous_smaller[start]
+            open_suffixes -= 1
+            parent = previous_smaller[start + size] = previous_smaller[start]
             old = group_of[parent]
             if old in split_off:
                 new = group_of[parent] = split_off[old]
@@ -64,17 +76,6 @@ def lyndon_groups(text: bytes) -> list[tuple[int, list[int]]]:
                 below.append(old)
                 below[above[old]] = new
                 above[old] = new
-        members[group] = None
-        if ends:
-            finished.append((size, ends))
-            open_suffixes -= len(ends)
+        members[group], first_rank[group] = None, open_suffixes
         group = below[group]
-    return finished
-
-
-def _order_repetitions(ends: list[int], size: int, repeated: set[int]) -> None:
-    """Order the occurrences that another one of the same prefix follows: each queues up when its follower is placed."""
-    del ends[-len(repeated) :]
-    for end in ends:
-        if end - size in repeated:
-            ends.append(end - size)
+    return Grouping(group_of, previous_smaller, first_rank)

@@ -13,7 +13,7 @@ from chatlake.llm import substring_dedup
 from chatlake.llm.anchors import anchored_stretches
 from chatlake.llm.arrays import offsets_of
 from chatlake.llm.substring_dedup import remove_repeated_substrings, substring_dedup_report
-from chatlake.llm.suffix_array import lyndon_groups, suffix_array
+from chatlake.llm.suffix_array import lyndon_grouping, suffix_array
 from tests.llm.corpora import frame, odd_documents, prose, stored_rows, write_corpus
 
 FEW_LETTERS = st.lists(st.sampled_from([b"\0", b"a", b"b", b"ab", b"aaaa", b"\xff"]), max_size=60).map(b"".join)
@@ -45,10 +45,23 @@ def test_suffixes_come_out_sorted(text):
     assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda start: text[start:])
 
 
-def test_groups_are_the_lyndon_prefixes_in_descending_order():
-    text = b"mississippi"
-    prefixes = [(text[ends[0] - size : ends[0]], len(ends)) for size, ends in lyndon_groups(text)]
-    assert prefixes == [(b"s", 4), (b"p", 2), (b"m", 1), (b"iss", 2), (b"ipp", 1), (b"i", 1)]
+def test_groups_are_the_lyndon_prefixes_in_order():
+    prefixes = ["m", "iss", "s", "s", "iss", "s", "s", "ipp", "p", "p", "i"]
+    grouping = lyndon_grouping(b"mississippi")
+    ranks = [grouping.first_rank[group] for group in grouping.group_of[: len(prefixes)]]
+    assert ranks == [sorted(prefixes).index(prefix) for prefix in prefixes]
+
+
+@settings(deadline=None, database=None)
+@given(FEW_LETTERS)
+def test_every_suffix_points_to_the_previous_smaller_one(text):
+    smaller = [[left for left in range(start) if text[left:] < text[start:]] for start in range(len(text) + 1)]
+    assert lyndon_grouping(text).previous_smaller == [max(starts, default=-1) for starts in smaller]
+
+
+def test_a_long_periodic_text_is_sorted_without_comparing_its_suffixes():
+    size = 1_000_000
+    assert suffix_array(b"ab" * (size // 2)).tolist() == [*range(size - 2, -1, -2), *range(size - 1, 0, -2)]
 
 
 @settings(deadline=None, database=None)
