@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from chatlake.session import shuffle_partitions
 
@@ -86,7 +87,8 @@ class HotKeys:
 
         Equal rows stay together only as far as one task has read them together.
         """
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._pieces_of_row())
+        content = [column.name for column in rows.schema if _is_hashable(column.dataType)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *content), self._pieces_of_row())
         return rows.withColumn(SALT, F.when(self.is_hot(), salt).otherwise(0))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
@@ -155,5 +157,13 @@ def _pieces(spark: SparkSession, sizes: Mapping[object, int], total_rows: int) -
     return {key: math.ceil(rows / piece_rows) for key, rows in sizes.items() if rows > hot_rows}
 
 
+def _is_hashable(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_is_hashable(member.dataType) for member in data_type)
+    if isinstance(data_type, ArrayType):
+        return _is_hashable(data_type.elementType)
+    return not isinstance(data_type, MapType | VariantType)
+
+
 def _hot_share(spark: SparkSession) -> float:
     return max(min(HOT_SHARE, 1 / shuffle_partitions(spark)), _SMALLEST_SHARE)

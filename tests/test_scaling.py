@@ -45,6 +45,13 @@ def test_hot_keys_are_the_frequent_ones_null_included(spark):
     assert hot.pieces[-1] > hot.pieces[None] > 1
 
 
+def test_a_salted_join_carries_columns_that_cannot_be_hashed(spark, flood):
+    nested = F.struct(F.array(F.create_map(F.lit("a"), "place")))
+    wide = flood.withColumns({"nested": nested, "json": F.parse_json(F.lit("[1]"))})
+    joined = salted_join(wide, spark.range(-1, 2).toDF("key"), ["key"])
+    assert joined.columns == wide.columns and joined.count() == 10_001
+
+
 def test_an_even_graph_has_no_hot_keys_on_a_large_cluster(spark):
     degrees = spark.range(1_000_000).select(F.col("id").alias("node"), F.lit(3_000).alias("degree"))
     with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
