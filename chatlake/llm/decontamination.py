@@ -1,12 +1,12 @@
 """Finding and removing passages of a benchmark's test items in training documents.
 
 Each task cuts its documents into shards, builds an FM-index of each shard's words and searches it for every window
-of the benchmark. The documents are never shuffled. The benchmark goes to the tasks in blocks of bounded size, one
-pass over the documents per block.
+of the benchmark, which needs no shuffle. The benchmark goes to the tasks in blocks of bounded size, one
+pass over the documents per block; if there are several, their hits are stored and joined to the documents once.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from chatlake.llm.arrays import binary_array, merge_spans, offsets_of, ranges
 from chatlake.llm.corpus import read_benchmark, read_documents
 from chatlake.llm.fm_index import FMIndex
-from chatlake.llm.frames import annotate, annotate_each, store_step, utf8
+from chatlake.llm.frames import annotate, annotate_each, attach, document_key, store_step, utf8
 from chatlake.llm.texts import FOLD_TO_WORDS, without_spans, word_bounds
 
 _HIT_SPANS = "array<struct<start: bigint, end: bigint, first_word: bigint, n_words: bigint>>"
+_HITS = {"hit_spans": _HIT_SPANS, "item_ids": "array<string>"}
 # Symbols of the index: 0 ends the shard, then come these two, then the words.
 _DOCUMENT_END, _ABSENT_WORD, _FIRST_WORD = 1, 2, 3
 
@@ -49,14 +50,14 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("window must be at least one word")
-    fields = f"n_words bigint, hit_spans {_HIT_SPANS}, item_ids array<string>"
-    marked = docs.withColumns({"hit_spans": F.array().cast(_HIT_SPANS), "item_ids": F.array().cast("array<string>")})
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text")).toLocalIterator()
-    for number, block in enumerate(_blocks(items, block_bytes)):
-        earlier = store_step(marked, "marked") if number else marked
-        search = partial(_search_shard, _windows(block, window))
-        marked = annotate(earlier, search, fields, utf8("text"), "hit_spans", "item_ids")
-    return marked.withColumn("contaminated", F.size("hit_spans") > 0)
+    blocks = (_windows(block, window) for block in _blocks(items, block_bytes))
+    block, earlier_hits = next(blocks), []
+    for following in blocks:
+        marked = _mark(_with_hits(docs.select(document_key(), "text"), []), block)
+        earlier_hits.append(store_step(marked.where("contaminated").select("key", *_HITS), "hits"))
+        block = following
+    return _mark(_with_hits(docs, earlier_hits), block)
 
 
 def cut_contamination(marked: DataFrame) -> DataFrame:
@@ -82,6 +83,20 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_hits(docs: DataFrame, hits: list[DataFrame]) -> DataFrame:
+    """Add what all these tables of hits hold on each document; null where that is nothing."""
+    if not hits:
+        return docs.withColumns({name: F.lit(None).cast(sql_type) for name, sql_type in _HITS.items()})
+    gathered = [F.flatten(F.collect_set(name)).alias(name) for name in _HITS]
+    return attach(docs, reduce(DataFrame.union, hits).groupBy("key").agg(*gathered))
+
+
+def _mark(docs: DataFrame, block: _Windows) -> DataFrame:
+    fields = f"n_words bigint, hit_spans {_HIT_SPANS}, item_ids array<string>"
+    marked = annotate(docs, partial(_search_shard, block), fields, utf8("text"), *_HITS)
+    return marked.withColumn("contaminated", F.size("hit_spans") > 0)
+
+
 def _blocks(items: Iterable[tuple[str | None, bytes]], block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
     """The items in blocks of whole items; an empty benchmark is one empty block."""
     block, size = [], 0
@@ -115,7 +130,7 @@ def _windows(block: list[tuple[str | None, bytes]], window: int) -> _Windows:
 
 
 def _search_shard(
-    windows: _Windows, texts: list[bytes], known_spans: list[list[dict]], known_items: list[list[str]]
+    windows: _Windows, texts: list[bytes], known_spans: list[list[dict] | None], known_items: list[list[str] | None]
 ) -> list[tuple]:
     """Add the hits of one block of windows to those that the shard's documents already have."""
     words, first_word, word_start, word_end = _split_words(texts)
@@ -137,11 +152,13 @@ def _search_shard(
     items_of_phrase = [set() for _ in phrases]
     for number, item in zip(phrase_of_window.tolist(), windows.item[found].tolist()):
         items_of_phrase[number].add(windows.item_ids[item])
-    items = [set(known) for known in known_items]
+    items = [set(known or ()) for known in known_items]
     for row, number in set(zip(rows.tolist(), phrase.tolist())):
         items[row] |= items_of_phrase[number]
 
-    known = [(at + hit["first_word"], hit["n_words"]) for at, hits in zip(first_symbol, known_spans) for hit in hits]
+    known = [
+        (at + hit["first_word"], hit["n_words"]) for at, hits in zip(first_symbol, known_spans) for hit in hits or ()
+    ]
     hits = np.concatenate([np.stack([starts, windows.length[phrases][phrase]], 1), np.array(known, int).reshape(-1, 2)])
     starts, ends = merge_spans(hits[:, 0], hits.sum(axis=1))
     spans = [[] for _ in texts]
