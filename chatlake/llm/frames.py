@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from chatlake.llm.arrays import slices_of_size
-from chatlake.scaling.skew import broadcast_if_few
+from chatlake.scaling.skew import HotKeys, broadcast_if_few
 from chatlake.session import session_settings, shuffle_partitions
 from chatlake.storage.workspace import materialize
 
@@ -57,10 +58,22 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("variant")).alias("key")
 
 
+def without_hot_copies(docs: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of every document. Where very many rows share an id, equal ones come only once."""
+    texts, hot = docs.select("doc_id", "text"), _hot_ids(docs)
+    return texts.where(~hot.is_hot()).union(texts.where(hot.is_hot()).distinct()) if hot.pieces else texts
+
+
+def join_by_key(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join each document's ``key`` and whole ``row`` to its findings; ids that very many rows share are salted."""
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    return replace(_hot_ids(docs), column="key.doc_id").join(rows, findings, ["key"], how)
+
+
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per document ``key``; null where it has none."""
     added = _names_except(findings, ["key"])
-    joined = docs.select(document_key(), F.struct("*").alias("row")).join(findings, "key", "left")
+    joined = join_by_key(docs, findings, "left")
     return joined.select(*[F.col("row")[name].alias(name) for name in _names_except(docs, added)], *added)
 
 
@@ -97,6 +110,10 @@ def spread_groups(rows: DataFrame, *columns: str) -> GroupedData:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *columns).groupBy(*columns)
 
 
+def _hot_ids(docs: DataFrame) -> HotKeys:
+    return HotKeys.of(docs.select(F.col("doc_id").cast("bigint").alias("doc_id")), "doc_id")
+
+
 def _names_except(rows: DataFrame, taken: Collection[str]) -> list[str]:
     return [name for name in rows.columns if name.lower() not in taken]
 

@@ -13,6 +13,7 @@ from chatlake.llm.corpus import read_documents, read_labels
 from chatlake.llm.frames import annotate_each, store_step, thin_out, utf8
 from chatlake.llm.isolation_forest import anomaly_scores, grow_forest
 from chatlake.llm.trees import Tree
+from chatlake.scaling.skew import salted_join
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -58,7 +59,7 @@ def fit_quality_model(
     """
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("is_good"))
     passing = statistics.where(~F.col("base_failed")).select("doc_id", *STATISTICS)
-    candidates = store_step(passing.join(verdicts, "doc_id", "left"), "quality-candidates")
+    candidates = store_step(salted_join(passing, verdicts, ["doc_id"], "left"), "quality-candidates")
     unlabelled = F.col("is_good").isNull()
     drawn = thin_out(candidates, unlabelled, max_rows, "doc_id", *STATISTICS).orderBy(unlabelled, "draw")
     forest = grow_forest(np.array(drawn.limit(max_rows).select(*_features()).collect()), trees, rows_per_tree)

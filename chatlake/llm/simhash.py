@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from chatlake.llm.arrays import is_run_start
 from chatlake.llm.corpus import read_documents
-from chatlake.llm.frames import annotate_each, document_key, hash_part, parts_for, store_step, utf8
+from chatlake.llm.frames import annotate_each, document_key, hash_part, join_by_key, parts_for, store_step, utf8
 from chatlake.scaling.components import connected_components
 from chatlake.scaling.skew import broadcast_if_few, salted_join
 from chatlake.session import shuffle_partitions
@@ -62,8 +62,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_groups``: one with the smallest id, null counting last."""
     _, firsts = _components(docs, shingle_words, max_distance)
-    keyed = docs.select(document_key(), F.struct("*").alias("row"))
-    return firsts.join(keyed, "key").dropDuplicates(["key"]).select("row.*")
+    return join_by_key(docs, firsts, "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int = 3, key_blocks: int = 3) -> DataFrame:

@@ -30,6 +30,7 @@ from chatlake.llm.frames import (
     spread_groups,
     store_step,
     utf8,
+    without_hot_copies,
 )
 from chatlake.llm.suffix_array import suffix_array
 from chatlake.llm.texts import SPANS, without_spans
@@ -56,7 +57,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if not MIN_WINDOW <= window <= SECTION_BYTES:
         raise ValueError(f"window must be between {MIN_WINDOW} and {SECTION_BYTES} bytes")
-    passages = store_step(_shared_passages(docs, window), "passages")
+    passages = store_step(_shared_passages(without_hot_copies(docs), window), "passages")
     runs = _shards(passages).applyInArrow(
         lambda shard: _match_shard(shard, window), f"{_KEY}, start bigint, end bigint, unmatched binary"
     )
