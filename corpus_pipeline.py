@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir) and works on all that the stage before it
 columns that they were given. Stages store their results as Parquet, so a failure costs only the current one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from chatlake.llm.language_id import UNDETERMINED, fit_language_model, identify_
 from chatlake.llm.line_dedup import remove_repeated_lines
 from chatlake.llm.packing import plan_sequences
 from chatlake.llm.simhash import drop_near_duplicates
+from chatlake.session import build_session
 from chatlake.storage.datasets import write_parquet
+from chatlake.storage.journal import Journal
 from chatlake.storage.workspace import job_folder
 
 # Low enough to keep a document that is written half in one language and half in another.
@@ -61,17 +65,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the packing of those that remain.
 
-    Each stage's result is stored under its name, in ``output_dir`` or else in the shared scratch space.
+    Each stage's result is stored under its name, in ``output_dir`` or else in the shared scratch space. With
+    ``resume``, the stages that the latest run in ``output_dir`` finished are kept; it must have had the same input.
     """
     docs, folder = read_documents(spark, sf_dir), job_folder(spark, "pipeline", output_dir)
+    progress = Journal(spark, f"{folder}/_progress")
+    if not (resume and progress.state()):
+        progress.put({"input": sf_dir, "finished": []})
+    if progress.state()["input"] != sf_dir:
+        raise ValueError(f"{folder} was begun on {progress.state()['input']} and cannot be resumed on {sf_dir}")
     for name, stage in STAGES:
-        docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        finished = progress.state()["finished"]
+        if name in finished:
+            docs = spark.read.parquet(f"{folder}/{name}")
+        else:
+            docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
+            progress.put({"input": sf_dir, "finished": [*finished, name]})
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and plan its training sequences.")
+    parser.add_argument("--data", required=True, help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="the folder that gets each stage's result")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a stopped run finished")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output, options.resume)
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """What operators read, and the whole ``row`` where none of their results can replace a column of it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

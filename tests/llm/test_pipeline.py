@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import frame, odd_documents, prose, write_corpus
+from tests.support import Stopped, snapshot, stopping
 
 SHARED_LINES = "\n".join(prose(seed, 8) for seed in range(10, 14))
 TEST_ITEM = prose("item", 15)
@@ -50,3 +52,18 @@ def test_an_empty_corpus(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert packed.collect() == []
+
+
+def test_a_stopped_run_resumes_after_its_own_stages_and_not_those_of_an_older_run(spark, tmp_path):
+    output = tmp_path / "prepared"
+    corpus_pipeline.run(spark, write_corpus(tmp_path, documents=[(99, TEXTS[1], "xx")]), str(output))
+    data_dir = write_corpus(tmp_path, documents=[(*doc, "xx") for doc in TEXTS.items()], benchmark=[(1, TEST_ITEM)])
+    with stopping(after_commits=2), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, data_dir, str(output))
+    finished = snapshot(output / "language_id")
+
+    packed = corpus_pipeline.run(spark, data_dir, str(output), resume=True)
+    assert {row.doc_id for row in packed.collect()} == {1, 4, 6}
+    assert snapshot(output / "language_id") == finished
+    with pytest.raises(ValueError, match="cannot be resumed"):
+        corpus_pipeline.run(spark, write_corpus(output), str(output), resume=True)
