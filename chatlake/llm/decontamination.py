@@ -7,6 +7,7 @@ pass over the documents per block; if there are several, their hits are stored a
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -165,3 +166,29 @@ def _search_shard(
     for row, start, end in zip(np.searchsorted(first_symbol, starts, "right") - 1, starts, ends):
         spans[row].append((word_start[start - row], word_end[end - row - 1], start - first_symbol[row], end - start))
     return list(zip(np.diff(first_word).tolist(), spans, [sorted(names - {None}) for names in items]))
+
+
+_WORDS_SQL = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+)"""
+
+CONTAMINATION_SQL = f"""
+WITH texts AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, {_WORDS_SQL} AS words FROM documents),
+items AS (SELECT item_id::VARCHAR AS item_id, {_WORDS_SQL} AS words, least(len(words), 10) AS size FROM benchmark),
+windows AS (
+    SELECT item_id, words[start + 1 : start + size] AS phrase
+    FROM (SELECT *, unnest(range(len(words) - size + 1)) AS start FROM items WHERE size > 0)
+), places AS (
+    SELECT doc, place, list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) ahead
+    FROM (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+), hits AS (
+    SELECT doc, item_id, unnest(range(place, place + len(phrase))) AS place
+    FROM (SELECT doc, place, ahead[: unnest((SELECT list(DISTINCT size) FROM items))] AS phrase FROM places)
+    JOIN windows USING (phrase)
+)
+SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM (SELECT doc, doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc)
+GROUP BY doc, doc_id, n_words
+"""

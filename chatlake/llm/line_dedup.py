@@ -98,3 +98,36 @@ def _delete_runs(text: bytes, starts: list[int] | None, is_null: bool, min_run:
     deleted = {number for run in runs for number in range(*run)}
     kept = [line for number, line in enumerate(lines) if number not in deleted]
     return b"\n".join(kept), len(lines), len(deleted), runs
+
+
+# It holds where no two different texts share an id, since their order rests on a hash that only Spark has.
+DEDUPLICATED_LINES_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY doc_id) AS doc, *, string_split(nullif(text, ''), chr(10)) AS parts
+    FROM (SELECT DISTINCT doc_id, text FROM documents)
+), lines AS (
+    SELECT doc, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number FROM texts
+), runs AS (
+    SELECT doc, number, list(bare) OVER (PARTITION BY doc ORDER BY number ROWS BETWEEN 0 PRECEDING AND 2 FOLLOWING) run
+    FROM (SELECT *, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS bare FROM lines)
+    WHERE bare <> '' AND doc_id IS NOT NULL
+), judged AS (
+    SELECT doc, number, bool_or(is_later) OVER (PARTITION BY doc ORDER BY number ROWS 2 PRECEDING) AS repeats
+    FROM (SELECT *, len(run) = 3 AND row_number() OVER (PARTITION BY run ORDER BY doc, number) > 1 is_later FROM runs)
+), marked AS (
+    SELECT doc, number, line,
+           last_value(repeats IGNORE NULLS) OVER (PARTITION BY doc ORDER BY number) IS TRUE
+           AND last_value(repeats IGNORE NULLS) OVER (PARTITION BY doc ORDER BY number DESC) IS TRUE AS gone
+    FROM lines LEFT JOIN judged USING (doc, number)
+), cleaned AS (
+    SELECT doc, count(*) AS n_lines, count(*) FILTER (gone) AS n_removed, count(*) FILTER (opens) AS n_runs,
+           coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT gone), '') AS kept
+    FROM (SELECT *, gone AND NOT lag(gone, 1, false) OVER (PARTITION BY doc ORDER BY number) AS opens FROM marked)
+    GROUP BY doc
+)
+SELECT given.doc_id, coalesce(n_lines, 0) AS n_lines, coalesce(n_removed, 0) AS n_removed,
+       coalesce(n_runs, 0) AS n_runs, coalesce(kept, given.text) AS text
+FROM documents given
+JOIN texts ON given.doc_id IS NOT DISTINCT FROM texts.doc_id AND given.text IS NOT DISTINCT FROM texts.text
+LEFT JOIN cleaned USING (doc)
+"""

@@ -301,3 +301,28 @@ def _cut(text: bytes, spans: list[list[int]] | None) -> tuple[list[tuple[int, in
     starts, ends = merge_spans(*np.array(spans).T)
     merged = list(zip(starts.tolist(), ends.tolist()))
     return merged, without_spans(text, merged)
+
+
+REMOVED_BYTES_SQL = """
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, encode(coalesce(text, '')) AS bytes, octet_length(bytes) AS n_bytes
+    FROM documents
+), windows AS (
+    SELECT doc, doc_id, start, bytes[start + 1 : start + 50] AS content
+    FROM (SELECT *, unnest(range(n_bytes - 49)) AS start FROM texts)
+), repeats AS (
+    SELECT doc, start
+    FROM windows JOIN (SELECT content, min(doc_id) AS earliest FROM windows GROUP BY content) USING (content)
+    WHERE doc_id > earliest
+), gaps AS (
+    SELECT doc, start AS gap_end, lag(start + 50) OVER (PARTITION BY doc ORDER BY start) AS gap_start
+    FROM (FROM repeats UNION ALL SELECT doc, n_bytes FROM texts)
+), remains AS (
+    SELECT doc_id, n_bytes, count(*) - 1 AS n_spans,
+           unhex(string_agg(hex(bytes[coalesce(gap_start, 0) + 1 : gap_end]), '' ORDER BY gap_end)) AS kept
+    FROM texts JOIN gaps USING (doc)
+    WHERE gap_start IS NULL OR gap_start < gap_end OR gap_end = n_bytes
+    GROUP BY doc, doc_id, n_bytes
+)
+SELECT doc_id, n_bytes, n_bytes - octet_length(kept) AS n_removed, n_spans, sha256(kept) AS kept_sha256 FROM remains
+"""
