@@ -17,6 +17,8 @@ from chatlake.session import session_settings, shuffle_partitions
 from chatlake.storage.workspace import materialize
 
 BATCH_BYTES = 1 << 20
+# Spark would send Python 64 MiB at a time, of which both sides keep several copies outside the executor's heap.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def utf8(column: str) -> Column:
@@ -30,8 +32,11 @@ def annotate(
     """Add ``fields`` to each row, without a shuffle.
 
     ``compute`` is given one list per input and returns one tuple per row. It sees at most ``BATCH_BYTES`` of the
-    non-null ``text`` at a time, or a single longer one, which bounds its memory.
+    non-null ``text`` at a time, or a single longer one, which bounds its memory. Unless the session has its own
+    ``TRANSFER_SETTING``, that is set to ``TRANSFER_BYTES``, which changes no result.
     """
+    if rows.sparkSession.conf.get(TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
