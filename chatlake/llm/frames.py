@@ -71,7 +71,8 @@ def without_hot_copies(docs: DataFrame) -> DataFrame:
 
 def join_by_key(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join each document's ``key`` and whole ``row`` to its findings; ids that very many rows share are salted."""
-    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    # With equal key types the join casts neither side, so its result stays partitioned by key.
+    rows = docs.select(document_key().cast(findings.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
     return replace(_hot_ids(docs), column="key.doc_id").join(rows, findings, ["key"], how)
 
 

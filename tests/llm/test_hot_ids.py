@@ -1,5 +1,6 @@
 """Corpora in which one row, or the missing id, fills a third of the table."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -13,6 +14,7 @@ from chatlake.llm.simhash import drop_near_duplicates
 from chatlake.llm.substring_dedup import remove_repeated_substrings
 from chatlake.session import session_settings
 from tests.llm.corpora import frame, prose, table
+from tests.support import physical_plan
 
 COPIES = 100
 TEXT = "\n".join(prose(seed, 20) for seed in "abcd")
@@ -61,3 +63,8 @@ def test_labels_meet_a_hot_id(spark, docs):
     model = fit_quality_model(statistics, frame(spark, [(1, 1), (2, 0)], "labels"))
     assert judge_quality(statistics, model).count() == len(ROWS)
     assert model.threshold != UNCALIBRATED_THRESHOLD
+
+
+def test_without_a_hot_id_the_texts_are_shuffled_once(spark, cluster_like):
+    plan = physical_plan(drop_near_duplicates(frame(spark, OTHERS)))
+    assert len(re.findall(r"\) Exchange\nInput .*row#", plan)) == 1
