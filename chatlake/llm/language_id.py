@@ -91,6 +91,11 @@ def label_language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(docs, spans, "language_spans array<struct<start: bigint, end: bigint, lang: string>>", utf8("text"))
 
 
+def has_letter() -> Column:
+    """Whether a ``text`` can be in any language; null for a null text."""
+    return F.col("text").rlike(_LETTER.pattern)
+
+
 def is_held_out() -> Column:
     """Whether a document belongs to the third that is never trained on; null without an id."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
@@ -108,7 +113,7 @@ def _sample_excerpts(labelled: DataFrame, rows_per_language: int, max_rows: int)
     rows = thin_out(labelled.select("lang", "text").dropna(subset="lang"), F.col("lang"), rows_per_language, "text")
     start = hash_part(F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1)), "draw").cast("int") + 1
     excerpt = F.substring("text", start, _EXCERPT_CHARS).cast("binary").alias("excerpt")
-    excerpts = rows.where(F.col("text").rlike(_LETTER.pattern)).select("draw", "lang", excerpt).distinct()
+    excerpts = rows.where(has_letter()).select("draw", "lang", excerpt).distinct()
     return excerpts.orderBy("draw", "lang").limit(max_rows).drop("draw")
 
 

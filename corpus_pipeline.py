@@ -5,13 +5,14 @@ columns that they were given. Stages store their results as Parquet, so a failur
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.llm.corpus import read_benchmark, read_documents
 from chatlake.llm.decontamination import find_contamination
-from chatlake.llm.language_id import UNDETERMINED, fit_language_model, identify_languages, is_held_out
+from chatlake.llm.language_id import UNDETERMINED, fit_language_model, has_letter, identify_languages, is_held_out
 from chatlake.llm.line_dedup import remove_repeated_lines
 from chatlake.llm.packing import plan_sequences
 from chatlake.llm.simhash import drop_near_duplicates
@@ -20,13 +21,22 @@ from chatlake.storage.datasets import write_parquet
 from chatlake.storage.journal import Journal
 from chatlake.storage.workspace import job_folder
 
+log = logging.getLogger(__name__)
+
 # Low enough to keep a document that is written half in one language and half in another.
 MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or are in no clear language; without any ``lang`` label, that is all."""
-    judged = identify_languages(_shielded(docs), fit_language_model(docs.where(~is_held_out())))
+    """Drop texts that are null, have no letter or are in no clear language.
+
+    Without a ``lang`` label to learn from, no language can be doubted, so every text with a letter stays.
+    """
+    model = fit_language_model(docs.where(~is_held_out()))
+    if not model.languages:
+        log.warning("No document has a language label to learn from; all texts with a letter are kept")
+        return docs.where(has_letter())
+    judged = identify_languages(_shielded(docs), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
 
 

@@ -48,6 +48,12 @@ def test_odd_documents(spark, tmp_path):
     assert documents[906] <= 2
 
 
+def test_a_corpus_without_language_labels_keeps_its_prose(spark, caplog):
+    kept = corpus_pipeline.keep_known_languages(spark, frame(spark, list(TEXTS.items())), "unused")
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 4, 5, 6, 7, 8]
+    assert "No document has a language label" in caplog.text
+
+
 def test_an_empty_corpus(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
