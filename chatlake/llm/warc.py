@@ -19,6 +19,10 @@ Headers = list[tuple[str, str]]
 _MAGIC, _BLANK_LINE = b"WARC/1.", b"\r\n\r\n"
 _BOUNDARY = b"\n" + _MAGIC
 _LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
+_VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
+_ENDING = re.compile(rb"\r\n\r\n[\r\n]*+(?:WARC/1\.|\Z)")
+# No value of a Spark table is longer, so there is no use in reading on to the end of a longer record.
+_LONGEST_VALUE = 2**31 - 1
 _FOLD = re.compile(r"\r?\n[ \t]+")
 
 
@@ -31,7 +35,7 @@ class Record(NamedTuple):
 
 def parse_record(raw: bytes) -> Record | None:
     """The record, or None if it lacks its version line or does not end where its length says."""
-    if not raw.startswith(_MAGIC) or _declared_size(raw) != len(raw) or not raw.endswith(_BLANK_LINE):
+    if _declared_size(raw) != len(raw) or not raw.endswith(_BLANK_LINE):
         return None
     head, _, rest = raw.partition(_BLANK_LINE)
     return Record(parse_headers(head.decode(errors="replace")), rest[: -len(_BLANK_LINE)])
@@ -75,8 +79,9 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Each ``record`` of the plain or gzipped WARC files under a path, streamed rather than loaded whole.
 
-    Damaged stretches come back as rows too, which ``parse_record`` refuses. So does a record of a plain file that
-    both crosses the border between two tasks and quotes a WARC version line; gzipped files are never split.
+    Damaged stretches come back as rows too, which ``parse_record`` refuses, and reading resumes at the next version
+    line. A record of a plain file also counts as damaged if it both crosses the border between two tasks and quotes
+    a version line; gzipped files are never split.
     """
     chunks = spark.read.text(path, lineSep=_BOUNDARY.decode()).select(
         F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"), F.col("value").cast("binary")
@@ -85,9 +90,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _declared_size(raw: bytes) -> int:
-    """The size that a record's header announces for the whole of it; 0 if it does not."""
+    """The size that a record's header announces for the whole of it; 0 if it does not, or is no record."""
     block_start = raw.find(_BLANK_LINE) + len(_BLANK_LINE)
-    length = _LENGTH.search(raw, 0, block_start)
+    length = raw.startswith(_MAGIC) and _LENGTH.search(raw, 0, block_start)
     return block_start + int(length[1]) + len(_BLANK_LINE) if length else 0
 
 
@@ -95,7 +100,7 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
     records, size = [], 0
     for _, split in groupby(rows, key=lambda row: row[0]):
-        for record in _rejoin(chunk for _, chunk in split):
+        for record in _cut_records(_with_boundaries(chunk for _, chunk in split)):
             records.append(record)
             size += len(record)
             if size >= BATCH_BYTES:
@@ -104,11 +109,32 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"record": pa.array(records, pa.binary())})
 
 
-def _rejoin(chunks: Iterator[bytes]) -> Iterator[bytes]:
-    """Put back the boundaries at which a file was cut, and mend the cuts that fell inside a record's block."""
+def _with_boundaries(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Give the chunks of one split back the boundaries at which they were cut."""
+    piece = _MAGIC + next(chunks).removeprefix(_MAGIC)
     for chunk in chunks:
-        record = bytearray(chunk if chunk.startswith(_MAGIC) else _MAGIC + chunk)
-        size = _declared_size(record)
-        while len(record) < size - 1 and (more := next(chunks, None)) is not None:
-            record += _BOUNDARY + more
-        yield bytes(record + b"\n" if record.endswith(b"\r") else record)
+        yield piece + b"\n"
+        piece = _MAGIC + chunk
+    yield piece + b"\n" if piece.endswith(b"\r") else piece
+
+
+def _cut_records(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """Cut where each record's length says or, if no record ends there, at the next version line."""
+    for piece in pieces:
+        unread = bytearray(piece)
+        while unread:
+            size = _declared_size(unread)
+            while len(unread) < size <= _LONGEST_VALUE and (more := next(pieces, None)):
+                unread += more
+            if not _starts_with_record(unread, size):
+                following = _VERSION_LINE.search(unread, 1)
+                size = following.start() if following else len(unread)
+            yield bytes(unread[:size])
+            del unread[:size]
+
+
+def _starts_with_record(unread: bytearray, size: int) -> bool:
+    """Whether a record ends at ``size``. A header that breaks off runs into the next one, and so has two types."""
+    if not 0 < size <= len(unread) or not _ENDING.match(unread, size - len(_BLANK_LINE)):
+        return False
+    return unread.count(b"\r\nWARC-Type:", 0, unread.find(_BLANK_LINE)) <= 1

@@ -10,6 +10,7 @@ import pytest
 
 from chatlake.llm.warc import build_record, by_name, digest, parse_record, read_warc, write_warc
 from chatlake.llm.warc_derivatives import derive_records
+from chatlake.session import session_settings
 
 PAGE = b"""<html><head><title>A &amp; B</title><meta name="robots" content="all"><script>x="<p>"</script></head>
 <body><h1>Caf\xc3\xa9</h1><p>one <a href="/next?a=1&amp;b=2">two</a><br>three<img src=i.png></body></html>"""
@@ -110,3 +111,24 @@ def test_a_file_with_one_gzip_member_per_record_is_read(spark, tmp_path):
     written = [response(number, PAGE) for number in range(3)]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, written)))
     assert [row.record for row in read_warc(spark, str(tmp_path)).collect()] == written
+
+
+def test_damage_costs_no_sound_record(spark, tmp_path):
+    # Deliberately corrupted: cut off in the block or the header, or with a false length.
+    long, sound = response("long", PAGE * 50), [response(number, PAGE) for number in range(40)]
+    false_lengths = [long.replace(b"Content-Length: ", b"Content-Length: " + more) for more in (b"1", b"9" * 12)]
+    damaged = [long[:900], long[:900] + b"\n", long[:60], long[:-6], *false_lengths, b"\r\n"]
+    written = [record for number, broken in enumerate(damaged) for record in (sound[number], broken)] + sound
+    (tmp_path / "crawl.warc").write_bytes(b"".join(written))
+    read = [row.record for row in read_warc(spark, str(tmp_path)).collect()]
+    assert read == written
+    assert [raw for raw in read if parse_record(raw) is None] == damaged
+
+
+def test_a_plain_file_is_shared_by_several_tasks(spark, tmp_path):
+    written = [response(number, PAGE * number) for number in range(30)]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(written))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "7001"}):
+        read = read_warc(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 10
+        assert sorted(row.record for row in read.collect()) == sorted(written)
