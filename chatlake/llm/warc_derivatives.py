@@ -4,7 +4,6 @@ import base64
 import hashlib
 import json
 import re
-import zlib
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chatlake.llm.frames import annotate_each, utf8
 from chatlake.llm.markup import BLOCK_TAGS, attributes_of, clean_text, title_of, tokens
+from chatlake.llm.payloads import decoded, unchunked, unpacked
 from chatlake.llm.warc import Headers, Record, build_record, by_name, digest, parse_headers, parse_record, record_id
 
 MALFORMED = "malformed"
@@ -30,9 +30,6 @@ DERIVED_COLUMNS = {
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "form": "action", "img": "src", "link": "href", "source": "src"}
 _STATUS = re.compile(rb"HTTP/\S+ +(\d{3})")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
-_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})(?:;[^\n]*)?\r?\n")
-_CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
-_CHARSET_PRESCAN_BYTES = 1024
 
 
 class _Response(NamedTuple):
@@ -72,7 +69,7 @@ def _derive(raw: bytes) -> list[tuple]:
     payload_digest = declared.get("warc-payload-digest") or digest(response.payload)
     block_digest = declared.get("warc-block-digest") or digest(source.block)
     intact = _is_digest_of(block_digest, source.block) and (
-        _is_digest_of(payload_digest, response.payload) or _is_digest_of(payload_digest, _unchunked(response.payload))
+        _is_digest_of(payload_digest, response.payload) or _is_digest_of(payload_digest, unchunked(response.payload))
     )
     text, page = _read_content(response)
     envelope = {
@@ -119,23 +116,13 @@ def _read_response(source: Record) -> _Response:
 
 def _read_content(response: _Response) -> tuple[str | None, dict | None]:
     """The payload's text and, for HTML, facts about the page; neither if it is no text or cannot be unpacked."""
-    headers, body = by_name(response.headers), response.payload
+    headers = by_name(response.headers)
     content_type = headers.get("content-type", "").lower()
     is_html = "html" in content_type
-    if "chunked" in headers.get("transfer-encoding", "").lower():
-        body = _unchunked(body)
-    if not is_html and not content_type.startswith("text/"):
+    body = unpacked(response.payload, headers) if is_html or content_type.startswith("text/") else None
+    if body is None:
         return None, None
-    if headers.get("content-encoding", "").lower() not in ("", "identity"):
-        try:
-            body = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(body)
-        except zlib.error:
-            return None, None
-    charset = _CHARSET.search(content_type.encode()) or is_html and _CHARSET.search(body, 0, _CHARSET_PRESCAN_BYTES)
-    try:
-        text = body.decode(charset[1].decode() if charset else "utf-8", errors="replace")
-    except (LookupError, UnicodeError):
-        text = body.decode(errors="replace")
+    text = decoded(body, content_type)
     return _read_page(text) if is_html else (text, None)
 
 
@@ -154,15 +141,6 @@ def _read_page(html: str) -> tuple[str, dict]:
     return visible, {"title": title_of(html), "metas": metas, "links": links}
 
 
-def _unchunked(payload: bytes) -> bytes:
-    """The chunks' content; a payload that a crawler has already joined stays as it is."""
-    chunks, position = [], 0
-    while size := _CHUNK_SIZE.match(payload, position):
-        position = size.end() + int(size[1], 16)
-        chunks.append(payload[size.end() : position])
-    return b"".join(chunks) if chunks else payload
-
-
 def _is_digest_of(declared: str, data: bytes) -> bool:
     """Whether a digest in base 32 or hexadecimal fits; one of an unknown algorithm cannot be faulted."""
     algorithm, _, value = declared.lower().replace("-", "").partition(":")
