@@ -18,7 +18,7 @@ HINT_WORDS = (
     "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
     "ad ads adsbygoogle advert advertisement advertising adverts promo promoted sponsor sponsored",
     "button fieldset form label login newsletter search select signup subscribe",
-    "comment comments discussion feedback replies reply respond responses",
+    "comment comments discussion disqus feedback replies reply respond responses",
     "byline meta popular recommended related share sharing social tags teaser trending",
     "hidden",
 )
@@ -30,7 +30,14 @@ _SET_APART = _HINT_BITS["ad"] | _HINT_BITS["hidden"]
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A class such as ``has-sidebar`` or ``tag-ads`` tells of the page's state or topic, not of the element's role.
-_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
+_MODIFIER = re.compile(r"(?<!\S)(?:(?:has|with|no|is|tag|category)[-_]\S*|\S+[-_](?:open|enabled|disabled|free)(?!\S))")
+# What is customarily written in one word with a hint, as in ``topnav`` or ``commentlist``.
+_AFFIX = re.compile(
+    r"\A(?:top|bottom|left|right|main|sub|site|page|user)"
+    r"|(?:area|banner|bar|block|box|container|links|list|panel|posts|section|slot|space|unit|wrap|wrapper)\Z"
+)
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
+_MAY_HINT = re.compile("|".join([*_NAMING_ATTRIBUTES, "hidden", "style"]), re.IGNORECASE)
 
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _PARAGRAPHS = frozenset({"p", "pre", "blockquote", "figure", "figcaption"})
@@ -39,6 +46,9 @@ _TABLES = frozenset({"table", "caption", "thead", "tbody", "tfoot", "tr", "td",
 _PROSE = _HEADINGS | _PARAGRAPHS | _LISTS
 _LANDMARKS = frozenset({"article", "main"})
 _FRAME = frozenset({"nav", "header", "footer", "aside"})
+# The elements that never have content, and those whose content only a browser without their feature shows.
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FALLBACKS = frozenset({"audio", "canvas", "datalist", "noembed", "noframes", "object", "video"})
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {
     "li": ("li",),
@@ -148,22 +158,27 @@ class _TreeBuilder:
         self.nodes = [Node("#page", None)]
         self._current = self.nodes[0]
         self._open = Counter()
+        # Inline elements that become nodes once they have content, so that an empty icon cuts no run in two.
+        self._waiting: list[tuple[str, str]] = []
         self._run, self._link_chars, self._inline_tags, self._in_link = [], 0, 0, False
 
     def tag(self, name: str, attributes: str) -> None:
-        if name in BLOCK_TAGS or name == "span" and (self._open[name] or _hints(name, attributes) & _SET_APART):
+        if name in BLOCK_TAGS:
+            self._start_waiting()
             self._start(name, attributes)
-        elif name[0] == "/" and (name[1:] in BLOCK_TAGS or self._open[name[1:]]):
-            self.end_run()
-            while self._open[name[1:]] and self._close() != name[1:]:
-                pass
         elif name in ("br", "/br"):
             self._run.append(" ")
+        elif name[0] == "/":
+            self._end(name[1:])
+        elif self._open[name] or self._is_waiting(name) or _stands_apart(name, attributes):
+            self._waiting.append((name, attributes))
         else:
-            self._inline_tags += name[0] != "/"
-            self._in_link = name == "a" or self._in_link and name != "/a"
+            self._inline_tags += 1
+        self._in_link = name == "a" or self._in_link and name != "/a"
 
     def text(self, raw: str) -> None:
+        if self._waiting and not raw.isspace():
+            self._start_waiting()
         self._run.append(raw)
         self._link_chars += self._in_link and len(raw.strip())
 
@@ -173,9 +188,26 @@ class _TreeBuilder:
             self.nodes.append(Node(TEXT, self._current, 0, text, len(text), links, self._inline_tags + 1, runs=1))
         self._run, self._link_chars, self._inline_tags = [], 0, 0
 
+    def _is_waiting(self, name: str) -> bool:
+        return bool(self._waiting) and self._waiting[-1][0] == name
+
+    def _start_waiting(self) -> None:
+        for name, attributes in self._waiting:
+            self._start(name, attributes)
+        self._waiting.clear()
+
+    def _end(self, name: str) -> None:
+        if self._is_waiting(name):
+            self._waiting.pop()
+        elif name in BLOCK_TAGS or self._open[name]:
+            self._waiting.clear()
+            self.end_run()
+            while self._open[name] and self._close() != name:
+                pass
+
     def _start(self, name: str, attributes: str) -> None:
         self.end_run()
-        while name != "span" and self._current.tag in ("p", *_CLOSES.get(name, ())):
+        while name in BLOCK_TAGS and self._current.tag in ("p", *_CLOSES.get(name, ())):
             self._close()
         if name != "hr":
             hints = 0 if name == "body" else _hints(name, attributes)
@@ -202,18 +234,31 @@ class _Place(NamedTuple):
     content_depth: int = 0
 
 
+def _stands_apart(name: str, attributes: str) -> bool:
+    """Whether an inline element is an advert or unseen, or a custom element is named for a part of the page."""
+    if name in _VOID or attributes.endswith("/"):
+        return False
+    hints = _hints(name, attributes)
+    return bool(hints if "-" in name else hints & _SET_APART)
+
+
 def _hints(name: str, attributes: str) -> int:
-    hints = _HINT_BITS.get(name, 0)
-    if attributes:
+    hints = _named_hints(name) if "-" in name else _HINT_BITS.get("hidden" if name in _FALLBACKS else name, 0)
+    if attributes and _MAY_HINT.search(attributes):
         values = attributes_of(attributes)
-        names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop", "aria-label"))
-        for word in _WORD.findall(_MODIFIER.sub("", names)):
-            hints |= _HINT_BITS.get(word.lower(), 0)
-        if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+        hints |= _named_hints(" ".join(values.get(key, "") for key in _NAMING_ATTRIBUTES))
+        if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
             hints |= _HINT_BITS["hidden"]
     return hints
 
 
+def _named_hints(names: str) -> int:
+    hints = 0
+    for word in map(str.lower, _WORD.findall(_MODIFIER.sub("", names))):
+        hints |= _HINT_BITS.get(word) or _HINT_BITS.get(_AFFIX.sub("", word), 0)
+    return hints
+
+
 def _place_nodes(nodes: list[Node]) -> dict[Node, _Place]:
     places, seen_children, start = {nodes[0]: _Place()}, Counter(), 0
     for node in nodes[1:]:

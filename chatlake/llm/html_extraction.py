@@ -20,7 +20,7 @@ from chatlake.llm.frames import annotate, thin_out, utf8
 from chatlake.llm.layouts import composed_pages
 from chatlake.llm.trees import Tree, sum_of_trees
 
-COMPOSED_PAGES = 1000
+COMPOSED_PAGES = 2500
 
 _TREES, _DEPTH, _LEARNING_RATE = 60, 6, 0.4
 _BYTES_AT_ONCE = 256 << 10

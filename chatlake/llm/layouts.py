@@ -64,7 +64,8 @@ class _Composer:
     def _body(self) -> list[str]:
         if self._chance(0.2):
             return self._many(self._dice.choice([self._section, self._part, self._bare_paragraph]), 1, 5)
-        return [self._paragraph(), *self._many(self._block, 0, 12)]
+        opening = self._block() if self._chance(0.3) else self._paragraph()
+        return [opening, *self._many(self._block, 0, self._dice.choice([2, 12, 12, 30]))]
 
     def _part(self) -> str:
         return self._box(_CONTENT, "".join(self._many(self._paragraph, 2, 5)))
@@ -73,14 +74,17 @@ class _Composer:
         return self._dice.choice(['<p class="byline">{}</p>', "<div>{}</div>"]).format(self._filler("x", 10, 50))
 
     def _block(self) -> str:
-        if self._chance(0.75):
+        if self._chance(0.65):
             return self._paragraph()
         outer, inner, longest = self._dice.choice(
             [
                 ("<h2>{}</h2>", "{}", 20),
                 ("<h3>{}</h3>", "{}", 20),
                 ("<ul>{}</ul>", "<li>{}</li>", 200),
+                ("<ol>{}</ol>", "<li><p>{}</p></li>", 200),
+                ("<dl>{}</dl>", "<dt>{0}</dt><dd>{0}</dd>", 200),
                 ("<blockquote>{}</blockquote>", "<p>{}</p>", 300),
+                ("<blockquote>{}</blockquote>", "{}", 300),
                 ("<pre>{}</pre>", "{}", 200),
                 ("<figure><img><figcaption>{}</figcaption></figure>", "{}", 40),
                 ("<table>{}</table>", "<tr><td>{0}</td><td>{0}</td></tr>", 60),
@@ -94,7 +98,7 @@ class _Composer:
     def _paragraph(self) -> str:
         text = self._filler("m", 1, 40) if self._chance(0.12) else self._filler("m", 50, 1500)
         inline = self._dice.choice(["", "", "", "a", "b"])
-        return f"<p>{text}<{inline}>{self._filler('m', 4, 40)}</{inline}></p>" if inline else f"<p>{text}</p>"
+        return f"<p>{text}<{inline}>{self._filler('m', 4, 90)}</{inline}></p>" if inline else f"<p>{text}</p>"
 
     def _bare_paragraph(self) -> str:
         return self._dice.choice(["<div>{}</div>", "{}<hr>"]).format(self._filler("m", 60, _LONGEST_TEXT))
@@ -121,7 +125,7 @@ class _Composer:
         return self._box(_ADVERT, self._dice.choice([self._remark(), f"<a>{self._remark()}</a>"]))
 
     def _hidden(self) -> str:
-        return f"<div hidden>{self._remark()}</div>"
+        return self._dice.choice(["<div hidden>{}</div>", "<video>{}</video>"]).format(self._remark())
 
     def _form(self) -> str:
         controls = self._dice.choice(["<label>xxxxx</label><input>", "<input><button>xxxx</button>", "<input>"])

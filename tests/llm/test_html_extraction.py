@@ -35,6 +35,13 @@ LAYOUTS = {
     "interrupted": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p><div class="ad-slot">{NOISE}</div>
         <script>write("<p>{NOISE}</p>")</script><!-- <p>{NOISE} --><aside>{NOISE}</aside><p hidden>{NOISE}</p>
         <p>{SECOND} <span class="sponsored">{NOISE}</span></p><form><p>{NOISE}</p><input></form></article>""",
+    "inline": f"""<article><h1>{TITLE}</h1><ins class="adsbygoogle"> <ins>{NOISE}</ins> {NOISE}</ins><p>{FIRST}</p>
+        <a class="ad" href="/buy">{NOISE}</a><video><source src="a.mp4">{NOISE}</video><img class="ad" src="b.png">
+        <p>{SECOND}</p><div aria-hidden="true">{NOISE}</div></article>""",
+    "custom": f"""<site-header><ul>{LINKS}</ul></site-header><blog-post>{STORY}<amp-ad>{NOISE}</amp-ad></blog-post>
+        <app-comments><p>{NOISE * 9}</p></app-comments>""",
+    "compound": f"""<div id="topnav"><ul>{LINKS}</ul></div><article class="post comments-open">{STORY}
+        <div class="adbox"><p>{NOISE}</p></div><ol class="commentlist"><li><p>{NOISE * 3}</ol></article>""",
 }
 
 
@@ -52,6 +59,18 @@ def test_references_white_space_and_inline_markup():
     assert extract(f"<ARTICLE>{story}</ARTICLE>") == "A & B unbroken 1 < 2 <p> 😀 end"
 
 
+def test_an_empty_icon_cuts_no_sentence():
+    icon = '<i class="icon" aria-hidden="true"></i>'
+    assert extract(f"<article><p>{FIRST}{icon}, {SECOND}</p></article>") == f"{FIRST}, {SECOND}"
+
+
+def test_lists_and_definitions_belong_to_the_story():
+    terms = [prose(seed, 6) for seed in range(10, 14)]
+    lists = "<ul><li>{}<li>{}</ul><dl><dt>{}<dd>{}</dl>".format(*terms)
+    page = f"<nav><ul>{LINKS}</ul></nav><article><h1>{TITLE}</h1>{lists}</article><footer>{NOISE}</footer>"
+    assert extract(page) == " ".join([TITLE, *terms])
+
+
 def test_stored_and_odd_pages(spark, medium_dir, tmp_path):
     def article(page):
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
