@@ -69,7 +69,8 @@ def _restore_inputs(spark: SparkSession, options: Namespace) -> None:
 
 def _add_to_history(spark: SparkSession, options: Namespace) -> None:
     """Merge a run of the lake into the long-lived message, order and conversation tables."""
-    History(spark, options.history, options.customer_apps).add(Run(spark, options.lake, options.run_date))
+    run = Run(spark, options.lake, options.run_date)
+    History(spark, options.history, options.customer_apps).add(run, options.restate)
 
 
 def _catalog(spark: SparkSession, options: Namespace) -> None:
@@ -146,6 +147,7 @@ _OPTIONS = {
     "--customer-apps": {"nargs": "+", "default": CUSTOMER_APPS, "help": "the apps counted as the customer's"},
     "--to": {"required": True, "help": "the folder that receives the files"},
     "--history": {"required": True, "help": "the folder of the long-lived tables"},
+    "--restate": {"action": "store_true", "help": "rebuild the tables if the run was mended after it was added"},
     "--changed-since": {"type": _moment, "help": "update only the runs with files modified since this UTC time"},
     "--data": {"required": True, "help": "the folder of input tables, each named <table>.parquet"},
     "--state": {"required": True, "help": "where the stream keeps its checkpoint and tables"},
@@ -172,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     run = ["--lake", "--run-date"]
     add("run-month", _run_month, "--input", *run, "--catalog", "--resume", "--blocking-checks", "--customer-apps")
     add("restore-inputs", _restore_inputs, *run, "--to")
-    add("add-to-history", _add_to_history, *run, "--history", "--customer-apps")
+    add("add-to-history", _add_to_history, *run, "--history", "--restate", "--customer-apps")
     add("catalog", _catalog, "--lake", "--catalog", "--changed-since")
 
     sql = add("sql", _sql, "--output")

@@ -1,6 +1,8 @@
 """The tables that outlive a run: all messages, orders and conversations so far, added to month by month."""
 
+import uuid
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -23,18 +25,22 @@ class History:
 
     def __init__(self, spark: SparkSession, folder: str, customer_apps: Sequence[str] = CUSTOMER_APPS):
         self.spark = spark
-        self.messages = MessageStore(spark, f"{folder}/messages")
-        self.orders = OrderStore(spark, f"{folder}/orders")
-        self.mart = MartStore(spark, f"{folder}/mart", customer_apps)
-        self._added = Journal(spark, f"{folder}/_added_runs")
+        self._folder, self._customer_apps = folder, customer_apps
+        self._editions = Journal(spark, f"{folder}/_editions")
+        self._open_current_edition()
 
-    def add(self, run: Run) -> None:
+    def add(self, run: Run, restate: bool = False) -> None:
         """Merge in the run's parsed records. After a stop, the tables that already have them are passed over.
 
-        Merged counts cannot be taken back, so a run that was added before with other records is refused.
+        Merged counts cannot be taken back, so a run that was added before with other records is refused. With
+        ``restate``, all tables are then built anew from the lake's runs, which costs as much as adding them did.
         """
         messages, orders = [records_of(run.read(name)).drop("file_name") for name in ("messages", "orders")]
-        self._record(str(run.run_date), [fingerprint(messages), fingerprint(orders)])
+        if not self._record(str(run.run_date), [fingerprint(messages), fingerprint(orders)]):
+            if not restate:
+                raise DataQualityError(f"Run {run.run_date} was added with other records; restate the history")
+            self._rebuild(run.lake_dir)
+            return
         steps = [
             partial(self.messages.merge_runs, messages),
             partial(self.orders.apply_run, orders, run.run_date),
@@ -47,8 +53,24 @@ class History:
         """Offer the tables to SQL under the same names as those of a single run."""
         register_views(self.messages.read(), self.orders.read(), self.mart.read())
 
-    def _record(self, run_date: str, delivery: list[int]) -> None:
+    def _open_current_edition(self) -> None:
+        folder = self._folder + self._editions.state().get("subfolder", "")
+        self.messages = MessageStore(self.spark, f"{folder}/messages")
+        self.orders = OrderStore(self.spark, f"{folder}/orders")
+        self.mart = MartStore(self.spark, f"{folder}/mart", self._customer_apps)
+        self._added = Journal(self.spark, f"{folder}/_added_runs")
+
+    def _record(self, run_date: str, delivery: list[int]) -> bool:
+        """Note the first delivery of a run date, and tell whether this is the one noted."""
         if run_date not in self._added.state():
             self._added.update(lambda added: added | {run_date: delivery})
-        if self._added.state()[run_date] != delivery:
-            raise DataQualityError(f"Run {run_date} was added with other records; add all runs to a new history folder")
+        return self._added.state()[run_date] == delivery
+
+    def _rebuild(self, lake_dir: str) -> None:
+        """Readers keep the old tables until one commit switches all three to the new edition."""
+        subfolder = f"/edition-{uuid.uuid4().hex[:12]}"
+        edition = History(self.spark, self._folder + subfolder, self._customer_apps)
+        for run_date in sorted(self._added.state()):
+            edition.add(Run(self.spark, lake_dir, date.fromisoformat(run_date)))
+        self._editions.put({"subfolder": subfolder})
+        self._open_current_edition()
