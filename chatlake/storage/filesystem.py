@@ -59,13 +59,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all; fail if the name is taken."""
-        pending, target = self._child(f".pending-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._system.create(pending, False)
+        pending = f".pending-{uuid.uuid4().hex}"
+        stream = self._system.create(self._child(pending), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(pending, target):
+        self.rename(pending, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename a file that this job has made; fail if the new name is taken."""
+        target = self._child(new_name)
+        if self._system.exists(target) or not self._system.rename(self._child(name), target):
             raise FileExistsError(f"{target.toString()} was written by another job")
 
     def remove(self, name: str) -> None:
