@@ -1,6 +1,7 @@
 """Web archive records and files (WARC, ISO 28500). In a table, a record is the binary column ``record``."""
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -12,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlake.llm.frames import BATCH_BYTES
+from chatlake.llm.frames import BATCH_BYTES, annotate_each
+from chatlake.storage.filesystem import Folder
 
 Headers = list[tuple[str, str]]
 
@@ -23,6 +25,8 @@ _VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 _ENDING = re.compile(rb"\r\n\r\n[\r\n]*+(?:WARC/1\.|\Z)")
 # No value of a Spark table is longer, so there is no use in reading on to the end of a longer record.
 _LONGEST_VALUE = 2**31 - 1
+# Each compression's file extension, and the bytes that every stored record ends with.
+_FILE_KINDS = {"gzip": (".warc.gz", b"\0"), "none": (".warc", _BLANK_LINE)}
 _FOLD = re.compile(r"\r?\n[ \t]+")
 
 
@@ -70,10 +74,22 @@ def record_id(name: str) -> str:
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the non-null ``record`` values to a new folder, as one WARC file per task, compressed as a whole."""
-    without_ending = F.substring("record", 1, F.length("record") - len(_BLANK_LINE)).cast("string")
-    lines = records.where(F.col("record").isNotNull()).select(without_ending)
-    lines.write.text(path, compression=compression, lineSep=_BLANK_LINE.decode())
+    """Write the non-null ``record`` values to a new folder, as one ``.warc.gz`` or ``.warc`` file per task.
+
+    With ``gzip``, each record is a member of its own, as the standard recommends, so that a reader can start at any.
+    """
+    if compression not in _FILE_KINDS:
+        raise ValueError(f"compression must be one of {list(_FILE_KINDS)}")
+    extension, ending = _FILE_KINDS[compression]
+    present = records.select("record").dropna()
+    if compression == "gzip":
+        present = annotate_each(present, lambda raw: (_gzip_member(raw),), "record binary", F.col("record"))
+    # The text writer, whose commit protocol makes retries safe, ends each value with a separator.
+    lines = present.select(F.substring("record", 1, F.length("record") - len(ending)).cast("string"))
+    lines.write.text(path, compression="none", lineSep=ending.decode())
+    folder = Folder(records.sparkSession, path)
+    for name in folder.matches("part-*.txt"):
+        folder.rename(name, name.removesuffix(".txt") + extension)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -89,6 +105,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return chunks.mapInArrow(_assemble, "record binary")
 
 
+def _gzip_member(raw: bytes) -> bytes:
+    """Ends in a zero byte, the highest of its length. From 16 MiB on, an empty member behind it sees to that."""
+    member = gzip.compress(raw, compresslevel=6, mtime=0)
+    return member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0)
+
+
 def _declared_size(raw: bytes) -> int:
     """The size that a record's header announces for the whole of it; 0 if it does not, or is no record."""
     block_start = raw.find(_BLANK_LINE) + len(_BLANK_LINE)

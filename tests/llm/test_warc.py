@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import json
+import zlib
 from collections import Counter
 
 import pyarrow as pa
@@ -107,6 +108,18 @@ def test_files_give_back_every_byte(spark, tmp_path, compression):
     assert [row.record for row in read_warc(spark, str(tmp_path / "archive")).collect()] == written
 
 
+def test_each_record_is_written_as_a_gzip_member_of_its_own(spark, tmp_path):
+    written = [response("a", PAGE), response("large", bytes(17 << 20)), response("b", PAGE)]
+    write_warc(records(spark, written), str(tmp_path / "archive"))
+    (file,) = (tmp_path / "archive").glob("part-*.warc.gz")
+    members, unread = [], file.read_bytes()
+    while unread:
+        stream = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(stream.decompress(unread))
+        unread = stream.unused_data
+    assert list(filter(None, members)) == written
+
+
 def test_a_file_with_one_gzip_member_per_record_is_read(spark, tmp_path):
     written = [response(number, PAGE) for number in range(3)]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, written)))
