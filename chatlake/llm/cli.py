@@ -59,7 +59,7 @@ def _scan_licenses(docs: DataFrame, options: Namespace) -> DataFrame:
 
 def _dedup_lines(docs: DataFrame, options: Namespace) -> DataFrame:
     """Delete the runs of lines that occurred earlier in the corpus."""
-    return remove_repeated_lines(docs, options.min_run, gram=(options.min_run + 1) // 2)
+    return remove_repeated_lines(docs, options.min_run)
 
 
 def _dedup_substrings(docs: DataFrame, options: Namespace) -> DataFrame:
@@ -112,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     languages.add_argument("--spans", action="store_true", help="also add the runs of bytes in each language")
     command("judge-quality", _judge_quality).add_argument("--labels", required=True, help="doc_id and quality 0 or 1")
     command("scan-licenses", _scan_licenses)
-    command("dedup-lines", _dedup_lines).add_argument("--min-run", type=int, default=3, help="in lines")
+    command("dedup-lines", _dedup_lines).add_argument("--min-run", type=int, default=1, help="in lines")
     command("dedup-substrings", _dedup_substrings).add_argument("--window", type=int, default=50, help="in bytes")
     near_duplicates = command("drop-near-duplicates", _drop_near_duplicates)
     near_duplicates.add_argument("--max-distance", type=int, default=3, help="in bits")

@@ -23,9 +23,12 @@ from chatlake.scaling.skew import HotKeys
 _FINGERPRINTS = "fingerprints array<struct<fingerprint: bigint, position: int, reach: int, context: array<bigint>>>"
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run: int = 1, gram: int | None = None) -> DataFrame:
     """Delete each line that lies in a run of ``min_run`` lines which occurred earlier.
 
+    By default that is every repeated line, since a single one may be a whole paragraph. ``gram`` changes no result
+    and is half of ``min_run``, rounded up, unless given.
+
     Earlier means in a document with a smaller id, or further up in the same one. Lines end at ``\\n`` and are
     compared by a 64-bit hash, without the white space around them. Blank lines do not count; they go only between two
     deleted lines. Replaces ``text`` and adds ``n_lines``, ``n_removed`` and the ranges of ``removed_lines``.
@@ -33,6 +36,7 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> D
     A null text stays null and has no lines, like an empty one. Rows with the same id and text get the same result,
     and different texts of one id are ordered by their hash. A row without an id neither loses nor removes lines.
     """
+    gram = (min_run + 1) // 2 if gram is None else gram
     if not 1 <= gram <= min_run:
         raise ValueError("gram must be between 1 and min_run lines")
     texts = docs.where(F.col("doc_id").isNotNull()).select(document_key(), "text")
@@ -47,7 +51,7 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram: int = 2) -> D
 
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occurred earlier in the corpus."""
+    """Every document without the runs of one or more lines that occurred earlier in the corpus."""
     cleaned = remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
     runs = F.size("removed_lines").cast("bigint").alias("n_runs")
     return cleaned.select("doc_id", "n_lines", "n_removed", runs, "text")
@@ -107,13 +111,10 @@ WITH texts AS MATERIALIZED (
     FROM (SELECT DISTINCT doc_id, text FROM documents)
 ), lines AS (
     SELECT doc, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number FROM texts
-), runs AS (
-    SELECT doc, number, list(bare) OVER (PARTITION BY doc ORDER BY number ROWS BETWEEN 0 PRECEDING AND 2 FOLLOWING) run
+), judged AS (
+    SELECT doc, number, row_number() OVER (PARTITION BY bare ORDER BY doc, number) > 1 AS repeats
     FROM (SELECT *, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS bare FROM lines)
     WHERE bare <> '' AND doc_id IS NOT NULL
-), judged AS (
-    SELECT doc, number, bool_or(is_later) OVER (PARTITION BY doc ORDER BY number ROWS 2 PRECEDING) AS repeats
-    FROM (SELECT *, len(run) = 3 AND row_number() OVER (PARTITION BY run ORDER BY doc, number) > 1 is_later FROM runs)
 ), marked AS (
     SELECT doc, number, line,
            last_value(repeats IGNORE NULLS) OVER (PARTITION BY doc ORDER BY number) IS TRUE

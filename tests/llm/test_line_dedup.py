@@ -2,13 +2,16 @@
 
 import random
 
+import duckdb
 import pytest
 
-from chatlake.llm.line_dedup import line_dedup_report, remove_repeated_lines
-from tests.llm.corpora import frame, prose, stored_rows
+import corpus_pipeline
+from chatlake.llm.cli import main
+from chatlake.llm.line_dedup import DEDUPLICATED_LINES_SQL, line_dedup_report, remove_repeated_lines
+from tests.llm.corpora import frame, prose, stored_rows, write_corpus
 
 
-def by_brute_force(docs, min_run=3):
+def by_brute_force(docs, min_run=1):
     seen = set()
     for doc_id, text in sorted(docs):
         lines, deleted = text.split("\n"), set()
@@ -30,6 +33,26 @@ def test_ordinary_documents(spark, medium_dir):
     assert sum(row.n_removed for row in report) > 100
 
 
+@pytest.mark.parametrize("way", ["report", "stage", "command", "sql"])
+def test_a_repeated_passage_of_one_or_two_lines_goes(spark, tmp_path, way):
+    # The passages are made up for this test; the first two have 60 words each.
+    one, two = prose("one", 60), f"{prose('upper', 30)}\n{prose('lower', 30)}"
+    docs = list(enumerate([one, two, f"a\n{one}\nb", f"c\n{two}\nd", f"{one}\ne", "f\na\nf"]))
+    data_dir = write_corpus(tmp_path, documents=docs)
+    if way == "report":
+        rows = line_dedup_report(spark, data_dir)
+    elif way == "stage":
+        rows = corpus_pipeline.delete_repeated_lines(spark, frame(spark, docs), data_dir)
+    elif way == "command":
+        main(["dedup-lines", "--input", f"{data_dir}/documents.parquet", "--output", f"{data_dir}/cleaned"])
+        rows = spark.read.parquet(f"{data_dir}/cleaned")
+    else:
+        with duckdb.connect() as connection:
+            connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+            rows = spark.createDataFrame(connection.sql(DEDUPLICATED_LINES_SQL).to_arrow_table())
+    assert dict(rows.select("doc_id", "text").collect()) == dict(enumerate([one, two, "a\nb", "c\nd", "e", "f"]))
+
+
 @pytest.mark.parametrize("min_run, gram", [(1, 1), (3, 2), (5, 2)])
 def test_few_distinct_lines_make_hot_fingerprints(spark, cluster_like, min_run, gram):
     dice = random.Random(min_run)
