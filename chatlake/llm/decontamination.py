@@ -1,31 +1,54 @@
 """Finding and removing passages of a benchmark's test items in training documents.
 
 Each task cuts its documents into shards, builds an FM-index of each shard's words and searches it for every window
-of the benchmark, which needs no shuffle. The benchmark goes to the tasks in blocks of bounded size, one
-pass over the documents per block; if there are several, their hits are stored and joined to the documents once.
+of the benchmark, which shuffles no document. Tasks first build the windows in blocks of bounded size and store them in
+the shared scratch space. There is one pass over the documents per block; if there are several, their hits are stored
+and joined to the documents once.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlake.llm.arrays import binary_array, merge_spans, offsets_of, ranges
+from chatlake.llm.arrays import binary_array, merge_spans, offsets_of, ranges, slices_of_size
 from chatlake.llm.corpus import read_benchmark, read_documents
 from chatlake.llm.fm_index import FMIndex
-from chatlake.llm.frames import annotate, annotate_each, attach, document_key, store_step, utf8
+from chatlake.llm.frames import (
+    annotate,
+    annotate_each,
+    attach,
+    document_key,
+    hash_part,
+    parts_for,
+    spread_groups,
+    store_step,
+    utf8,
+)
 from chatlake.llm.texts import FOLD_TO_WORDS, without_spans, word_bounds
+from chatlake.sources.folders import open_folder
+from chatlake.storage.datasets import write_parquet
+from chatlake.storage.filesystem import Folder
+from chatlake.storage.workspace import job_folder
 
 _HIT_SPANS = "array<struct<start: bigint, end: bigint, first_word: bigint, n_words: bigint>>"
 _HITS = {"hit_spans": _HIT_SPANS, "item_ids": "array<string>"}
 # Symbols of the index: 0 ends the shard, then come these two, then the words.
 _DOCUMENT_END, _ABSENT_WORD, _FIRST_WORD = 1, 2, 3
+_STORED_BLOCK = (
+    "block bigint, vocabulary array<binary>, words array<int>, start array<int>, length array<int>, item array<int>,"
+    " item_ids array<string>"
+)
+# Items are dealt into groups of several blocks, so that few passes are spent on a group's last, partly filled one.
+_BLOCKS_PER_GROUP = 4
 
 
 class _Windows(NamedTuple):
@@ -39,6 +62,23 @@ class _Windows(NamedTuple):
     item_ids: list[str | None]
 
 
+@dataclass
+class _Block:
+    """The file of a stored block, which each search task reads once. Without a ``path`` the block is empty."""
+
+    system: fs.FileSystem
+    path: str | None = None
+
+    @cached_property
+    def windows(self) -> _Windows:
+        if self.path is None:
+            return _windows([], 1)
+        with self.system.open_input_file(self.path) as file:
+            stored = pq.ParquetFile(file).read(use_threads=False)
+        vocabulary, *numbers, item_ids = (stored[name][0].values for name in _Windows._fields)
+        return _Windows(vocabulary, *[values.to_numpy() for values in numbers], item_ids.to_pylist())
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 8 << 20
 ) -> DataFrame:
@@ -51,14 +91,12 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("window must be at least one word")
-    items = benchmark.select(F.col("item_id").cast("string"), utf8("text")).toLocalIterator()
-    blocks = (_windows(block, window) for block in _blocks(items, block_bytes))
-    block, earlier_hits = next(blocks), []
-    for following in blocks:
+    *earlier_blocks, last_block = _store_blocks(benchmark, window, block_bytes)
+    earlier_hits = []
+    for block in earlier_blocks:
         marked = _mark(_with_hits(docs.select(document_key(), "text"), []), block)
         earlier_hits.append(store_step(marked.where("contaminated").select("key", *_HITS), "hits"))
-        block = following
-    return _mark(_with_hits(docs, earlier_hits), block)
+    return _mark(_with_hits(docs, earlier_hits), last_block)
 
 
 def cut_contamination(marked: DataFrame) -> DataFrame:
@@ -92,22 +130,37 @@ def _with_hits(docs: DataFrame, hits: list[DataFrame]) -> DataFrame:
     return attach(docs, reduce(DataFrame.union, hits).groupBy("key").agg(*gathered))
 
 
-def _mark(docs: DataFrame, block: _Windows) -> DataFrame:
+def _mark(docs: DataFrame, block: _Block) -> DataFrame:
     fields = f"n_words bigint, hit_spans {_HIT_SPANS}, item_ids array<string>"
     marked = annotate(docs, partial(_search_shard, block), fields, utf8("text"), *_HITS)
     return marked.withColumn("contaminated", F.size("hit_spans") > 0)
 
 
-def _blocks(items: Iterable[tuple[str | None, bytes]], block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The items in blocks of whole items; an empty benchmark is one empty block."""
-    block, size = [], 0
-    for item_id, text in items:
-        if block and size + len(text) > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append((item_id, bytes(text)))
-        size += len(text) + 1
-    yield block
+def _store_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> list[_Block]:
+    """Have tasks store the windows in blocks of whole items; an empty benchmark is one empty block.
+
+    A block holds at most ``block_bytes`` of text, or a single longer item.
+    """
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
+    groups = parts_for(items.agg(F.sum(F.length("text") + 1)).first()[0], _BLOCKS_PER_GROUP * block_bytes)
+
+    def build(group: pa.Table) -> pa.Table:
+        blocks = []
+        for number, part in enumerate(slices_of_size(pc.binary_length(group["text"]).to_numpy() + 1, block_bytes)):
+            windows = _windows(list(zip(group["item_id"][part].to_pylist(), group["text"][part].to_pylist())), window)
+            arrays = windows._asdict() | {"item_ids": pa.array(windows.item_ids, pa.string())}
+            row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
+            blocks.append(pa.table({"block": [number * groups + group["group"][0].as_py()]} | row))
+        return pa.concat_tables(blocks)
+
+    # Copies of an item add no hit, and would all fall into one group.
+    dealt = items.distinct().withColumn("group", hash_part(groups, "item_id", "text"))
+    folder = job_folder(spark, "windows")
+    write_parquet(spread_groups(dealt, "group").applyInArrow(build, _STORED_BLOCK), folder, ["block"], rebalance=False)
+    system, root = open_folder(spark, folder)
+    names = Folder(spark, folder).matches("block=*/*.parquet")
+    return [_Block(system, f"{root}/{name}") for name in names] or [_Block(system)]
 
 
 def _split_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray]:
@@ -131,9 +184,10 @@ def _windows(block: list[tuple[str | None, bytes]], window: int) -> _Windows:
 
 
 def _search_shard(
-    windows: _Windows, texts: list[bytes], known_spans: list[list[dict] | None], known_items: list[list[str] | None]
+    block: _Block, texts: list[bytes], known_spans: list[list[dict] | None], known_items: list[list[str] | None]
 ) -> list[tuple]:
     """Add the hits of one block of windows to those that the shard's documents already have."""
+    windows = block.windows
     words, first_word, word_start, word_end = _split_words(texts)
     symbols = np.insert(words.indices.to_numpy() + _FIRST_WORD, first_word[1:], _DOCUMENT_END)
     first_symbol = first_word + np.arange(len(first_word))

@@ -43,7 +43,7 @@ def list_folder(spark: SparkSession, path: str, levels: int = 3) -> DataFrame:
     Paths are relative; an empty folder shows as a path ending in ``/``. The folders found on each of the
     first ``levels`` levels are dealt out to new tasks, and the last tasks list all that is left below.
     """
-    system, root = _open(spark, path)
+    system, root = open_folder(spark, path)
     if system.get_file_info(root).type != fs.FileType.Directory:
         raise FileNotFoundError(f"{path} is not a folder")
     entries = spark.range(1, numPartitions=1).select(
@@ -98,8 +98,8 @@ def write_files(files: DataFrame, path: str, source_dir: str | None = None) -> D
     are streamed. A file is renamed into place when it is whole, so neither a retried task nor a watching stream
     sees half of it. Nothing is written until the result is computed.
     """
-    system, root = _open(files.sparkSession, path)
-    source_system, source_root = _open(files.sparkSession, source_dir or path)
+    system, root = open_folder(files.sparkSession, path)
+    source_system, source_root = open_folder(files.sparkSession, source_dir or path)
     described = files.drop("content", "source")
     kept = described.columns
 
@@ -127,7 +127,8 @@ def write_files(files: DataFrame, path: str, source_dir: str | None = None) -> D
     return files.mapInArrow(write_all, f"{described.schema.toDDL()}, size_bytes bigint, sha256 string")
 
 
-def _open(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+def open_folder(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The file system through which tasks reach a folder, and the folder's path in it."""
     system, root = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", Folder(spark, path).uri))
     return system, root.rstrip("/")
 
