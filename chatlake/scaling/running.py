@@ -56,11 +56,6 @@ class SortedGroups:
         """For a few groups that are all large, and rows that seldom tie. Null is a key like any other."""
         return cls(_store_blocks(rows.repartitionByRange(*keys, *order)), keys, order)
 
-    @classmethod
-    def cut_at(cls, rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[str | Column]) -> "SortedGroups":
-        """For groups that come in parts already, such as the splits of files, numbered in order by ``block``."""
-        return cls(materialize(rows.withColumnRenamed(block, _BLOCK), "blocks"), keys, order)
-
     @classmethod
     def cut_hot(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str | Column]) -> "SortedGroups":
         """For many groups by ``hot.column``. All but the hot ones stay whole and are shuffled only once."""

@@ -12,11 +12,11 @@ from chatlake.plain_sql import FILE_RECORDS, valid_rows_of
 from chatlake.quality.checks import total_by_run
 from chatlake.schemas import CHAT_MESSAGES, ENHANCED_MESSAGES
 from chatlake.session import run_together, session_settings
-from chatlake.sources.array_pieces import CUT, PIECE_BYTES, array_pieces
+from chatlake.sources.array_pieces import PIECE_BYTES, array_pieces
 from chatlake.sources.folders import list_folder, stored_name, write_files
 from chatlake.sources.json_files import FILE_MESSAGES_SQL, records_of, unpack_files, unpack_pieces
 from chatlake.sources.tables import BATCH_BYTES, read_input_files
-from chatlake.storage.filesystem import Folder, literal_path
+from chatlake.storage.filesystem import Folder
 from chatlake.storage.tables import BatchTable
 from chatlake.storage.workspace import job_folder
 from chatlake.streaming.job import MergingJob
@@ -54,17 +54,17 @@ class FolderIngest(MergingJob):
             self.start(reader.load(f"{self.input_dir}/*/messages"), every=every).awaitTermination()
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        """The unpacked files of one piece, and the bare ``path`` of each longer one."""
+        """The unpacked files of one piece, and the bare ``path`` and ``length`` of each longer one."""
         files, fits = files.where(_identity()["run_date"].isNotNull()), F.col("length") <= self.piece_bytes
         unpacked = unpack_files(files.where(fits), "messages", ["path"])
-        return unpacked.unionByName(files.where(~fits).select("path"), allowMissingColumns=True)
+        return unpacked.unionByName(files.where(~fits).select("path", "length"), allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, number: int) -> None:
         rows, is_unread = batch.where(F.col("outcome").isNotNull()), F.col("outcome").isNull()
-        if long_files := [literal_path(path) for (path,) in batch.where(is_unread).select("path").collect()]:
-            fragments = batch.sparkSession.read.text(long_files, lineSep=CUT)
-            named = fragments.withColumn("file_name", paths.below("/", F.col("_metadata.file_path")))
-            unpacked = unpack_pieces(array_pieces(named, self.piece_bytes), "messages")
+        if not batch.where(is_unread).isEmpty():
+            name = F.concat_ws("/messages/", *_identity().values()).alias("file_name")
+            long_files = batch.where(is_unread).select(name, F.col("length").alias("size_bytes"))
+            unpacked = unpack_pieces(array_pieces(long_files, self.input_dir, self.piece_bytes), "messages")
             rows = rows.unionByName(unpacked.withColumnRenamed("file_name", "path"))
         rows = rows.withColumns(_identity())
         appends = [

@@ -13,9 +13,11 @@ from chatlake.catalog.tree import write_catalog
 from chatlake.plans.landing import Delivery, land_files, restore_delivery
 from chatlake.plans.run import Run
 from chatlake.session import session_settings
+from chatlake.sources.array_pieces import array_pieces
 from chatlake.sources.folders import list_folder
 from chatlake.sources.json_files import read_json_folder
 from chatlake.sources.json_lines import read_json_lines
+from chatlake.storage.workspace import CHECKPOINT_SETTING
 from tests.made_up import RUN, frame, json_file, order, write_files
 from tests.support import assert_same_rows, rows_of, snapshot
 
@@ -114,6 +116,19 @@ def test_arrays_are_read_as_pythons_parser_reads_them_in_pieces_of_any_size(spar
     assert rows_of(set_aside) == sorted((name,) for name in files if by_python(files[name]) is None)
 
 
+def test_cutting_an_array_stores_none_of_its_text(spark, tmp_path):
+    dice = random.Random(5)
+    records = [{"orderId": number, "cityCode": dice.randbytes(100).hex()} for number in range(5_000)]
+    folder = write_files(tmp_path, {"orders.json": json.dumps(records)})
+    files = list_folder(spark, folder, levels=0).withColumnRenamed("file_path", "file_name")
+    before = snapshot(spark.conf.get(CHECKPOINT_SETTING))
+    pieces = sorted(array_pieces(files, folder, 100_000).collect())
+    assert [record for piece in pieces for record in json.loads(piece.content)] == records
+    assert max(len(piece.content) for piece in pieces) < 101_000
+    stored = snapshot(spark.conf.get(CHECKPOINT_SETTING)).keys() - before.keys()
+    assert sum(Path(file).stat().st_size for file in stored) < 50_000
+
+
 def test_a_delivery_may_mix_arrays_and_json_lines(spark, tmp_path):
     lines = '{"orderId": 2, "cityCode": 42}\r\n{"orderId": 3, "ci\n\n{"orderId": 4}\n'
     folder = write_files(tmp_path / "input", {"orders/a.json": json_file([order(1)]), "orders/b.jsonl": lines})
