@@ -1,5 +1,6 @@
 """Tables that take a batch whole and once, their compaction, CSV, and the scratch space."""
 
+import time
 from functools import partial
 from pathlib import Path
 from unittest import mock
@@ -160,6 +161,21 @@ def test_a_large_partition_of_equal_rows_is_compacted_into_several_files(spark,
     assert table.read().count() == 1200
 
 
+def test_a_task_writes_its_partitions_without_gathering_its_rows_first(spark, open_table, tmp_path):
+    def produce(_):
+        for part in (0, 1, 0, 1):
+            yield pa.record_batch({"id": range(20_000), "amount": [0] * 20_000, "part": [part] * 20_000})
+        deadline = time.monotonic() + 30
+        while (begun := len(list(tmp_path.rglob("part-*.parquet")))) < 2 and time.monotonic() < deadline:
+            time.sleep(0.05)
+        yield pa.record_batch({"id": [-1], "amount": [begun], "part": [0]})
+
+    table = open_table()
+    table.rewrite(spark.range(1, numPartitions=1).mapInArrow(produce, SCHEMA), [], rebalance=False)
+    assert rows_of(table.read().where("id = -1")) == [(-1, 2, 0)]
+    assert rows_of(file_counts(table).drop("bytes")) == [(0, 1), (1, 1)] and table.read().count() == 80_001
+
+
 def test_csv_gives_back_exactly_what_it_was_given(spark, tmp_path):
     values = [None, "", " padded ", 'quote " and, comma', "two\nlines", "back\\slash", "007", "größe", "#", "null"]
     rows = spark.createDataFrame(pa.table({"text": values, "number": [None, *range(1, len(values))]}))
