@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatlake.catalog.inventory import update_catalog
 from chatlake.catalog.tree import write_catalog
@@ -15,7 +16,7 @@ from chatlake.plans.run import Run
 from chatlake.session import session_settings
 from chatlake.sources.array_pieces import array_pieces
 from chatlake.sources.folders import list_folder
-from chatlake.sources.json_files import read_json_folder
+from chatlake.sources.json_files import read_json_folder, unpack_folder
 from chatlake.sources.json_lines import read_json_lines
 from chatlake.storage.workspace import CHECKPOINT_SETTING
 from tests.made_up import RUN, frame, json_file, order, write_files
@@ -80,6 +81,20 @@ def test_landed_files_stay_visible_and_inside_their_folder(spark, tmp_path):
     assert all((tmp_path / "back" / "orders" / name).read_text() == name for name in ["_hidden.json", "a/b", "é" * 99])
 
 
+def test_many_small_landed_files_are_read_by_few_tasks_and_not_listed_again(spark, tmp_path):
+    files = spark.range(1_000).select(
+        F.lit("orders").alias("dataset"),
+        F.format_string("%d.json", "id").alias("file_name"),
+        F.format_string('[{"orderId": %d}]', "id").cast("binary").alias("content"),
+    )
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before, run = listed.getCount(), Run(spark, str(tmp_path), RUN)
+    records = unpack_folder(run.path("landed"), land_files(run, Delivery(files)), "orders")
+    tasks = dict(records.select("order_id", F.spark_partition_id()).collect())
+    assert sorted(tasks) == list(range(1_000)) and len(set(tasks.values())) <= 4
+    assert listed.getCount() - before < 1_000
+
+
 def test_a_folder_of_json_arrays_is_read_with_file_names(spark, tmp_path):
     folder = write_files(tmp_path / "input", {"orders_1.json": json_file([order(1, "007")]), "orders_2.json": "[{"})
     records = read_json_folder(spark, folder, "orders", str(tmp_path))
