@@ -13,12 +13,10 @@ from pyspark.sql.types import StructType
 
 from chatlake.llm.arrays import slices_of_size
 from chatlake.scaling.skew import HotKeys, broadcast_if_few
-from chatlake.session import session_settings, shuffle_partitions
+from chatlake.session import TRANSFER_BYTES, TRANSFER_SETTING, default_setting, session_settings, shuffle_partitions
 from chatlake.storage.workspace import materialize
 
 BATCH_BYTES = 1 << 20
-# Spark would send Python 64 MiB at a time, of which both sides keep several copies outside the executor's heap.
-TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def utf8(column: str) -> Column:
@@ -35,8 +33,7 @@ def annotate(
     non-null ``text`` at a time, or a single longer one, which bounds its memory. Unless the session has its own
     ``TRANSFER_SETTING``, that is set to ``TRANSFER_BYTES``, which changes no result.
     """
-    if rows.sparkSession.conf.get(TRANSFER_SETTING, None) is None:
-        rows.sparkSession.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+    default_setting(rows.sparkSession, TRANSFER_SETTING, TRANSFER_BYTES)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 

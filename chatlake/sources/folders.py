@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chatlake.functions.paths import base_name, is_hidden
+from chatlake.session import TRANSFER_BYTES, TRANSFER_SETTING, default_setting
 from chatlake.storage.filesystem import Folder
 
 DATASETS = ("messages", "orders")
@@ -104,8 +105,10 @@ def write_files(files: DataFrame, path: str, source_dir: str | None = None) -> D
 
     A row's bytes are its ``content`` or, if that is null, those of the file ``source`` beneath ``source_dir``, which
     are streamed. A file is renamed into place when it is whole, so neither a retried task nor a watching stream
-    sees half of it. Nothing is written until the result is computed.
+    sees half of it. Nothing is written until the result is computed. Unless the session has its own
+    ``TRANSFER_SETTING``, a task is handed ``TRANSFER_BYTES`` of content at a time, and at most one file more.
     """
+    default_setting(files.sparkSession, TRANSFER_SETTING, TRANSFER_BYTES)
     system, root = open_folder(files.sparkSession, path)
     source_system, source_root = open_folder(files.sparkSession, source_dir or path)
     described = files.drop("content", "source")

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ from chatlake.catalog.inventory import update_catalog
 from chatlake.catalog.tree import write_catalog
 from chatlake.plans.landing import Delivery, land_files, restore_delivery
 from chatlake.plans.run import Run
-from chatlake.session import session_settings
+from chatlake.session import TRANSFER_BYTES, session_settings
+from chatlake.sources import folders
 from chatlake.sources.array_pieces import array_pieces
 from chatlake.sources.folders import list_folder
 from chatlake.sources.json_files import read_json_folder, unpack_folder
@@ -81,6 +83,25 @@ def test_landed_files_stay_visible_and_inside_their_folder(spark, tmp_path):
     assert all((tmp_path / "back" / "orders" / name).read_text() == name for name in ["_hidden.json", "a/b", "é" * 99])
 
 
+def bulky_files(spark):
+    return spark.range(200, numPartitions=1).select(
+        F.col("id").cast("string").alias("file_path"),
+        F.repeat(F.lit("a"), 100_000).cast("binary").alias("content"),
+        F.lit(None).cast("string").alias("source"),
+    )
+
+
+def test_files_reach_their_writer_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    files = bulky_files(spark.newSession())
+    map_in_arrow = type(files).mapInArrow
+    monkeypatch.setattr(type(files), "mapInArrow", lambda rows, *_: map_in_arrow(rows, sizes, "size bigint"))
+    handed = [size for (size,) in folders.write_files(files, str(tmp_path)).collect()]
+    assert sum(handed) > 20_000_000 and max(handed) < TRANSFER_BYTES + 200_000
+
+
 def test_many_small_landed_files_are_read_by_few_tasks_and_not_listed_again(spark, tmp_path):
     files = spark.range(1_000).select(
         F.lit("orders").alias("dataset"),
