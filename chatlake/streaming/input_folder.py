@@ -1,5 +1,11 @@
-"""Pick up message files as they appear, instead of waiting for the monthly run."""
+"""Pick up message files as they appear, instead of waiting for the monthly run.
 
+Spark's file stream passes every file that it finds through the driver. So tasks list the input folder and note the new
+files in a few Parquet files, and these notices are what is streamed. The tasks of a micro-batch read the files named.
+"""
+
+import time
+import uuid
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,21 +16,24 @@ from chatlake.functions.times import exact_date
 from chatlake.operators.enhance import YEAR_MONTH, enhance, rejects
 from chatlake.plain_sql import FILE_RECORDS, valid_rows_of
 from chatlake.quality.checks import total_by_run
+from chatlake.scaling.running import SortedGroups, total
 from chatlake.schemas import CHAT_MESSAGES, ENHANCED_MESSAGES
-from chatlake.session import run_together, session_settings
-from chatlake.sources.array_pieces import PIECE_BYTES, array_pieces
+from chatlake.session import run_together
+from chatlake.sources.array_pieces import PIECE_BYTES
 from chatlake.sources.folders import list_folder, stored_name, write_files
-from chatlake.sources.json_files import FILE_MESSAGES_SQL, records_of, unpack_files, unpack_pieces
+from chatlake.sources.json_files import FILE_MESSAGES_SQL, records_of, unpack_arrays
 from chatlake.sources.tables import BATCH_BYTES, read_input_files
+from chatlake.storage.datasets import write_parquet
 from chatlake.storage.filesystem import Folder
 from chatlake.storage.tables import BatchTable
-from chatlake.storage.workspace import job_folder
+from chatlake.storage.workspace import Scratch, job_folder
 from chatlake.streaming.job import MergingJob
 from chatlake.streaming.replay import BY_RUN_DATE, run_deliveries
 
 FILES_PER_DELIVERY = 100_000
 
 _FILES = "run_date date, file_name string, outcome string, unread_text string"
+_NOTICE = "path string, size_bytes bigint"
 _REJECTED = f"{CHAT_MESSAGES}, file_name string, reason string"
 
 
@@ -42,48 +51,40 @@ class FolderIngest(MergingJob):
         self.messages = BatchTable(spark, f"{self.folder}/messages", ENHANCED_MESSAGES, YEAR_MONTH)
         self.rejected = BatchTable(spark, f"{self.folder}/rejected", _REJECTED)
         self._files = BatchTable(spark, f"{self.folder}/files", _FILES)
+        self._notices = f"{self.folder}/notices"
 
     def watch(self, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> None:
-        """Handle the files that have arrived and return; or, given an interval, keep watching."""
-        schema = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-        reader = self.spark.readStream.format("binaryFile").schema(schema)
-        reader = reader.options(recursiveFileLookup="true", maxBytesPerTrigger=batch_bytes)
-        # Left alone, Spark starts one task per file of a micro-batch just to learn its size.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-            self.start(reader.load(f"{self.input_dir}/*/messages"), every=every).awaitTermination()
-
-    def prepare(self, files: DataFrame) -> DataFrame:
-        """The unpacked files of one piece, and the bare ``path`` and ``length`` of each longer one."""
-        files, fits = files.where(_identity()["run_date"].isNotNull()), F.col("length") <= self.piece_bytes
-        unpacked = unpack_files(files.where(fits), "messages", ["path"])
-        return unpacked.unionByName(files.where(~fits).select("path", "length"), allowMissingColumns=True)
+        """Handle the files that have arrived and return; or, given an interval, keep watching.
+
+        A micro-batch takes ``batch_bytes`` of files, and at most one file more.
+        """
+        pause = every and _seconds(self.spark, every)
+        self._catch_up(batch_bytes)
+        while every:
+            time.sleep(pause)
+            self._catch_up(batch_bytes)
+
+    def prepare(self, notices: DataFrame) -> DataFrame:
+        return notices.withColumnRenamed("path", "file_name")
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        rows, is_unread = batch.where(F.col("outcome").isNotNull()), F.col("outcome").isNull()
-        if not batch.where(is_unread).isEmpty():
-            name = F.concat_ws("/messages/", *_identity().values()).alias("file_name")
-            long_files = batch.where(is_unread).select(name, F.col("length").alias("size_bytes"))
-            unpacked = unpack_pieces(array_pieces(long_files, self.input_dir, self.piece_bytes), "messages")
-            rows = rows.unionByName(unpacked.withColumnRenamed("file_name", "path"))
-        rows = rows.withColumns(_identity())
+        scratch = Scratch(self.spark)
+        unpacked = unpack_arrays(self.input_dir, batch, "messages", self.piece_bytes)
+        rows = scratch.keep(unpacked.withColumnRenamed("file_name", "path").withColumns(_identity()), "rows")
         appends = [
             partial(self.messages.append_and_merge, enhance(records_of(rows)), number),
             partial(self.rejected.append_and_merge, rejects(records_of(rows)), number),
             partial(self._files.append_and_merge, rows.where(F.coalesce("record_index", F.lit(0)) == 0), number),
         ]
         run_together(self.spark, appends)
+        scratch.release_all()
 
     def read(self) -> DataFrame:
         return self.messages.read()
 
     def files(self) -> DataFrame:
-        """Every file with its outcome. Spark gives no row for a file of no bytes, so those are listed here."""
-        path = F.col("path")
-        listed = list_folder(self.spark, self.input_dir, levels=2).withColumnRenamed("file_path", "path")
-        empty = listed.where((F.col("size_bytes") == 0) & ~path.endswith("/") & ~paths.is_hidden(path))
-        malformed = empty.withColumns(_identity()).select("run_date", "file_name", F.lit("malformed"), F.lit(""))
-        return self._files.read().union(malformed.where(F.col("run_date").isNotNull()))
+        """Every handled file with its outcome."""
+        return self._files.read()
 
     def summary(self) -> DataFrame:
         """Files, records and conversations per run date."""
@@ -97,10 +98,50 @@ class FolderIngest(MergingJob):
         ]
         return total_by_run(parts)
 
+    def _catch_up(self, batch_bytes: int) -> None:
+        """Note the new files, and handle them along with any that a stopped job had noted."""
+        notices, name, scratch = Folder(self.spark, self._notices), uuid.uuid4().hex, Scratch(self.spark)
+        notices.create()
+        arrived = scratch.keep(self._new_files(), "arrived")
+        if (size := arrived.agg(F.sum("size_bytes")).first()[0]) is not None:
+            batches = arrived.withColumn("batch", F.lit(0)) if size <= batch_bytes else _batched(arrived, batch_bytes)
+            write_parquet(batches.repartition("batch"), f"{self._notices}/{name}", ["batch"], rebalance=False)
+        scratch.release_all()
+        reader = self.spark.readStream.schema(_NOTICE).options(recursiveFileLookup="true", maxFilesPerTrigger=1)
+        self.start(reader.parquet(self._notices)).awaitTermination()
+        # A query that was stopped from outside ends without an error, and its next start needs the notices.
+        if self._unhandled(self._noted()).isEmpty():
+            notices.remove(name)
+
+    def _new_files(self) -> DataFrame:
+        path = F.col("path")
+        listed = list_folder(self.spark, self.input_dir, levels=1).withColumnRenamed("file_path", "path")
+        is_finished_file = ~(path.endswith("/") | path.endswith("._COPYING_") | paths.is_hidden(path))
+        return self._unhandled(listed.where(is_finished_file)).join(self._noted(), "path", "left_anti")
+
+    def _noted(self) -> DataFrame:
+        return self.spark.read.schema(_NOTICE).parquet(self._notices, recursiveFileLookup=True)
+
+    def _unhandled(self, files: DataFrame) -> DataFrame:
+        named = files.withColumns(_identity()).where(F.col("run_date").isNotNull())
+        return named.join(self.files(), ["run_date", "file_name"], "left_anti").select(*files.columns)
+
+
+def _batched(files: DataFrame, batch_bytes: int) -> DataFrame:
+    """The files, each with the number of its ``batch`` in their order of arrival."""
+    placed = SortedGroups.cut_all(files, [], ["modified_at", "path"]).with_preceding(batch=total(F.col("size_bytes")))
+    return placed.rows().withColumn("batch", F.floor(F.col("batch") / batch_bytes))
+
+
+def _seconds(spark: SparkSession, interval: str) -> float:
+    """The length of an interval such as ``"1 minute"``."""
+    after_1970 = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+    return spark.range(1).select(F.unix_millis(after_1970)).first()[0] / 1000
+
 
 def _identity() -> dict[str, Column]:
-    """The ``run_date`` and ``file_name`` that a file's ``path`` tells."""
-    pattern = r"(?s)\A(?:.*/)?([0-9-]{10})/messages/(.+)\z"
+    """The ``run_date`` and ``file_name`` that a file's ``path`` in the input folder tells."""
+    pattern = r"(?s)\A([0-9-]{10})/messages/(.+)\z"
     run_date, file_name = (F.regexp_extract("path", pattern, group) for group in (1, 2))
     return {"run_date": exact_date(run_date), "file_name": file_name}
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -28,7 +29,7 @@ from tests.made_up import (
     write_files,
     write_tables,
 )
-from tests.support import Stopped, assert_matches_sql, rows_of, stopping
+from tests.support import Stopped, assert_matches_sql, rows_of, snapshot, stopping
 
 DAY = 24 * 3600
 # Seconds from noon to the next edge between two stored periods.
@@ -241,3 +242,28 @@ def test_an_arriving_file_may_be_longer_than_a_piece(spark, tmp_path):
     job = FolderIngest(spark, str(tmp_path / "state"), str(tmp_path / "input"), piece_bytes=1000)
     job.watch()
     assert job.summary().collect() == [(RUN, 3, 1, 20, 1, 20)]
+
+
+def test_arriving_files_are_tracked_by_tasks_and_batched_by_size(spark, tmp_path):
+    files = {f"arrival-{order_id}.json": json_file([message(order_id, CUSTOMER)]) for order_id in range(100, 140)}
+    write_files(tmp_path / "input" / str(RUN) / "messages", files | {".hidden.json": "[", "a.json._COPYING_": "["})
+    job = FolderIngest(spark, str(tmp_path / "state"), str(tmp_path / "input"))
+    job.watch(batch_bytes=sum(map(len, files.values())) // 2)
+    assert job.summary().collect() == [(RUN, 40, 0, 40, 0, 40)]
+    assert job.messages.version == 2 and not snapshot(tmp_path / "state" / "notices")
+    logs = [file for file in (tmp_path / "state" / "checkpoint").rglob("*") if file.is_file()]
+    assert logs and not any(b"arrival-" in file.read_bytes() for file in logs)
+
+
+def test_a_watched_folder_is_looked_at_again_after_each_interval(spark, tmp_path):
+    def pause(seconds):
+        assert seconds == 120
+        if job.messages.version:
+            raise KeyboardInterrupt
+        write_files(tmp_path / "input" / str(RUN) / "messages", {"late.json": json_file([message(1, CUSTOMER)])})
+
+    (tmp_path / "input").mkdir()
+    job = FolderIngest(spark, str(tmp_path / "state"), str(tmp_path / "input"))
+    with mock.patch("chatlake.streaming.input_folder.time", sleep=pause), pytest.raises(KeyboardInterrupt):
+        job.watch(every="2 minutes")
+    assert job.summary().collect() == [(RUN, 1, 0, 1, 0, 1)]
