@@ -114,7 +114,7 @@ def write_files(files: DataFrame, path: str, source_dir: str | None = None) -> D
     described = files.drop("content", "source")
     kept = described.columns
 
-    def write(file_path: str, content: bytes | None, source: str | None) -> dict:
+    def write(file_path: str, content: pa.Buffer | None, source: str | None) -> dict:
         target = f"{root}/{file_path}"
         folder = target.rpartition("/")[0]
         pending = f"{folder}/.pending-{uuid.uuid4().hex}"
@@ -131,7 +131,8 @@ def write_files(files: DataFrame, path: str, source_dir: str | None = None) -> D
 
     def write_all(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            facts = list(map(write, *[batch[name].to_pylist() for name in ("file_path", "content", "source")]))
+            contents = (content.as_buffer() for content in batch["content"].cast(pa.large_binary()))
+            facts = list(map(write, batch["file_path"].to_pylist(), contents, batch["source"].to_pylist()))
             added = {name: [each[name] for each in facts] for name in facts[0]}
             yield pa.record_batch({name: batch[name] for name in kept} | added)
 

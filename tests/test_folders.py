@@ -2,6 +2,7 @@
 
 import json
 import random
+import tracemalloc
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -102,6 +103,20 @@ def test_files_reach_their_writer_a_few_megabytes_at_a_time(spark, tmp_path, mon
     assert sum(handed) > 20_000_000 and max(handed) < TRANSFER_BYTES + 200_000
 
 
+def test_the_writer_of_files_makes_no_copy_of_their_contents(spark, tmp_path, monkeypatch):
+    files = bulky_files(spark)
+    batches = files.toArrow().combine_chunks().to_batches()
+    monkeypatch.setattr(type(files), "mapInArrow", lambda _, function, schema: function)
+    write_all = folders.write_files(files, str(tmp_path))
+    tracemalloc.start()
+    try:
+        written = pa.Table.from_batches(write_all(batches))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert written["size_bytes"].to_pylist() == [100_000] * 200 and peak < 5_000_000
+
+
 def test_many_small_landed_files_are_read_by_few_tasks_and_not_listed_again(spark, tmp_path):
     files = spark.range(1_000).select(
         F.lit("orders").alias("dataset"),
