@@ -12,11 +12,12 @@ from chatlake.operators.features import DELAY, STARTED
 from chatlake.operators.mart import MART_COLUMNS, opened_conversations, summarize
 from chatlake.operators.orders import conversation_key, order_cities
 from chatlake.plain_sql import VALID
+from chatlake.scaling.skew import broadcast_if_few
 from chatlake.sources.tables import read_chat_messages, read_orders, run_dates
 from chatlake.storage.journal import pin_parameters
 from chatlake.storage.ranges import OrderRangeTable
 from chatlake.storage.tables import Batch
-from chatlake.storage.workspace import job_folder, materialize
+from chatlake.storage.workspace import Scratch, job_folder, materialize
 
 _STATE = f"""
     order_id bigint, has_order boolean, city_code string,
@@ -58,19 +59,38 @@ class MartStore:
         summaries = summarize(enhance(raw_messages.where(is_pending)), self.customer_apps, per_run=True)
         cities = order_cities(orders.where(is_pending), per_run=True).withColumn("has_order", F.lit(True))
         states = materialize(summaries.join(cities, conversation_key(per_run=True), "full"), "runs", ["run_date"])
+        scratch = Scratch(states.sparkSession)
+        returning = scratch.keep(self._returning(states), "returning")
         for day in pending:
             arrived = states.where(F.col("run_date") == day)
-            self._merge(arrived, arrived.select("order_id"), day)
+            # Most orders are new, and go straight to the table. The stored rows of the others are picked out where
+            # they are read, so that the history is not shuffled again for every run.
+            known = broadcast_if_few(returning.where(F.col("run_date") == day).select("order_id"))
+            updates = self._with_stored(arrived.join(known, "order_id", "left_semi"), known)
+            inserts = arrived.join(known, "order_id", "left_anti").select(*updates.columns)
+            self._commit(updates.union(inserts), day)
+        scratch.release_all()
 
     def apply_batch(self, messages: DataFrame, orders: DataFrame, order_ids: DataFrame, batch: Batch) -> None:
         """Merge in enhanced messages and order records, whose distinct ``order_ids`` are given."""
         cities = order_cities(orders).withColumn("has_order", F.lit(True))
-        self._merge(summarize(messages, self.customer_apps).join(cities, "order_id", "full"), order_ids, batch)
+        arrived = summarize(messages, self.customer_apps).join(cities, "order_id", "full")
+        self._commit(self._with_stored(arrived, order_ids), batch)
 
-    def _merge(self, arrived: DataFrame, order_ids: DataFrame, batch: Batch) -> None:
-        pin_parameters(arrived.sparkSession, self.path, customer_apps=sorted(self.customer_apps))
+    def _returning(self, states: DataFrame) -> DataFrame:
+        """The ``order_id`` and ``run_date`` of the states whose order is stored already or comes in an earlier run."""
+        stored = self.table.ids_around(states.select("order_id"))
+        visits = states.select("order_id", "run_date").unionByName(stored, allowMissingColumns=True)
+        number = F.row_number().over(Window.partitionBy("order_id").orderBy(F.asc_nulls_first("run_date")))
+        return visits.withColumn("visit", number).where("visit > 1 AND run_date IS NOT NULL").drop("visit")
+
+    def _with_stored(self, arrived: DataFrame, order_ids: DataFrame) -> DataFrame:
         pairs = arrived.alias("new").join(self.table.lookup(order_ids).alias("old"), "order_id", "left")
-        self.table.upsert(pairs.select("order_id", *self._merged), batch)
+        return pairs.select("order_id", *self._merged)
+
+    def _commit(self, states: DataFrame, batch: Batch) -> None:
+        pin_parameters(states.sparkSession, self.path, customer_apps=sorted(self.customer_apps))
+        self.table.upsert(states, batch)
 
 
 def _merged_columns() -> list[Column]:
