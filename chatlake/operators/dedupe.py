@@ -1,16 +1,35 @@
 """Remove redelivered messages, which carry no id of their own and inflate every count."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlake.scaling.skew import HotKeys
 from chatlake.schemas import MESSAGE_COLUMNS
 from chatlake.sources.tables import read_chat_messages
 from chatlake.storage.datasets import write_parquet
 from chatlake.storage.workspace import job_folder
 
+ROWS_PER_TASK = 250_000
+
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message, valid or not, with how often and in which runs it was delivered."""
+    """One row per message, valid or not, with how often and in which runs it was delivered.
+
+    Most messages have no copy, so counting them before the shuffle would only hold a whole input split in memory.
+    They are dealt out first, about ``ROWS_PER_TASK`` to a task. The few messages with very many copies are counted
+    where they are read.
+    """
+    digested = messages.withColumn("_digest", F.xxhash64(*MESSAGE_COLUMNS))
+    hot = HotKeys.of(digested, "_digest")
+    tasks = max(messages.sparkSession.sparkContext.defaultParallelism, math.ceil(messages.count() / ROWS_PER_TASK))
+    ordinary = digested.where(~hot.is_hot()).drop("_digest") if hot.pieces else messages
+    counted = _count_copies(ordinary.repartition(tasks, *MESSAGE_COLUMNS))
+    return counted.union(_count_copies(digested.where(hot.is_hot()))) if hot.pieces else counted
+
+
+def _count_copies(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*MESSAGE_COLUMNS).agg(
         F.count("*").alias("copies"),
         F.min("run_date").alias("first_run_date"),
