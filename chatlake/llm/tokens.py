@@ -1,7 +1,8 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
+import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import batched
 
 import numpy as np
@@ -9,10 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 from xxhash import xxh3_128_digest
 
-from chatlake.llm.arrays import offsets_of
+from chatlake.llm.arrays import binary_array, offsets_of
 from chatlake.llm.frames import annotate, utf8
 
 ID_BYTES = 4
@@ -20,6 +21,37 @@ MAX_KNOWN_WORDS = 1_500_000
 
 _WORDS_PER_CALL = 128
 _SEPARATOR = "~"
+_KEY_BYTES = 16
+_SLOT_FACTORS = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63], np.uint64)
+
+_WORD_END = "</w>"
+# The rules of CLIP vocabularies, under which a run of letters reaches the model by itself and in lower case.
+_LETTER_RULES = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+# Latin, Greek and Cyrillic letters that NFC leaves alone, and whose lower case is one letter whatever stands beside it.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ɏΎ-ΡΤ-ώЀ-ҁ]"
+# A stem ends only where no mark can join it: with the word, or before an ASCII character that is no letter.
+_STEM_AND_REST = rf"^(?P<stem>{_LETTER}+)(?P<rest>(?:[!-@\[-`{{-~].*)?)$"
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
@@ -37,6 +69,7 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, max
     # A Python worker unpacks a broadcast once, so the words it learns serve all of its tasks.
     shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
     by_words, end, piece_bytes = _ignores_white_space(tokenizer), _packed([end_id]), max_length * ID_BYTES
+    by_stems = by_words and _isolates_letters(tokenizer)
 
     def cut(ids: bytes) -> tuple[list[bytes]]:
         return ([ids[start : start + piece_bytes] for start in range(0, len(ids), piece_bytes)],)
@@ -47,7 +80,7 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer: Tokenizer, end_id: int, max
         if not by_words:
             return [cut(_encode(worker["tokenizer"], text) + end) for text in texts]
         if "words" not in worker:
-            worker["words"] = _WordEncoder(worker["tokenizer"])
+            worker["words"] = _WordEncoder(worker["tokenizer"], by_stems)
         return [cut(ids + end) for ids in worker["words"].encode(texts)]
 
     tokenized = annotate(docs.select("doc_id", "text"), tokenize, "pieces array<binary>", utf8("text"))
@@ -67,16 +100,48 @@ def _ignores_white_space(tokenizer: Tokenizer) -> bool:
     return _encode(tokenizer, probe) == apart and len(_encode(tokenizer, _SEPARATOR.encode())) == ID_BYTES
 
 
+def _isolates_letters(tokenizer: Tokenizer) -> bool:
+    """Whether the letters that begin a word are encoded apart from its rest, with a last id that marks their end."""
+    rules = json.loads(tokenizer.to_str())
+    return (
+        all(rules[step] == rule for step, rule in _LETTER_RULES.items())
+        and all(added["content"].startswith("<") and not added["single_word"] for added in rules["added_tokens"])
+        and rules["model"].get("end_of_word_suffix") == _WORD_END
+        and all(byte + _WORD_END in rules["model"]["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
+    )
+
+
+class _StemEncoder:
+    """Hands lower-case letters straight to the tokenizer's model, as normalizing and splitting cost more than it."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._model_only = Tokenizer(tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._model_only.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        vocabulary = self._model_only.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(_WORD_END)]] = True
+
+    def encode(self, stems: pa.Array) -> pa.Array:
+        texts = stems.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        packed = b"".join(_encode(self._model_only, b" ".join(some)) for some in batched(texts, _WORDS_PER_CALL))
+        bounds = np.append(0, np.flatnonzero(self._ends_word[np.frombuffer(packed, "<u4")]) + 1) * ID_BYTES
+        return binary_array(packed, bounds[offsets_of(pc.binary_length(stems).to_numpy() > 0)])
+
+
 class _WordEncoder:
-    """Encodes each distinct word only once, which is several times faster, in under 70 MB however many there are.
+    """Encodes each distinct word only once, which is several times faster, in under 80 MB however many there are.
 
-    Half of a word's 128-bit hash picks a slot, which leads to the first word that took it; the other half confirms it.
+    A hash of a word's key picks a slot, which leads to the first word that took it; the whole key confirms it.
+    With ``by_stems``, a new word is put together from its leading letters and its rest, which are remembered like
+    words, so that "Chat", "chat," and "chat's" share their work.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, by_stems: bool):
         self._tokenizer = tokenizer
+        self._stems = _StemEncoder(tokenizer) if by_stems else None
         self._entry_in_slot = np.zeros(3 * MAX_KNOWN_WORDS, np.int32)
-        self._checks = np.zeros(MAX_KNOWN_WORDS, np.int64)
+        self._keys = np.zeros((MAX_KNOWN_WORDS, 2), np.uint64)
         self._offsets = np.zeros(MAX_KNOWN_WORDS + 1, np.int32)
         self._ids = np.zeros(MAX_KNOWN_WORDS * 5 * ID_BYTES, np.uint8)
         # Entry 0 stands for a free slot.
@@ -84,32 +149,52 @@ class _WordEncoder:
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         split = pc.ascii_split_whitespace(pa.array([text.decode(errors="replace") for text in texts], pa.string()))
-        distinct = split.values.cast(pa.binary()).dictionary_encode()
-        ids = self._ids_of(distinct.dictionary.to_numpy(zero_copy_only=False))
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(distinct.indices)), b"").to_pylist()
-
-    def _ids_of(self, words: np.ndarray) -> pa.Array:
-        slots, checks = np.frombuffer(b"".join(map(xxh3_128_digest, words)), np.int64).reshape(-1, 2).T
-        slots = slots % len(self._entry_in_slot)
+        ids = self._ids_of(split.values, self._encode_in_parts if self._stems else self._encode_whole)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _encode_in_parts(self, words: pa.Array) -> pa.Array:
+        stems, rests = pc.extract_regex(words, _STEM_AND_REST).flatten()
+        stem_ids = self._ids_of(pc.utf8_lower(stems.fill_null("")), self._stems.encode)
+        return pc.binary_join_element_wise(stem_ids, self._ids_of(pc.coalesce(rests, words), self._encode_whole), b"")
+
+    def _encode_whole(self, words: pa.Array) -> pa.Array:
+        calls = batched(words.cast(pa.binary()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        return pa.array([ids for some in calls for ids in _encode_each(self._tokenizer, some)], pa.binary())
+
+    def _ids_of(self, words: pa.Array, encode_new: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        distinct = words.dictionary_encode()
+        keys = _keys_of(distinct.dictionary)
+        slots = ((keys.view(np.uint32) @ _SLOT_FACTORS >> 32) * len(self._entry_in_slot) >> 32).view(np.int64)
         entries = self._entry_in_slot[slots]
-        is_new = self._checks[entries] != checks
-        calls = batched(words[is_new], _WORDS_PER_CALL)
-        encoded = pa.array([ids for some in calls for ids in _encode_each(self._tokenizer, some)], pa.binary())
-        is_free = is_new & (entries == 0)
-        self._remember(slots[is_free], checks[is_free], encoded.filter(is_free[is_new]).to_pylist())
+        differs = self._keys.take(entries, axis=0) != keys
+        is_new = differs[:, 0] | differs[:, 1] | (entries == 0)
+        encoded = encode_new(distinct.dictionary.filter(is_new))
+        slots, keys = slots[is_new], keys[is_new]
+        # Parts of the new words may have taken slots in the meantime.
+        is_free = self._entry_in_slot[slots] == 0
+        self._remember(slots[is_free], keys[is_free], encoded.filter(is_free).to_numpy(zero_copy_only=False))
         buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._ids)]
         known = pa.Array.from_buffers(pa.binary(), self._entries, buffers)
-        return pc.replace_with_mask(known.take(entries), is_new, encoded)
+        return pc.replace_with_mask(known.take(entries), is_new, encoded).take(distinct.indices)
 
-    def _remember(self, slots: np.ndarray, checks: np.ndarray, ids: list[bytes]) -> None:
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> None:
         first, stop = self._entries, self._entries + len(ids)
         offsets = self._offsets[first] + offsets_of(list(map(len, ids)))
-        if stop <= len(self._checks) and offsets[-1] <= len(self._ids):
+        if stop <= len(self._keys) and offsets[-1] <= len(self._ids):
             self._ids[offsets[0] : offsets[-1]] = np.frombuffer(b"".join(ids), np.uint8)
-            self._offsets[first : stop + 1], self._checks[first:stop] = offsets, checks
+            self._offsets[first : stop + 1], self._keys[first:stop] = offsets, keys
             self._entry_in_slot[slots], self._entries = np.arange(first, stop), stop
 
 
+def _keys_of(words: pa.Array) -> np.ndarray:
+    """Two 64-bit numbers for each word: its own bytes, padded with spaces, or their hash if they do not fit."""
+    padded = pc.ascii_rpad(words, _KEY_BYTES).cast(pa.binary())
+    is_long = pc.greater(pc.binary_length(padded), _KEY_BYTES)
+    hashes = pa.array(map(xxh3_128_digest, padded.filter(is_long).to_pylist()), pa.binary())
+    keys = pc.replace_with_mask(padded, is_long, hashes)
+    return np.frombuffer(keys.buffers()[2], np.uint64, 2 * len(keys)).reshape(-1, 2)
+
+
 def _encode_each(tokenizer: Tokenizer, words: Sequence[bytes]) -> list[bytes]:
     """The ids of each word: from one call with separators in between, unless a word has the separator's id."""
     separator = f" {_SEPARATOR} ".encode()

@@ -2,12 +2,13 @@
 
 import zlib
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
+from tokenizers import normalizers
 
 from chatlake.llm import frames, tokens
 from chatlake.llm.bin_evolution import Island
@@ -68,6 +69,46 @@ def test_a_full_memory_of_words_changes_no_id(spark, monkeypatch):
     assert found == {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 7] for doc_id, text in docs}
 
 
+def test_forms_of_a_word_are_encoded_once_and_without_normalizing(spark, monkeypatch):
+    normalized, direct = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    encode = tokens._encode
+
+    def counting(tokenizer, text):
+        (normalized if tokenizer.normalizer else direct).add(len(text.split()))
+        return encode(tokenizer, text)
+
+    monkeypatch.setattr(tokens, "_encode", counting)
+    tokenizer, stems = load_tokenizer(VOCABULARY), list(map("".join, product(["ba", "ke", "mü", "ло"], repeat=5)))
+    text = " ".join(f"{stem} {stem.title()} {stem}, {stem.upper()}! {stem}'s" for stem in stems)
+    pieces = tokenize_into_pieces(frame(spark, [(0, text)]), tokenizer, 7, 100_000)
+    # Planning probes the tokenizer with words of its own.
+    normalized.value = 0
+    (piece,) = pieces.collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 7]
+    assert normalized.value < 10 and direct.value == len(stems)
+
+
+def test_no_character_changes_an_id_where_words_are_split():
+    # Made-up words: every character beside letters, signs and marks, and words that differ only around byte 16.
+    texts = [f"{c} A{c} {c}b's Ja{c}{c}, a<{c} a{c}<|endoftext|>" for c in map(chr, range(0x3100))]
+    texts += [start * size + end for start in "aé\0" for size in range(20) for end in ["", "\0", "b"]]
+    tokenizer = load_tokenizer(VOCABULARY)
+    expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    encoder = tokens._WordEncoder(tokenizer, by_stems=True)
+    for _ in range(2):
+        found = encoder.encode([text.encode() for text in texts])
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+
+
+def test_a_tokenizer_with_other_rules_keeps_them(spark):
+    cased, extended, text = load_tokenizer(VOCABULARY), load_tokenizer(VOCABULARY), "Bake bakelo, BAKELO bakelos"
+    cased.normalizer = normalizers.NFC()
+    extended.add_tokens(["bakelo"])
+    for tokenizer in (cased, extended):
+        (piece,) = tokenize_into_pieces(frame(spark, [(0, text)]), tokenizer, 7, 128).collect()
+        assert np.frombuffer(piece.ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 7]
+
+
 def test_evolution_beats_best_fit_decreasing(spark):
     greedy = Island(triplets(20), 1000, size=1, seed=[0])
     greedy.populate()
