stream_city_hourly_counts: work out a micro-batch's changes once

Symptom: Each micro-batch read the stored cities and hours of its orders many times over, and a 0.07 GB backfill outgrew 1500 MB in Spark's driver.
Evidence: The partition lookup and the three table writes each ran the same lookups, joins and key broadcasts again, the counts' plan once per union branch: 112 stages, 55 of them scans, for two micro-batches.
Fix: The touched orders, their cities and their changed hours are computed once and kept on executor disk until the micro-batch ends; all three tables are written from them, in the same order as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1107 -> 734 s, shuffle 2.87 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 14.29 -> 5.78 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 605 -> 185 MB; at 6 GB of input CPU 4612 -> 2784 s, shuffle 21.85 -> 7.93 GB, spill 0.17 -> 0.00 GB, read 93.67 -> 33.98 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 875 -> 673 MB; with hot keys, at 1 GB of input CPU 1206 -> 819 s, shuffle 2.82 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 14.24 -> 5.73 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 605 -> 185 MB.

@@ -17,7 +17,7 @@ from chatlake.storage.journal import pin_parameters
 from chatlake.storage.ranges import OrderRangeTable
 from chatlake.storage.tables import KeyedTable
 from chatlake.storage.workspace import job_folder
-from chatlake.streaming.job import BACKFILL_PERIOD, LIVE_PERIOD, MergingJob, add_counts, touched_keys
+from chatlake.streaming.job import BACKFILL_PERIOD, LIVE_PERIOD, MergingJob, add_counts, computed_once, touched_keys
 from chatlake.streaming.replay import BATCH_ROWS, BY_RUN_DATE, replay
 
 
@@ -60,31 +60,52 @@ class CityHourlyCounts(MergingJob):
         return _as_one_stream(messages, orders, "sender_app_type")
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        (messages, orders), touched = _messages_and_orders(batch), touched_keys(batch, "order_id")
+        messages, orders = _messages_and_orders(batch)
+        has_moved = ~F.col("city_code").eqNullSafe(F.col("old_city"))
+        with (
+            computed_once(touched_keys(batch, "order_id")) as touched,
+            computed_once(self._cities_of(orders, touched)) as cities,
+        ):
+            hours = self._hours_of(messages, touched).join(cities, "order_id", "left")
+            with computed_once(hours.where(F.col("has_grown") | has_moved)) as changed:
+                # The counts go first: their changes follow from the other two tables as they were before the batch.
+                add_counts(self.counts, self._count_changes(changed), self._COUNTS, number)
+                upserts = [
+                    partial(self.order_hours.upsert, changed.where("has_grown"), number),
+                    partial(self.cities.upsert, cities.where(has_moved), number),
+                ]
+                run_together(self.spark, upserts)
+
+    def read(self) -> DataFrame:
+        return self.counts.read().drop("period")
+
+    def _cities_of(self, orders: DataFrame, touched: DataFrame) -> DataFrame:
+        """Each touched order's ``city_code`` after the batch and its ``old_city`` before."""
+        known = self.cities.lookup(touched).toDF("order_id", "old_city")
+        cities = order_cities(orders).join(known, "order_id", "full")
+        return cities.withColumn("city_code", F.least("old_city", "city_code"))
+
+    def _hours_of(self, messages: DataFrame, touched: DataFrame) -> DataFrame:
+        """Each hour of the touched orders, with its counts after the batch and, if it is stored, its ``old_`` ones."""
         arrived = messages.groupBy("order_id", (period(SENT, HOUR) * HOUR).alias("hour_start")).agg(
             F.count("*").alias("messages"),
             F.count_if(from_courier()).alias("num_messages_courier"),
             F.count_if(from_customer_app()).alias("num_messages_customer"),
         )
-        stored, known = self.order_hours.lookup(touched), self.cities.lookup(touched).toDF("order_id", "old_city")
-        cities = known.join(order_cities(orders), "order_id", "full")
-        cities = cities.withColumn("city_code", F.least("old_city", "city_code"))
-        changed = cities.where(~F.col("city_code").eqNullSafe(F.col("old_city")))
-
-        moved_in = stored.join(changed, "order_id")
-        taken_back = {name: -F.col(name) for name in self._COUNTS}
-        moved_out = moved_in.withColumns({"city_code": F.col("old_city"), **taken_back})
-        changes = arrived.join(cities, "order_id", "left").unionByName(moved_in).unionByName(moved_out)
-        changes = changes.withColumn("period", period("hour_start", self.period_seconds))
-        # The counts go first, since their changes follow from the other two tables as they were before the batch.
-        add_counts(self.counts, changes, self._COUNTS, number)
-        totals = arrived.unionByName(stored.join(arrived, ["order_id", "hour_start"], "left_semi"))
-        totals = totals.groupBy("order_id", "hour_start").agg(*[F.sum(name).alias(name) for name in self._COUNTS])
-        upserts = [partial(self.order_hours.upsert, totals, number), partial(self.cities.upsert, changed, number)]
-        run_together(self.spark, upserts)
-
-    def read(self) -> DataFrame:
-        return self.counts.read().drop("period")
+        stored = self.order_hours.lookup(touched).withColumnsRenamed({name: f"old_{name}" for name in self._COUNTS})
+        totals = {name: F.zeroifnull(name) + F.zeroifnull(f"old_{name}") for name in self._COUNTS}
+        hours = arrived.join(stored, ["order_id", "hour_start"], "full")
+        return hours.withColumn("has_grown", F.col("messages").isNotNull()).withColumns(totals)
+
+    def _count_changes(self, hours: DataFrame) -> DataFrame:
+        """Add each hour's counts to its order's city, and take back from the old city what was counted before."""
+        added = ["city_code", *self._COUNTS]
+        taken_back = ["old_city", *[-F.col(f"old_{name}") for name in self._COUNTS]]
+        return (
+            hours.select("hour_start", F.stack(F.lit(2), *added, *taken_back).alias(*added))
+            .where(F.col("messages").isNotNull())
+            .withColumn("period", period("hour_start", self.period_seconds))
+        )
 
 
 def _as_one_stream(messages: DataFrame, orders: DataFrame, *message_columns: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """What all streaming jobs share: one folder for the checkpoint and the tables, and a way to start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,6 +28,16 @@ def touched_keys(batch: DataFrame, *columns: str) -> DataFrame:
     return broadcast_if_few(batch.select(*columns).distinct())
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Share rows between the actions of a ``with`` block. They wait on the executors' disks, not in their memory."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def add_counts(table: KeyedTable, changes: DataFrame, counts: Sequence[str], number: int) -> None:
     """Add the changes to the stored counts of their keys. A key whose first count falls to zero is removed."""
     if table.has(number):
