stream_unanswered_alerts: find a micro-batch's slots once

Symptom: Each micro-batch grouped and shuffled the same five-minute slots again and again, 261 MB for 0.06 GB of messages.
Evidence: The distinct slots were shuffled three times (to count them, and for each stored table), their periods were collected twice, and new replies were grouped by slot twice in a row before meeting the questions.
Fix: One lookup now serves both stored tables, a sketch instead of a count decides whether a stream's touched keys are broadcast, and new and stored replies are grouped by slot together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 875 -> 589 s, shuffle 2.92 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 4.74 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 3195 -> 2365 s, shuffle 18.05 -> 13.92 GB, spill 0.00 -> 0.00 GB, read 31.33 -> 27.68 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 714 -> 692 s, shuffle 2.73 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 4.69 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -117,9 +117,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return HotKeys.of(rows, on[0]).join(rows, lookup, on, how)
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Count narrow rows and, if they are few, have joins broadcast them. Otherwise joins shuffle as usual."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_few(rows: DataFrame, estimate: int | None = None) -> DataFrame:
+    """Have joins broadcast narrow rows if they are few, else shuffle. Without an ``estimate`` they are counted."""
+    count = rows.count() if estimate is None else estimate
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
 def repeat_rows(rows: DataFrame, copies: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:

@@ -15,7 +15,7 @@ from chatlake.sources.tables import read_chat_messages
 from chatlake.storage.journal import pin_parameters
 from chatlake.storage.tables import BatchTable, KeyedTable
 from chatlake.storage.workspace import job_folder
-from chatlake.streaming.job import BACKFILL_PERIOD, LIVE_PERIOD, MergingJob, touched_keys
+from chatlake.streaming.job import BACKFILL_PERIOD, LIVE_PERIOD, MergingJob, computed_once, touched_keys
 from chatlake.streaming.replay import BATCH_ROWS, BY_RUN_DATE, replay
 
 REPLY_WITHIN = 5 * MINUTE
@@ -51,30 +51,40 @@ class UnansweredAlerts(MergingJob):
         return placed.withColumn("period", period(F.col("slot") * self.within, self.period_seconds))
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        touched = touched_keys(batch, *self._SLOT)
-        stored_replies, standing = [
-            table.read(table.partitions_of(batch)).join(touched, self._SLOT, "left_semi")
-            for table in (self.replies, self.alerts)
-        ]
-        new_replies = self._new_replies(batch)
-        # A repeated micro-batch finds its own replies stored already; seeing a reply twice changes no verdict.
-        changes = self._changed_alerts(batch, standing, stored_replies.unionByName(new_replies))
-        writes = [
-            partial(self.replies.append_and_merge, new_replies, number),
-            partial(self.alerts.upsert, changes, number, delete_if=F.col("answered")),
-        ]
-        run_together(self.spark, writes)
+        is_alert = F.col("asked_at").isNotNull()
+        with computed_once(self._stored_in_slots(batch)) as stored:
+            # Computed up front, or its two readers below would start side by side and both compute it.
+            stored.count()
+            # A repeated micro-batch finds its own replies stored already; seeing a reply twice changes no verdict.
+            replies = self._reply_times(batch).unionByName(stored.where(~is_alert), allowMissingColumns=True)
+            changes = self._changed_alerts(batch, stored.where(is_alert), replies)
+            writes = [
+                partial(self.replies.append_and_merge, self._new_replies(batch), number),
+                partial(self.alerts.upsert, changes, number, delete_if=F.col("answered")),
+            ]
+            run_together(self.spark, writes)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("slot", "period")
 
-    def _new_replies(self, batch: DataFrame) -> DataFrame:
-        slots = batch.where("is_reply").groupBy(*self._SLOT, "period")
-        return slots.agg(
-            F.max(F.when(F.col("slots_back") == 0, F.col(SENT))).alias("last_reply"),
-            F.min(F.when(F.col("slots_back") == 1, F.col(SENT))).alias("next_reply"),
+    def _stored_in_slots(self, batch: DataFrame) -> DataFrame:
+        """The standing alerts and, without ``asked_at``, the stored replies of the slots that the batch touches."""
+        periods = self.alerts.partitions_of(batch, self.replies)
+        stored = self.alerts.read(periods).unionByName(self.replies.read(periods), allowMissingColumns=True)
+        return touched_keys(batch, *self._SLOT).join(stored, self._SLOT)
+
+    def _reply_times(self, batch: DataFrame) -> DataFrame:
+        return batch.where("is_reply").select(
+            *self._SLOT,
+            "period",
+            F.when(F.col("slots_back") == 0, F.col(SENT)).alias("last_reply"),
+            F.when(F.col("slots_back") == 1, F.col(SENT)).alias("next_reply"),
         )
 
+    def _new_replies(self, batch: DataFrame) -> DataFrame:
+        slots = self._reply_times(batch).groupBy(*self._SLOT, "period")
+        return slots.agg(F.max("last_reply").alias("last_reply"), F.min("next_reply").alias("next_reply"))
+
     def _changed_alerts(self, batch: DataFrame, standing: DataFrame, replies: DataFrame) -> DataFrame:
         """The alerts that the batch raises or adds to, and, marked ``answered``, those that it withdraws."""
         slots = replies.groupBy(*self._SLOT).agg(

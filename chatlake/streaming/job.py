@@ -21,11 +21,13 @@ BACKFILL_PERIOD = 28 * DAY
 
 
 def touched_keys(batch: DataFrame, *columns: str) -> DataFrame:
-    """The batch's distinct numeric keys, for picking the stored rows that it affects with a semi join.
+    """The batch's distinct numeric keys, for picking the stored rows that it affects with a join.
 
     If they are few they are broadcast, and a large table is filtered where it is read. Otherwise both shuffle.
+    A sketch tells which, since counting them exactly would shuffle them all once more.
     """
-    return broadcast_if_few(batch.select(*columns).distinct())
+    estimate = batch.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns)))).first()[0]
+    return broadcast_if_few(batch.select(*columns).distinct(), estimate)
 
 
 @contextmanager

@@ -1,15 +1,20 @@
 """How often a micro-batch reads its rows, and what it makes of odd ones. All chats and orders are made up."""
 
+from unittest import mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from chatlake.functions.times import DAY, HOUR
 from chatlake.sources.tables import watch_table
+from chatlake.storage.tables import BatchTable
+from chatlake.streaming import couriers
 from chatlake.streaming.conversations import CityHourlyCounts
+from chatlake.streaming.job import touched_keys
 from tests.made_up import COURIER, CUSTOMER, NOON, deliver, message, order
-from tests.support import rows_of, stopping
+from tests.support import physical_plan, rows_of, stopping
 
-HOUR = 3600
 # Broken on purpose: no order, no sender, no time, and a day that does not exist.
 INVALID = [
     message(None, CUSTOMER),
@@ -87,3 +92,36 @@ def test_hourly_counts_move_once_after_a_stop_between_their_tables(spark, tmp_pa
     take_in(job, [], [order(1, "AAA")])
     assert rows_of(job.read()) == [("AAA", NOON, 2, 1, 1)]
     assert cached_ids(spark) <= cached
+
+
+def test_alerts_find_the_touched_periods_and_slots_once_for_both_tables(spark, tmp_path, take_in, rows_computed):
+    job, cached = couriers.UnansweredAlerts(spark, str(tmp_path / "state")), cached_ids(spark)
+    take_in(job, [message(1, CUSTOMER), message(2, COURIER, 10)])
+    slots = rows_computed(couriers, "touched_keys")
+    with mock.patch.object(BatchTable, "partitions_of", autospec=True, side_effect=BatchTable.partitions_of) as periods:
+        take_in(job, [message(1, CUSTOMER), message(2, CUSTOMER)])
+    assert (slots.value, periods.call_count) == (2, 1)
+    assert rows_of(job.read()) == [(1, NOON, 2)]
+    assert cached_ids(spark) <= cached
+
+
+def test_alerts_of_null_repeated_and_missing_rows(spark, tmp_path, take_in, cluster_like):
+    job = couriers.UnansweredAlerts(spark, str(tmp_path / "state"))
+    questions = 2 * [message(1, CUSTOMER, sender_app_type=None), message(2, CUSTOMER)]
+    # The first day has only alerts stored, and the second only replies.
+    take_in(job, questions + INVALID + [message(3, COURIER, DAY + 300)])
+    take_in(job, [])
+    unasked = [message(order_id, COURIER) for order_id in range(10, 30)]
+    late = [message(2, COURIER), message(2, COURIER), message(3, CUSTOMER, DAY - 1), message(3, CUSTOMER, DAY)]
+    take_in(job, questions + late + unasked)
+    assert rows_of(job.read()) == [(1, NOON, 4), (3, NOON + DAY - 1, 1)]
+
+
+@pytest.mark.parametrize("keys, is_broadcast", [(0, True), (5, True), (50, False)])
+def test_touched_keys_are_sized_up_without_computing_them(spark, rows_computed, cluster_like, keys, is_broadcast):
+    batch = spark.range(20 * keys).selectExpr("nullif(id div 20, 0) AS order_id")
+    distinct = rows_computed(type(batch), "distinct")
+    touched = touched_keys(batch, "order_id")
+    assert distinct.value == 0
+    assert ("Broadcast" in physical_plan(spark.range(9).toDF("order_id").join(touched, "order_id"))) == is_broadcast
+    assert touched.count() == keys
