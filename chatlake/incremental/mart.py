@@ -74,8 +74,7 @@ class MartStore:
     def apply_batch(self, messages: DataFrame, orders: DataFrame, order_ids: DataFrame, batch: Batch) -> None:
         """Merge in enhanced messages and order records, whose distinct ``order_ids`` are given."""
         cities = order_cities(orders).withColumn("has_order", F.lit(True))
-        arrived = summarize(messages, self.customer_apps).join(cities, "order_id", "full")
-        self._commit(self._with_stored(arrived, order_ids), batch)
+        self._commit(self._with_stored(summarize(messages, self.customer_apps), order_ids, cities), batch)
 
     def _returning(self, states: DataFrame) -> DataFrame:
         """The ``order_id`` and ``run_date`` of the states whose order is stored already or comes in an earlier run."""
@@ -84,8 +83,17 @@ class MartStore:
         number = F.row_number().over(Window.partitionBy("order_id").orderBy(F.asc_nulls_first("run_date")))
         return visits.withColumn("visit", number).where("visit > 1 AND run_date IS NOT NULL").drop("visit")
 
-    def _with_stored(self, arrived: DataFrame, order_ids: DataFrame) -> DataFrame:
-        pairs = arrived.alias("new").join(self.table.lookup(order_ids).alias("old"), "order_id", "left")
+    def _with_stored(self, arrived: DataFrame, order_ids: DataFrame, cities: DataFrame | None = None) -> DataFrame:
+        """Merge the orders' stored states with new ones, given whole or as summaries and their ``cities`` apart."""
+        new, old = arrived.alias("new"), self.table.lookup(order_ids).alias("old")
+        if cities is None:
+            pairs = new.join(old, "order_id", "left")
+        elif self.table.versions.folders():
+            # The result of a full join is shuffled again for the next join, so the wide summaries come last.
+            pairs = new.join(cities.alias("new").join(old, "order_id", "full"), "order_id", "full")
+        else:
+            # Nothing is stored yet. As the last join, that with the empty table costs no shuffle at all.
+            pairs = new.join(cities.alias("new"), "order_id", "full").join(old, "order_id", "left")
         return pairs.select("order_id", *self._merged)
 
     def _commit(self, states: DataFrame, batch: Batch) -> None:

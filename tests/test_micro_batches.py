@@ -1,5 +1,6 @@
 """How often a micro-batch reads its rows, and what it makes of odd ones. All chats and orders are made up."""
 
+import re
 from unittest import mock
 
 import pytest
@@ -7,12 +8,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chatlake.functions.times import DAY, HOUR
+from chatlake.incremental.mart import MartStore
+from chatlake.operators.enhance import enhance
 from chatlake.sources.tables import watch_table
 from chatlake.storage.tables import BatchTable
 from chatlake.streaming import couriers
-from chatlake.streaming.conversations import CityHourlyCounts
+from chatlake.streaming.conversations import CityHourlyCounts, LiveMart
 from chatlake.streaming.job import touched_keys
-from tests.made_up import COURIER, CUSTOMER, NOON, deliver, message, order
+from tests.made_up import COURIER, CUSTOMER, NOON, deliver, frame, message, order
 from tests.support import physical_plan, rows_of, stopping
 
 # Broken on purpose: no order, no sender, no time, and a day that does not exist.
@@ -125,3 +128,34 @@ def test_touched_keys_are_sized_up_without_computing_them(spark, rows_computed,
     assert distinct.value == 0
     assert ("Broadcast" in physical_plan(spark.range(9).toDF("order_id").join(touched, "order_id"))) == is_broadcast
     assert touched.count() == keys
+
+
+def test_the_mart_joins_new_summaries_where_they_were_grouped(spark, tmp_path, cluster_like):
+    store = MartStore(spark, str(tmp_path))
+    messages = enhance(frame(spark, "chat_messages", [message(1, CUSTOMER), message(2, COURIER)]))
+    orders = frame(spark, "delivery_orders", [order(1), order(2)])
+    with mock.patch.object(store.table, "upsert", wraps=store.table.upsert) as upsert:
+        for number in range(2):
+            store.apply_batch(messages, orders, orders.select("order_id"), number)
+    first, later = [re.findall(r"\) Exchange\nInput (.*)", physical_plan(call.args[0])) for call in upsert.mock_calls]
+    assert len(first) == 3 < len(later)
+    # The stored state and the finished summary each have this column, and only the stored one has to move.
+    assert len(set(re.findall(r"first_from_id#\d+", " ".join(later)))) == 1
+
+
+def test_the_mart_of_null_repeated_and_missing_rows(spark, tmp_path, take_in, cluster_like):
+    job = LiveMart(spark, str(tmp_path / "state"))
+    blank = message(2, CUSTOMER, sender_app_type=None, order_stage=None)
+    chats = [message(1, CUSTOMER), blank, blank, message(4, CUSTOMER), *INVALID]
+    take_in(job, chats, [order(None), order(1, "BBB"), order(3, None), order(4)])
+    take_in(job, [], [])
+    chats = [message(1, CUSTOMER), message(1, COURIER, 5), message(3, COURIER), message(5, CUSTOMER)]
+    take_in(job, chats, [order(1), order(1), order(2, ""), *[order(order_id) for order_id in range(10, 30)]])
+    assert sorted(job.read().collect()) == [
+        (1, "AAA", NOON + 5, NOON, 1, 2, "customer", NOON, 5, NOON + 5, "PICKING_UP"),
+        (2, None, None, None, 0, 0, "customer", NOON, None, NOON, None),
+        (3, None, NOON, None, 1, 0, "courier", NOON, None, NOON, "PICKING_UP"),
+        (4, "AAA", None, NOON, 0, 1, "customer", NOON, None, NOON, "PICKING_UP"),
+    ]
+    rewritten = job.store.table.versions.read().where("_version > 1 AND order_id < 10").select("order_id")
+    assert rows_of(rewritten) == [(1,), (2,), (3,), (5,)]
